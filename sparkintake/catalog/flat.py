@@ -55,20 +55,20 @@ def _feed(client: str, file_type: str, rows: list[dict[str, Any]], load: LoadSet
     def setting(name: str) -> str | None:
         return first_row.get(name, {}).get("parameter") or None
 
-    def entries(name: str, separator: str) -> tuple[str, ...]:
-        return tuple(dict.fromkeys(setting(name).split(separator))) if setting(name) else ()
+    def entries(name: str, separator: str) -> list[str]:
+        return setting(name).split(separator) if setting(name) else []
 
-    key_slots = {entry: slot_number(entry) for entry in entries(words.KEY_SETTING, ", ")}
+    key_slots = [(entry, slot_number(entry)) for entry in entries(words.KEY_SETTING, ", ")]
     return Feed(
         client,
         file_type,
         layout=layout,
         rules=tuple(rules),
-        key=tuple(KeyColumn(slot, layout.get(slot, entry)) for entry, slot in key_slots.items()),
+        key=tuple(KeyColumn(slot, layout.get(slot, entry)) for entry, slot in key_slots),
         key_rule_id=first_row.get(words.KEY_SETTING, {}).get("rule_id"),
         encoding=setting(words.ENCODING_SETTING),
         has_header=setting(words.HEADER_SETTING) != "False",
-        mandatory=entries(words.MANDATORY_SETTING, ","),
+        mandatory=tuple(dict.fromkeys(entries(words.MANDATORY_SETTING, ","))),
         load=load,
     )
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Column
@@ -25,6 +25,7 @@ class Cell:
     rule: RuleFields
     rulebook: Rulebook
     slots: SlotAccess
+    neighbours_read: set[int] = field(default_factory=set)
 
     @property
     def parameter(self) -> Column:
@@ -32,6 +33,7 @@ class Cell:
 
     def neighbour(self, slot: int) -> Column:
         """Another cell of the same row; null if its slot is unsent."""
+        self.neighbours_read.add(slot)
         return self.slots.cell(F.lit(slot))
 
 

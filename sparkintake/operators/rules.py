@@ -45,29 +45,28 @@ def find_violations(rows: DataFrame, feeds: Sequence[Feed], rulebook: Rulebook,
     The columns are ``upload_id``, ``line_no``, the row's ``keep`` columns, ``rule_id``, ``rule_name``, ``slot``,
     ``column_name``, ``parameter``, ``value`` (the cell as sent) and ``code``.
     """
-    rules = [(feed, rule) for feed in feeds for rule in known_rules(feed, rulebook)]
-    records = [{**feed.identity, **_prepared(rule)} for feed, rule in rules]
+    records = [{**feed.identity, **_prepared(rule)} for feed in feeds for rule in known_rules(feed, rulebook)]
     slots = SlotAccess.of(rows)
-    is_sent, value, code = _paired_columns(rulebook, frozenset(rule.rule_name for _, rule in rules), slots)
+    code, neighbours = _failure_code(rulebook, frozenset(rule["rule_name"] for rule in records), slots)
     return (
-        with_cells(rows, _slots_read([rule for _, rule in rules], rulebook))
+        with_cells(rows, neighbours | {rule["slot"] for rule in records})
         .selectExpr("upload_id", "line_no", *dict.fromkeys([*FEED, *keep]), *slots.columns)
         .join(broadcast_table(rows.sparkSession, records, {**FEED_FIELDS, **_RULE_FIELDS}), FEED)
-        .where(is_sent)
-        .withColumn("value", value)
+        .where(slots.is_sent(F.col("slot"), F.size("cells")))
+        .withColumn("value", slots.cell(F.col("slot")))
         .select("upload_id", "line_no", *keep, *_REPORTED_FIELDS, "value", code)
     )
 
 
 def with_row_findings(rows: DataFrame, feeds: Sequence[Feed], rulebook: Rulebook) -> DataFrame:
     """Keep every feed row and add ``findings``, an array of ``(rule_id, slot, code)`` that is empty for a clean row."""
-    rules_of = [(feed, known_rules(feed, rulebook)) for feed in feeds]
-    records = [{**feed.identity, "rules": [_prepared(rule) for rule in rules]} for feed, rules in rules_of]
+    records = [{**feed.identity, "rules": list(map(_prepared, known_rules(feed, rulebook)))} for feed in feeds]
     fields = {**FEED_FIELDS, "rules": pa.list_(pa.struct(_RULE_FIELDS))}
+    findings, neighbours = _findings_array(rulebook, SlotAccess.of(rows))
     return (
-        with_cells(rows, _slots_read([rule for _, rules in rules_of for rule in rules], rulebook))
+        with_cells(rows, neighbours | {rule["slot"] for record in records for rule in record["rules"]})
         .join(broadcast_table(rows.sparkSession, records, fields), FEED, "left")
-        .withColumn("findings", _findings_array(rulebook, SlotAccess.of(rows)))
+        .withColumn("findings", findings)
         .selectExpr(*rows.columns, "findings")
     )
 
@@ -113,14 +112,6 @@ def _prepared(rule: Rule) -> dict[str, Any]:
     }
 
 
-def _slots_read(rules: Sequence[Rule], rulebook: Rulebook) -> set[int] | None:
-    """The slots that ``rules`` look at, or None if a custom check is among them, which may look at any."""
-    names = {rule.rule_name for rule in rules}
-    if not names <= BUILT_IN_CHECKS.keys():
-        return None
-    return {rule.slot for rule in rules} | ({rulebook.person_type_slot} if words.TAX_ID_RULE in names else set())
-
-
 def _code(cell: Cell, rule_names: Container[str]) -> Column:
     code = F.when(is_blank(cell.value), F.when(cell.rule["required"], NULL_VALUE))
     for rule_name, check in cell.rulebook.checks.items():
@@ -130,24 +121,26 @@ def _code(cell: Cell, rule_names: Container[str]) -> Column:
 
 
 @lru_cache(maxsize=32)
-def _paired_columns(rulebook: Rulebook, rule_names: frozenset[str], slots: SlotAccess) -> tuple[Column, Column, Column]:
-    """For a row paired with one rule: whether the rule's slot was sent, its cell, and a generator of the code."""
-    rule = {name: F.col(name) for name in _RULE_FIELDS}
-    code = _code(Cell(F.col("value"), rule, rulebook, slots), rule_names)
+def _failure_code(rulebook: Rulebook, rule_names: frozenset[str], slots: SlotAccess) -> tuple[Column, frozenset[int]]:
+    """For a row paired with one rule, a generator of its finding's code; and the other slots that the checks read."""
+    cell = Cell(F.col("value"), {name: F.col(name) for name in _RULE_FIELDS}, rulebook, slots)
     # Splitting a code gives one element and a null gives none, so the generator drops the cells that pass.
     # A filter would be pushed into the join, and the doubled code would be too long for the JVM to compile.
-    only_failures = F.explode(F.split(code, ";", 1)).alias("code")
-    return slots.is_sent(rule["slot"], F.size("cells")), slots.cell(rule["slot"]), only_failures
+    only_failures = F.explode(F.split(_code(cell, rule_names), ";", 1)).alias("code")
+    return only_failures, frozenset(cell.neighbours_read)
 
 
 @lru_cache(maxsize=32)
-def _findings_array(rulebook: Rulebook, slots: SlotAccess) -> Column:
+def _findings_array(rulebook: Rulebook, slots: SlotAccess) -> tuple[Column, frozenset[int]]:
+    """For a row with its feed's ``rules``, its findings; and the other slots that the checks read."""
+    neighbours = set()
+
     def outcome(rule: Column, value: Column) -> Column:
-        code = _code(Cell(value, rule, rulebook, slots), rulebook.checks)
+        code = _code(Cell(value, rule, rulebook, slots, neighbours), rulebook.checks)
         return F.struct(rule["rule_id"].alias("rule_id"), rule["slot"].alias("slot"), code.alias("code"))
 
     def is_finding(found: Column) -> Column:
         return found["code"].isNotNull() & slots.is_sent(found["slot"], F.size("cells"))
 
     outcomes = F.zip_with("rules", F.transform("rules", lambda rule: slots.cell(rule["slot"])), outcome)
-    return F.coalesce(F.filter(outcomes, is_finding), F.array())
+    return F.coalesce(F.filter(outcomes, is_finding), F.array()), frozenset(neighbours)

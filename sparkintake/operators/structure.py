@@ -36,7 +36,7 @@ def has_wrong_encoding() -> Column:
 
 def _unsent(files: DataFrame, named_slots: str) -> Column:
     slots = SlotAccess.of(files)
-    return F.filter(named_slots, lambda entry: ~slots.is_sent(entry["slot"], F.col("width")))
+    return F.array_distinct(F.filter(named_slots, lambda entry: ~slots.is_sent(entry["slot"], F.col("width"))))
 
 
 def check_formats(uploads: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ from sparkintake.storage import materialize, route
 from sparkintake.vocabulary import FEED, TRANSFORM_HELPERS, TRANSFORM_LINE, TRANSFORM_VIEW
 
 # Where a row came from. These columns pass around the stored query and replace result columns of the same names.
-ORIGIN = ("upload_id", "client", "source_file")
+ORIGIN = ("upload_id", "source_line", "client", "source_file")
+_ORIGIN_OF_FEED_ROW = ("upload_id", "line_no AS source_line", "client", "stored_name AS source_file")
 
 # The steps of a query plan that treat every row by itself. Any other step would mix the rows of different uploads.
 _ROW_BY_ROW = {"Project", "Filter", "Generate", "Union", "Sort", "SubqueryAlias", "View", "LocalRelation"}
@@ -50,9 +51,9 @@ class Transform:
     columns: tuple[str, ...]
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Transform rows that have the ``ORIGIN`` columns, ``line_no`` and one column per slot of the view."""
+        """Transform rows that have the ``ORIGIN`` columns and one column per slot of the view."""
         named = "".join(f"given.{slot_name(slot)} AS {quote_name(name)}, " for slot, name in self.view)
-        view = f"SELECT {named}given.line_no AS {TRANSFORM_LINE}"
+        view = f"SELECT {named}given.source_line AS {TRANSFORM_LINE}"
         rows = rows.withColumn("_origin", F.struct(*ORIGIN))
         own_columns = [quote_name(name) for name in self.columns if name.lower() not in ORIGIN]
         return (self._select_origin(rows, view) or self._join_origin(rows, view)).selectExpr("_origin.*", *own_columns)
@@ -152,9 +153,7 @@ def with_branch(frame: DataFrame, branches: Sequence[Branch]) -> DataFrame:
 def divide_rows(rows: DataFrame, branches: Sequence[Branch]) -> dict[Branch, DataFrame]:
     """Each branch's input, from feed rows that also have their upload's ``stored_name``."""
     slots = sorted({slot for branch in branches for slot, _ in branch.transform.view})
-    inputs = with_branch(rows, branches).selectExpr(
-        "upload_id", "client", "stored_name AS source_file", "line_no", *slot_columns(rows, slots), "branch"
-    )
+    inputs = with_branch(rows, branches).selectExpr(*_ORIGIN_OF_FEED_ROW, *slot_columns(rows, slots), "branch")
     parts = route(inputs, "branch", (branch.number for branch in branches))
     return {branch: parts[branch.number] for branch in branches}
 
@@ -190,7 +189,7 @@ def run_branches(
 def transform_all(rows: DataFrame, branches: Sequence[Branch]) -> tuple[DataFrame, list[int]]:
     """The transformed rows of all branches in one saved table, and the uploads on which a query failed."""
     if not branches:
-        return rows.selectExpr("upload_id", "client", "stored_name AS source_file").where("false"), []
+        return rows.selectExpr(*_ORIGIN_OF_FEED_ROW).where("false"), []
     return run_branches(divide_rows(rows, branches), partial(materialize, label="transformed"))
 
 

@@ -95,7 +95,7 @@ def _load_target(
     if schema is not None and "upload_id" in schema.names:
         # The target itself tells what an earlier run loaded, even one that stopped before it could record that.
         to_load = to_load.join(target.read().select("upload_id").distinct(), "upload_id", "left_anti")
-    target.append(warehouse.staging(name).overwrite(attach(rows, to_load, "left_semi")))
+    target.append(warehouse.staging(name).overwrite(attach(rows, to_load, "left_semi", number="source_line")))
 
     loaded = target.read()
     amount = f"try_cast(string(amount) AS {AMOUNT})" if "amount" in loaded.columns else f"CAST(NULL AS {AMOUNT})"

@@ -17,7 +17,7 @@ from sparkintake.sinks.status_log import record_status, with_outcomes
 from sparkintake.sinks.table import Table
 from sparkintake.sinks.warehouse import Warehouse
 from sparkintake.sources.deliveries import expected_files, read_deliveries
-from sparkintake.sources.tables import Tables
+from sparkintake.sources.tables import TableSource
 from sparkintake.storage import materialize
 from sparkintake.vocabulary import FEED, LOADING, VALIDATING
 
@@ -27,7 +27,12 @@ _FAILED_BEFORE_LOADING = """CASE WHEN bad_settings THEN 'settings'
 
 
 def process_pending(
-    tables: Tables, landing: str, reports: ReportFolder, warehouse: Warehouse, run: Run, rulebook: Rulebook | None = None
+    tables: TableSource,
+    landing: str,
+    reports: ReportFolder,
+    warehouse: Warehouse,
+    run: Run,
+    rulebook: Rulebook | None = None,
 ) -> DataFrame:
     """Validate and load the pending files of all active feeds together, and return each file's outcome.
 
@@ -73,12 +78,12 @@ def process_pending(
     return outcomes
 
 
-def _due_uploads(tables: Tables, log: Table) -> DataFrame:
+def _due_uploads(tables: TableSource, log: Table) -> DataFrame:
     pending = pending_uploads(with_outcomes(tables["import_queue"], log))
     return pending.join(active_feed_names(tables["feeds"]), FEED, "left_semi")
 
 
-def _close_faulty_feeds(files: DataFrame, tables: Tables, rulebook: Rulebook) -> DataFrame:
+def _close_faulty_feeds(files: DataFrame, tables: TableSource, rulebook: Rulebook) -> DataFrame:
     """Mark the files of feeds with faulty settings, and keep them from being opened."""
     problems = settings_problems(tables["feed_rules"], tables["feeds"], dict(rulebook.custom_checks))
     faulty = problems.selectExpr(*FEED, "true AS bad_settings").distinct()

@@ -79,7 +79,7 @@ def promote_with_scripts(
     for settings, (snapshot, verdicts) in zip(passes, prepared):
         accepted = verdicts.where("NOT refused")
         n_rows = accepted.agg(F.sum("n_rows")).first()[0]
-        staged = attach(snapshot, accepted, "left_semi").drop("upload_id")
+        staged = attach(snapshot, accepted, "left_semi", number="source_line").drop("upload_id", "source_line")
         failed_step = None if n_rows is None else _run_pass(destination, settings, staged, n_rows)
         outcomes.append(verdicts.withColumn("failed_step", F.lit(failed_step)))
 
@@ -121,6 +121,6 @@ def _run_pass(destination: Destination, settings: LoadSettings, rows: DataFrame,
             raise ValueError("the feed has no promotion script")
         destination.execute(settings.promotion_sql)
     except (PySparkException, Py4JJavaError, StagingMismatch, ValueError) as error:
-        logger.error("step %s failed for %s: %s", step, settings.target_table, str(error).strip().partition("\n\t")[0])
+        logger.error("step %s failed for %s: %s", step, settings.target_table, str(error).strip().partition("\n\tat ")[0])
         return step
     return None

@@ -68,7 +68,9 @@ def report_on_rows(rows: DataFrame, feeds: Sequence[Feed], rulebook: Rulebook, f
 
 def save_manifest(uploads: DataFrame, reports: RowReports, folder: ReportFolder) -> DataFrame:
     """Save where each upload's reports are, and how many entries they hold. Repeated keys are listed only if any."""
-    entries = [report.selectExpr("upload_id", f"'{kind}' AS report", "1 AS n") for kind, report in vars(reports).items()]
+    # A group whose lines run over several chunks is still one entry.
+    by_kind = {**vars(reports), "grouped": reports.grouped.where("chunk_no = 1")}
+    entries = [report.selectExpr("upload_id", f"'{kind}' AS report", "1 AS n") for kind, report in by_kind.items()]
     always_listed = uploads.selectExpr("upload_id", "explode(array('detail', 'grouped')) AS report", "0 AS n")
     locations = F.create_map(*(F.lit(text) for entry in folder.locations.items() for text in entry))
     manifest = (

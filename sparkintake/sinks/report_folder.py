@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from itertools import chain, count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sparkintake.sinks.csv_files import write_csv
 from sparkintake.storage import Folder, save
@@ -32,5 +33,6 @@ class ReportFolder:
         self.locations[kind] = f"{self.root}/{kind}/{name}"
         saved = save(report, self.locations[kind])
         if self.csv_copies:
-            write_csv(saved, f"{self.root}/{kind}_csv/{name}")
+            lists = {name: F.to_json(name) for name, data_type in saved.dtypes if data_type.startswith("array")}
+            write_csv(saved.withColumns(lists), f"{self.root}/{kind}_csv/{name}")
         return saved

@@ -16,7 +16,7 @@ from sparkintake.operators.skew import running_total, slice_of
 from sparkintake.storage import materialize
 
 _OPEN_CELL = rf'"{QUOTED_TEXT}\z'
-_CELLS_THEN_OPEN = rf"(?:(?!{_OPEN_CELL})(?:{ENCLOSED_CELL}|[^{SEPARATOR}]*+){SEPARATOR})*+{_OPEN_CELL}"
+_CELLS_THEN_OPEN = rf"(?:(?!{_OPEN_CELL})(?>{ENCLOSED_CELL}|[^{SEPARATOR}]*+){SEPARATOR})*+{_OPEN_CELL}"
 
 _ONLY_DOUBLED_QUOTES = rf"^{QUOTED_TEXT}\z"
 _OPENS = rf"^{_CELLS_THEN_OPEN}"

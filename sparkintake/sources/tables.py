@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,12 @@ SCHEMAS = {
 }
 
 
+class TableSource(Protocol):
+    """Gives intake tables by name: ``Tables``, or a dict of DataFrames read from anywhere, such as a database."""
+
+    def __getitem__(self, name: str, /) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class Tables:
     """``tables["import_queue"]`` reads that table with its stated schema, so no job runs to infer one."""

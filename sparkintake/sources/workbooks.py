@@ -7,6 +7,7 @@ the files over its tasks, and each task streams their rows out; everything after
 from __future__ import annotations
 
 import io
+import lzma
 import posixpath
 import re
 import zipfile
@@ -25,7 +26,9 @@ ROWS_PER_BATCH = 5_000
 _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError, RuntimeError)
+# What a damaged file can raise. It is read from memory, so none of these means that the storage failed.
+_BAD_ARCHIVE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, EOFError, RuntimeError)
+_DAMAGE = (*_BAD_ARCHIVE, ElementTree.ParseError, LookupError, ValueError, OverflowError)
 _ROW_SCHEMA = pa.schema({"upload_id": pa.int64(), "seq": pa.int64(), "sheet_cells": pa.list_(pa.string())})
 
 
