@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 AMOUNT = "decimal(18,2)"
 
+# A number that is sure to have both an integer and a decimal value.
+EVERYDAY_NUMBER = r"^[0-9][0-9.]{0,8}+(?:,[0-9]*+)?+\z"
+
 _PADDING = r"[\x00-\x20]*+"
 _MANTISSA = r"[+-]?(?:[0-9]++(?:,[0-9]*+)?|,[0-9]++)"
 _SMALL_INTEGER = r"^[0-9]{1,9}\z"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from datetime import date
 
@@ -13,23 +13,22 @@ from sparkintake import vocabulary as words
 from sparkintake.functions import tax_ids, values
 from sparkintake.operators.slots import SlotAccess
 
-# The fields of a rule by name, either as one struct or as separate columns.
-RuleFields = Column | Mapping[str, Column]
-
 
 @dataclass(frozen=True, eq=False)
 class Cell:
-    """What a check sees: a non-blank ``value`` and the ``rule`` under which it is tested."""
+    """What a check sees: a non-blank ``value``, the ``parameter`` of the rule that tests it, and the rest of its row."""
 
-    value: Column
-    rule: RuleFields
     rulebook: Rulebook
     slots: SlotAccess
     neighbours_read: set[int] = field(default_factory=set)
 
+    @property
+    def value(self) -> Column:
+        return F.col("value")
+
     @property
     def parameter(self) -> Column:
-        return self.rule["parameter"]
+        return F.col("parameter")
 
     def neighbour(self, slot: int) -> Column:
         """Another cell of the same row; null if its slot is unsent."""
@@ -81,11 +80,9 @@ def _date_code(day: Column, rulebook: Rulebook) -> Column:
 
 
 def _has_type(cell: Cell) -> Column:
-    value, kind, max_length = cell.value, cell.parameter, cell.rule["max_length"]
-    # Bytes are known without counting, and there are never fewer bytes than characters.
-    too_long = (F.octet_length(value) > max_length) & (F.length(value) > max_length)
+    value, kind, max_length = cell.value, cell.parameter, F.col("max_length")
     return (
-        F.when(max_length.isNotNull(), F.when(too_long, "TEXT_TOO_LONG"))
+        F.when(max_length.isNotNull(), F.when(F.length(value) > max_length, "TEXT_TOO_LONG"))
         .when(kind == words.DECIMAL_TYPE, F.when(values.decimal_value(value).isNull(), "NOT_DECIMAL"))
         .when(kind == words.INTEGER_TYPE, F.when(values.integer_value(value).isNull(), "NOT_INTEGER"))
         .when(kind == words.DATE_TYPE, _date_code(values.date_value(value), cell.rulebook))
@@ -94,8 +91,7 @@ def _has_type(cell: Cell) -> Column:
 
 
 def _is_allowed(cell: Cell) -> Column:
-    allowed = cell.rule["allowed"]
-    return F.when(allowed.isNotNull() & allowed[cell.value].isNull(), "NOT_IN_DOMAIN")
+    return F.when(~F.array_contains("allowed", cell.value), "NOT_IN_DOMAIN")
 
 
 def _is_tax_id(cell: Cell) -> Column:

@@ -12,7 +12,7 @@ from sparkintake import vocabulary as words
 from sparkintake.catalog.model import Feed, pin_per_feed
 from sparkintake.functions import values
 from sparkintake.operators.checks import Cell, Rulebook
-from sparkintake.operators.rules import find_violations, known_rules
+from sparkintake.operators.rules import find_violations, is_numeric, known_rules
 from sparkintake.operators.slots import slot_label
 from sparkintake.vocabulary import FEED
 
@@ -59,10 +59,9 @@ def monthly_quality(uploads: DataFrame, findings: DataFrame) -> DataFrame:
 
 def silent_changes(rows: DataFrame, feeds: Sequence[Feed], rulebook: Rulebook) -> DataFrame:
     """Numbers that pass their rule but are ``read_as`` something the sender hardly meant, with the ``reason``."""
-    numeric = (words.INTEGER_TYPE, words.DECIMAL_TYPE)
 
     def watched(feed: Feed) -> Feed:
-        rules = (rule for rule in feed.rules if rule.rule_name == words.TYPE_RULE and rule.parameter in numeric)
+        rules = filter(is_numeric, feed.rules)
         return replace(feed, rules=[replace(rule, rule_name=_SILENT_CHANGE, required=False) for rule in rules])
 
     suspects = find_violations(rows, list(map(watched, feeds)), rulebook.register(_SILENT_CHANGE, _change_reason))

@@ -12,6 +12,7 @@ from sparkintake.functions.text import shorten
 from sparkintake.operators.keys import DUPLICATE_KEY
 from sparkintake.operators.rules import NULL_VALUE
 from sparkintake.operators.skew import slice_of
+from sparkintake.storage import materialize
 
 LINES_PER_CHUNK = 1000
 SAMPLES_PER_CHECK = 5
@@ -32,7 +33,7 @@ def count_findings(findings: DataFrame) -> DataFrame:
 def group_findings(findings: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """For each bad value under a rule, all lines that hold it, in rising order and in chunks of bounded length."""
     group = [*_CHECK, "value"]
-    slices = _lines_by_slice(findings, group)
+    slices = materialize(_lines_by_slice(findings, group), "line-slices")
     # One row per slice, without its lines, is all that the group's window sees.
     whole_group = Window.partitionBy("_group")
     places = slices.select(

@@ -7,7 +7,7 @@ kind of check, however many feeds and rules there are.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Container, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from functools import lru_cache
 from typing import Any
@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from sparkintake import vocabulary as words
 from sparkintake.catalog.model import FEED_FIELDS, Feed, Rule, broadcast_table
 from sparkintake.functions.text import is_blank
-from sparkintake.operators.checks import BUILT_IN_CHECKS, Cell, Rulebook, RuleFields
+from sparkintake.functions.values import EVERYDAY_NUMBER
+from sparkintake.operators.checks import BUILT_IN_CHECKS, Cell, Rulebook
 from sparkintake.operators.slots import SlotAccess, with_cells
+from sparkintake.storage import materialize
 from sparkintake.vocabulary import FEED
 
 NULL_VALUE = "NULL_VALUE"
@@ -34,10 +36,16 @@ _RULE_FIELDS = {
     "parameter": pa.string(),
     "required": pa.bool_(),
     "max_length": pa.int32(),
-    "allowed": pa.map_(pa.string(), pa.bool_()),
+    "allowed": pa.list_(pa.string()),
+    "is_numeric": pa.bool_(),
 }
 _REPORTED_FIELDS = ("rule_id", "rule_name", "slot", "column_name", "parameter")
 
+# Most cells plainly pass, and these cheap tests spare them the full check. Text never has more characters than bytes.
+_NEEDS_CHECK = rf"""CASE WHEN max_length IS NOT NULL THEN octet_length(value) BETWEEN int(required) AND max_length
+                         WHEN allowed IS NOT NULL THEN array_contains(allowed, value)
+                         WHEN is_numeric THEN value RLIKE r'{EVERYDAY_NUMBER}' END IS NOT TRUE"""
+
 
 def find_violations(rows: DataFrame, feeds: Sequence[Feed], rulebook: Rulebook, keep: Sequence[str] = ()) -> DataFrame:
     """One *finding* per feed row and rule that it fails. Rules on unsent slots and unknown rule names are skipped.
@@ -52,23 +60,21 @@ def find_violations(rows: DataFrame, feeds: Sequence[Feed], rulebook: Rulebook,
         with_cells(rows, neighbours | {rule["slot"] for rule in records})
         .selectExpr("upload_id", "line_no", *dict.fromkeys([*FEED, *keep]), *slots.columns)
         .join(broadcast_table(rows.sparkSession, records, {**FEED_FIELDS, **_RULE_FIELDS}), FEED)
-        .where(slots.is_sent(F.col("slot"), F.size("cells")))
         .withColumn("value", slots.cell(F.col("slot")))
+        .where(F.expr(_NEEDS_CHECK) & slots.is_sent(F.col("slot"), F.size("cells")))
         .select("upload_id", "line_no", *keep, *_REPORTED_FIELDS, "value", code)
     )
 
 
 def with_row_findings(rows: DataFrame, feeds: Sequence[Feed], rulebook: Rulebook) -> DataFrame:
-    """Keep every feed row and add ``findings``, an array of ``(rule_id, slot, code)`` that is empty for a clean row."""
-    records = [{**feed.identity, "rules": list(map(_prepared, known_rules(feed, rulebook)))} for feed in feeds]
-    fields = {**FEED_FIELDS, "rules": pa.list_(pa.struct(_RULE_FIELDS))}
-    findings, neighbours = _findings_array(rulebook, SlotAccess.of(rows))
-    return (
-        with_cells(rows, neighbours | {rule["slot"] for record in records for rule in record["rules"]})
-        .join(broadcast_table(rows.sparkSession, records, fields), FEED, "left")
-        .withColumn("findings", findings)
-        .selectExpr(*rows.columns, "findings")
-    )
+    """Keep every feed row and add its ``findings``, an ordered array of ``(slot, code, rule_id)`` that may be empty.
+
+    The findings are saved first. Spark then knows their size, and spares the rows a shuffle if there are few.
+    """
+    place = ["upload_id", "line_no"]
+    listed = F.expr("sort_array(collect_list((slot, code, rule_id))) AS findings")
+    by_row = materialize(find_violations(rows, feeds, rulebook).groupBy(*place).agg(listed), "row-findings")
+    return rows.join(by_row, place, "left").withColumn("findings", F.coalesce("findings", F.array()))
 
 
 def known_rules(feed: Feed, rulebook: Rulebook) -> list[Rule]:
@@ -82,6 +88,10 @@ def max_length(rule: Rule) -> int | None:
     return min(int(match[1]), _LONGEST_TEXT) if match and rule.rule_name == words.TYPE_RULE else None
 
 
+def is_numeric(rule: Rule) -> bool:
+    return rule.rule_name == words.TYPE_RULE and rule.parameter in (words.INTEGER_TYPE, words.DECIMAL_TYPE)
+
+
 def only_blank_checks(feeds: Sequence[Feed]) -> list[Feed]:
     """The feeds with nothing left of their rules but the demand that a cell be filled."""
     return [
@@ -108,39 +118,19 @@ def _prepared(rule: Rule) -> dict[str, Any]:
         **asdict(rule),
         "required": rule.required or rule.rule_name == words.REQUIRED_RULE,
         "max_length": max_length(rule),
-        "allowed": dict.fromkeys(rule.parameter.split(", "), True) if has_list else None,
+        "allowed": [value for value in rule.parameter.split(", ") if value] if has_list else None,
+        "is_numeric": is_numeric(rule),
     }
 
 
-def _code(cell: Cell, rule_names: Container[str]) -> Column:
-    code = F.when(is_blank(cell.value), F.when(cell.rule["required"], NULL_VALUE))
-    for rule_name, check in cell.rulebook.checks.items():
-        if rule_name in rule_names:
-            code = code.when(cell.rule["rule_name"] == rule_name, check(cell))
-    return code
-
-
 @lru_cache(maxsize=32)
 def _failure_code(rulebook: Rulebook, rule_names: frozenset[str], slots: SlotAccess) -> tuple[Column, frozenset[int]]:
     """For a row paired with one rule, a generator of its finding's code; and the other slots that the checks read."""
-    cell = Cell(F.col("value"), {name: F.col(name) for name in _RULE_FIELDS}, rulebook, slots)
+    cell = Cell(rulebook, slots)
+    code = F.when(is_blank(cell.value), F.when(F.col("required"), NULL_VALUE))
+    for rule_name, check in rulebook.checks.items():
+        if rule_name in rule_names:
+            code = code.when(F.col("rule_name") == rule_name, check(cell))
     # Splitting a code gives one element and a null gives none, so the generator drops the cells that pass.
     # A filter would be pushed into the join, and the doubled code would be too long for the JVM to compile.
-    only_failures = F.explode(F.split(_code(cell, rule_names), ";", 1)).alias("code")
-    return only_failures, frozenset(cell.neighbours_read)
-
-
-@lru_cache(maxsize=32)
-def _findings_array(rulebook: Rulebook, slots: SlotAccess) -> tuple[Column, frozenset[int]]:
-    """For a row with its feed's ``rules``, its findings; and the other slots that the checks read."""
-    neighbours = set()
-
-    def outcome(rule: Column, value: Column) -> Column:
-        code = _code(Cell(value, rule, rulebook, slots, neighbours), rulebook.checks)
-        return F.struct(rule["rule_id"].alias("rule_id"), rule["slot"].alias("slot"), code.alias("code"))
-
-    def is_finding(found: Column) -> Column:
-        return found["code"].isNotNull() & slots.is_sent(found["slot"], F.size("cells"))
-
-    outcomes = F.zip_with("rules", F.transform("rules", lambda rule: slots.cell(rule["slot"])), outcome)
-    return F.coalesce(F.filter(outcomes, is_finding), F.array()), frozenset(neighbours)
+    return F.explode(F.split(code, ";", 1)).alias("code"), frozenset(cell.neighbours_read)

@@ -45,9 +45,9 @@ def quarantine_rows(
     """Write every feed row, with its ``columns`` unchanged, to one of two tables, and return both as read back.
 
     ``<folder>/destination=quarantine`` takes the rows with a finding or without a client, with their ``reasons``,
-    and ``<folder>/destination=accepted`` the others. It takes one scan and no shuffle.
+    and ``<folder>/destination=accepted`` the others. One write makes both, so no row can end in neither.
     """
-    listed_reasons = """array_join(transform(array_distinct(sort_array(transform(findings, f -> (f.slot, f.code)))),
+    listed_reasons = """array_join(transform(array_distinct(transform(findings, f -> (f.slot, f.code))),
                                              f -> '_c' || f.slot || ':' || f.code), ', ')"""
     judged = with_row_findings(rows, feeds, rulebook).selectExpr(
         "upload_id",

@@ -18,8 +18,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Deliveries are often a few kilobytes each; the default of 4 MB would put only 32 of them in a task.
-    "spark.sql.files.openCostInBytes": "262144",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -30,6 +28,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def small_file_session(spark: SparkSession) -> SparkSession:
+    """A twin of ``spark`` for reading folders of many small files, so that the caller's settings stay untouched.
+
+    By default Spark counts 4 MB for opening a file and looks each named file up in a task of its own. With deliveries
+    of a few kilobytes, that makes swarms of tiny tasks beside a few overfull ones.
+    """
+    twin = spark.newSession()
+    defaults = twin.conf.getAll
+    wanted = {
+        "spark.sql.files.openCostInBytes": "65536",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        **spark.conf.getAll,
+    }
+    for name, value in wanted.items() - defaults.items():
+        twin.conf.set(name, value)
+    return twin
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Submit jobs that do not depend on each other at once, and return their results in order."""
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparkintake.functions.text import quote_name
-from sparkintake.storage import Folder
+from sparkintake.storage import PARQUET_OPTIONS, Folder
 
 # Identifies a stored row: the name of its file and its place there.
 ROW_ID = "_row"
@@ -100,7 +100,7 @@ class Table:
     def _commit(self, base: _Version, kept: Sequence[str], rows: DataFrame, batch_id: int | None) -> DataFrame:
         rows = conform(rows, base.schema)
         part = uuid.uuid4().hex
-        rows.write.parquet(f"{self.folder}/data/{part}")
+        rows.write.options(**PARQUET_OPTIONS).parquet(f"{self.folder}/data/{part}")
         description = {
             "schema": rows.schema.jsonValue(),
             "parts": [*kept, part],

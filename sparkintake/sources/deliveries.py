@@ -7,7 +7,6 @@ and the lines need no sort. Encodings are settled per file from the same block s
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cache
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sparkintake.catalog.model import Feed, with_feed_settings
 from sparkintake.functions.text import decode_windows_1252, extension, split_cells
-from sparkintake.operators.skew import estimated_bytes
+from sparkintake.session import small_file_session
 from sparkintake.sources import landing
 from sparkintake.sources.workbooks import sheet_rows
 from sparkintake.storage import materialize
@@ -30,7 +29,6 @@ WORKBOOK = "workbook"
 KIND_BY_EXTENSION = {"csv": CSV, "CSV": CSV, "xlsx": WORKBOOK}
 
 MAX_NAMED_UPLOADS = 20_000
-BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -142,10 +140,9 @@ def _wanted_files(uploads: DataFrame) -> str:
 
 def _scan(uploads: DataFrame, folder: str) -> DataFrame:
     """Lines as bytes and sheet rows as cells. ``seq`` rises by one from line to line within a block."""
-    spark = uploads.sparkSession
+    spark = small_file_session(uploads.sparkSession)
     wanted, upload_id = _wanted_files(uploads), f"{landing.SCANNED_UPLOAD_ID} AS upload_id"
     texts = spark.read.text(folder, pathGlobFilter=landing.TEXT_FILES)
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(estimated_bytes(texts) / BYTES_PER_TASK))
     lines = texts.where(wanted).selectExpr(
         upload_id,
         f"'{CSV}' AS kind",
@@ -156,7 +153,7 @@ def _scan(uploads: DataFrame, folder: str) -> DataFrame:
     workbooks = spark.read.load(folder, "binaryFile", pathGlobFilter=landing.WORKBOOK_FILES)
     rows = sheet_rows(workbooks.where(wanted).selectExpr(upload_id, "content"))
     rows = rows.selectExpr("*", f"'{WORKBOOK}' AS kind", "0L AS block")
-    return lines.coalesce(tasks).unionByName(rows, allowMissingColumns=True)
+    return lines.unionByName(rows, allowMissingColumns=True)
 
 
 def _describe_blocks(uploads: DataFrame, folder: str, raw: DataFrame) -> DataFrame:

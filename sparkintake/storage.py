@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+# A row group is the least that a task can read, and these tables compress so well that 128 MB would be far too much.
+PARQUET_OPTIONS = {"parquet.block.size": str(8 * 1024 * 1024)}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder, under ``spark.checkpoint.dir``, that every executor can read and write."""
@@ -27,7 +30,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def save(frame: DataFrame, folder: str) -> DataFrame:
     """Write ``frame`` as Parquet to a folder that does not exist yet, and return it as read from there."""
-    frame.write.parquet(folder)
+    frame.write.options(**PARQUET_OPTIONS).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
@@ -40,7 +43,7 @@ def route(frame: DataFrame, column: str, routes: Iterable[int]) -> dict[int, Dat
     """Divide ``frame`` by an integer column in one pass, so that reading every part scans the rows only once."""
     spark = frame.sparkSession
     folder = scratch_folder(spark, "routed")
-    frame.write.partitionBy(column).parquet(folder)
+    frame.write.options(**PARQUET_OPTIONS).partitionBy(column).parquet(folder)
     routed = spark.read.schema(frame.schema).parquet(folder)
     return {number: routed.where(f"{column} = {number}").drop(column) for number in routes}
 

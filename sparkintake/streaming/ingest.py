@@ -12,6 +12,7 @@ from sparkintake.operators import structure
 from sparkintake.operators.checks import Rulebook
 from sparkintake.operators.reports import detail_report
 from sparkintake.operators.rules import find_violations
+from sparkintake.session import small_file_session
 from sparkintake.sinks.table import Table
 from sparkintake.sources.deliveries import Deliveries, expected_files, read_deliveries
 from sparkintake.sources.landing import SCANNED_UPLOAD_ID, find_landed
@@ -49,10 +50,7 @@ def ingest_new_files(queue: DataFrame, feeds: Sequence[Feed], rulebook: Rulebook
 
 def _arrivals(spark: SparkSession, landing: str) -> DataFrame:
     """The ids of landing files. Their content is left to the batch reader, which can split them."""
-    # Spark would look up a batch's files with one task each. A session of its own keeps this limit from other jobs.
-    session = spark.newSession()
-    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
-    files = session.readStream.load(landing, "binaryFile", _FILE_SCHEMA, **NO_AGE_LIMIT)
+    files = small_file_session(spark).readStream.load(landing, "binaryFile", _FILE_SCHEMA, **NO_AGE_LIMIT)
     return files.selectExpr(f"{SCANNED_UPLOAD_ID} AS upload_id")
 
 

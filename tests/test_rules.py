@@ -26,7 +26,7 @@ def test_hand_written_rows_give_the_known_findings(spark):
 
 def test_findings_by_row_are_the_same_findings(spark):
     by_row = with_row_findings(split_rows(spark), [FEED], RULEBOOK)
-    flat = find_violations(split_rows(spark), [FEED], RULEBOOK).select("line_no", "rule_id", "slot", "code")
+    flat = find_violations(split_rows(spark), [FEED], RULEBOOK).select("line_no", "slot", "code", "rule_id")
     assert by_row.count() == 9
     assert_same_rows(by_row.select("line_no", F.inline("findings")), rows_of(flat))
 
