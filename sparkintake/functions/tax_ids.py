@@ -25,19 +25,18 @@ def fits_person_type(cell: Column, person_type: Column) -> Column:
 
 def has_valid_check_digits(digits: Column) -> Column:
     """Whether each of the last two of 11 or 14 digits is the modulo-11 check digit of all digits before it."""
-    length = F.length(digits)
     # Weights rise from 2, right to left. In a company's id they start again after 9.
-    period = F.when(length == LENGTHS["PJ"], 8).otherwise(length)
+    period = F.when(F.length(digits) == LENGTHS["PJ"], 8).otherwise(LENGTHS["PF"]).alias("period")
 
-    def digit(place: Column) -> Column:
-        return F.ascii(F.substring(digits, place, 1)) - ord("0")
-
-    def holds_at(place: Column) -> Column:
+    def ends_in_its_check_digit(tax_id: Column) -> Column:
+        number = tax_id["number"]
         weighted_sum = F.aggregate(
-            F.sequence(F.lit(1), place - 1),
-            F.lit(0),
-            lambda total, step: total + digit(place - step) * ((step - 1) % period + 2),
+            F.sequence(F.lit(1), F.lit(LENGTHS["PJ"] - 1)),
+            F.lit(0).cast("bigint"),
+            lambda total, place: total + F.floor(number / 10**place) % 10 * ((place - 1) % tax_id["period"] + 2),
         )
-        return digit(place) == weighted_sum * 10 % 11 % 10
+        return number % 10 == weighted_sum * 10 % 11 % 10
 
-    return holds_at(length - 1) & holds_at(length)
+    whole = digits.try_cast("bigint")
+    both = (F.struct(number.alias("number"), period) for number in (whole, F.floor(whole / 10)))
+    return F.forall(F.array(*both), ends_in_its_check_digit)

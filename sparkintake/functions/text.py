@@ -1,4 +1,4 @@
-"""Decoding delivered bytes, splitting lines into cells, and other work on text."""
+"""Splitting lines into cells, and other work on text."""
 
 from __future__ import annotations
 
@@ -11,10 +11,6 @@ SEPARATOR = ";"
 QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 ENCLOSED_CELL = rf'"{QUOTED_TEXT}"(?={SEPARATOR}|\z)'
 
-# Windows-1252 differs from Latin-1 only in these bytes. Those that it leaves undefined keep their code.
-_LATIN_1_CONTROLS = "".join(map(chr, range(0x80, 0xA0)))
-_WINDOWS_1252_SIGNS = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(0x80, 0xA0))
-
 _HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
 
 
@@ -33,13 +29,6 @@ def extension(file_name: Column) -> Column:
     return F.when(file_name.contains("."), F.substring_index(file_name, ".", -1)).otherwise("")
 
 
-def decode_windows_1252(content: Column) -> Column:
-    """Bytes as Windows-1252 text, which Spark's own ``decode`` refuses by default."""
-    latin_1 = F.decode(content, "ISO-8859-1")
-    with_signs = F.translate(latin_1, _LATIN_1_CONTROLS, _WINDOWS_1252_SIGNS)
-    return F.when(latin_1.rlike(r"^[^\x80-\x9f]*+\z"), latin_1).otherwise(with_signs)
-
-
 def split_cells(line: Column) -> Column:
     """The cells of a line. A cell wholly enclosed in double quotes is unquoted; any other quote is plain text.
 
@@ -52,9 +41,19 @@ def split_cells(line: Column) -> Column:
         enclosed = cell.startswith('"') & cell.rlike(rf'^"{QUOTED_TEXT}"\z')
         return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
+    unquoted = F.transform(_cells_as_written(line), unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, SEPARATOR))
+
+
+def count_cells(line: Column) -> Column:
+    """The size of ``split_cells``, found without splitting a line that has no quotes."""
+    separators = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(SEPARATOR)))
+    return F.when(line.contains('"'), F.size(_cells_as_written(line))).otherwise(separators + 1)
+
+
+def _cells_as_written(line: Column) -> Column:
     next_cell = F.lit(f"{SEPARATOR}({ENCLOSED_CELL}|[^{SEPARATOR}]*+)")
-    as_written = F.regexp_extract_all(F.concat(F.lit(SEPARATOR), line), next_cell)
-    return F.when(line.contains('"'), F.transform(as_written, unquote)).otherwise(F.split(line, SEPARATOR))
+    return F.regexp_extract_all(F.concat(F.lit(SEPARATOR), line), next_cell)
 
 
 def shorten(text: Column, length: int) -> Column:

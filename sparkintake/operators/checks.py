@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column
@@ -16,19 +16,17 @@ from sparkintake.operators.slots import SlotAccess
 
 @dataclass(frozen=True, eq=False)
 class Cell:
-    """What a check sees: a non-blank ``value``, the ``parameter`` of the rule that tests it, and the rest of its row."""
+    """What a check sees: a non-blank ``value``, the ``parameter`` of its rule, and the rest of its row."""
 
+    value: Column
+    rule: Column
     rulebook: Rulebook
     slots: SlotAccess
-    neighbours_read: set[int] = field(default_factory=set)
-
-    @property
-    def value(self) -> Column:
-        return F.col("value")
+    neighbours_read: set[int]
 
     @property
     def parameter(self) -> Column:
-        return F.col("parameter")
+        return self.rule["parameter"]
 
     def neighbour(self, slot: int) -> Column:
         """Another cell of the same row; null if its slot is unsent."""
@@ -80,7 +78,7 @@ def _date_code(day: Column, rulebook: Rulebook) -> Column:
 
 
 def _has_type(cell: Cell) -> Column:
-    value, kind, max_length = cell.value, cell.parameter, F.col("max_length")
+    value, kind, max_length = cell.value, cell.parameter, cell.rule["max_length"]
     return (
         F.when(max_length.isNotNull(), F.when(F.length(value) > max_length, "TEXT_TOO_LONG"))
         .when(kind == words.DECIMAL_TYPE, F.when(values.decimal_value(value).isNull(), "NOT_DECIMAL"))
@@ -91,7 +89,7 @@ def _has_type(cell: Cell) -> Column:
 
 
 def _is_allowed(cell: Cell) -> Column:
-    return F.when(~F.array_contains("allowed", cell.value), "NOT_IN_DOMAIN")
+    return F.when(~F.array_contains(cell.rule["allowed"], cell.value), "NOT_IN_DOMAIN")
 
 
 def _is_tax_id(cell: Cell) -> Column:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkintake.operators.skew import attach, slice_of
 from sparkintake.storage import materialize
 
 BATCHES_PER_SHORTCUT = 100
@@ -26,7 +27,7 @@ def lowest_connected(links: DataFrame) -> DataFrame:
         links = materialize(links.distinct().mapInArrow(_shortcut, "node bigint, lower bigint"), "links")
         if _is_settled(links):
             return links.distinct()
-        links = _small_star(_large_star(links))
+        links = _small_star(materialize(_large_star(links), "links"))
 
 
 def _lowest_neighbour(links: DataFrame) -> DataFrame:
@@ -36,12 +37,13 @@ def _lowest_neighbour(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link on to the lowest neighbour of its lower end."""
     onward = _lowest_neighbour(links).withColumnRenamed("node", "lower")
-    return links.join(onward, "lower", "left").selectExpr("node", "coalesce(lowest, lower) AS lower").distinct()
+    joined = attach(links, onward, "left", on=["lower"], slices=slice_of(links.sparkSession, "node"))
+    return joined.selectExpr("node", "coalesce(lowest, lower) AS lower").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and its other lower neighbours, to its lowest neighbour."""
-    joined = links.join(_lowest_neighbour(links), "node")
+    joined = attach(links, _lowest_neighbour(links), on=["node"], slices=slice_of(links.sparkSession, "lower"))
     return joined.selectExpr("IF(lower = lowest, node, lower) AS node", "lowest AS lower")
 
 

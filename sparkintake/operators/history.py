@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkintake.operators.components import lowest_connected
-from sparkintake.operators.skew import attach, running_total, with_previous
+from sparkintake.operators.skew import attach, running_total, slice_of, with_previous
 from sparkintake.storage import materialize
 from sparkintake.vocabulary import FEED
 
@@ -92,15 +92,15 @@ def keys_loaded_twice(incoming: DataFrame, final: DataFrame, key: Sequence[str])
 def identical_files(files: DataFrame, queue: DataFrame) -> DataFrame:
     """Non-empty files with the same bytes as an earlier file of their feed. Only SHA-256 digests are shuffled."""
     digests = files.selectExpr("upload_id", "bigint(length(content)) AS n_bytes", "sha2(content, 256) AS digest")
-    prints = digests.where("n_bytes > 0").join(queue, "upload_id")
-    prints = materialize(prints.select("upload_id", "stored_name", F.struct(*FEED, "n_bytes", "digest").alias("print")), "prints")
+    listed = digests.join(queue, "upload_id").withColumn("print", F.struct(*FEED, "n_bytes", "digest"))
+    prints = materialize(listed.where("n_bytes > 0").select("upload_id", "stored_name", "print"), "prints")
     originals = (
         prints.groupBy("print")
         .agg(F.expr("min(struct(upload_id, stored_name)) AS original"), F.expr("count(*) AS n_files"))
         .where("n_files > 1")
     )
     return (
-        prints.join(originals, "print")
+        attach(prints, originals, on=["print"], slices=slice_of(files.sparkSession, "upload_id"))
         .where("upload_id > original.upload_id")
         .selectExpr(
             "upload_id",
@@ -138,7 +138,8 @@ def overlap_groups(rows: DataFrame, uploads: DataFrame, key: Sequence[str]) -> D
     """
     holders = materialize(rows.select(*key, "upload_id").distinct(), "holders")
     shared = holders.groupBy(*key).agg(F.expr("min(upload_id) AS lower"), F.expr("count(*) AS n")).where("n > 1")
-    links = holders.join(shared, list(key)).where("upload_id > lower").selectExpr("upload_id AS node", "lower")
+    sharing = attach(holders, shared, on=key, slices=slice_of(rows.sparkSession, "upload_id"))
+    links = sharing.where("upload_id > lower").selectExpr("upload_id AS node", "lower")
     roots = lowest_connected(links).withColumnRenamed("node", "upload_id")
     members = uploads.join(roots, "upload_id", "left").selectExpr("upload_id", "coalesce(lower, upload_id) AS group_id")
     ranked = running_total(materialize(members, "members"), ["group_id"], "upload_id", F.lit(1))

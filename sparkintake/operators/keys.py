@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkintake.catalog.model import FEED_FIELDS, Feed, broadcast_table
 from sparkintake.operators.skew import attach
-from sparkintake.operators.slots import SlotAccess, with_cells
+from sparkintake.operators.slots import SlotAccess, width_of, with_cells
 from sparkintake.storage import materialize
 from sparkintake.vocabulary import FEED
 
@@ -26,17 +26,20 @@ def with_key(rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     inside a cell can make two keys look alike.
     """
     records = [
-        {**feed.identity, "key_rule_id": feed.key_rule_id, "key_slots": [column.slot for column in feed.key]}
+        {**feed.identity, "key_rule_id": feed.key_rule_id, "key_slots": key_slots}
         for feed in feeds
-        if feed.key
+        if (key_slots := [column.slot for column in feed.key]) and None not in key_slots
     ]
     slots = SlotAccess.of(rows)
+    # Written out for the longest key, because a lambda function would be interpreted for every row.
+    longest = max((len(record["key_slots"]) for record in records), default=1)
+    cells = F.array(*(slots.cell(F.get("key_slots", place)) for place in range(longest)))
     return (
         with_cells(rows, {slot for record in records for slot in record["key_slots"]})
         .join(broadcast_table(rows.sparkSession, records, _KEY_FIELDS), FEED)
-        .where(F.forall("key_slots", lambda slot: slots.is_sent(slot, F.size("cells"))))
-        .withColumn("key_cells", F.transform("key_slots", slots.cell))
-        .selectExpr(*rows.columns, "key_rule_id", "key_cells")
+        .where(slots.sends_all("key_slots", width_of(rows)))
+        .withColumn("key_cells", F.slice(cells, 1, F.size("key_slots")))
+        .drop("key_slots")
     )
 
 

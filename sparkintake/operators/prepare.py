@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from sparkintake.catalog.model import FEED_FIELDS, Feed, broadcast_table, with_feed_settings
+from sparkintake.catalog.model import FEED_FIELDS, Feed, broadcast_table
 from sparkintake.functions import values
 from sparkintake.functions.text import quote_name
 from sparkintake.operators.slots import SlotAccess, with_cells
@@ -71,19 +71,24 @@ def named_records(rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     Feeds name their columns differently, so one table of all their rows has no other way to keep the names.
     """
     slots = SlotAccess.of(rows)
-    names = F.col("layout")["name"]
-    sent = F.filter(
-        "layout",
-        lambda entry, place: slots.is_sent(entry["slot"], F.size("cells"))
-        & (F.array_position(names, entry["name"]) == place + 1),
-    )
-    entries = F.transform(sent, lambda entry: F.struct(entry["name"], slots.cell(entry["slot"])))
-    laid_out = with_feed_settings(with_cells(rows).select("upload_id", "line_no", *FEED_FIELDS, *slots.columns), feeds)
-    return laid_out.where("size(layout) > 0").select(
-        "upload_id", "line_no", F.to_json(F.map_from_entries(entries)).alias("record")
+    records = [{**feed.identity, "slot_by_name": _first_slot_by_name(feed)} for feed in feeds if feed.layout]
+    fields = {**FEED_FIELDS, "slot_by_name": pa.map_(pa.string(), pa.int32())}
+    sent = F.map_filter("slot_by_name", lambda _, slot: slots.is_sent(slot, F.size("cells")))
+    return (
+        with_cells(rows)
+        .join(broadcast_table(rows.sparkSession, records, fields), list(FEED_FIELDS))
+        .select("upload_id", "line_no", F.to_json(F.transform_values(sent, lambda _, slot: slots.cell(slot))))
+        .toDF("upload_id", "line_no", "record")
     )
 
 
+def _first_slot_by_name(feed: Feed) -> dict[str, int]:
+    first = {}
+    for slot, name in sorted(feed.layout.items()):
+        first.setdefault(name, slot)
+    return first
+
+
 def mandatory_faults(uploads: DataFrame, transformed: DataFrame, branches: Sequence[Branch]) -> DataFrame:
     """One row per upload and mandatory column that its transform does not give, or leaves blank in some row.
 

@@ -8,8 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, replace
-from functools import lru_cache
+from dataclasses import replace
 from typing import Any
 
 import pyarrow as pa
@@ -22,7 +21,6 @@ from sparkintake.functions.text import is_blank
 from sparkintake.functions.values import EVERYDAY_NUMBER
 from sparkintake.operators.checks import BUILT_IN_CHECKS, Cell, Rulebook
 from sparkintake.operators.slots import SlotAccess, with_cells
-from sparkintake.storage import materialize
 from sparkintake.vocabulary import FEED
 
 NULL_VALUE = "NULL_VALUE"
@@ -39,12 +37,8 @@ _RULE_FIELDS = {
     "allowed": pa.list_(pa.string()),
     "is_numeric": pa.bool_(),
 }
-_REPORTED_FIELDS = ("rule_id", "rule_name", "slot", "column_name", "parameter")
-
-# Most cells plainly pass, and these cheap tests spare them the full check. Text never has more characters than bytes.
-_NEEDS_CHECK = rf"""CASE WHEN max_length IS NOT NULL THEN octet_length(value) BETWEEN int(required) AND max_length
-                         WHEN allowed IS NOT NULL THEN array_contains(allowed, value)
-                         WHEN is_numeric THEN value RLIKE r'{EVERYDAY_NUMBER}' END IS NOT TRUE"""
+_RULE_SET_FIELDS = {**FEED_FIELDS, "rules": pa.list_(pa.struct(_RULE_FIELDS))}
+_REPORTED_FIELDS = ("rule.rule_id", "rule.rule_name", "rule.slot", "rule.column_name", "rule.parameter")
 
 
 def find_violations(rows: DataFrame, feeds: Sequence[Feed], rulebook: Rulebook, keep: Sequence[str] = ()) -> DataFrame:
@@ -53,15 +47,16 @@ def find_violations(rows: DataFrame, feeds: Sequence[Feed], rulebook: Rulebook,
     The columns are ``upload_id``, ``line_no``, the row's ``keep`` columns, ``rule_id``, ``rule_name``, ``slot``,
     ``column_name``, ``parameter``, ``value`` (the cell as sent) and ``code``.
     """
-    records = [{**feed.identity, **_prepared(rule)} for feed in feeds for rule in known_rules(feed, rulebook)]
-    slots = SlotAccess.of(rows)
-    code, neighbours = _failure_code(rulebook, frozenset(rule["rule_name"] for rule in records), slots)
+    slots, neighbours = SlotAccess.of(rows), set()
+    cell = Cell(F.col("value"), F.col("rule"), rulebook, slots, neighbours)
+    # Splitting a code gives one element and a null gives none, so the generator drops the cells that pass.
+    # A filter would hold a second copy of every check, and the code would be too long for the JVM to compile.
+    code = F.explode(F.split(_failure_code(cell, feeds), ";", 1)).alias("code")
     return (
-        with_cells(rows, neighbours | {rule["slot"] for rule in records})
-        .selectExpr("upload_id", "line_no", *dict.fromkeys([*FEED, *keep]), *slots.columns)
-        .join(broadcast_table(rows.sparkSession, records, {**FEED_FIELDS, **_RULE_FIELDS}), FEED)
-        .withColumn("value", slots.cell(F.col("slot")))
-        .where(F.expr(_NEEDS_CHECK) & slots.is_sent(F.col("slot"), F.size("cells")))
+        _with_rules(rows, feeds, rulebook, neighbours, "inner")
+        .selectExpr("upload_id", "line_no", *keep, *slots.columns, "explode(rules) AS rule")
+        .withColumn("value", slots.cell(F.col("rule.slot")))
+        .where(_needs_check(cell))
         .select("upload_id", "line_no", *keep, *_REPORTED_FIELDS, "value", code)
     )
 
@@ -69,12 +64,23 @@ def find_violations(rows: DataFrame, feeds: Sequence[Feed], rulebook: Rulebook,
 def with_row_findings(rows: DataFrame, feeds: Sequence[Feed], rulebook: Rulebook) -> DataFrame:
     """Keep every feed row and add its ``findings``, an ordered array of ``(slot, code, rule_id)`` that may be empty.
 
-    The findings are saved first. Spark then knows their size, and spares the rows a shuffle if there are few.
+    The checks run within the row. That is slower than ``find_violations``, but joining its findings back would
+    shuffle every row with all its cells.
     """
-    place = ["upload_id", "line_no"]
-    listed = F.expr("sort_array(collect_list((slot, code, rule_id))) AS findings")
-    by_row = materialize(find_violations(rows, feeds, rulebook).groupBy(*place).agg(listed), "row-findings")
-    return rows.join(by_row, place, "left").withColumn("findings", F.coalesce("findings", F.array()))
+    slots, neighbours = SlotAccess.of(rows), set()
+
+    def cell_under(rule: Column) -> Cell:
+        return Cell(slots.cell(rule["slot"]), rule, rulebook, slots, neighbours)
+
+    def outcome(rule: Column) -> Column:
+        code = _failure_code(cell_under(rule), feeds)
+        return F.struct(rule["slot"].alias("slot"), code.alias("code"), rule["rule_id"].alias("rule_id"))
+
+    outcomes = F.transform(F.filter("rules", lambda rule: _needs_check(cell_under(rule))), outcome)
+    findings = F.sort_array(F.filter(outcomes, lambda checked: checked["code"].isNotNull()))
+    return _with_rules(rows, feeds, rulebook, neighbours, "left").select(
+        *rows.columns, F.coalesce(findings, F.array()).alias("findings")
+    )
 
 
 def known_rules(feed: Feed, rulebook: Rulebook) -> list[Rule]:
@@ -115,7 +121,7 @@ def _prepared(rule: Rule) -> dict[str, Any]:
     """A rule with its parameter taken apart once, instead of once for every cell."""
     has_list = rule.rule_name == words.DOMAIN_RULE and rule.parameter
     return {
-        **asdict(rule),
+        **vars(rule),
         "required": rule.required or rule.rule_name == words.REQUIRED_RULE,
         "max_length": max_length(rule),
         "allowed": [value for value in rule.parameter.split(", ") if value] if has_list else None,
@@ -123,14 +129,37 @@ def _prepared(rule: Rule) -> dict[str, Any]:
     }
 
 
-@lru_cache(maxsize=32)
-def _failure_code(rulebook: Rulebook, rule_names: frozenset[str], slots: SlotAccess) -> tuple[Column, frozenset[int]]:
-    """For a row paired with one rule, a generator of its finding's code; and the other slots that the checks read."""
-    cell = Cell(rulebook, slots)
-    code = F.when(is_blank(cell.value), F.when(F.col("required"), NULL_VALUE))
-    for rule_name, check in rulebook.checks.items():
-        if rule_name in rule_names:
-            code = code.when(F.col("rule_name") == rule_name, check(cell))
-    # Splitting a code gives one element and a null gives none, so the generator drops the cells that pass.
-    # A filter would be pushed into the join, and the doubled code would be too long for the JVM to compile.
-    return F.explode(F.split(code, ";", 1)).alias("code"), frozenset(cell.neighbours_read)
+def _with_rules(
+    rows: DataFrame, feeds: Sequence[Feed], rulebook: Rulebook, neighbours: set[int], how: str
+) -> DataFrame:
+    """Give feed rows their feed's ``rules``, and the ``cells`` that those rules and their checks read.
+
+    The rules come as one array. Joined to each rule in turn, a row would have its cells gathered anew for each.
+    """
+    checked = [(feed, rules) for feed in feeds if (rules := known_rules(feed, rulebook))]
+    rule_sets = [{**feed.identity, "rules": list(map(_prepared, rules))} for feed, rules in checked]
+    slots_read = neighbours | {rule.slot for _, rules in checked for rule in rules}
+    return with_cells(rows, slots_read).join(broadcast_table(rows.sparkSession, rule_sets, _RULE_SET_FIELDS), FEED, how)
+
+
+def _needs_check(cell: Cell) -> Column:
+    """Whether a cell is sent and does not plainly pass. Most do, and these cheap tests spare them the full check."""
+    rule, value = cell.rule, cell.value
+    # Text never has more characters than bytes.
+    is_short = F.octet_length(value).between(rule["required"].cast("int"), rule["max_length"])
+    plainly_passes = (
+        F.when(rule["max_length"].isNotNull(), is_short)
+        .when(rule["allowed"].isNotNull(), F.array_contains(rule["allowed"], value))
+        .when(rule["is_numeric"], value.rlike(EVERYDAY_NUMBER))
+    )
+    return ~plainly_passes.eqNullSafe(True) & cell.slots.is_sent(rule["slot"], F.size("cells"))
+
+
+def _failure_code(cell: Cell, feeds: Sequence[Feed]) -> Column:
+    """The code of a cell's finding under its rule, or null. Only the checks that some feed names are built in."""
+    named = {rule.rule_name for feed in feeds for rule in feed.rules}
+    code = F.when(is_blank(cell.value), F.when(cell.rule["required"], NULL_VALUE))
+    for rule_name, check in cell.rulebook.checks.items():
+        if rule_name in named:
+            code = code.when(cell.rule["rule_name"] == rule_name, check(cell))
+    return code

@@ -46,21 +46,26 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
 
 def attach(
-    rows: DataFrame, lookup: DataFrame, how: str = "inner", on: Sequence[str] = ("upload_id",), number: str = "line_no"
+    rows: DataFrame,
+    lookup: DataFrame,
+    how: str = "inner",
+    on: Sequence[str] = ("upload_id",),
+    slices: Column | None = None,
 ) -> DataFrame:
-    """Join rows, each with a ``number``, to a table with one row per upload, or per value of ``on`` within an upload.
+    """Join rows to a table with one row per value of ``on``, however many of the rows share one value.
 
     Such a table grows with the data, so it is broadcast only after a check of its size. Beyond that, each of its rows
-    is repeated for the slices of lines that need it, and a huge upload joins in as many tasks as it has slices.
-    A stream cannot be asked for its slices in advance and takes a fixed number of salts instead.
+    is repeated for the ``slices`` that need it, by default those of ``line_no``, and a hot value joins in as many tasks
+    as it has slices. A stream cannot be asked for its slices in advance, so they are folded into a fixed number.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
+    slices = slice_of(rows.sparkSession) if slices is None else slices
     if rows.isStreaming:
-        sliced = rows.withColumn("_slice", F.pmod(number, STREAM_SALTS))
+        sliced = rows.withColumn("_slice", F.pmod(slices, STREAM_SALTS))
         repeated = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
     else:
-        sliced = rows.withColumn("_slice", slice_of(rows.sparkSession, number))
+        sliced = rows.withColumn("_slice", slices)
         repeated = sliced.select(*on, "_slice").distinct().join(lookup, list(on))
     return sliced.join(repeated, [*on, "_slice"], how).drop("_slice")
 

@@ -46,6 +46,14 @@ class SlotAccess:
     def is_sent(self, slot: Column, width: Column) -> Column:
         return F.coalesce(self.place(slot) < width, F.lit(False))
 
+    def sends_all(self, slots: str, width: Column) -> Column:
+        """Whether every slot in an array column is sent."""
+        within_width = F.coalesce(F.array_max(slots) < width, F.size(slots) == 0)
+        if not self.mapped:
+            return within_width
+        in_header = F.size(F.array_except(slots, F.map_keys("positions"))) == 0
+        return F.when(F.isnull("positions"), within_width).otherwise(in_header)
+
     def cell(self, slot: Column) -> Column:
         """The row's cell in a slot; null if the slot is unsent."""
         return F.get("cells", self.place(slot))

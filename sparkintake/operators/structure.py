@@ -1,6 +1,6 @@
 """Checks of whole files: extension, encoding, header, width and key columns.
 
-They work on one row per file, as ``inspect_files`` and ``Deliveries.files`` give it, so all files are checked at once.
+They work on one row per file, as ``Deliveries.files`` gives it, so all files are checked at once.
 """
 
 from __future__ import annotations
@@ -84,7 +84,7 @@ def width_faults(files: DataFrame, ragged_lines: DataFrame) -> DataFrame:
         "upload_id", "1L AS line_no", f"'{COLUMN_COUNT}' AS code", "size(layout) AS n_expected", "width AS n_found"
     )
     lines = ragged_lines.selectExpr(
-        "upload_id", "line_no", f"'{RAGGED_LINE}' AS code", "width AS n_expected", "size(cells) AS n_found"
+        "upload_id", "line_no", f"'{RAGGED_LINE}' AS code", "width AS n_expected", "n_cells AS n_found"
     )
     return whole_files.unionByName(lines)
 

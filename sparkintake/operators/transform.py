@@ -142,10 +142,9 @@ def with_branch(frame: DataFrame, branches: Sequence[Branch]) -> DataFrame:
         for feed in branch.feeds
     ]
     fields = {**FEED_FIELDS, "branch": pa.int32(), "needed_slots": pa.list_(pa.int32())}
-    slots, width = SlotAccess.of(frame), width_of(frame)
     return (
         frame.join(broadcast_table(frame.sparkSession, records, fields), FEED)
-        .where(F.forall("needed_slots", lambda slot: slots.is_sent(slot, width)))
+        .where(SlotAccess.of(frame).sends_all("needed_slots", width_of(frame)))
         .drop("needed_slots")
     )
 

@@ -16,7 +16,6 @@ from sparkintake.operators.keys import DUPLICATE_KEY, rows_with_repeated_key, wi
 from sparkintake.operators.queue import of_feed, waiting_uploads
 from sparkintake.operators.reports import detail_report
 from sparkintake.operators.rules import find_violations
-from sparkintake.operators.skew import attach
 from sparkintake.session import run_together
 from sparkintake.sinks.report_folder import ReportFolder
 from sparkintake.sources.deliveries import CSV, WORKBOOK, Deliveries, expected_files, read_deliveries
@@ -41,7 +40,7 @@ def check_waiting_files(
     files = structure.with_row_counts(deliveries.files, deliveries.ragged_lines())
     files = files.select("upload_id", "layout_id", "n_rows", structure.first_catalog_fault().alias("fault"))
     files = materialize(files, "checked")
-    rows = attach(deliveries.data_rows(), files.where("fault IS NULL"), "left_semi")
+    rows = deliveries.of(files.where("fault IS NULL")).data_rows()
     repeated = rows_with_repeated_key(with_key(rows, feeds)).select("upload_id", "line_no", "key_value", "n_rows", "cells")
     counts = reports.save("duplicate_rows", repeated).groupBy("upload_id").count()
     return files.join(counts, "upload_id", "left").selectExpr(

@@ -34,6 +34,11 @@ def _totals_by_file(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(*_FILE).agg(F.expr(f"count(*) AS {name}"), F.expr("sum(amount) AS total_amount"))
 
 
+def _stored_rows_with(final: Table, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join a table's rows, with their ids, to one row per value of ``on``. A hot value joins file by file."""
+    return attach(final.read_with_row_ids(), lookup, how, on, slices=F.hash(f"{ROW_ID}.file_name"))
+
+
 def load_through_staging(final: Table, staging: Table, incoming: DataFrame) -> DataFrame:
     """Clear and fill ``staging``, then append it to ``final``. Returns each file's rows before, staged and after."""
     before = final.read()
@@ -67,7 +72,7 @@ def upsert(final: Table, rejects: Table, incoming: DataFrame, key: Sequence[str]
     winners, _ = run_together(
         final.spark, lambda: materialize(winners.drop(*_PLACE), "winners"), lambda: rejects.append(keyless)
     )
-    replaced = final.read_with_row_ids().join(winners, list(key), "left_semi")
+    replaced = _stored_rows_with(final, winners.select(*key), key, "left_semi")
     replaced = materialize(replaced.select(ROW_ID, *key), "replaced")
     final.replace(replaced, winners)
     actions = (
@@ -76,14 +81,14 @@ def upsert(final: Table, rejects: Table, incoming: DataFrame, key: Sequence[str]
         .groupBy(*key)
         .agg(F.expr("IF(bool_or(was_there), 'updated', 'inserted') AS action"))
     )
-    merged = final.read()
-    return merged.join(actions, list(key), "left").selectExpr(*merged.columns, "coalesce(action, 'kept') AS action")
+    merged = _stored_rows_with(final, actions, key, "left")
+    return merged.selectExpr(*final.schema.names, "coalesce(action, 'kept') AS action")
 
 
 def replace_files(final: Table, uploads: DataFrame, incoming: DataFrame) -> DataFrame:
     """Let the rows of ``uploads`` replace all final rows with their client and file name. Returns totals by file."""
     names = uploads.selectExpr("client", "stored_name AS source_file", "upload_id")
-    removed = materialize(final.read_with_row_ids().join(names, _FILE, "left_semi").select(ROW_ID, *_FILE), "removed")
+    removed = materialize(_stored_rows_with(final, names, _FILE, "left_semi").select(ROW_ID, *_FILE), "removed")
     final.replace(removed, incoming.drop(*_PLACE))
     return (
         _totals_by_file(final.read(), "n_rows")
@@ -106,7 +111,7 @@ def resume_uploads(final: Table, log: Table, queue: DataFrame, billing_rows: Dat
 
     files = uploads.withColumnRenamed("stored_name", "source_file")
     is_leftover = F.expr("loaded_at >= uploaded_at") | (F.col("loaded_at") == wall_clock(run.local_time))
-    leftovers = final.read_with_row_ids().join(files, _FILE).where(is_leftover)
+    leftovers = _stored_rows_with(final, files, _FILE, "inner").where(is_leftover)
     removed = materialize(leftovers.select(ROW_ID, *_FILE), "leftovers")
     final.replace(removed, incoming.drop(*_PLACE))
     record_status(log, files, DONE, run)
@@ -123,7 +128,8 @@ def remove_repeated_loads(final: Table, removed: Table) -> DataFrame:
     """Keep only each file's latest load, and one of any rows that are equal. The others are added to ``removed``."""
     columns, rows = final.schema.names, final.read_with_row_ids()
     latest = rows.groupBy(*_FILE).agg(F.expr("max(loaded_at) AS loaded_at"))
-    kept = rows.join(latest, [*_FILE, "loaded_at"], "left_semi").groupBy(*columns).agg(F.min(ROW_ID).alias(ROW_ID))
+    of_latest_load = _stored_rows_with(final, latest, [*_FILE, "loaded_at"], "left_semi")
+    kept = of_latest_load.groupBy(*columns).agg(F.min(ROW_ID).alias(ROW_ID))
     # The surplus rows are put aside before they leave the table, so that no stop can lose them.
     final.replace(removed.append(rows.join(kept, ROW_ID, "left_anti").select(*columns, ROW_ID)))
     return final.read()

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from sparkintake.catalog.model import Feed
 from sparkintake.functions.values import AMOUNT
 from sparkintake.operators.prepare import mandatory_faults, with_audit_columns
-from sparkintake.operators.skew import attach
+from sparkintake.operators.skew import attach, slice_of
 from sparkintake.operators.transform import Branch, divide_rows, plan_branches, run_branches, with_branch
 from sparkintake.run import Run
 from sparkintake.session import run_together
@@ -83,6 +83,11 @@ def write_snapshot(
     return rows, transformed.join(faulty, "upload_id", "left").selectExpr("upload_id", "refused IS NOT NULL AS refused")
 
 
+def rows_of_uploads(snapshot: DataFrame, uploads: DataFrame) -> DataFrame:
+    slices = slice_of(snapshot.sparkSession, "source_line")
+    return attach(snapshot, uploads.select("upload_id"), "left_semi", slices=slices)
+
+
 def _load_target(
     name: str, inputs: Mapping[Branch, DataFrame], uploads: DataFrame, warehouse: Warehouse, run: Run
 ) -> DataFrame:
@@ -95,7 +100,7 @@ def _load_target(
     if schema is not None and "upload_id" in schema.names:
         # The target itself tells what an earlier run loaded, even one that stopped before it could record that.
         to_load = to_load.join(target.read().select("upload_id").distinct(), "upload_id", "left_anti")
-    target.append(warehouse.staging(name).overwrite(attach(rows, to_load, "left_semi", number="source_line")))
+    target.append(warehouse.staging(name).overwrite(rows_of_uploads(rows, to_load)))
 
     loaded = target.read()
     amount = f"try_cast(string(amount) AS {AMOUNT})" if "amount" in loaded.columns else f"CAST(NULL AS {AMOUNT})"

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sparkintake.catalog.flat import active_feed_names, read_feeds, settings_problems
 from sparkintake.operators.checks import Rulebook
 from sparkintake.operators.queue import pending_uploads
-from sparkintake.operators.skew import attach
 from sparkintake.plans.loading import final_status, load_uploads
 from sparkintake.plans.validation import validate_deliveries
 from sparkintake.run import Run
@@ -48,14 +47,14 @@ def process_pending(
     log = warehouse.status_log
 
     uploads = _close_faulty_feeds(expected_files(_due_uploads(tables, log), feeds), tables, rulebook)
-    deliveries = read_deliveries(materialize(uploads, "due"), landing).matched_by_name()
+    deliveries = read_deliveries(uploads, landing).matched_by_name()
     record_status(log, deliveries.files, VALIDATING, run)
     validation = validate_deliveries(deliveries, feeds, rulebook, reports)
 
     files = validation.files.withColumn("early_failure", F.expr(_FAILED_BEFORE_LOADING))
     sound = materialize(files.where("early_failure IS NULL").select("upload_id", *FEED, "width", "positions"), "sound")
     record_status(log, sound, LOADING, run)
-    loads = load_uploads(sound, attach(deliveries.data_rows(), sound, "left_semi"), feeds, warehouse, run)
+    loads = load_uploads(sound, deliveries.of(sound).data_rows(), feeds, warehouse, run)
 
     counts = loads.join(validation.digest.select("upload_id", "n_findings", "n_duplicate_keys"), "upload_id").drop(*FEED)
     outcomes = (

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkintake.catalog.model import Feed, LoadSettings
-from sparkintake.operators.skew import attach
 from sparkintake.operators.transform import Branch, divide_rows, plan_branches
-from sparkintake.plans.loading import final_status, write_snapshot
+from sparkintake.plans.loading import final_status, rows_of_uploads, write_snapshot
 from sparkintake.run import Run
 from sparkintake.session import run_together
 from sparkintake.sinks.status_log import record_status
@@ -79,7 +78,7 @@ def promote_with_scripts(
     for settings, (snapshot, verdicts) in zip(passes, prepared):
         accepted = verdicts.where("NOT refused")
         n_rows = accepted.agg(F.sum("n_rows")).first()[0]
-        staged = attach(snapshot, accepted, "left_semi", number="source_line").drop("upload_id", "source_line")
+        staged = rows_of_uploads(snapshot, accepted).drop("upload_id", "source_line")
         failed_step = None if n_rows is None else _run_pass(destination, settings, staged, n_rows)
         outcomes.append(verdicts.withColumn("failed_step", F.lit(failed_step)))
 

@@ -88,12 +88,12 @@ def validate_deliveries(
     """Check the structure, keys and cells of files that are ``matched_by_name``; save all reports and a digest."""
 
     def check_structure() -> tuple[DataFrame, DataFrame]:
-        ragged = deliveries.ragged_lines().selectExpr("upload_id", "line_no", "width", "size(cells) AS n_cells")
+        ragged = deliveries.ragged_lines().select("upload_id", "line_no", "width", "n_cells")
         files = structure.with_row_counts(deliveries.files, folder.save("ragged_lines", ragged))
         return files, materialize(structure.structure_faults(files), "faults")
 
     reports, (files, faults) = run_together(
-        deliveries.raw.sparkSession,
+        deliveries.blocks.sparkSession,
         lambda: report_on_rows(deliveries.data_rows(), feeds, rulebook, folder),
         check_structure,
     )

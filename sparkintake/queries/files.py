@@ -14,53 +14,51 @@ from sparkintake.plans import by_catalog
 from sparkintake.queries.export import RULEBOOK, Export
 from sparkintake.sinks.text_copies import write_utf8_copies
 from sparkintake.sources.deliveries import (
-    CSV,
-    WORKBOOK,
+    IS_CSV,
+    IS_WORKBOOK,
     Deliveries,
     expected_files,
-    inspect_files,
+    inspect_deliveries,
     read_deliveries,
-    with_positions,
 )
 from sparkintake.sources.records import assemble_records
 from sparkintake.vocabulary import BILLING_CELLS
 
-_IS_CSV = f"kind = '{CSV}'"
-_HAS_HEADER = f"(kind = '{WORKBOOK}' OR coalesce(has_header, true))"
+_HAS_HEADER = f"({IS_WORKBOOK} OR coalesce(has_header, true))"
 _IS_ACCEPTED = "kind IS NOT NULL"
 _CELL = ("upload_id", "line_no", "position")
 
 
 def line_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every CSV file, decoded, with its physical line number."""
-    return _read(Export(spark, folder), [], _IS_CSV).lines().select("upload_id", "line_no", "text")
+    return _inspect(Export(spark, folder), [], IS_CSV).lines().select("upload_id", "line_no", "text")
 
 
 def csv_scan_header(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of the CSV files that have a header, named by its header cell."""
     export = Export(spark, folder)
-    cells = _read(export, export.feeds(), f"{_IS_CSV} AND {_HAS_HEADER}").data_cells()
+    cells = _inspect(export, export.feeds(), f"{IS_CSV} AND {_HAS_HEADER}").data_cells()
     return cells.select(*_CELL, "column_name", "value")
 
 
 def csv_scan_headerless(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of the CSV files that have no header, named from the feed's layout."""
     export = Export(spark, folder)
-    cells = _read(export, export.feeds(), f"{_IS_CSV} AND NOT {_HAS_HEADER}").named_by_layout().data_cells()
+    cells = _inspect(export, export.feeds(), f"{IS_CSV} AND NOT {_HAS_HEADER}").named_by_layout().data_cells()
     return cells.select(*_CELL, "column_name", "value")
 
 
 def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """The type and range that a plain typed read would find for each column of each CSV file."""
     export = Export(spark, folder)
-    deliveries = _read(export, export.feeds(), _IS_CSV)
+    deliveries = _read(export, export.feeds(), IS_CSV)
     return columns.infer_types(deliveries.files, deliveries.data_cells())
 
 
 def csv_scan_multiline(spark: SparkSession, folder: str) -> DataFrame:
     """Write the CSV files as records whose quoted cells may span lines, and describe each record."""
     export = Export(spark, folder)
-    records = export.new_table("records").append(assemble_records(_read(export, [], _IS_CSV).lines()))
+    records = export.new_table("records").append(assemble_records(_read(export, [], IS_CSV).lines()))
     return records.selectExpr(
         "upload_id",
         "record_no",
@@ -73,21 +71,21 @@ def csv_scan_multiline(spark: SparkSession, folder: str) -> DataFrame:
 
 def charset_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Decode each CSV file by its real encoding, and list the characters beyond ASCII that it holds."""
-    return columns.special_characters(_read(Export(spark, folder), [], _IS_CSV).lines())
+    return columns.special_characters(_inspect(Export(spark, folder), [], IS_CSV).lines())
 
 
 def charset_transcode(spark: SparkSession, folder: str) -> DataFrame:
     """Write a UTF-8 copy of each CSV file, and give its real encoding and the copy's size and SHA-256."""
     export = Export(spark, folder)
-    deliveries = _read(export, [], _IS_CSV)
-    copies = write_utf8_copies(deliveries.files, deliveries.lines(), export.new_folder("utf8-copies"))
+    deliveries = _read(export, [], IS_CSV)
+    copies = write_utf8_copies(deliveries.text_blocks(), export.new_folder("utf8-copies"))
     return deliveries.files.select("upload_id", "encoding").join(copies, "upload_id")
 
 
 def xlsx_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of the first sheet of every workbook. Unreadable workbooks are listed in a report of their own."""
     export = Export(spark, folder)
-    deliveries = _read(export, [], f"kind = '{WORKBOOK}'")
+    deliveries = _read(export, [], IS_WORKBOOK)
     export.new_reports().save("unreadable", deliveries.files.where("NOT readable").select("upload_id", "stored_name"))
     return deliveries.data_cells().select(*_CELL, "column_name", "value")
 
@@ -129,17 +127,17 @@ def file_format_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoding_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each CSV file's real encoding beside the one its feed declares."""
-    return structure.audit_encodings(_inspect(Export(spark, folder), _IS_CSV))
+    return structure.audit_encodings(_described_files(Export(spark, folder), IS_CSV))
 
 
 def missing_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The layout columns that each file's header lacks."""
-    return structure.unsent_columns(with_positions(_inspect(Export(spark, folder), f"{_IS_ACCEPTED} AND {_HAS_HEADER}")))
+    return structure.unsent_columns(_described_files(Export(spark, folder), f"{_IS_ACCEPTED} AND {_HAS_HEADER}"))
 
 
 def key_columns_check(spark: SparkSession, folder: str) -> DataFrame:
     """The key columns that each file did not send, for which its key cannot be checked."""
-    return structure.unsent_key_columns(with_positions(_inspect(Export(spark, folder), _IS_ACCEPTED)))
+    return structure.unsent_key_columns(_described_files(Export(spark, folder), _IS_ACCEPTED))
 
 
 def column_count_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +149,7 @@ def column_count_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries with which a feed's header changed, and the names that came and went."""
-    return header_changes(_inspect(Export(spark, folder), f"{_IS_ACCEPTED} AND {_HAS_HEADER}"))
+    return header_changes(_described_files(Export(spark, folder), f"{_IS_ACCEPTED} AND {_HAS_HEADER}"))
 
 
 def _read(export: Export, feeds: Sequence[Feed], chosen: str) -> Deliveries:
@@ -159,6 +157,10 @@ def _read(export: Export, feeds: Sequence[Feed], chosen: str) -> Deliveries:
     return read_deliveries(uploads, export.land_files(uploads))
 
 
-def _inspect(export: Export, chosen: str) -> DataFrame:
-    uploads = expected_files(export.queue, export.feeds()).where(chosen)
-    return inspect_files(uploads, export.land_files(uploads))
+def _inspect(export: Export, feeds: Sequence[Feed], chosen: str) -> Deliveries:
+    uploads = expected_files(export.queue, feeds).where(chosen)
+    return inspect_deliveries(uploads, export.land_files(uploads))
+
+
+def _described_files(export: Export, chosen: str) -> DataFrame:
+    return _inspect(export, export.feeds(), chosen).matched_by_name().files

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkintake.operators.prepare import typed_billing
 from sparkintake.operators.skew import estimated_bytes
 from sparkintake.queries.export import RULEBOOK, RUN, Export
+from sparkintake.session import task_count
 from sparkintake.streaming import monitors
 from sparkintake.streaming.ingest import ingest_new_files
 from sparkintake.streaming.merge import merge_stream
@@ -17,7 +16,6 @@ from sparkintake.streaming.runner import read_arrivals
 from sparkintake.vocabulary import UPDATE_KEY
 
 REPLAY_BATCHES = 3
-_BYTES_PER_REPLAY_FILE = 16 * 1024 * 1024
 
 
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,8 +71,14 @@ def _arriving_rows(export: Export) -> DataFrame:
 
 
 def _replay(export: Export, name: str, *together: str) -> DataFrame:
-    """A whole table as a stream of files in no particular order. Rows that agree in ``together`` share a file."""
-    table, folder = export[name], export.new_folder("arrivals")
-    files_per_batch = max(1, math.ceil(estimated_bytes(table) / REPLAY_BATCHES / _BYTES_PER_REPLAY_FILE))
-    table.repartition(REPLAY_BATCHES * files_per_batch, *map(F.expr, together)).write.parquet(folder)
+    """A whole table as a stream of several batches, in no particular order.
+
+    A table with too few files for that is first copied to more. Rows that agree in ``together`` then share a file.
+    """
+    table, folder = export[name], export.location(name)
+    files_per_batch = len(table.inputFiles()) // REPLAY_BATCHES
+    if not files_per_batch:
+        folder = export.new_folder("arrivals")
+        files_per_batch = task_count(export.spark, estimated_bytes(table) // REPLAY_BATCHES)
+        table.repartition(REPLAY_BATCHES * files_per_batch, *map(F.expr, together)).write.parquet(folder)
     return read_arrivals(export.spark, folder, table.schema, files_per_batch)

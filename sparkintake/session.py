@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -13,6 +14,10 @@ T = TypeVar("T")
 
 MAX_JOBS_AT_ONCE = 8
 
+# Less input than this is not worth starting a task for, and more makes a lost task too costly to repeat.
+_LEAST_TASK_BYTES = 512 * 1024
+_MOST_TASK_BYTES = 128 * 1024 * 1024
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -28,6 +33,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_count(spark: SparkSession, n_bytes: int) -> int:
+    """How many tasks to spread this much input over."""
+    to_occupy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / _LEAST_TASK_BYTES))
+    return max(1, to_occupy_cores, math.ceil(n_bytes / _MOST_TASK_BYTES))
+
+
 def small_file_session(spark: SparkSession) -> SparkSession:
     """A twin of ``spark`` for reading folders of many small files, so that the caller's settings stay untouched.
 

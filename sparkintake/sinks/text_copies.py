@@ -13,36 +13,31 @@ from pyspark.sql import functions as F
 
 from sparkintake.storage import Folder, materialize, open_in_task, publish_in_task
 
-LINES_PER_PIECE = 4_096
 
+def write_utf8_copies(blocks: DataFrame, folder: str) -> DataFrame:
+    """Write ``<upload_id>.csv`` for each file in ``Deliveries.text_blocks``, every line followed by one LF.
 
-def write_utf8_copies(files: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
-    """Write ``<upload_id>.csv`` for each of ``files``, every line followed by one LF.
-
-    Returns each copy's ``n_lines``, ``n_bytes`` and ``sha256``. Lines are decoded, ordered and joined into pieces in
-    parallel. One file and one digest can only be made in order, so the finished pieces of a file then stream through
-    one task, which holds just a batch of them at a time.
+    Returns each copy's ``n_lines``, ``n_bytes`` and ``sha256``. Blocks are decoded and joined in parallel. One file and
+    one digest can only be made in order, so the finished pieces of a file then stream through one task, which holds
+    just a batch of them at a time.
     """
-    copies = Folder(files.sparkSession, folder)
+    copies = Folder(blocks.sparkSession, folder)
     copies.create()
     uri = copies.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = open_in_task(uri)
-        for upload_id, pieces in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("upload_id")):
+        target = open_in_task(uri)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for upload_id, rows_of_file in groupby(rows, itemgetter("upload_id")):
             tally = _Tally()
-            publish_in_task(file_system, path, f"{upload_id}.csv", tally.watch(row["piece"] or b"" for row in pieces))
+            publish_in_task(target, f"{upload_id}.csv", tally.watch(row["piece"] for row in rows_of_file))
             yield pa.RecordBatch.from_pylist([{"upload_id": upload_id, **tally.result()}])
 
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
-    pieces = lines.groupBy("upload_id", F.expr(f"line_no div {LINES_PER_PIECE} AS piece_no")).agg(
-        F.concat(F.array_join(in_order, "\n"), F.lit("\n")).cast("binary").alias("piece")
-    )
-    # One empty piece per file makes sure that a file without lines gets its copy too.
+    piece = F.array_join(F.array_append("lines", ""), "\n").cast("binary")
     written = (
-        pieces.unionByName(files.select("upload_id"), allowMissingColumns=True)
+        blocks.select("upload_id", "block", piece.alias("piece"))
         .repartition("upload_id")
-        .sortWithinPartitions("upload_id", "piece_no")
+        .sortWithinPartitions("upload_id", "block")
         .mapInArrow(write, "upload_id bigint, n_lines bigint, n_bytes bigint, sha256 string")
     )
     return materialize(written, "copies")

@@ -1,84 +1,109 @@
-"""Reading a landing folder: every file's encoding, header and width, and every line with its physical number.
+"""Reading the files of a set of uploads from a landing folder, whatever their formats, encodings and headers.
 
-The files are scanned once. Spark cuts large text files into *blocks*, and each line gets a counter within its block.
-A running sum over the blocks' line counts turns those counters into line numbers, so no task ever sees a whole file
-and the lines need no sort. Encodings are settled per file from the same block summaries.
+The files are first surveyed block by block. The saved survey holds all that is known of a file beside each of its
+blocks, so a line gets its number, feed and header from the block it is read with, and needs no join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sparkintake.catalog.model import Feed, with_feed_settings
-from sparkintake.functions.text import decode_windows_1252, extension, split_cells
-from sparkintake.session import small_file_session
-from sparkintake.sources import landing
-from sparkintake.sources.workbooks import sheet_rows
-from sparkintake.storage import materialize
-from sparkintake.vocabulary import ASCII, UTF_8, WINDOWS_1252
+from sparkintake.functions.text import count_cells, extension, split_cells
+from sparkintake.session import task_count
+from sparkintake.sources import landing, text_files, workbooks
+from sparkintake.storage import Folder, materialize
 
 CSV = "csv"
 WORKBOOK = "workbook"
+IS_CSV = f"kind = '{CSV}'"
+IS_WORKBOOK = f"kind = '{WORKBOOK}'"
 
 # The extensions that are accepted, exactly as written, and how each is read.
 KIND_BY_EXTENSION = {"csv": CSV, "CSV": CSV, "xlsx": WORKBOOK}
 
-MAX_NAMED_UPLOADS = 20_000
+# A byte of zipped XML takes about this many times as long to read as a byte of text.
+_WORKBOOK_EFFORT = 10
+
+# Where each slot of the layout first stands in the header. It is left null, which means that slots are places, in the
+# usual case of a header that is exactly the layout.
+_HEADER_POSITIONS = """
+    CASE WHEN header IS NULL THEN NULL
+         WHEN header = layout.name AND array_max(layout.slot) < width THEN NULL
+         ELSE map_filter(
+             map_from_entries(transform(coalesce(layout, array()),
+                                        entry -> (entry.slot, int(array_position(header, entry.name)) - 1))),
+             (slot, place) -> place >= 0) END"""
 
 
 @dataclass(frozen=True)
 class Deliveries:
-    """Files that were read. ``blocks`` repeats each file's columns for each of its blocks; ``raw`` holds the lines."""
+    """Surveyed files. ``blocks`` repeats each file's columns for each of its blocks."""
 
     blocks: DataFrame
-    raw: DataFrame
+    folder_uri: str
+    n_text_tasks: int
+    has_workbooks: bool
 
     @property
     def files(self) -> DataFrame:
-        """One row per file found: the upload's columns, and what ``inspect_files`` adds to them."""
-        return _one_row_per_file(self.blocks)
+        """One row per file found, with its upload's columns and its description.
+
+        That is ``n_bytes``, ``readable``, ``encoding``, ``has_bom``, ``first_invalid_line``, ``width``, ``header``
+        (null without one) and ``n_lines``, which counts the lines below the header.
+        """
+        return self.blocks.where("block = 0").drop("block", "block_end", "lines_before", "sheet_rows")
 
     def where(self, condition: Column | str) -> Deliveries:
-        """Only the files that meet a condition on the columns of ``files``."""
+        """Only the files that meet a condition on the columns of ``files``. The others are not opened again."""
         return replace(self, blocks=self.blocks.where(condition))
 
+    def of(self, uploads: DataFrame) -> Deliveries:
+        """Only the files of the given uploads."""
+        return replace(self, blocks=self.blocks.join(uploads, "upload_id", "left_semi"))
+
     def matched_by_name(self) -> Deliveries:
         """Find each file's slots by the names in its header. Otherwise a file's Nth column is slot N."""
-        return replace(self, blocks=with_positions(self.blocks))
+        return replace(self, blocks=self.blocks.withColumnRenamed("header_positions", "positions"))
 
     def named_by_layout(self) -> Deliveries:
         """Give files without a header their layout's names in place of one; null where the layout has no such slot."""
         names = "transform(sequence(0, width - 1), slot -> map_from_entries(layout)[slot])"
         return replace(self, blocks=self.blocks.withColumn("header", F.expr(f"coalesce(header, {names})")))
 
-    def lines(self) -> DataFrame:
-        """Every line of the readable files, with its file's columns, ``line_no`` and, for CSV files, ``text``."""
-        # The join key holds at most one block of lines, so a huge file causes no skew.
-        numbered = self.raw.join(self.blocks.where("readable"), ["upload_id", "kind", "block"])
-        return numbered.withColumn("line_no", F.expr("seq + shift")).withColumn("text", _line_text())
+    def text_blocks(self) -> DataFrame:
+        """Every block of the CSV files, with its file's columns and its decoded ``lines``."""
+        return text_files.read_blocks(self.blocks.where(IS_CSV), self.folder_uri, self.n_text_tasks)
 
-    def split_lines(self) -> DataFrame:
-        """The lines below the header, each with its ``cells``."""
-        below_header = self.lines().where(f"line_no > IF(kind = '{CSV}' AND has_header, 1, 0)")
-        return below_header.withColumn("cells", _line_cells())
+    def lines(self) -> DataFrame:
+        """Every line of the CSV files, with its file's columns, ``line_no`` and ``text``."""
+        return _numbered(self.text_blocks(), "lines", "text")
 
     def data_rows(self) -> DataFrame:
-        """The lines below the header that are as wide as their file."""
-        return self.split_lines().where("size(cells) = width")
+        """The lines and sheet rows below the header that are as wide as their file, each with its ``cells``."""
+        # A generator of one element keeps the filter on the cells from splitting each line a second time.
+        split = self._lines_below_header().withColumn("cells", F.explode(F.array(split_cells(F.col("text")))))
+        rows = split.where("size(cells) = width").drop("text")
+        if self.has_workbooks:
+            rows = rows.unionByName(_numbered(self.blocks.where(IS_WORKBOOK), "sheet_rows", "cells"))
+        return rows
 
     def ragged_lines(self) -> DataFrame:
-        return self.split_lines().where("size(cells) <> width")
+        """The lines that are not as wide as their file, with their ``n_cells``."""
+        return self._lines_below_header().withColumn("n_cells", count_cells(F.col("text"))).where("n_cells <> width")
 
     def data_cells(self) -> DataFrame:
         """One row per cell of each data row, with its ``position``, header cell (``column_name``) and ``value``."""
         cells = self.data_rows().selectExpr("*", "posexplode(cells) AS (position, value)")
         return cells.withColumn("column_name", F.get("header", "position"))
 
+    def _lines_below_header(self) -> DataFrame:
+        return self.lines().where("line_no > int(has_header)")
+
 
 def kind_by_extension() -> Column:
     """How an upload is read, from its ``stored_name``; null if its extension is not accepted."""
@@ -92,150 +117,58 @@ def expected_files(uploads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return with_feed_settings(named, feeds).withColumn("kind", kind_by_extension())
 
 
-def read_deliveries(uploads: DataFrame, folder: str) -> Deliveries:
-    """Read the files of ``uploads`` from a landing folder. Uploads without a file there are left out.
+def inspect_deliveries(uploads: DataFrame, folder: str) -> Deliveries:
+    """Survey the files of ``expected_files`` without saving the survey, for a caller that uses it only once.
 
-    ``uploads`` has ``upload_id``, ``stored_name``, ``kind`` (null: do not open the file) and ``has_header``.
-    The lines are saved as scanned, because a second scan might cut the files into other blocks.
+    Uploads without a file in the landing folder are left out, and files whose ``kind`` is null are not opened.
     """
-    raw = materialize(_scan(uploads, folder), "lines")
-    return Deliveries(materialize(_describe_blocks(uploads, folder, raw), "blocks"), raw)
-
-
-def inspect_files(uploads: DataFrame, folder: str) -> DataFrame:
-    """Describe the files of ``uploads`` without keeping their lines.
-
-    Adds ``readable``, ``encoding``, ``has_bom``, ``first_invalid_line``, ``width``, ``header`` (null without one)
-    and ``n_lines``, which counts the lines below the header.
-    """
-    return _one_row_per_file(_describe_blocks(uploads, folder, _scan(uploads, folder)))
-
-
-def with_positions(files: DataFrame) -> DataFrame:
-    """Add ``positions``: for each slot of the ``layout``, the first place where the ``header`` has its name."""
-    return files.withColumn(
-        "positions",
-        F.expr(
-            """CASE WHEN header IS NOT NULL THEN map_filter(
-                   map_from_entries(transform(coalesce(layout, array()),
-                                              entry -> (entry.slot, int(array_position(header, entry.name)) - 1))),
-                   (slot, place) -> place >= 0) END"""
-        ),
+    spark = uploads.sparkSession
+    uri, totals = Folder(spark, folder).uri, Observation()
+    landed = landing.find_landed(uploads, uri).observe(
+        totals,
+        F.expr(f"sum(IF({IS_CSV}, n_bytes, NULL)) AS text_bytes"),
+        F.expr(f"sum(IF({IS_WORKBOOK}, n_bytes, NULL)) AS workbook_bytes"),
     )
+    landed = materialize(landed, "landed")
+    text_bytes, workbook_bytes = map(totals.get.get, ("text_bytes", "workbook_bytes"))
+
+    n_text_tasks = task_count(spark, text_bytes or 0)
+    blocks = (
+        text_files.survey_blocks(landed.where(IS_CSV), uri, n_text_tasks)
+        .withColumn("first_row", F.when(F.col("n_lines") > 0, split_cells(F.col("first_line"))))
+        .unionByName(landed.where("kind IS NULL").withColumn("block", F.lit(0)), allowMissingColumns=True)
+    )
+    if workbook_bytes is not None:
+        n_tasks = task_count(spark, workbook_bytes * _WORKBOOK_EFFORT)
+        sheets = workbooks.read_sheets(landed.where(IS_WORKBOOK), uri, n_tasks)
+        blocks = sheets.unionByName(blocks, allowMissingColumns=True)
+    return Deliveries(_with_headers(blocks), uri, n_text_tasks, has_workbooks=workbook_bytes is not None)
 
 
-def _one_row_per_file(blocks: DataFrame) -> DataFrame:
-    return blocks.where("coalesce(block, 0) = 0").drop("block", "shift")
-
-
-def _wanted_files(uploads: DataFrame) -> str:
-    """A filter that spares the scan files nobody asked for: exact for a few uploads, and their id range for many."""
-    wanted = uploads.where("kind IS NOT NULL").select("upload_id")
-    ids = [str(row.upload_id) for row in wanted.limit(MAX_NAMED_UPLOADS + 1).collect()]
-    if len(ids) <= MAX_NAMED_UPLOADS:
-        return f"{landing.SCANNED_UPLOAD_ID} IN ({', '.join(ids) or 'NULL'})"
-    lowest, highest = wanted.agg(F.min("upload_id"), F.max("upload_id")).first()
-    return f"{landing.SCANNED_UPLOAD_ID} >= {lowest} AND {landing.SCANNED_UPLOAD_ID} <= {highest}"
-
-
-def _scan(uploads: DataFrame, folder: str) -> DataFrame:
-    """Lines as bytes and sheet rows as cells. ``seq`` rises by one from line to line within a block."""
-    spark = small_file_session(uploads.sparkSession)
-    wanted, upload_id = _wanted_files(uploads), f"{landing.SCANNED_UPLOAD_ID} AS upload_id"
-    texts = spark.read.text(folder, pathGlobFilter=landing.TEXT_FILES)
-    lines = texts.where(wanted).selectExpr(
-        upload_id,
-        f"'{CSV}' AS kind",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS seq",
-        "CAST(value AS BINARY) AS line",
-    )
-    workbooks = spark.read.load(folder, "binaryFile", pathGlobFilter=landing.WORKBOOK_FILES)
-    rows = sheet_rows(workbooks.where(wanted).selectExpr(upload_id, "content"))
-    rows = rows.selectExpr("*", f"'{WORKBOOK}' AS kind", "0L AS block")
-    return lines.unionByName(rows, allowMissingColumns=True)
-
-
-def _describe_blocks(uploads: DataFrame, folder: str, raw: DataFrame) -> DataFrame:
-    found = landing.find_landed(uploads, folder).join(_summarise_blocks(raw), ["upload_id", "kind"], "left")
-    encoding = f"""CASE WHEN kind = '{CSV}' THEN
-                       CASE WHEN first_invalid_line IS NOT NULL THEN '{WINDOWS_1252}'
-                            WHEN has_bom OR beyond_ascii THEN '{UTF_8}'
-                            ELSE '{ASCII}' END END"""
-    return (
-        found.withColumns(
-            {
-                "encoding": F.expr(encoding),
-                "has_header": F.expr(f"kind <=> '{WORKBOOK}' OR coalesce(has_header, true)"),
-                "readable": F.expr(f"coalesce(n_lines > 0 AND (kind = '{CSV}' OR first_seq = 0), false)"),
-                "line_no": F.lit(1),
-            }
-        )
-        .withColumn("text", _line_text())
-        .withColumn("cells", _line_cells())
-        .selectExpr(
-            *uploads.columns,
-            "block",
-            "shift",
-            "readable",
-            "encoding",
-            "has_bom",
-            "first_invalid_line",
-            "IF(readable, size(cells), NULL) AS width",
-            "IF(readable AND has_header, cells, NULL) AS header",
-            "IF(readable, n_lines - int(has_header), NULL) AS n_lines",
-        )
-    )
+def read_deliveries(uploads: DataFrame, folder: str) -> Deliveries:
+    """``inspect_deliveries``, with the survey saved. Workbooks are then never opened again."""
+    deliveries = inspect_deliveries(uploads, folder)
+    return replace(deliveries, blocks=materialize(deliveries.blocks, "blocks"))
 
 
-def _summarise_blocks(raw: DataFrame) -> DataFrame:
-    """One row per block: the ``shift`` from its ``seq`` to line numbers, and its file's totals and first line."""
-    per_block = (
-        raw.selectExpr(
-            "upload_id",
-            "kind",
-            "block",
-            "seq",
-            "IF(NOT is_valid_utf8(string(line)), seq, NULL) AS invalid_seq",
-            "length(string(line)) < length(line) AS beyond_ascii",
-            "IF(block = 0, line, NULL) AS line",
-            "IF(seq = 0, sheet_cells, NULL) AS sheet_cells",
-        )
-        .groupBy("upload_id", "kind", "block")
-        .agg(
-            F.expr("count(*) AS n_lines"),
-            F.expr("min(seq) AS first_seq"),
-            F.expr("min(invalid_seq) AS invalid_seq"),
-            F.expr("bool_or(beyond_ascii) AS beyond_ascii"),
-            F.expr("min_by(struct(line, sheet_cells), seq) AS opening"),
-        )
-    )
-    in_order = Window.partitionBy("upload_id", "kind").orderBy("block")
-    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    text_shift = F.sum("n_lines").over(in_order) + F.expr("1 - n_lines - first_seq")
+def _with_headers(blocks: DataFrame) -> DataFrame:
+    """Describe each file from its ``first_row``, which is null if the file could not be read."""
     return (
-        per_block.withColumn("shift", F.when(F.col("kind") == CSV, text_shift).otherwise(0))
+        blocks.withColumn("has_header", F.expr(f"kind <=> '{WORKBOOK}' OR coalesce(has_header, true)"))
         .withColumns(
             {
-                "n_lines": F.sum("n_lines").over(whole_file),
-                "first_invalid_line": F.expr("min(invalid_seq + shift)").over(whole_file),
-                "beyond_ascii": F.max("beyond_ascii").over(whole_file),
-                "opening": F.first("opening").over(whole_file),
+                "readable": F.expr("first_row IS NOT NULL"),
+                "width": F.array_size("first_row"),
+                "header": F.expr("IF(has_header, first_row, NULL)"),
+                "n_lines": F.expr("IF(first_row IS NOT NULL, n_lines - int(has_header), NULL)"),
             }
         )
-        .select("*", "opening.*")
+        .withColumn("header_positions", F.expr(_HEADER_POSITIONS))
+        .drop("first_line", "first_row")
     )
 
 
-@cache
-def _line_text() -> Column:
-    # The scan drops a byte order mark, but in a file that is not UTF-8 those three bytes are text.
-    mark = F.when(F.expr("has_bom AND line_no = 1"), F.lit(landing.BYTE_ORDER_MARK)).otherwise(F.lit(b""))
-    decoded = decode_windows_1252(F.concat(mark, "line"))
-    return F.when(F.col("encoding") == WINDOWS_1252, decoded).otherwise(F.col("line").cast("string"))
-
-
-@cache
-def _line_cells() -> Column:
-    # A generator of one element keeps later filters on the cells from splitting each line a second time.
-    return F.explode(F.array(F.coalesce("sheet_cells", split_cells(F.col("text")))))
+def _numbered(blocks: DataFrame, lines: str, line: str) -> DataFrame:
+    """One row per element of the blocks' array column ``lines``, as ``line``, with its ``line_no``."""
+    exploded = blocks.selectExpr("*", f"posexplode({lines}) AS (place, {line})")
+    return exploded.withColumn("line_no", F.expr("lines_before + place + 1")).drop("place", "lines", "sheet_rows")

@@ -12,18 +12,10 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 
 from sparkintake.functions.text import extension
 from sparkintake.storage import Folder, open_in_task, publish_in_task
 
-BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-TEXT_FILES = "*.{csv,other}"
-WORKBOOK_FILES = "*.xlsx"
-
-# The upload that a scanned file belongs to. A filter on it spares Spark from opening the other files.
-SCANNED_UPLOAD_ID = "try_cast(substring_index(_metadata.file_name, '.', 1) AS BIGINT)"
-
 
 def landed_name() -> Column:
     """The name of an upload's file, from its ``upload_id`` and ``stored_name``."""
@@ -39,43 +31,29 @@ def land(files: DataFrame, folder: str) -> None:
     uri = landing.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = open_in_task(uri)
+        target = open_in_task(uri)
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"]):
-                publish_in_task(file_system, path, name, [content.as_buffer()])
+                publish_in_task(target, name, [content.as_buffer()])
             yield batch.select(["name"])
 
     landed = files.select(landed_name().alias("name"), "content").mapInArrow(write, "name string")
     landed.write.format("noop").mode("append").save()
 
 
-def find_landed(uploads: DataFrame, folder: str) -> DataFrame:
-    """Keep the uploads whose file is in the folder, and add ``is_empty`` and ``has_bom``.
+def find_landed(uploads: DataFrame, folder_uri: str) -> DataFrame:
+    """Keep the uploads whose file is in the folder, and add its ``file_name`` and its size, ``n_bytes``.
 
-    Spark's own readers pass over empty files and hide a byte order mark, so tasks look at each file's first bytes.
+    Tasks look each file up by its name. Nothing lists the folder, so it does not matter how many others it holds.
     """
-    spark = uploads.sparkSession
-    uri = Folder(spark, folder).uri
-
-    def peek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = open_in_task(uri)
 
-        def opening_bytes(name: str) -> bytes | None:
-            try:
-                with file_system.open_input_stream(f"{path}/{name}", compression=None) as stream:
-                    return stream.read(len(BYTE_ORDER_MARK))
-            except FileNotFoundError:
-                return None
-
-        for batch in batches:
-            openings = pa.array([opening_bytes(name) for name in batch["_name"].to_pylist()], pa.binary())
-            yield batch.drop_columns("_name").append_column("_opening", openings)
+    @F.arrow_udf("bigint")
+    def file_size(names: pa.Array) -> pa.Array:
+        return pa.array([file.size for file in open_in_task(folder_uri).get_file_info(names.to_pylist())], pa.int64())
 
     return (
-        uploads.withColumn("_name", landed_name())
-        .repartition(spark.sparkContext.defaultParallelism, "upload_id")
-        .mapInArrow(peek, StructType([*uploads.schema, StructField("_opening", BinaryType())]))
-        .where("_opening IS NOT NULL")
-        .withColumns({"is_empty": F.length("_opening") == 0, "has_bom": F.col("_opening") == F.lit(BYTE_ORDER_MARK)})
-        .drop("_opening")
+        uploads.repartition(uploads.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("file_name", landed_name())
+        .withColumn("n_bytes", file_size.asNondeterministic()("file_name"))
+        .where("n_bytes IS NOT NULL")
     )

@@ -50,4 +50,7 @@ class Tables:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
+
+    def location(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

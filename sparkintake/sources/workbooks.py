@@ -1,7 +1,7 @@
-"""Rows of the first sheet of each workbook in a folder.
+"""Rows of the first sheet of each workbook in a landing folder.
 
 A workbook is a zip archive and cannot be split, but the format bounds its size at about a million rows. Spark spreads
-the files over its tasks, and each task streams their rows out; everything after that is done on DataFrames.
+the files over its tasks, which hand the rows back in blocks; everything after that is done on DataFrames.
 """
 
 from __future__ import annotations
@@ -19,8 +19,12 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-ROWS_PER_BATCH = 5_000
+from sparkintake.storage import open_in_task
+
+ROWS_PER_BLOCK = 200
 
 # Limits of the file format, and its built-in number formats that show a date or a time.
 _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
@@ -29,73 +33,99 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 # What a damaged file can raise. It is read from memory, so none of these means that the storage failed.
 _BAD_ARCHIVE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, EOFError, RuntimeError)
 _DAMAGE = (*_BAD_ARCHIVE, ElementTree.ParseError, LookupError, ValueError, OverflowError)
-_ROW_SCHEMA = pa.schema({"upload_id": pa.int64(), "seq": pa.int64(), "sheet_cells": pa.list_(pa.string())})
 
+_ROW = pa.list_(pa.string())
+_BLOCK = pa.schema(
+    {
+        "block": pa.int64(),
+        "lines_before": pa.int64(),
+        "n_lines": pa.int64(),
+        "first_row": _ROW,
+        "sheet_rows": pa.list_(_ROW),
+    }
+)
 
-def sheet_rows(workbooks: DataFrame) -> DataFrame:
-    """Turn ``upload_id`` and ``content`` into ``upload_id``, ``seq`` and ``sheet_cells``.
 
-    The header has ``seq`` 0 and is given last, only if the whole sheet could be read. A workbook without that row is
-    unreadable, and its other rows are to be ignored.
-    """
+def read_sheets(files: DataFrame, folder_uri: str, n_tasks: int) -> DataFrame:
+    """One row per block of data rows of each workbook, found by its ``file_name``; at least one for every file.
 
-    def readable_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for upload_id, content in zip(batch["upload_id"].to_pylist(), batch["content"]):
-                try:
-                    for seq, cells in _Workbook(content.as_py()).table():
-                        yield {"upload_id": upload_id, "seq": seq, "sheet_cells": cells}
-                except _DAMAGE:
-                    continue
+    Adds the block's number (``block``), ``lines_before`` and ``sheet_rows``, and the whole sheet's ``n_lines`` and
+    ``first_row``, the header. That is null if the workbook is damaged anywhere or has no header.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = readable_rows(batches)
-        while some := list(islice(rows, ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, _ROW_SCHEMA)
-
-    return workbooks.mapInArrow(read, "upload_id bigint, seq bigint, sheet_cells array<string>")
+        folder = open_in_task(folder_uri)
+        for batch in batches:
+            for place, name in enumerate(batch["file_name"].to_pylist()):
+                with folder.open_input_file(name) as file:
+                    blocks = _blocks(file.read())
+                upload = batch.take([place] * len(blocks))
+                yield pa.record_batch(upload.columns + blocks.columns, names=upload.column_names + blocks.column_names)
+
+    return files.repartition(n_tasks).mapInArrow(read, StructType([*files.schema, *from_arrow_schema(_BLOCK)]))
+
+
+def _blocks(content: bytes) -> pa.RecordBatch:
+    try:
+        rows = _Workbook(content).rows()
+        header, pieces = next(rows, None), []
+        while piece := list(islice(rows, ROWS_PER_BLOCK)):
+            pieces.append(pa.array(piece, _ROW))
+    except _DAMAGE:
+        header, pieces = None, []
+    data_rows = pa.chunked_array(pieces, _ROW).combine_chunks()
+    starts = range(0, max(len(data_rows), 1), ROWS_PER_BLOCK)
+    columns = {
+        "block": range(len(starts)),
+        "lines_before": starts,
+        "n_lines": [len(data_rows) + 1] * len(starts),
+        "first_row": [header] * len(starts),
+        "sheet_rows": pa.ListArray.from_arrays([*starts, len(data_rows)], data_rows),
+    }
+    return pa.record_batch(columns, schema=_BLOCK)
 
 
 class _Workbook:
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         book = self._parse("xl/workbook.xml")
+        namespace = book.tag.removesuffix("workbook")
+        self._tag = {name: namespace + name for name in ("row", "v", "t", "rPh")}
         parts = {}
         for link in self._parse("xl/_rels/workbook.xml.rels"):
             path = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
             parts[link.get("Id")] = parts[posixpath.basename(link.get("Type", ""))] = path
         first_sheet = {name.rpartition("}")[2]: text for name, text in book.findall("{*}sheets/{*}sheet")[0].items()}
         self._sheet = parts[first_sheet["id"]]
-        self._texts = [_text(item) for item in self._parse(parts["sharedStrings"])] if "sharedStrings" in parts else []
+        self._texts = list(map(self._text, self._parse(parts["sharedStrings"]))) if "sharedStrings" in parts else []
         self._date_styles = _date_styles(self._parse(parts["styles"])) if "styles" in parts else set()
         from_1904 = any(options.get("date1904") in ("1", "true") for options in book.findall("{*}workbookPr"))
         self._day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
-    def table(self) -> Iterator[tuple[int, list[str | None]]]:
-        """Data rows up to the last filled one, each as wide as the header, and then the header."""
-        rows = self._filled_rows()
-        number, header = next(rows, (None, None))
-        if number != 1:
+    def rows(self) -> Iterator[list[str | None]]:
+        """The header and the rows up to the last filled one, each as wide as the header; nothing without a header."""
+        filled = self._filled_rows()
+        previous, header = next(filled, (None, None))
+        if previous != 1:
             return
         columns = range(max(header) + 1)
-        seq = 0
-        for number, cells in rows:
-            yield from ((skipped, [None] * len(columns)) for skipped in range(seq + 1, number - 1))
-            seq = number - 1
-            yield seq, [cells.get(column) for column in columns]
-        yield 0, [header.get(column) for column in columns]
+        yield list(map(header.get, columns))
+        for number, cells in filled:
+            yield from ([None] * len(columns) for _ in range(previous + 1, number))
+            yield list(map(cells.get, columns))
+            previous = number
 
     def _parse(self, part: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._archive.read(part))
 
     def _filled_rows(self) -> Iterator[tuple[int, dict[int, str]]]:
-        previous = 0
+        previous, row_tag = 0, self._tag["row"]
         for _, row in ElementTree.iterparse(self._archive.open(self._sheet)):
-            if not row.tag.endswith("}row"):
+            if row.tag != row_tag:
                 continue
             number, column, cells = int(row.get("r", previous + 1)), -1, {}
             for cell in row:
-                column = _column_number(cell.get("r")) if cell.get("r") else column + 1
+                column = _column_number(address) if (address := cell.get("r")) else column + 1
                 if value := self._value(cell):
                     cells[column] = value
             if not previous < number <= _MAX_ROWS or max(cells, default=0) >= _MAX_COLUMNS:
@@ -106,10 +136,10 @@ class _Workbook:
                 yield number, cells
 
     def _value(self, cell: ElementTree.Element) -> str | None:
-        kind, namespace = cell.get("t", "n"), cell.tag[:-1]
+        kind = cell.get("t", "n")
         if kind == "inlineStr":
-            return "".join(map(_text, cell.findall(f"{namespace}is")))
-        stored = cell.findtext(f"{namespace}v")
+            return self._text(cell)
+        stored = cell.findtext(self._tag["v"])
         if stored and kind == "s":
             return self._texts[int(stored)]
         if stored and kind == "n" and int(cell.get("s", 0)) in self._date_styles:
@@ -119,11 +149,11 @@ class _Workbook:
                 return stored
         return stored
 
-
-def _text(item: ElementTree.Element) -> str:
-    """A stored string with its formatted runs joined, and without its pronunciation hints."""
-    pieces = (piece for part in item if not part.tag.endswith("}rPh") for piece in part.iter())
-    return "".join(piece.text or "" for piece in pieces if piece.tag.endswith("}t"))
+    def _text(self, item: ElementTree.Element) -> str:
+        """A stored string with its formatted runs joined, and without its pronunciation hints."""
+        for hint in item.iter(self._tag["rPh"]):
+            hint.clear()
+        return "".join([piece.text or "" for piece in item.iter(self._tag["t"])])
 
 
 def _column_number(address: str) -> int:

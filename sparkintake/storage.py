@@ -89,17 +89,18 @@ class Folder:
             raise FileExistsError(f"{self.uri}/{name} was written by another job")
 
 
-def open_in_task(folder_uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The file system and path by which a Python task reaches a ``Folder.uri``."""
+def open_in_task(folder_uri: str) -> pyarrow.fs.FileSystem:
+    """A ``Folder.uri`` as a file system in which a Python task reaches the folder's files by name."""
     if folder_uri.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem(), re.sub("^file:/+", "/", folder_uri)
-    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
+        return pyarrow.fs.SubTreeFileSystem(re.sub("^file:/+", "/", folder_uri), pyarrow.fs.LocalFileSystem())
+    file_system, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
+    return pyarrow.fs.SubTreeFileSystem(path, file_system)
 
 
-def publish_in_task(files: pyarrow.fs.FileSystem, folder: str, name: str, pieces: Iterable[bytes]) -> None:
+def publish_in_task(folder: pyarrow.fs.FileSystem, name: str, pieces: Iterable[bytes]) -> None:
     """Write a file under a hidden name and then rename it, so that a lost or repeated task leaves no half file."""
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    with files.open_output_stream(draft, compression=None) as stream:
+    draft = f".{name}.{uuid.uuid4().hex}"
+    with folder.open_output_stream(draft, compression=None) as stream:
         for piece in pieces:
             stream.write(piece)
-    files.move(draft, f"{folder}/{name}")
+    folder.move(draft, name)

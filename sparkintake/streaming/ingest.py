@@ -15,8 +15,8 @@ from sparkintake.operators.rules import find_violations
 from sparkintake.session import small_file_session
 from sparkintake.sinks.table import Table
 from sparkintake.sources.deliveries import Deliveries, expected_files, read_deliveries
-from sparkintake.sources.landing import SCANNED_UPLOAD_ID, find_landed
-from sparkintake.storage import materialize
+from sparkintake.sources.landing import find_landed
+from sparkintake.storage import Folder
 from sparkintake.streaming.runner import NO_AGE_LIMIT, catch_up
 
 OUTCOME_SCHEMA = "upload_id bigint, outcome string, n_rows bigint, n_ragged bigint, n_findings bigint, n_bad_rows bigint"
@@ -37,7 +37,7 @@ def ingest_new_files(queue: DataFrame, feeds: Sequence[Feed], rulebook: Rulebook
         if outcomes.has_batch(batch_id):
             return
         unreported = queue.join(outcomes.read(), "upload_id", "left_anti") if outcomes.exists() else queue
-        uploads = materialize(expected_files(_in_batch(unreported, arrived, landing), feeds), "arrived")
+        uploads = expected_files(_in_batch(unreported, arrived, landing), feeds)
         deliveries = read_deliveries(uploads, landing).matched_by_name()
         found = detail_report(find_violations(deliveries.data_rows(), feeds, rulebook))
         if not findings.has_batch(batch_id):
@@ -51,13 +51,13 @@ def ingest_new_files(queue: DataFrame, feeds: Sequence[Feed], rulebook: Rulebook
 def _arrivals(spark: SparkSession, landing: str) -> DataFrame:
     """The ids of landing files. Their content is left to the batch reader, which can split them."""
     files = small_file_session(spark).readStream.load(landing, "binaryFile", _FILE_SCHEMA, **NO_AGE_LIMIT)
-    return files.selectExpr(f"{SCANNED_UPLOAD_ID} AS upload_id")
+    return files.selectExpr("try_cast(substring_index(_metadata.file_name, '.', 1) AS BIGINT) AS upload_id")
 
 
 def _in_batch(unreported: DataFrame, arrived: DataFrame, landing: str) -> DataFrame:
     """The uploads that a batch names, and those with an empty file, which starts a batch but has no row in it."""
-    empty = find_landed(unreported.select("upload_id", "stored_name"), landing).where("is_empty")
-    return unreported.join(empty.select("upload_id").union(arrived), "upload_id", "left_semi")
+    landed = find_landed(unreported.select("upload_id", "stored_name"), Folder(unreported.sparkSession, landing).uri)
+    return unreported.join(landed.where("n_bytes = 0").select("upload_id").union(arrived), "upload_id", "left_semi")
 
 
 def _outcomes(deliveries: Deliveries, findings: DataFrame) -> DataFrame:

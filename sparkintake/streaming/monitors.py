@@ -16,7 +16,7 @@ from sparkintake.catalog.model import Feed
 from sparkintake.operators.checks import Rulebook
 from sparkintake.operators.queue import latest_update
 from sparkintake.operators.rules import find_violations
-from sparkintake.operators.skew import attach
+from sparkintake.operators.skew import attach, slice_of
 from sparkintake.streaming.runner import RunningResult
 from sparkintake.vocabulary import DONE, FAILED, FEED, VALIDATING
 
@@ -57,8 +57,9 @@ def track_status(updates: DataFrame, folder: str) -> DataFrame:
 def count_status_by_hour(updates: DataFrame, queue: DataFrame, folder: str) -> DataFrame:
     """Count each client's updates by the hour in which they were made, and those received over an hour later."""
     hour_start = F.expr("CAST(date(changed_at) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(changed_at)) AS hour_start")
+    slices = slice_of(updates.sparkSession, "update_id")
     counts = (
-        attach(updates.dropDuplicates(["update_id"]), queue.select("upload_id", "client"), number="update_id")
+        attach(updates.dropDuplicates(["update_id"]), queue.select("upload_id", "client"), slices=slices)
         .groupBy("client", hour_start)
         .agg(
             F.expr("count(*) AS n_updates"),

@@ -1,27 +1,37 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from operator import itemgetter
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sparkintake.operators.skew import SLICE_SETTING
 from sparkintake.session import build_session
+from sparkintake.sources.text_files import BLOCK_SETTING
 from tests.support.awkward import write_awkward_export
 from tests.support.helpers import settings
 
-# Nothing is broadcast unasked, every upload spans many slices, and the session's clock is far from UTC.
+Query = Callable[[SparkSession, str], DataFrame]
+
+AWKWARD = "awkward"
+QUERIES_AT_ONCE = 6
+
+# Nothing is broadcast unasked, every upload spans many slices and blocks, and the session's clock is far from UTC.
 HARSH_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "Pacific/Chatham",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     SLICE_SETTING: "3",
+    BLOCK_SETTING: "100",
 }
 
 
 def pytest_addoption(parser):
-    parser.addoption("--exports", default="sf0.01,awkward", help="folders in TEST_DATA_DIR to run whole queries on")
+    parser.addoption("--exports", default=f"sf0.01,{AWKWARD}", help="folders in TEST_DATA_DIR to run whole queries on")
 
 
 def pytest_generate_tests(metafunc):
@@ -36,6 +46,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # On inputs this small, the JVM's optimising compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -51,11 +63,31 @@ def awkward_export(tmp_path_factory) -> str:
     return write_awkward_export(tmp_path_factory.mktemp("awkward"))
 
 
+def _folder_of(export: str, awkward_export: str) -> str:
+    return awkward_export if export == AWKWARD else os.path.join(os.environ["TEST_DATA_DIR"], export)
+
+
+@pytest.fixture
+def export(request, awkward_export) -> str:
+    """The folder of an export: a given one, or the awkward one that the tests build."""
+    return _folder_of(request.param, awkward_export)
+
+
+@pytest.fixture(scope="session")
+def query_runs(request, spark, awkward_export) -> dict[tuple[Query, str], Future[pa.Table]]:
+    """Run the whole queries of all selected tests side by side; those on the awkward export under harsh settings."""
+
+    def run(query: Query, export: str) -> pa.Table:
+        session = spark.newSession()
+        with settings(session, HARSH_SETTINGS if export == AWKWARD else {}):
+            return query(session, _folder_of(export, awkward_export)).toArrow()
+
+    chosen = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        return {case: pool.submit(run, *case) for case in dict.fromkeys(map(itemgetter("result", "export"), chosen))}
+
+
 @pytest.fixture
-def export(request, spark) -> Iterator[str]:
-    """The folder of an export: a given one, or the awkward one, which is run under harsh settings."""
-    if request.param == "awkward":
-        with settings(spark, HARSH_SETTINGS):
-            yield request.getfixturevalue("awkward_export")
-    else:
-        yield os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+def result(request, export, query_runs) -> pa.Table:
+    """What the query named by ``runs`` returned on ``export``."""
+    return query_runs[request.param, request.node.callspec.params["export"]].result()

@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import io
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkintake.sources.tables import SCHEMAS
@@ -44,8 +45,13 @@ def write_export(folder: Path, **tables: Iterable[tuple | dict]) -> str:
     return str(folder)
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
-    table = result.toArrow()
+def runs(query: Callable[[SparkSession, str], DataFrame]) -> pytest.MarkDecorator:
+    """Give a test, as ``result``, the rows that a whole query returns on each ``export``."""
+    return pytest.mark.parametrize("result", [query], indirect=True)
+
+
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
@@ -56,7 +62,7 @@ def sql_rows(export: str, query: str) -> list[tuple]:
         return connection.sql(query).fetchall()
 
 
-def assert_same_rows(result: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
+def assert_same_rows(result: DataFrame | pa.Table | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal rows, equally often, in any order."""
 
     def comparable(value):
@@ -64,7 +70,7 @@ def assert_same_rows(result: DataFrame | Iterable[tuple], expected: Iterable[tup
             return tuple(map(comparable, value))
         return float(f"{value:.12g}") if isinstance(value, float) else value
 
-    found = Counter(map(comparable, rows_of(result) if isinstance(result, DataFrame) else result))
+    found = Counter(map(comparable, rows_of(result) if isinstance(result, (DataFrame, pa.Table)) else result))
     wanted = Counter(map(comparable, expected))
     surplus, missing = list(found - wanted), list(wanted - found)
     if surplus or missing:

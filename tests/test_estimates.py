@@ -5,23 +5,25 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 
 from sparkintake.queries import profiling, profiling_sql
-from tests.support.helpers import assert_same_rows, rows_of, sql_rows
+from tests.support.helpers import assert_same_rows, rows_of, runs, sql_rows
 from tests.support.plain_uploads import delivered
 
 
-def test_cardinality_is_within_five_percent(spark, export):
+@runs(profiling.approx_column_cardinality)
+def test_cardinality_is_within_five_percent(result, export):
     exact = "SELECT client, file_type, slot, n_rows - n_null - n_empty, n_distinct FROM ({})"
     true = {row[:-1]: row[-1] for row in sql_rows(export, exact.format(profiling_sql.COLUMN_PROFILE))}
-    estimates = rows_of(profiling.approx_column_cardinality(spark, export))
+    estimates = rows_of(result)
     assert_same_rows([row[:-1] for row in estimates], true)
     for *column, estimate in estimates:
         n_distinct = true[tuple(column)]
         assert abs(estimate - n_distinct) <= (max(2, 0.05 * n_distinct) if n_distinct else 0)
 
 
-def test_quantiles_are_real_amounts_within_half_a_percentage_point(spark, export):
+@runs(profiling.approx_amount_quantiles)
+def test_quantiles_are_real_amounts_within_half_a_percentage_point(result, export):
     amounts_of = {row[:2]: row[2] for row in sql_rows(export, profiling_sql.AMOUNTS_BY_FEED)}
-    estimates = rows_of(profiling.approx_amount_quantiles(spark, export))
+    estimates = rows_of(result)
     expected = [(*feed, pct, len(amounts)) for feed, amounts in amounts_of.items() for pct in (1, 25, 50, 75, 99)]
     assert_same_rows([row[:-1] for row in estimates], expected)
     for client, file_type, pct, n_values, estimate in estimates:
@@ -31,24 +33,27 @@ def test_quantiles_are_real_amounts_within_half_a_percentage_point(spark, export
         assert 100 * bisect_left(amounts, estimate) <= (pct + 0.5) * n_values
 
 
-def test_frequent_bad_values_are_all_those_above_the_share(spark, export):
+@runs(profiling.approx_frequent_bad_values)
+def test_frequent_bad_values_are_all_those_above_the_share(result, export):
     counts = sql_rows(export, profiling_sql.BAD_VALUE_COUNTS)
     expected = [(*item, n_total, n) for *item, n_total, n in counts if n >= n_total * 0.0015]
-    assert_same_rows(profiling.approx_frequent_bad_values(spark, export), expected)
+    assert_same_rows(result, expected)
 
 
-def test_sampled_share_of_bad_rows_is_close(spark, export):
+@runs(profiling.sampled_violation_rates)
+def test_sampled_share_of_bad_rows_is_close(result, export):
     true = {row[:3]: row[3] for row in sql_rows(export, profiling_sql.BAD_ROW_SHARES)}
-    estimates = rows_of(profiling.sampled_violation_rates(spark, export))
+    estimates = rows_of(result)
     assert_same_rows([row[:4] for row in estimates], [(*feed, min(feed[2], 2000)) for feed in true])
     for client, file_type, n_rows, n_sampled, share in estimates:
         assert abs(share - true[client, file_type, n_rows]) <= (1e-12 if n_sampled == n_rows else 0.05)
 
 
-def test_columns_of_unseen_files_are_recognised(spark, export):
+@runs(profiling.learn_column_slots)
+def test_columns_of_unseen_files_are_recognised(result, export):
     files = [u for u in delivered(export) if u.is_csv and u.grid and u.entry["file_type"] == "billing"]
     filled = [(u.id, place, sum(map(bool, u.grid.column(place)))) for u in files for place in range(u.grid.width)]
-    predictions = rows_of(profiling.learn_column_slots(spark, export))
+    predictions = rows_of(result)
     assert_same_rows([row[:3] for row in predictions], [column for column in filled if column[2] >= 5])
     assert all(0 < row[4] <= 1 for row in predictions)
 

@@ -9,7 +9,7 @@ from collections import Counter
 from sparkintake.queries import control_sql, files, jobs, streams
 from sparkintake.queries.export_sql import PENDING, with_steps
 from tests.support import plain_values
-from tests.support.helpers import assert_same_rows, sql_rows
+from tests.support.helpers import assert_same_rows, runs, sql_rows
 from tests.support.plain_uploads import Upload, already_split, delivered, read_grid, repeat_counts, slot_of
 
 
@@ -30,26 +30,31 @@ def cells_of(uploads):
     ]
 
 
-def test_line_numbers(spark, export):
+@runs(files.line_numbers)
+def test_line_numbers(result, export):
     expected = [(u.id, *line) for u, _, lines in csv_files(export) for line in enumerate(lines, 1)]
-    assert_same_rows(files.line_numbers(spark, export), expected)
+    assert_same_rows(result, expected)
 
 
-def test_csv_scan_header(spark, export):
+@runs(files.csv_scan_header)
+def test_csv_scan_header(result, export):
     expected = cells_of(u for u in readable(export) if u.is_csv and u.grid.header)
-    assert_same_rows(files.csv_scan_header(spark, export), expected)
+    assert_same_rows(result, expected)
 
 
-def test_csv_scan_headerless(spark, export):
+@runs(files.csv_scan_headerless)
+def test_csv_scan_headerless(result, export):
     expected = cells_of(u for u in readable(export) if not u.grid.header)
-    assert_same_rows(files.csv_scan_headerless(spark, export), expected)
+    assert_same_rows(result, expected)
 
 
-def test_xlsx_scan(spark, export):
-    assert_same_rows(files.xlsx_scan(spark, export), cells_of(u for u in readable(export) if u.is_workbook))
+@runs(files.xlsx_scan)
+def test_xlsx_scan(result, export):
+    assert_same_rows(result, cells_of(u for u in readable(export) if u.is_workbook))
 
 
-def test_csv_scan_inferred(spark, export):
+@runs(files.csv_scan_inferred)
+def test_csv_scan_inferred(result, export):
     def describe(cells):
         values = [cell.strip(" ") for cell in cells if cell]
         patterns = {"bigint": "[+-]?[0-9]{1,18}", "double": r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"}
@@ -64,48 +69,53 @@ def test_csv_scan_inferred(spark, export):
         for position in range(u.grid.width)
         if u.is_csv
     ]
-    assert_same_rows(files.csv_scan_inferred(spark, export), expected)
+    assert_same_rows(result, expected)
 
 
-def test_csv_scan_multiline(spark, export):
+@runs(files.csv_scan_multiline)
+def test_csv_scan_multiline(result, export):
     expected = []
     for upload, _, lines in csv_files(export):
         last = 0
         for number, cells in enumerate(plain_values.records("\n".join(lines)) if lines else [], 1):
             first, last = last + 1, last + 1 + "".join(cells).count("\n")
             expected.append((upload.id, number, first, last, len(cells), next((c for c in cells if "\n" in c), None)))
-    assert_same_rows(files.csv_scan_multiline(spark, export), expected)
+    assert_same_rows(result, expected)
 
 
-def test_charset_scan(spark, export):
+@runs(files.charset_scan)
+def test_charset_scan(result, export):
     expected = [
         (u.id, encoding, sign, count, next(number for number, line in enumerate(lines, 1) if sign in line))
         for u, encoding, lines in csv_files(export)
         for sign, count in Counter("".join(lines)).items()
         if not sign.isascii()
     ]
-    assert_same_rows(files.charset_scan(spark, export), expected)
+    assert_same_rows(result, expected)
 
 
-def test_charset_transcode(spark, export):
+@runs(files.charset_transcode)
+def test_charset_transcode(result, export):
     expected = []
     for upload, encoding, lines in csv_files(export):
         copy = "".join(f"{line}\n" for line in lines).encode()
         expected.append((upload.id, encoding, len(lines), len(copy), hashlib.sha256(copy).hexdigest()))
-    assert_same_rows(files.charset_transcode(spark, export), expected)
+    assert_same_rows(result, expected)
 
 
-def test_conform_by_name(spark, export):
+@runs(files.conform_by_name)
+def test_conform_by_name(result, export):
     expected = [
         (u.id, line_no, *(cells[u.sent[slot]] if slot in u.sent else None for slot in range(30)))
         for u in readable(export)
         if u.grid.header and u.entry["file_type"] == "billing"
         for line_no, cells in u.grid.rows.items()
     ]
-    assert_same_rows(files.conform_by_name(spark, export), expected)
+    assert_same_rows(result, expected)
 
 
-def test_conform_by_position(spark, export):
+@runs(files.conform_by_position)
+def test_conform_by_position(result, export):
     expected = []
     for upload in (u for u in delivered(export) if u.catalog_grid):
         grid = upload.catalog_grid
@@ -114,19 +124,21 @@ def test_conform_by_position(spark, export):
         for position, name in enumerate(names):
             filled = [cell for cell in grid.column(position) if cell]
             expected.append((upload.id, position, name, renamed, len(filled), filled[0] if filled else None))
-    assert_same_rows(files.conform_by_position(spark, export), expected)
+    assert_same_rows(result, expected)
 
 
-def test_violation_detail(spark, export):
+@runs(files.violation_detail)
+def test_violation_detail(result, export):
     expected = [
         (u.id, u.entry["stored_name"], line_no, rule["rule_id"], rule["rule_name"], rule["column_name"], value, code)
         for u in readable(export) + already_split(export)
         for line_no, rule, value, code in u.findings
     ]
-    assert_same_rows(files.violation_detail(spark, export), expected)
+    assert_same_rows(result, expected)
 
 
-def test_encoding_audit(spark, export):
+@runs(files.encoding_audit)
+def test_encoding_audit(result, export):
     expected = [
         (
             u.id,
@@ -138,39 +150,43 @@ def test_encoding_audit(spark, export):
         )
         for u, encoding, _ in csv_files(export)
     ]
-    assert_same_rows(files.encoding_audit(spark, export), expected)
+    assert_same_rows(result, expected)
 
 
-def test_missing_columns(spark, export):
+@runs(files.missing_columns)
+def test_missing_columns(result, export):
     expected = [
         (u.id, f"_c{slot}", name)
         for u in readable(export)
         for slot, name in u.layout.items()
         if u.grid.header and name not in u.grid.header
     ]
-    assert_same_rows(files.missing_columns(spark, export), expected)
+    assert_same_rows(result, expected)
 
 
-def test_key_columns_check(spark, export):
+@runs(files.key_columns_check)
+def test_key_columns_check(result, export):
     expected = [
         (u.id, ", ".join(u.layout.get(slot_of(entry), entry) for entry in u.unsent_key), len(u.unsent_key))
         for u in readable(export)
         if u.unsent_key
     ]
-    assert_same_rows(files.key_columns_check(spark, export), expected)
+    assert_same_rows(result, expected)
 
 
-def test_column_count_check(spark, export):
+@runs(files.column_count_check)
+def test_column_count_check(result, export):
     expected = []
     for u in readable(export):
         if u.catalog and len(u.catalog["header"]) != u.grid.width:
             expected.append((u.id, 1, "COLUMN_COUNT", len(u.catalog["header"]), u.grid.width))
         ragged = u.grid.lines.keys() - u.grid.rows.keys()
         expected += [(u.id, line_no, "RAGGED_LINE", u.grid.width, len(u.grid.lines[line_no])) for line_no in ragged]
-    assert_same_rows(files.column_count_check(spark, export), expected)
+    assert_same_rows(result, expected)
 
 
-def test_header_drift(spark, export):
+@runs(files.header_drift)
+def test_header_drift(result, export):
     expected, last_of_feed = [], {}
     for upload in (u for u in readable(export) if u.grid.header):
         names = [name or "" for name in upload.grid.header]
@@ -179,10 +195,11 @@ def test_header_drift(spark, export):
             added, removed = ("; ".join(sorted(set(a) - set(b))) for a, b in ((names, before), (before, names)))
             expected.append((upload.id, previous_id, *upload.feed, added, removed, set(names) == set(before)))
         last_of_feed[upload.feed] = upload.id, names
-    assert_same_rows(files.header_drift(spark, export), expected)
+    assert_same_rows(result, expected)
 
 
-def test_validate_files(spark, export):
+@runs(jobs.validate_files)
+def test_validate_files(result, export):
     def problems(u: Upload) -> dict:
         if not u.grid:
             return {("UNREADABLE" if u.is_accepted else "BAD_EXTENSION", None): 1}
@@ -195,10 +212,11 @@ def test_validate_files(spark, export):
         return +counts or {("OK", None): 0}
 
     expected = [(u.id, *problem, n) for u in delivered(export) for problem, n in problems(u).items()]
-    assert_same_rows(jobs.validate_files(spark, export), expected)
+    assert_same_rows(result, expected)
 
 
-def test_process_pending_deliveries(spark, export):
+@runs(jobs.process_pending_deliveries)
+def test_process_pending_deliveries(result, export):
     pending = {row[0] for row in sql_rows(export, with_steps(PENDING) + "SELECT upload_id FROM pending")}
     active = set(sql_rows(export, "SELECT client, file_type FROM feeds WHERE active = 1"))
     faulty = {row[:2] for row in sql_rows(export, control_sql.RULE_SETTINGS_CHECK)}
@@ -211,10 +229,11 @@ def test_process_pending_deliveries(spark, export):
         return ("Erro", stage, *counts, 0) if stage else ("Concluido", None, *counts, len(u.transformed))
 
     expected = [(u.id, *u.feed, *outcome(u)) for u in delivered(export) if u.id in pending and u.feed in active]
-    assert_same_rows(jobs.process_pending_deliveries(spark, export), expected)
+    assert_same_rows(result, expected)
 
 
-def test_check_files_by_catalog(spark, export):
+@runs(jobs.check_files_by_catalog)
+def test_check_files_by_catalog(result, export):
     def outcome(u: Upload) -> tuple:
         layout, name = u.catalog, u.entry["stored_name"]
         extension = name.rpartition(".")[2].lower() if "." in name else ""
@@ -237,10 +256,11 @@ def test_check_files_by_catalog(spark, export):
 
     waiting = [u for u in delivered(export) if u.entry["status"] in ("NaoIniciado", "NaFila")]
     expected = [(u.id, u.catalog and u.catalog["layout_id"], *outcome(u)) for u in waiting]
-    assert_same_rows(jobs.check_files_by_catalog(spark, export), expected)
+    assert_same_rows(result, expected)
 
 
-def test_validate_files_by_catalog(spark, export):
+@runs(jobs.validate_files_by_catalog)
+def test_validate_files_by_catalog(result, export):
     expected = []
     for u in delivered(export):
         if u.catalog_grid and u.catalog_grid.width == len(names := u.catalog["header"]):
@@ -249,13 +269,14 @@ def test_validate_files_by_catalog(spark, export):
                     value = cells[names.index(rule["column_name"])]
                     if code := plain_values.finding_code(rule, value, cells[29] if len(cells) > 29 else None):
                         expected.append((u.id, line_no, rule["binding_id"], rule["column_name"], value, code))
-    assert_same_rows(jobs.validate_files_by_catalog(spark, export), expected)
+    assert_same_rows(result, expected)
 
 
-def test_incremental_ingest(spark, export):
+@runs(streams.incremental_ingest)
+def test_incremental_ingest(result, export):
     def outcome(u: Upload) -> tuple:
         if not u.grid:
             return "UNREADABLE" if u.is_accepted else "BAD_EXTENSION", None, None, None, None
         return "READ", len(u.grid.rows), u.grid.n_ragged, len(u.findings), len({found[0] for found in u.findings})
 
-    assert_same_rows(streams.incremental_ingest(spark, export), [(u.id, *outcome(u)) for u in delivered(export)])
+    assert_same_rows(result, [(u.id, *outcome(u)) for u in delivered(export)])

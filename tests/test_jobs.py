@@ -13,7 +13,6 @@ from sparkintake.operators.queue import pending_uploads
 from sparkintake.plans import by_catalog, final_table, pending
 from sparkintake.plans.scripted import SparkCatalog, promote_with_scripts
 from sparkintake.queries.export import RUN, Export
-from sparkintake.sinks.report_folder import ReportFolder
 from sparkintake.sinks.table import Table
 from sparkintake.sinks.warehouse import Warehouse
 from sparkintake.sources.database import embedded_database

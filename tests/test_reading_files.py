@@ -11,7 +11,7 @@ from sparkintake.operators.skew import SLICE_SETTING
 from sparkintake.plans.validation import validate_landing
 from sparkintake.sinks import text_copies
 from sparkintake.sinks.report_folder import ReportFolder
-from sparkintake.sources import deliveries
+from sparkintake.sources import deliveries, text_files, workbooks
 from sparkintake.sources.records import assemble_records
 from sparkintake.sources.tables import SCHEMAS
 from tests.support import golden, plain_values
@@ -31,21 +31,23 @@ def read(spark, folder, files):
     return deliveries.read_deliveries(deliveries.expected_files(put(spark, folder, files), []), str(folder))
 
 
-@pytest.mark.parametrize("block_bytes", [5, 64])
+@pytest.mark.parametrize("block_bytes", [1, 5, 64])
 def test_lines_and_copies_do_not_depend_on_how_files_are_split(spark, tmp_path, monkeypatch, block_bytes):
     chance = random.Random(block_bytes)
     text = "".join(chance.choices(["\n", "\r", "\r\n", "ação", "﻿", ";", "x" * 20], k=70)).encode()
-    files = {"1.csv": text, "2.csv": b"\xef\xbb\xbf" + text + b"\r", "3.csv": text + b"\x80"}
-    monkeypatch.setattr(text_copies, "LINES_PER_PIECE", 4)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+    long_files = {"1.csv": text, "2.csv": b"\xef\xbb\xbf" + text + b"\r", "3.csv": text + b"\x80"}
+    long_files["4.csv"] = b"one long line" * 40
+    files = {**long_files, "5.csv": b"", "6.csv": b"\xef\xbb\xbf", "7.csv": b"\xef\xbb\xbf\n\xe7"}
+    monkeypatch.setattr(text_files, "LOOKAHEAD_BYTES", 3)
+    with settings(spark, {text_files.BLOCK_SETTING: str(block_bytes)}):
         delivered = read(spark, tmp_path / "landing folder ç", files)
 
-    assert delivered.blocks.count() > 4 * len(files)
+    assert delivered.blocks.count() > 4 * len(long_files) + len(files)
     lines = {int(name[0]): plain_values.decode(content)[1] for name, content in files.items()}
     expected = [(upload_id, *line) for upload_id in lines for line in enumerate(lines[upload_id], 1)]
     assert_same_rows(delivered.lines().select("upload_id", "line_no", "text"), expected)
 
-    text_copies.write_utf8_copies(delivered.files, delivered.lines(), str(tmp_path / "copies"))
+    text_copies.write_utf8_copies(delivered.text_blocks(), str(tmp_path / "copies"))
     copies = {int(path.stem): path.read_bytes().decode().split("\n")[:-1] for path in (tmp_path / "copies").iterdir()}
     assert copies == lines
 
@@ -62,15 +64,40 @@ def test_records_of_every_short_file(spark, slice_rows):
         assert_same_rows(records.select("upload_id", "record_no", "cells"), expected)
 
 
-@pytest.mark.parametrize(("max_named", "scanned"), [(10, [2, 4]), (1, [2, 3, 4])])
-def test_files_of_other_uploads_are_not_scanned(spark, tmp_path, monkeypatch, max_named, scanned):
-    monkeypatch.setattr(deliveries, "MAX_NAMED_UPLOADS", max_named)
+def test_every_windows_1252_byte_decodes(spark, tmp_path):
+    content = bytes(range(256)) * 2
+    lines = read(spark, tmp_path / "in", {"1.csv": content}).lines()
+    assert_same_rows(lines.select("line_no", "text"), enumerate(plain_values.decode(content)[1], 1))
+
+
+def test_one_bad_byte_in_the_last_block_decides_how_the_header_is_read(spark, tmp_path):
+    content = "Preço;Nº\r\n".encode() + b"1;2\r\n" * 50
+    with settings(spark, {text_files.BLOCK_SETTING: "16"}):
+        delivered = read(spark, tmp_path / "in", {"1.csv": content, "2.csv": content + b"\x80;3"})
+    described = delivered.files.select("upload_id", "encoding", "first_invalid_line", "header", "n_lines")
+    expected = [(1, "utf-8", None, ["Preço", "Nº"], 50), (2, "windows-1252", 52, ["PreÃ§o", "NÂº"], 51)]
+    assert_same_rows(described, expected)
+
+
+def test_files_of_other_uploads_are_not_opened(spark, tmp_path):
     queue = put(spark, tmp_path / "in", {f"{number}.csv": b"a\nb" for number in range(1, 6)})
     (tmp_path / "in" / "notes.csv").write_bytes(b"stray")
-    uploads = deliveries.expected_files(queue.where("upload_id IN (2, 4)"), [])
+    uploads = deliveries.expected_files(queue.where("upload_id IN (2, 3, 5)"), [])
     delivered = deliveries.read_deliveries(uploads, str(tmp_path / "in"))
-    assert_same_rows(delivered.raw.select("upload_id").distinct(), [(number,) for number in scanned])
-    assert_same_rows(delivered.data_rows().select("upload_id", "line_no"), [(2, 2), (4, 2)])
+    assert_same_rows(delivered.blocks.select("upload_id"), [(2,), (3,), (5,)])
+
+    (tmp_path / "in" / "3.csv").unlink()
+    for narrowed in (delivered.where("upload_id <> 3"), delivered.of(queue.where("upload_id <> 3"))):
+        assert_same_rows(narrowed.data_rows().select("upload_id", "line_no"), [(2, 2), (5, 2)])
+
+
+def test_sheet_rows_keep_their_numbers_across_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbooks, "ROWS_PER_BLOCK", 3)
+    tables = {size: [[f"row {number}"] for number in range(size + 1)] for size in (2, 3, 7)}
+    delivered = read(spark, tmp_path / "in", {f"{size}.xlsx": workbook(table) for size, table in tables.items()})
+    expected = [(size, *row) for size, table in tables.items() for row in enumerate(table[1:], 1)]
+    assert_same_rows(delivered.data_rows().select("upload_id", "line_no", "cells"), expected)
+    assert_same_rows(delivered.files.select("upload_id", "n_lines"), zip(tables, tables))
 
 
 def test_workbook_cells_of_every_kind(spark, tmp_path):

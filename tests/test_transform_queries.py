@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 from sparkintake.queries import jobs, preparation
-from tests.support.helpers import assert_same_rows, rows_of
+from tests.support.helpers import assert_same_rows, rows_of, runs
 from tests.support.plain_uploads import Upload, already_split
 
 
@@ -17,48 +17,52 @@ def transformed_rows(export, columns):
     return [(u.id, *map(row.get, columns[1:])) for u in transformable(export) for row in u.transformed.to_pylist()]
 
 
-def test_restore_names(spark, export):
+@runs(preparation.restore_names)
+def test_restore_names(result, export):
     def record(upload: Upload, cells: list) -> list:
         named = {name: cells[slot] for slot, name in sorted(upload.layout.items(), reverse=True) if slot in upload.sent}
         return sorted(named.items())
 
-    found = [(*place, sorted(json.loads(text).items())) for *place, text in rows_of(preparation.restore_names(spark, export))]
+    found = [(*place, sorted(json.loads(text).items())) for *place, text in rows_of(result)]
     laid_out = [upload for upload in already_split(export) if upload.layout]
     assert_same_rows(found, [(u.id, line_no, record(u, cells)) for u in laid_out for line_no, cells in u.grid.rows.items()])
 
 
-def test_sql_transform(spark, export):
-    result = preparation.sql_transform(spark, export)
-    assert_same_rows(result, transformed_rows(export, result.columns))
+@runs(preparation.sql_transform)
+def test_sql_transform(result, export):
+    assert_same_rows(result, transformed_rows(export, result.column_names))
 
 
-def test_empty_to_null(spark, export):
-    result = preparation.empty_to_null(spark, export)
-    expected = [tuple(None if cell == "" else cell for cell in row) for row in transformed_rows(export, result.columns)]
+@runs(preparation.empty_to_null)
+def test_empty_to_null(result, export):
+    expected = [tuple(None if cell == "" else cell for cell in row) for row in transformed_rows(export, result.column_names)]
     assert_same_rows(result, expected)
 
 
-def test_target_columns_check(spark, export):
+@runs(preparation.target_columns_check)
+def test_target_columns_check(result, export):
     expected = [
         (u.id, name, len(u.transformed))
         for u in transformable(export)
         for name, n_blank in u.mandatory_blanks.items()
         if n_blank is None
     ]
-    assert_same_rows(preparation.target_columns_check(spark, export), expected)
+    assert_same_rows(result, expected)
 
 
-def test_target_not_null(spark, export):
+@runs(preparation.target_not_null)
+def test_target_not_null(result, export):
     expected = [
         (u.id, name, n_blank, len(u.transformed))
         for u in transformable(export)
         for name, n_blank in u.mandatory_blanks.items()
         if n_blank
     ]
-    assert_same_rows(preparation.target_not_null(spark, export), expected)
+    assert_same_rows(result, expected)
 
 
-def test_load_files(spark, export):
+@runs(jobs.load_files)
+def test_load_files(result, export):
     def outcome(u: Upload) -> tuple:
         if u.failed_load_stage:
             return "Erro", u.failed_load_stage, len(u.split_rows), 0, None
@@ -66,4 +70,4 @@ def test_load_files(spark, export):
         return "Concluido", None, len(u.split_rows), len(u.transformed), sum(amounts) if amounts else None
 
     expected = [(u.id, u.entry["client"], *outcome(u)) for u in already_split(export)]
-    assert_same_rows(jobs.load_files(spark, export), expected)
+    assert_same_rows(result, expected)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkintake.functions import values
 from sparkintake.functions.tax_ids import has_valid_check_digits
-from sparkintake.functions.text import decode_windows_1252, extension, split_cells
+from sparkintake.functions.text import count_cells, extension, split_cells
 from sparkintake.queries.preparation import normalize_load_time
 from sparkintake.run import Run
 from tests.support import plain_values
@@ -91,11 +91,10 @@ def test_every_short_line_splits_into_the_right_cells(spark):
     assert_same_rows(evaluate(spark, split_cells, lines).items(), [(line, plain_values.records(line)[0]) for line in lines])
 
 
-def test_every_windows_1252_byte_decodes(spark):
-    contents = [b"\xff" + bytes([byte]) for byte in range(256) if byte not in b"\r\n"]
-    decoded = evaluate(spark, decode_windows_1252, contents, "binary")
-    assert decoded == {content: plain_values.decode(content)[1][0] for content in contents}
-    assert (decoded[b"\xff\x80"], decoded[b"\xff\x81"]) == ("ÿ€", "ÿ\x81")
+def test_cells_are_counted_as_they_are_split(spark):
+    lines = all_texts('ç;"', 7)
+    split = evaluate(spark, split_cells, lines)
+    assert evaluate(spark, count_cells, lines) == {line: len(cells) for line, cells in split.items()}
 
 
 def test_extension_is_what_follows_the_last_dot(spark):
