@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sparkintake.catalog.flat import read_feeds
 from sparkintake.catalog.normalised import active_layouts, read_catalog_feeds
+from sparkintake.connections import Connections
 from sparkintake.operators.checks import Rulebook
-from sparkintake.operators.queue import of_feed
+from sparkintake.operators.queue import newest_uploads, of_feed
 from sparkintake.plans.by_catalog import check_waiting_files
 from sparkintake.plans.pending import process_pending
 from sparkintake.plans.validation import validate_landing
@@ -20,89 +20,91 @@ from sparkintake.run import Run
 from sparkintake.session import build_session
 from sparkintake.sinks.report_folder import ReportFolder
 from sparkintake.sinks.warehouse import Warehouse
+from sparkintake.sources.landing import by_stored_path
 from sparkintake.sources.tables import Tables
 from sparkintake.streaming.ingest import ingest_new_files
 
 
-@dataclass(frozen=True)
-class _Request:
-    tables: dict[str, DataFrame]
-    landing: str
-    output: str
-    reports: ReportFolder
-    run: Run
-    rulebook: Rulebook
-
-    @property
-    def queue(self) -> DataFrame:
-        return self.tables["import_queue"]
-
-
-def _process(request: _Request) -> DataFrame:
-    """Validate and load the pending files of all active feeds."""
-    warehouse = Warehouse(request.queue.sparkSession, f"{request.output}/warehouse")
-    outcomes = process_pending(request.tables, request.landing, request.reports, warehouse, request.run, request.rulebook)
-    return outcomes.select("status", "failed_stage")
-
-
-def _validate(request: _Request) -> DataFrame:
-    """Validate every file and write the reports, loading nothing."""
-    feeds = read_feeds(request.tables["feed_rules"])
-    validation = validate_landing(request.queue, feeds, request.rulebook, request.landing, request.reports)
-    return validation.digest.select("verdict")
-
-
-def _check(request: _Request) -> DataFrame:
-    """Check the structure of the waiting files against the normalised catalog."""
-    feeds = read_catalog_feeds(active_layouts(request.tables["layouts"], request.tables["catalog_names"]))
-    return check_waiting_files(request.queue, feeds, request.landing, request.reports).select("result")
-
-
-def _ingest(request: _Request) -> DataFrame:
-    """Validate the files that landed since the last run with this output folder."""
-    feeds, folder = read_feeds(request.tables["feed_rules"]), f"{request.output}/ingest"
-    return ingest_new_files(request.queue, feeds, request.rulebook, request.landing, folder).select("outcome")
-
-
-_JOBS = {"process": _process, "validate": _validate, "check": _check, "ingest": _ingest}
-_TABLES_READ = {
-    "process": ("feed_rules", "feeds", "load_settings"),
-    "validate": ("feed_rules",),
-    "check": ("layouts", "catalog_names"),
-    "ingest": ("feed_rules",),
-}
+class _Jobs:
+    """The jobs, set up from the options of one command."""
+
+    def __init__(self, spark: SparkSession, options: argparse.Namespace):
+        self.spark, self.options = spark, options
+        self.run = Run(options.run_time, trigger_name=options.trigger, workspace=options.workspace)
+        self.rulebook = Rulebook(self.run.day, options.date_floor)
+        self.reports = ReportFolder(f"{options.output}/reports", self.run.stamp, options.csv_copies, options.outbox)
+        self.databases = Connections.from_file(spark, options.databases) if options.databases else Connections(spark)
+
+    def process(self) -> DataFrame:
+        """Validate and load the pending files of all active feeds."""
+        # Whether an upload is the newest of its name depends on the whole queue, so the feeds are narrowed instead.
+        tables = {name: self._table(name) for name in ("feed_rules", "load_settings")}
+        tables |= {"import_queue": self._queue(), "feeds": self._narrowed(self._table("feeds"))}
+        warehouse, destination = Warehouse(self.spark, f"{self.options.output}/warehouse"), self.databases.destination
+        landing = self.options.landing
+        outcomes = process_pending(tables, landing, self.reports, warehouse, self.run, self.rulebook, destination)
+        self.databases.report(warehouse.status_log)
+        return outcomes.select("status", "failed_stage")
+
+    def validate(self) -> DataFrame:
+        """Validate every file and write the reports, loading nothing."""
+        queue, feeds = self._narrowed(self._queue()), read_feeds(self._table("feed_rules"))
+        validation = validate_landing(queue, feeds, self.rulebook, self.options.landing, self.reports)
+        return validation.digest.select("verdict")
+
+    def check(self) -> DataFrame:
+        """Check the structure of the waiting files against the normalised catalog."""
+        queue = self._narrowed(self._queue())
+        feeds = read_catalog_feeds(active_layouts(self._table("layouts"), self._table("catalog_names")))
+        return check_waiting_files(queue, feeds, self.options.landing, self.reports).select("result")
+
+    def ingest(self) -> DataFrame:
+        """Validate the files that landed since the last run with this output folder."""
+        feeds, folder = read_feeds(self._table("feed_rules")), f"{self.options.output}/ingest"
+        return ingest_new_files(self._queue(), feeds, self.rulebook, self.options.landing, folder).select("outcome")
+
+    def _table(self, name: str) -> DataFrame:
+        if (table := self.databases.read(name)) is not None:
+            return table
+        if not self.options.tables:
+            raise SystemExit(f"neither --tables nor --databases gives the table {name}")
+        return Tables(self.spark, self.options.tables)[name]
+
+    def _queue(self) -> DataFrame:
+        queue = self._table("import_queue")
+        return by_stored_path(newest_uploads(queue)) if self.options.stored_paths else queue
+
+    def _narrowed(self, table: DataFrame) -> DataFrame:
+        return of_feed(table, self.options.client, self.options.file_type)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sparkintake", description=__doc__)
-    parser.set_defaults(client=None, file_type=None, csv_copies=False)
-    commands = parser.add_subparsers(dest="job", required=True)
-    for name, job in _JOBS.items():
-        option = commands.add_parser(name, help=job.__doc__, description=job.__doc__).add_argument
-        option("--tables", required=True, help="folder with the queue and control tables as <name>.parquet")
+    parser.set_defaults(client=None, file_type=None, stored_paths=False, csv_copies=False, outbox=False)
+    commands = parser.add_subparsers(required=True)
+    for job in (_Jobs.process, _Jobs.validate, _Jobs.check, _Jobs.ingest):
+        command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        option = command.add_argument
+        option("--tables", help="folder with the queue and control tables as <name>.parquet")
+        option("--databases", help="TOML file naming the databases that hold tables or take rows and statuses")
         option("--landing", required=True, help="folder with one file per upload, named <upload_id>.<extension>")
         option("--output", required=True, help="folder for reports and tables; keep it the same from run to run")
         option("--run-time", type=datetime.fromisoformat, default=datetime.now(timezone.utc), help="default: now")
         option("--date-floor", type=date.fromisoformat, default=Rulebook.date_floor, help="dates must lie after it")
         option("--trigger", default=Run.trigger_name, help="recorded with each status change")
         option("--workspace", default=Run.workspace, help="recorded with each status change")
-        if job is not _ingest:
+        if job is not _Jobs.ingest:
             option("--client", help="take only this client's uploads")
             option("--file-type", help="take only uploads of this type")
+            option("--stored-paths", action="store_true", help="files lie at <landing>/<folder>/<stored_name> instead")
             option("--csv-copies", action="store_true", help="also export the reports as CSV files")
+        if job in (_Jobs.process, _Jobs.validate):
+            option("--outbox", action="store_true", help="also write each sender's message and report workbooks")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    source = Tables(build_session(), options.tables)
-    tables = {name: source[name] for name in ("import_queue", *_TABLES_READ[options.job])}
-    # Whether an upload is the newest of its name depends on the whole queue, so loads are narrowed by feed instead.
-    narrowed = "feeds" if "feeds" in tables else "import_queue"
-    tables[narrowed] = of_feed(tables[narrowed], options.client, options.file_type)
-
-    run = Run(options.run_time, trigger_name=options.trigger, workspace=options.workspace)
-    reports = ReportFolder(f"{options.output}/reports", run.stamp, options.csv_copies)
-    request = _Request(tables, options.landing, options.output, reports, run, Rulebook(run.day, options.date_floor))
-    outcomes = _JOBS[options.job](request)
+    outcomes = options.job(_Jobs(build_session(), options))
     outcomes.groupBy(*outcomes.columns).count().orderBy(*outcomes.columns).show(truncate=False)

@@ -11,7 +11,7 @@ SEPARATOR = ";"
 QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 ENCLOSED_CELL = rf'"{QUOTED_TEXT}"(?={SEPARATOR}|\z)'
 
-_HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
+_MARKUP_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\r": "&#13;"}
 
 
 def quote_name(name: str) -> str:
@@ -61,7 +61,8 @@ def shorten(text: Column, length: int) -> Column:
     return F.when(F.length(text) > length, F.concat(F.substring(text, 1, length), F.lit("..."))).otherwise(text)
 
 
-def escape_html(text: Column) -> Column:
-    for character, entity in _HTML_ESCAPES.items():
+def escape_markup(text: Column) -> Column:
+    """Text made safe to stand in HTML or XML."""
+    for character, entity in _MARKUP_ESCAPES.items():
         text = F.replace(text, F.lit(character), F.lit(entity))
     return text

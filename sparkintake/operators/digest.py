@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkintake.functions.text import escape_html
+from sparkintake.functions.text import escape_markup
 from sparkintake.operators.keys import DUPLICATE_KEY
 from sparkintake.operators.rules import NULL_VALUE
 from sparkintake.vocabulary import REQUIRED_RULE
@@ -23,7 +23,8 @@ def digest(uploads: DataFrame, findings: DataFrame, repeats: DataFrame, faults:
     then repeated keys, then the cell rules in order of their ids.
     """
     cell_entries = (
-        findings.groupBy("upload_id", "rule_id", "rule_name", "slot", "column_name", F.expr(f"code <> '{NULL_VALUE}' AS filled"))
+        findings.withColumn("filled", F.col("code") != NULL_VALUE)
+        .groupBy("upload_id", "rule_id", "rule_name", "slot", "column_name", "filled")
         .count()
         .selectExpr(
             "upload_id",
@@ -35,9 +36,11 @@ def digest(uploads: DataFrame, findings: DataFrame, repeats: DataFrame, faults:
         )
     )
     key_entries = repeats.groupBy("upload_id").agg(F.expr("count(*) AS n"))
-    entries = cell_entries.unionByName(key_entries.selectExpr("*", f"{_KEY} AS part", f"'{DUPLICATE_KEY}' AS label"), True)
+    key_entries = key_entries.selectExpr("*", f"{_KEY} AS part", f"'{DUPLICATE_KEY}' AS label")
+    entries = cell_entries.unionByName(key_entries, allowMissingColumns=True)
     if faults is not None:
-        labelled = faults.selectExpr("upload_id", f"{_STRUCTURE} AS part", "concat_ws(':', column_name, code) AS label", "n")
+        label = F.concat_ws(":", "column_name", "code").alias("label")
+        labelled = faults.select("upload_id", F.lit(_STRUCTURE).alias("part"), label, "n")
         entries = entries.unionByName(labelled, allowMissingColumns=True)
 
     totals = entries.groupBy("upload_id").agg(
@@ -63,7 +66,8 @@ def compose_messages(digests: DataFrame, samples: DataFrame) -> DataFrame:
     headings = {"column_name": "Column", "code": "Problem", "value": "Value", "n_rows": "Rows", "lines": "Lines"}
     table_row = _element("tr", *(_element("td", _safe(column)) for column in headings))
     in_order = F.struct(F.col("code") != DUPLICATE_KEY, "rule_id", "first_line", table_row.alias("html"))
-    tables = samples.groupBy("upload_id").agg(F.concat_ws("", F.sort_array(F.collect_list(in_order))["html"]).alias("rows"))
+    table_rows = F.concat_ws("", F.sort_array(F.collect_list(in_order))["html"])
+    tables = samples.groupBy("upload_id").agg(table_rows.alias("rows"))
 
     heading_row = F.lit("<tr>" + "".join(f"<th>{heading}</th>" for heading in headings.values()) + "</tr>")
     name = F.coalesce("original_name", "stored_name")
@@ -83,7 +87,7 @@ def compose_messages(digests: DataFrame, samples: DataFrame) -> DataFrame:
 
 
 def _safe(column: Column | str) -> Column:
-    return escape_html(F.concat_ws("", column))
+    return escape_markup(F.concat_ws("", column))
 
 
 def _element(tag: str, *content: Column) -> Column:

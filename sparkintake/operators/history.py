@@ -20,7 +20,8 @@ def resend_pairs(uploads: DataFrame) -> DataFrame:
 
     A pair, named by ``later_id`` and ``previous_upload_id``, gives a row for each of its two ``upload_id``.
     """
-    pairs = with_previous(uploads, ["client", "stored_name"], ["upload_id"], ["upload_id"]).where("previous IS NOT NULL")
+    linked = with_previous(uploads, ["client", "stored_name"], order=["upload_id"], carry=["upload_id"])
+    pairs = linked.where("previous IS NOT NULL")
     sides = pairs.selectExpr("upload_id AS later_id", "previous.upload_id AS previous_upload_id")
     return materialize(sides.withColumn("upload_id", F.explode(F.array(*_PAIR))), "resend-pairs")
 
@@ -119,7 +120,8 @@ def header_changes(files: DataFrame) -> DataFrame:
     return (
         with_previous(headers, FEED, ["upload_id"], ["upload_id", "names"])
         .where("names <> previous.names")
-        .selectExpr("*", "array_except(names, previous.names) AS added", "array_except(previous.names, names) AS removed")
+        .withColumn("added", F.array_except("names", "previous.names"))
+        .withColumn("removed", F.array_except("previous.names", "names"))
         .selectExpr(
             "upload_id",
             "previous.upload_id AS previous_upload_id",

@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,7 +75,8 @@ def _survivors(rows: DataFrame, columns: Sequence[str], percent: int) -> list[di
         .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(n_repeats) AS n_repeats"))
     )
     may_qualify = f"mask > 0 AND 100 * (n_rows - n_repeats) >= {percent} * n_rows"
-    per_feed = repeats.groupBy("feed", "n_rows").agg(F.expr(f"collect_list(mask) FILTER (WHERE {may_qualify}) AS masks"))
+    masks = F.expr(f"collect_list(mask) FILTER (WHERE {may_qualify}) AS masks")
+    per_feed = repeats.groupBy("feed", "n_rows").agg(masks)
     return read_control_rows(per_feed, "feed")
 
 
@@ -92,9 +94,11 @@ def _repeats_in_batches(columns: Sequence[str], batches: Iterator[pa.RecordBatch
         while pending:
             mask, alike, groups = pending.pop()
             for bit in range(mask.bit_length(), len(columns)):
-                finer = groups * len(batch) + cells[bit][alike]
-                _, first, group, size = np.unique(finer, return_index=True, return_inverse=True, return_counts=True)
-                repeats[:, mask | 1 << bit] = np.bincount(feed_of[alike[first]], size - 1, n_feeds)
+                group, _ = pd.factorize(groups * len(batch) + cells[bit][alike])
+                size = np.bincount(group)
+                feed_of_group = np.empty_like(size)
+                feed_of_group[group] = feed_of[alike]
+                repeats[:, mask | 1 << bit] = np.bincount(feed_of_group, size - 1, n_feeds)
                 still_alike = size[group] > 1
                 pending.append((mask | 1 << bit, alike[still_alike], group[still_alike]))
         yield pa.record_batch({"feed": feeds.dictionary, "n_rows": np.bincount(feed_of), "repeats": repeats.tolist()})

@@ -16,6 +16,9 @@ from sparkintake.functions.text import quote_name
 from sparkintake.operators.slots import SlotAccess, with_cells
 from sparkintake.operators.transform import Branch
 from sparkintake.run import Run
+from sparkintake.vocabulary import FEED
+
+_DEMAND_FIELDS = {**FEED_FIELDS, "demands": pa.list_(pa.struct({"column_name": pa.string(), "place": pa.int32()}))}
 
 
 def blank_to_null(rows: DataFrame) -> DataFrame:
@@ -76,7 +79,7 @@ def named_records(rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     sent = F.map_filter("slot_by_name", lambda _, slot: slots.is_sent(slot, F.size("cells")))
     return (
         with_cells(rows)
-        .join(broadcast_table(rows.sparkSession, records, fields), list(FEED_FIELDS))
+        .join(broadcast_table(rows.sparkSession, records, fields), FEED)
         .select("upload_id", "line_no", F.to_json(F.transform_values(sent, lambda _, slot: slots.cell(slot))))
         .toDF("upload_id", "line_no", "record")
     )
@@ -89,35 +92,36 @@ def _first_slot_by_name(feed: Feed) -> dict[str, int]:
     return first
 
 
-def mandatory_faults(uploads: DataFrame, transformed: DataFrame, branches: Sequence[Branch]) -> DataFrame:
-    """One row per upload and mandatory column that its transform does not give, or leaves blank in some row.
+def check_mandatory(uploads: DataFrame, transformed: DataFrame, branches: Sequence[Branch]) -> DataFrame:
+    """For each upload of the branches' feeds, the number of its ``transformed`` rows (``n_rows``) and its ``faults``.
 
-    Has ``column_name``, ``is_absent``, ``n_null`` and ``n_rows``, the number of the upload's transformed rows.
+    A fault is a mandatory ``column_name`` that the transform does not give (``is_absent``), or leaves blank in
+    ``n_null`` rows.
     """
+    feeds = [(feed, branch.transform.columns) for branch in branches for feed in branch.feeds]
+    counted = sorted({name for feed, given in feeds for name in feed.mandatory if name in given})
+    place = {name: number for number, name in enumerate(counted)}
     demands = [
-        {**feed.identity, "column_name": name, "is_absent": name not in branch.transform.columns}
-        for branch in branches
-        for feed in branch.feeds
-        for name in feed.mandatory
+        {**feed.identity, "demands": [(name, place[name] if name in given else None) for name in feed.mandatory]}
+        for feed, given in feeds
     ]
-    given = sorted({demand["column_name"] for demand in demands if not demand["is_absent"]})
-    for demand in demands:
-        demand["place"] = None if demand["is_absent"] else given.index(demand["column_name"])
-    blank_counts = ", ".join(f"count_if(coalesce(string({quote_name(name)}), '') = '')" for name in given)
+    blank_counts = ", ".join(f"count_if({_blank_test(transformed, name)})" for name in counted)
     counts = transformed.groupBy("upload_id").agg(
         F.expr("count(*) AS n_rows"), F.expr(f"CAST(array({blank_counts}) AS ARRAY<BIGINT>) AS blanks")
     )
-    fields = {**FEED_FIELDS, "column_name": pa.string(), "is_absent": pa.bool_(), "place": pa.int32()}
+    outcome = "(d.column_name, d.place IS NULL AS is_absent, coalesce(get(blanks, d.place), 0) AS n_null)"
     return (
-        uploads.select("upload_id", *FEED_FIELDS)
+        uploads.select("upload_id", *FEED)
+        .join(broadcast_table(uploads.sparkSession, demands, _DEMAND_FIELDS), FEED)
         .join(counts, "upload_id", "left")
-        .join(broadcast_table(uploads.sparkSession, demands, fields), list(FEED_FIELDS))
         .selectExpr(
             "upload_id",
-            "column_name",
-            "is_absent",
-            "coalesce(get(blanks, place), 0) AS n_null",
             "coalesce(n_rows, 0) AS n_rows",
+            f"filter(transform(demands, d -> {outcome}), fault -> fault.is_absent OR fault.n_null > 0) AS faults",
         )
-        .where("is_absent OR n_null > 0")
     )
+
+
+def _blank_test(rows: DataFrame, name: str) -> str:
+    is_text = dict(rows.dtypes).get(name, "string") == "string"
+    return f"coalesce(string({quote_name(name)}), '') = ''" if is_text else f"{quote_name(name)} IS NULL"

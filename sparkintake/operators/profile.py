@@ -80,17 +80,19 @@ def propose_rules(
         words.INTEGER_TYPE: "is_integer AND NOT contains(value, ',')",
         words.DECIMAL_TYPE: "is_decimal",
     }
+    fitting = (F.expr(f"sum(IF({test}, n, 0)) AS fit_{i}") for i, test in enumerate(fits.values()))
     # One row per length is left for the window, with a null length for the blank cells.
     by_length = (
         _value_counts(rows, columns)
         .groupBy(*_COLUMN, "length")
-        .agg(F.expr("sum(n) AS n"), *(F.expr(f"sum(IF({test}, n, 0)) AS fit_{i}") for i, test in enumerate(fits.values())))
+        .agg(F.expr("sum(n) AS n"), *fitting)
     )
     filled = F.expr("sum(IF(length IS NULL, 0, n))")
     whole_column = Window.partitionBy(*_COLUMN)
     typed = (f"('{name}' AS parameter, sum(fit_{i}) AS n_fitting)" for i, name in enumerate(fits))
     return (
-        by_length.withColumns({"running": filled.over(whole_column.orderBy("length")), "total": filled.over(whole_column)})
+        by_length.withColumn("running", filled.over(whole_column.orderBy("length")))
+        .withColumn("total", filled.over(whole_column))
         .where("total > 0")
         .groupBy(*_COLUMN)
         .agg(
@@ -128,9 +130,9 @@ def estimate_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's number of filled cells and an estimate of its distinct values. Only sketches are shuffled."""
 
     def measure(slot: int, name: str) -> str:
-        filled = f"nullif({name}, '')"
-        estimate = f"hll_sketch_estimate(hll_sketch_agg({filled}, {SKETCH_BITS}))"
-        return f"('_c{slot}' AS slot, count({filled}) AS n_filled, {estimate} AS approx_distinct)"
+        sketch = f"hll_sketch_agg(IF({name} <> '', xxhash64({name}), NULL), {SKETCH_BITS})"
+        counts = f"count_if({name} <> '') AS n_filled, hll_sketch_estimate({sketch}) AS approx_distinct"
+        return f"('_c{slot}' AS slot, {counts})"
 
     measures = ", ".join(measure(slot, name) for slot, name in enumerate(columns))
     return rows.groupBy(*FEED).agg(F.expr(f"array({measures}) AS measures")).selectExpr(*FEED, "inline(measures)")

@@ -94,7 +94,9 @@ def step_durations(updates: DataFrame, queue: DataFrame) -> DataFrame:
     )
 
 
-def find_stuck(updates: DataFrame, queue: DataFrame, now: datetime, patience: timedelta = timedelta(hours=2)) -> DataFrame:
+def find_stuck(
+    updates: DataFrame, queue: DataFrame, now: datetime, patience: timedelta = timedelta(hours=2)
+) -> DataFrame:
     """Uploads whose latest update says validating or loading and is older than ``patience``."""
     per_upload = updates.groupBy("upload_id").agg(
         latest_update("status").alias("latest"),

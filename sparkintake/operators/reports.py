@@ -27,7 +27,8 @@ def detail_report(findings: DataFrame) -> DataFrame:
 
 def count_findings(findings: DataFrame) -> DataFrame:
     """How many rows of each upload break each rule, by code."""
-    return findings.groupBy("upload_id", "rule_id", "code", "column_name", "rule_name").agg(F.expr("count(*) AS n_rows"))
+    by_check = findings.groupBy("upload_id", "rule_id", "code", "column_name", "rule_name")
+    return by_check.agg(F.expr("count(*) AS n_rows"))
 
 
 def group_findings(findings: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
@@ -46,8 +47,9 @@ def group_findings(findings: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK)
     return (
         slices.join(places, ["_group", "slice"])
         .selectExpr("_group.*", "first_line", "n_rows", "lines_before", "posexplode(lines) AS (place, line_no)")
-        .groupBy(*group, "first_line", "n_rows", F.expr(f"int((lines_before + place) div {lines_per_chunk}) + 1 AS chunk_no"))
-        .agg(F.expr("array_join(CAST(sort_array(collect_list(line_no)) AS ARRAY<STRING>), ', ') AS lines"))
+        .withColumn("chunk_no", F.expr(f"int((lines_before + place) div {lines_per_chunk}) + 1"))
+        .groupBy(*group, "first_line", "n_rows", "chunk_no")
+        .agg(F.expr(_listed("sort_array(collect_list(line_no))")).alias("lines"))
         .select("upload_id", "rule_id", "first_line", "chunk_no", "column_name", "code", "value", "n_rows", "lines")
     )
 
@@ -89,7 +91,12 @@ def sample_findings(
     A rule's blank cells are one check and its other findings another. Counts cover all rows of a value.
     """
     repeats = repeated_rows.selectExpr(
-        "upload_id", "line_no", "key_rule_id AS rule_id", f"'{DUPLICATE_KEY}' AS code", "key_value AS value", "key_cells"
+        "upload_id",
+        "line_no",
+        "key_rule_id AS rule_id",
+        f"'{DUPLICATE_KEY}' AS code",
+        "key_value AS value",
+        "key_cells",
     )
     flagged = detail_report(findings).unionByName(repeats, allowMissingColumns=True)
     # Each listed line takes three characters or more, so this many are enough to overflow the shortened text.
@@ -101,26 +108,40 @@ def sample_findings(
         .withColumn("lines", F.when(F.row_number().over(whole_group.orderBy("slice")) <= shown, F.col("lines")))
         .groupBy("_group")
         .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sort_array(flatten(collect_list(lines))) AS lines"))
-        .selectExpr("_group.*", "n_rows", "lines", "lines[0] AS first_line")
+        .selectExpr("_group.*", "n_rows", "lines[0] AS first_line", f"{_listed('lines')} AS lines")
     )
+    return _first_of_each_check(groups, per_check, text_length)
+
+
+def sample_reports(grouped: DataFrame, repeats: DataFrame) -> DataFrame:
+    """``sample_findings`` from saved reports, without the rows. A repeated key shows only its first line."""
+    keys = repeats.selectExpr(
+        "upload_id",
+        "first_line",
+        "n_rows",
+        f"'{DUPLICATE_KEY}' AS code",
+        "key_value AS value",
+        "first_line || ', ...' AS lines",
+    )
+    groups = grouped.where("chunk_no = 1").unionByName(keys, allowMissingColumns=True)
+    return _first_of_each_check(groups, SAMPLES_PER_CHECK, SAMPLE_TEXT_LENGTH)
+
+
+def _first_of_each_check(groups: DataFrame, per_check: int, text_length: int) -> DataFrame:
+    """Spark applies a limit on ``row_number`` before the shuffle too, so the window sees few groups of any check."""
     check = Window.partitionBy("upload_id", "rule_id", F.col("code") == NULL_VALUE).orderBy("first_line")
     return (
         groups.withColumn("sample_no", F.row_number().over(check))
         .where(f"sample_no <= {per_check}")
-        .select(
-            "upload_id",
-            "rule_id",
-            "first_line",
-            "sample_no",
-            "column_name",
-            "code",
-            shorten(F.col("value"), text_length).alias("value"),
-            "n_rows",
-            shorten(F.array_join(F.col("lines").cast("array<string>"), ", "), text_length).alias("lines"),
-        )
+        .withColumns({name: shorten(F.col(name), text_length) for name in ("value", "lines")})
+        .select("upload_id", "rule_id", "first_line", "sample_no", "column_name", "code", "value", "n_rows", "lines")
     )
 
 
+def _listed(line_numbers: str) -> str:
+    return f"array_join(CAST({line_numbers} AS ARRAY<STRING>), ', ')"
+
+
 def _lines_by_slice(findings: DataFrame, group: list[str]) -> DataFrame:
     return (
         findings.groupBy(*group, slice_of(findings.sparkSession).alias("slice"))

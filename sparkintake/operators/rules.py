@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import lru_cache
 from typing import Any
 
 import pyarrow as pa
@@ -47,16 +48,13 @@ def find_violations(rows: DataFrame, feeds: Sequence[Feed], rulebook: Rulebook,
     The columns are ``upload_id``, ``line_no``, the row's ``keep`` columns, ``rule_id``, ``rule_name``, ``slot``,
     ``column_name``, ``parameter``, ``value`` (the cell as sent) and ``code``.
     """
-    slots, neighbours = SlotAccess.of(rows), set()
-    cell = Cell(F.col("value"), F.col("rule"), rulebook, slots, neighbours)
-    # Splitting a code gives one element and a null gives none, so the generator drops the cells that pass.
-    # A filter would hold a second copy of every check, and the code would be too long for the JVM to compile.
-    code = F.explode(F.split(_failure_code(cell, feeds), ";", 1)).alias("code")
+    slots = SlotAccess.of(rows)
+    cell, needs_check, code = _cell_tests(rulebook, _rule_names(feeds), slots)
     return (
-        _with_rules(rows, feeds, rulebook, neighbours, "inner")
+        _with_rules(rows, feeds, rulebook, cell.neighbours_read, "inner")
         .selectExpr("upload_id", "line_no", *keep, *slots.columns, "explode(rules) AS rule")
         .withColumn("value", slots.cell(F.col("rule.slot")))
-        .where(_needs_check(cell))
+        .where(needs_check)
         .select("upload_id", "line_no", *keep, *_REPORTED_FIELDS, "value", code)
     )
 
@@ -73,7 +71,7 @@ def with_row_findings(rows: DataFrame, feeds: Sequence[Feed], rulebook: Rulebook
         return Cell(slots.cell(rule["slot"]), rule, rulebook, slots, neighbours)
 
     def outcome(rule: Column) -> Column:
-        code = _failure_code(cell_under(rule), feeds)
+        code = _failure_code(cell_under(rule), _rule_names(feeds))
         return F.struct(rule["slot"].alias("slot"), code.alias("code"), rule["rule_id"].alias("rule_id"))
 
     outcomes = F.transform(F.filter("rules", lambda rule: _needs_check(cell_under(rule))), outcome)
@@ -142,6 +140,20 @@ def _with_rules(
     return with_cells(rows, slots_read).join(broadcast_table(rows.sparkSession, rule_sets, _RULE_SET_FIELDS), FEED, how)
 
 
+def _rule_names(feeds: Sequence[Feed]) -> frozenset[str]:
+    return frozenset(rule.rule_name for feed in feeds for rule in feed.rules)
+
+
+@lru_cache(maxsize=32)
+def _cell_tests(rulebook: Rulebook, rule_names: frozenset[str], slots: SlotAccess) -> tuple[Cell, Column, Column]:
+    """For a row paired with one ``rule`` and its ``value``: the cell, ``_needs_check``, and a generator of its code."""
+    cell = Cell(F.col("value"), F.col("rule"), rulebook, slots, set())
+    # Splitting a code gives one element and a null gives none, so the generator drops the cells that pass.
+    # A filter would hold a second copy of every check, and the code would be too long for the JVM to compile.
+    code = F.explode(F.split(_failure_code(cell, rule_names), ";", 1)).alias("code")
+    return cell, _needs_check(cell), code
+
+
 def _needs_check(cell: Cell) -> Column:
     """Whether a cell is sent and does not plainly pass. Most do, and these cheap tests spare them the full check."""
     rule, value = cell.rule, cell.value
@@ -155,11 +167,10 @@ def _needs_check(cell: Cell) -> Column:
     return ~plainly_passes.eqNullSafe(True) & cell.slots.is_sent(rule["slot"], F.size("cells"))
 
 
-def _failure_code(cell: Cell, feeds: Sequence[Feed]) -> Column:
-    """The code of a cell's finding under its rule, or null. Only the checks that some feed names are built in."""
-    named = {rule.rule_name for feed in feeds for rule in feed.rules}
+def _failure_code(cell: Cell, rule_names: frozenset[str]) -> Column:
+    """The code of a cell's finding under its rule, or null. Only the checks of ``rule_names`` are built in."""
     code = F.when(is_blank(cell.value), F.when(cell.rule["required"], NULL_VALUE))
     for rule_name, check in cell.rulebook.checks.items():
-        if rule_name in named:
+        if rule_name in rule_names:
             code = code.when(cell.rule["rule_name"] == rule_name, check(cell))
     return code

@@ -20,27 +20,34 @@ _WEIGHT_UNIT = 1000
 _SMOOTHING = 0.01
 
 
-def _with_features(cells: DataFrame) -> DataFrame:
-    """Two rows per ``value``, numbered by ``trait``: its shape, and its opening sign with its punctuation and size.
+def _count_features(cells: DataFrame, *column: str) -> DataFrame:
+    """Count the features of each ``column``'s values, which occur ``n`` times. A value has two, numbered by ``trait``.
 
-    The shape of 'Rua 12-B' is 'Aa 99-A'. A blank cell has a shape too, since some columns are blank more often.
+    One is its shape, which for 'Rua 12-B' is 'Aa 99-A'. The other is its opening sign with its punctuation and size.
+    A blank cell has a shape too, since some columns are blank more often. Values that look alike are counted first, so
+    the regular expressions run once for all of them.
     """
     value = F.coalesce("value", F.lit(""))
-    shape = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, r"\p{Lu}", "A"), r"\p{Ll}+", "a"), "[0-9]", "9")
-    outline = F.regexp_replace("shape", "[Aa ]+|(?<=9)9+", "")
-    traits = F.array(F.hash("shape"), F.hash(F.ascii(value), outline, F.least(F.length(value), F.lit(12))))
-    hashed = cells.withColumn("shape", shape).select(*cells.columns, F.posexplode(traits).alias("trait", "feature"))
-    return hashed.withColumn("feature", F.pmod("feature", N_FEATURES))
+    look = F.mask(value, F.lit("A"), F.lit("a"), F.lit("9")).alias("look")
+    shape = F.regexp_replace("look", "a+", "a")
+    outline = F.regexp_replace("look", "[Aa ]+|(?<=9)9+", "")
+    traits = F.array(F.hash(shape), F.hash("opening", outline, F.least(F.length("look"), F.lit(12))))
+    return (
+        cells.groupBy(*column, look, F.ascii(value).alias("opening"))
+        .agg(F.expr("sum(n) AS n"))
+        .select(*column, "n", F.expr("look <> '' AS is_filled"), F.posexplode(traits).alias("trait", "feature"))
+        .withColumn("feature", F.pmod("feature", N_FEATURES))
+    )
 
 
 def train(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A model from rows whose ``columns`` are the slots in order. All slots have equally many cells, so counts do."""
-    cells = rows.selectExpr(f"posexplode(array({', '.join(columns)})) AS (slot, value)").groupBy("slot", "value").count()
+    cells = rows.selectExpr(f"posexplode(array({', '.join(columns)})) AS (slot, value)")
     smoothed = f"coalesce(counts[slot], 0) + {_SMOOTHING / len(columns)}D * total"
     return (
-        _with_features(cells)
+        _count_features(cells.groupBy("slot", "value").agg(F.expr("count(*) AS n")), "slot")
         .groupBy("feature", "slot")
-        .agg(F.expr("sum(count) AS n"))
+        .agg(F.expr("sum(n) AS n"))
         .groupBy("feature")
         .agg(F.expr("map_from_entries(collect_list((slot, n))) AS counts"), F.expr("sum(n) AS total"))
         .selectExpr(
@@ -51,13 +58,13 @@ def train(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def predict(cells: DataFrame, model: DataFrame, n_slots: int, min_filled: int = 5) -> DataFrame:
-    """The likeliest slot for each file column with enough filled cells, from ``upload_id``, ``position`` and ``value``."""
-    scores = ", ".join(f"coalesce(sum(weights[{slot}]), 0)" for slot in range(n_slots))
+    """The likeliest slot for each ``upload_id`` and ``position`` with enough filled cells, from their ``value``."""
+    scores = ", ".join(f"coalesce(sum(n * weights[{slot}]), 0)" for slot in range(n_slots))
     scored = (
-        _with_features(cells.select("upload_id", "position", "value"))
+        _count_features(cells.withColumn("n", F.lit(1)), "upload_id", "position")
         .join(F.broadcast(model), "feature", "left")
         .groupBy("upload_id", "position")
-        .agg(F.expr("count_if(trait = 0 AND value <> '') AS n_filled"), F.expr(f"array({scores}) AS scores"))
+        .agg(F.expr("sum(IF(trait = 0 AND is_filled, n, 0)) AS n_filled"), F.expr(f"array({scores}) AS scores"))
         .where(f"n_filled >= {min_filled}")
         .withColumn("best", F.array_max("scores"))
     )

@@ -110,13 +110,14 @@ def structure_faults(files: DataFrame) -> DataFrame:
         name = F.lit(column_name).cast("string").alias("column_name")
         return F.struct(F.lit(code).alias("code"), name, F.lit(n).cast("bigint").alias("n"))
 
+    missing_names = F.coalesce(_unsent(files, "layout")["name"], F.array())
     of_readable_file = F.concat(
         F.array(
             fault(WRONG_ENCODING, has_wrong_encoding()),
             fault(RAGGED_LINE, F.col("n_ragged")),
             fault(KEY_NOT_SENT, F.size(_unsent(files, "key_columns"))),
         ),
-        F.coalesce(F.transform(_unsent(files, "layout")["name"], lambda name: fault(MISSING_COLUMN, 1, name)), F.array()),
+        F.transform(missing_names, lambda name: fault(MISSING_COLUMN, 1, name)),
     )
     faults = (
         F.when(bad_settings, F.array(fault(BAD_SETTINGS, 1)))

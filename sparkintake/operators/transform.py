@@ -1,7 +1,7 @@
 """Running each feed's stored SQL over all of its uploads at once.
 
 A transform selects and filters, row by row, from a view that has the feed's columns under the feed's own names.
-Feeds with the same load settings and column names share a *branch*. The rows are divided among the branches in one pass,
+Feeds with the same load settings and column names share a *branch*. Rows are divided among the branches in one pass,
 so the input is scanned once however many feeds there are.
 """
 
@@ -213,7 +213,8 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
     for frame in frames:
         for field in frame.schema:
             types[field.name.lower()].add(field.dataType)
-    mixed = {name for name, seen in types.items() if len(seen) > 1 and not all(isinstance(t, NumericType) for t in seen)}
+    not_numeric = {name for name, seen in types.items() if not all(isinstance(kind, NumericType) for kind in seen)}
+    mixed = {name for name in not_numeric if len(types[name]) > 1}
 
     def aligned(frame: DataFrame) -> DataFrame:
         casts = {name: F.col(quote_name(name)).cast("string") for name in frame.columns if name.lower() in mixed}

@@ -41,7 +41,8 @@ def check_waiting_files(
     files = files.select("upload_id", "layout_id", "n_rows", structure.first_catalog_fault().alias("fault"))
     files = materialize(files, "checked")
     rows = deliveries.of(files.where("fault IS NULL")).data_rows()
-    repeated = rows_with_repeated_key(with_key(rows, feeds)).select("upload_id", "line_no", "key_value", "n_rows", "cells")
+    repeated = rows_with_repeated_key(with_key(rows, feeds))
+    repeated = repeated.select("upload_id", "line_no", "key_value", "n_rows", "cells")
     counts = reports.save("duplicate_rows", repeated).groupBy("upload_id").count()
     return files.join(counts, "upload_id", "left").selectExpr(
         "upload_id",
@@ -57,7 +58,9 @@ def read_laid_out_files(queue: DataFrame, feeds: Sequence[Feed], landing: str) -
     return read_deliveries(expected_files(queue, feeds).where("layout_id IS NOT NULL"), landing)
 
 
-def validate_cells(deliveries: Deliveries, feeds: Sequence[Feed], rulebook: Rulebook, reports: ReportFolder) -> DataFrame:
+def validate_cells(
+    deliveries: Deliveries, feeds: Sequence[Feed], rulebook: Rulebook, reports: ReportFolder
+) -> DataFrame:
     """Save and return the findings of the catalog's rules in the files that are as wide as their layout."""
     findings = find_violations(deliveries.where(_AS_WIDE_AS_LAYOUT).data_rows(), feeds, rulebook)
     return reports.save("detail", detail_report(findings).withColumnRenamed("rule_id", "binding_id"))

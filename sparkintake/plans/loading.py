@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from sparkintake.catalog.model import Feed
 from sparkintake.functions.values import AMOUNT
-from sparkintake.operators.prepare import mandatory_faults, with_audit_columns
+from sparkintake.operators.prepare import check_mandatory, with_audit_columns
 from sparkintake.operators.skew import attach, slice_of
 from sparkintake.operators.transform import Branch, divide_rows, plan_branches, run_branches, with_branch
 from sparkintake.run import Run
@@ -36,6 +36,7 @@ def load_and_record(
     """``load_uploads``, with each upload's progress and final ``status`` recorded in the warehouse's log."""
     record_status(warehouse.status_log, uploads, LOADING, run)
     outcomes = load_uploads(uploads, rows, feeds, warehouse, run).withColumn("status", final_status())
+    outcomes = materialize(outcomes, "outcomes")
     record_status(warehouse.status_log, outcomes, F.col("status"), run)
     return outcomes
 
@@ -69,7 +70,8 @@ def write_snapshot(
 ) -> tuple[DataFrame, DataFrame]:
     """Overwrite ``snapshot`` with the transformed rows, in the target's types, and check their mandatory columns.
 
-    Returns the stored rows, and the uploads that could be transformed with whether each is ``refused``.
+    Returns the stored rows, and the uploads that could be transformed with their ``n_rows`` and whether each is
+    ``refused``.
     """
     branches = list(inputs)
     stored_schema = snapshot.schema
@@ -79,8 +81,8 @@ def write_snapshot(
 
     rows, failing = run_branches(inputs, snapshot.overwrite, finish)
     transformed = with_branch(uploads, branches).where(~F.col("upload_id").isin(failing))
-    faulty = mandatory_faults(transformed, rows, branches).selectExpr("upload_id", "true AS refused").distinct()
-    return rows, transformed.join(faulty, "upload_id", "left").selectExpr("upload_id", "refused IS NOT NULL AS refused")
+    verdicts = check_mandatory(transformed, rows, branches).selectExpr("*", "size(faults) > 0 AS refused")
+    return rows, materialize(verdicts.drop("faults"), "verdicts")
 
 
 def rows_of_uploads(snapshot: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -94,15 +96,16 @@ def _load_target(
     target = warehouse.table(name)
     schema = target.schema
     rows, verdicts = write_snapshot(inputs, uploads, warehouse.snapshot(name), schema, run)
-    verdicts = materialize(verdicts, "verdicts")
+    # Ids rise over time, so this spares reading the part of the target that earlier uploads filled.
+    is_recent = F.col("upload_id") >= verdicts.select(F.min("upload_id")).scalar()
 
     to_load = verdicts.where("NOT refused")
     if schema is not None and "upload_id" in schema.names:
         # The target itself tells what an earlier run loaded, even one that stopped before it could record that.
-        to_load = to_load.join(target.read().select("upload_id").distinct(), "upload_id", "left_anti")
-    target.append(warehouse.staging(name).overwrite(rows_of_uploads(rows, to_load)))
+        to_load = to_load.join(target.read().where(is_recent).select("upload_id").distinct(), "upload_id", "left_anti")
+    added = target.append(warehouse.staging(name).overwrite(rows_of_uploads(rows, to_load)))
 
-    loaded = target.read()
+    loaded = added if schema is None else target.read().where(is_recent)
     amount = f"try_cast(string(amount) AS {AMOUNT})" if "amount" in loaded.columns else f"CAST(NULL AS {AMOUNT})"
     totals = loaded.groupBy("upload_id").agg(F.expr("count(*) AS n_loaded"), F.expr(f"sum({amount}) AS total_amount"))
-    return verdicts.join(totals, "upload_id", "left")
+    return verdicts.select("upload_id", "refused").join(totals, "upload_id", "left")

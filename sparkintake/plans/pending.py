@@ -9,16 +9,17 @@ from sparkintake.catalog.flat import active_feed_names, read_feeds, settings_pro
 from sparkintake.operators.checks import Rulebook
 from sparkintake.operators.queue import pending_uploads
 from sparkintake.plans.loading import final_status, load_uploads
-from sparkintake.plans.validation import validate_deliveries
+from sparkintake.plans.scripted import Destination, load_with_scripts
+from sparkintake.plans.validation import check_line_shapes, validate_deliveries
 from sparkintake.run import Run
+from sparkintake.session import run_together
 from sparkintake.sinks.report_folder import ReportFolder
 from sparkintake.sinks.status_log import record_status, with_outcomes
-from sparkintake.sinks.table import Table
 from sparkintake.sinks.warehouse import Warehouse
 from sparkintake.sources.deliveries import expected_files, read_deliveries
 from sparkintake.sources.tables import TableSource
 from sparkintake.storage import materialize
-from sparkintake.vocabulary import FEED, LOADING, VALIDATING
+from sparkintake.vocabulary import DONE, FAILED, FEED, LOADING, VALIDATING
 
 _FAILED_BEFORE_LOADING = """CASE WHEN bad_settings THEN 'settings'
                                  WHEN kind IS NULL THEN 'format'
@@ -32,6 +33,7 @@ def process_pending(
     warehouse: Warehouse,
     run: Run,
     rulebook: Rulebook | None = None,
+    destination: Destination | None = None,
 ) -> DataFrame:
     """Validate and load the pending files of all active feeds together, and return each file's outcome.
 
@@ -41,24 +43,44 @@ def process_pending(
 
     The job can be repeated at any time. Files that it has finished are passed over, and those of a run that stopped
     are taken up again without loading any row twice.
+
+    With a ``destination``, the rows go there through the feeds' own scripts instead of to the warehouse's tables.
+    Nothing then tells whether a stopped run had promoted its rows, so its uploads stay marked as loading.
     """
     rulebook = rulebook or Rulebook(run.day)
     feeds = read_feeds(tables["feed_rules"], tables["load_settings"])
     log = warehouse.status_log
 
-    uploads = _close_faulty_feeds(expected_files(_due_uploads(tables, log), feeds), tables, rulebook)
-    deliveries = read_deliveries(uploads, landing).matched_by_name()
+    settled = (DONE, FAILED) if destination is None else (LOADING, DONE, FAILED)
+    pending = pending_uploads(with_outcomes(tables["import_queue"], log, settled))
+    due = expected_files(pending.join(active_feed_names(tables["feeds"]), FEED, "left_semi"), feeds)
+    deliveries = read_deliveries(_close_faulty_feeds(due, tables, rulebook), landing).matched_by_name()
     record_status(log, deliveries.files, VALIDATING, run)
-    validation = validate_deliveries(deliveries, feeds, rulebook, reports)
+    files = check_line_shapes(deliveries, reports).withColumn("early_failure", F.expr(_FAILED_BEFORE_LOADING))
+
+    def load() -> DataFrame:
+        sound = files.where("early_failure IS NULL").select("upload_id", *FEED, "width", "positions")
+        sound = materialize(sound, "sound")
+        record_status(log, sound, LOADING, run)
+        rows = deliveries.of(sound).data_rows()
+        if destination is None:
+            return load_uploads(sound, rows, feeds, warehouse, run)
+        return load_with_scripts(sound, rows, feeds, destination, run)
+
+    # What the cell and key checks find never stops a load, so the load need not wait for them.
+    validation, loads = run_together(
+        warehouse.spark, lambda: validate_deliveries(deliveries, feeds, rulebook, reports, files), load
+    )
+    outcomes = reports.save("outcomes", _outcomes(files, validation.digest, loads))
+    record_status(log, outcomes, F.col("status"), run)
+    return outcomes
 
-    files = validation.files.withColumn("early_failure", F.expr(_FAILED_BEFORE_LOADING))
-    sound = materialize(files.where("early_failure IS NULL").select("upload_id", *FEED, "width", "positions"), "sound")
-    record_status(log, sound, LOADING, run)
-    loads = load_uploads(sound, deliveries.of(sound).data_rows(), feeds, warehouse, run)
 
-    counts = loads.join(validation.digest.select("upload_id", "n_findings", "n_duplicate_keys"), "upload_id").drop(*FEED)
-    outcomes = (
-        files.join(counts, "upload_id", "left")
+def _outcomes(files: DataFrame, digest: DataFrame, loads: DataFrame) -> DataFrame:
+    counts = ("n_rows", "n_findings", "n_duplicate_keys")
+    return (
+        files.join(digest.select("upload_id", "n_findings", "n_duplicate_keys"), "upload_id")
+        .join(loads.select("upload_id", "failed_stage", "n_loaded"), "upload_id", "left")
         .withColumn("failed_stage", F.coalesce("early_failure", "failed_stage"))
         .withColumn("status", final_status())
         .selectExpr(
@@ -66,20 +88,10 @@ def process_pending(
             *FEED,
             "status",
             "failed_stage",
-            "IF(early_failure IS NULL, n_rows, NULL) AS n_rows",
-            "n_findings",
-            "n_duplicate_keys",
+            *(f"IF(early_failure IS NULL, {count}, NULL) AS {count}" for count in counts),
             "coalesce(n_loaded, 0) AS n_loaded",
         )
     )
-    outcomes = reports.save("outcomes", outcomes)
-    record_status(log, outcomes, F.col("status"), run)
-    return outcomes
-
-
-def _due_uploads(tables: TableSource, log: Table) -> DataFrame:
-    pending = pending_uploads(with_outcomes(tables["import_queue"], log))
-    return pending.join(active_feed_names(tables["feeds"]), FEED, "left_semi")
 
 
 def _close_faulty_feeds(files: DataFrame, tables: TableSource, rulebook: Rulebook) -> DataFrame:

@@ -21,11 +21,13 @@ from sparkintake.run import Run
 from sparkintake.session import run_together
 from sparkintake.sinks.status_log import record_status
 from sparkintake.sinks.table import Table
-from sparkintake.storage import materialize, scratch_folder
+from sparkintake.storage import scratch_folder
 from sparkintake.vocabulary import LOADING, STAGING_SUFFIX
 
 logger = logging.getLogger(__name__)
 
+_OUTCOME_SCHEMA = "upload_id bigint, n_rows bigint, refused boolean, failed_step string"
+
 
 class Destination(Protocol):
     """Where the staging and target tables live and the scripts run. ``Database`` is one too."""
@@ -59,49 +61,53 @@ class StagingMismatch(RuntimeError):
 
 def promote_with_scripts(
     uploads: DataFrame, rows: DataFrame, feeds: Sequence[Feed], destination: Destination, log: Table, run: Run
+) -> DataFrame:
+    """``load_with_scripts``, with each upload's progress and final ``status`` recorded in ``log``."""
+    record_status(log, uploads, LOADING, run)
+    outcomes = load_with_scripts(uploads, rows, feeds, destination, run).withColumn("status", final_status())
+    record_status(log, outcomes, F.col("status"), run)
+    return outcomes
+
+
+def load_with_scripts(
+    uploads: DataFrame, rows: DataFrame, feeds: Sequence[Feed], destination: Destination, run: Run
 ) -> DataFrame:
     """Transform the rows; then run the pre-load script, fill the staging table and run the promotion script.
 
     Feeds with the same target and scripts share one such pass. Passes follow each other, since they may share a staging
     table. A failed step marks the uploads of its pass and ends that pass alone. ``uploads`` is returned with
-    ``status``, ``n_staged`` and ``failed_stage``: 'transform', 'load', 'pre_load', 'staging', 'promotion' or null.
+    ``n_staged``, ``n_loaded`` and ``failed_stage``: 'transform', 'load', 'pre_load', 'staging', 'promotion' or null.
     """
     spark = rows.sparkSession
-    record_status(log, uploads, LOADING, run)
     branches, _ = plan_branches(spark, [feed for feed in feeds if feed.load.target_table])
     passes = defaultdict(dict)
     for branch, branch_rows in divide_rows(rows, branches).items():
         passes[replace(branch.load, transform_sql=None)][branch] = branch_rows
-    prepared = run_together(spark, *(partial(_prepare, inputs, uploads, run) for inputs in passes.values()))
 
-    outcomes = [spark.sql("SELECT 0L AS upload_id, false AS refused, 0L AS n_rows, '' AS failed_step LIMIT 0")]
+    def prepare(inputs: Mapping[Branch, DataFrame]) -> tuple[DataFrame, DataFrame]:
+        return write_snapshot(inputs, uploads, Table(spark, scratch_folder(spark, "snapshot")), None, run)
+
+    prepared = run_together(spark, *(partial(prepare, inputs) for inputs in passes.values()))
+    outcomes = []
     for settings, (snapshot, verdicts) in zip(passes, prepared):
         accepted = verdicts.where("NOT refused")
         n_rows = accepted.agg(F.sum("n_rows")).first()[0]
         staged = rows_of_uploads(snapshot, accepted).drop("upload_id", "source_line")
         failed_step = None if n_rows is None else _run_pass(destination, settings, staged, n_rows)
-        outcomes.append(verdicts.withColumn("failed_step", F.lit(failed_step)))
+        outcomes.append(verdicts.withColumn("failed_step", F.lit(failed_step).cast("string")))
 
+    by_upload = reduce(DataFrame.union, outcomes or [spark.createDataFrame([], _OUTCOME_SCHEMA)])
     stage = "CASE WHEN refused IS NULL THEN 'transform' WHEN refused THEN 'load' ELSE failed_step END"
-    result = (
-        uploads.join(reduce(DataFrame.union, outcomes).withColumnRenamed("n_rows", "n_sent"), "upload_id", "left")
+    return (
+        uploads.join(by_upload.withColumnRenamed("n_rows", "n_sent"), "upload_id", "left")
         .withColumn("failed_stage", F.expr(stage))
-        .select(
+        .selectExpr(
             *uploads.columns,
-            final_status().alias("status"),
             "failed_stage",
-            F.expr("IF(coalesce(failed_stage, 'promotion') = 'promotion', n_sent, 0) AS n_staged"),
+            "IF(coalesce(failed_stage, 'promotion') = 'promotion', n_sent, 0) AS n_staged",
+            "IF(failed_stage IS NULL, n_sent, 0) AS n_loaded",
         )
     )
-    record_status(log, result, F.col("status"), run)
-    return result
-
-
-def _prepare(inputs: Mapping[Branch, DataFrame], uploads: DataFrame, run: Run) -> tuple[DataFrame, DataFrame]:
-    spark = uploads.sparkSession
-    rows, verdicts = write_snapshot(inputs, uploads, Table(spark, scratch_folder(spark, "snapshot")), None, run)
-    counted = verdicts.join(rows.groupBy("upload_id").agg(F.expr("count(*) AS n_rows")), "upload_id", "left")
-    return rows, materialize(counted.fillna(0, ["n_rows"]), "verdicts")
 
 
 def _run_pass(destination: Destination, settings: LoadSettings, rows: DataFrame, n_rows: int) -> str | None:
@@ -120,6 +126,7 @@ def _run_pass(destination: Destination, settings: LoadSettings, rows: DataFrame,
             raise ValueError("the feed has no promotion script")
         destination.execute(settings.promotion_sql)
     except (PySparkException, Py4JJavaError, StagingMismatch, ValueError) as error:
-        logger.error("step %s failed for %s: %s", step, settings.target_table, str(error).strip().partition("\n\tat ")[0])
+        without_stack_trace = str(error).strip().partition("\n\tat ")[0]
+        logger.error("step %s failed for %s: %s", step, settings.target_table, without_stack_trace)
         return step
     return None

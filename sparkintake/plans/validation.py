@@ -16,6 +16,7 @@ from sparkintake.operators.digest import digest
 from sparkintake.operators.keys import DUPLICATE_KEY, repeated_keys, with_key
 from sparkintake.operators.reports import group_findings
 from sparkintake.operators.rules import find_violations
+from sparkintake.plans.notification import save_outbox
 from sparkintake.session import run_together
 from sparkintake.sinks.report_folder import ReportFolder
 from sparkintake.sources.deliveries import Deliveries, expected_files, read_deliveries
@@ -82,14 +83,26 @@ def save_manifest(uploads: DataFrame, reports: RowReports, folder: ReportFolder)
     return folder.save("manifest", manifest)
 
 
+def check_line_shapes(deliveries: Deliveries, folder: ReportFolder) -> DataFrame:
+    """Save the report of ragged lines, and return the files ``with_row_counts``."""
+    ragged = deliveries.ragged_lines().select("upload_id", "line_no", "width", "n_cells")
+    return structure.with_row_counts(deliveries.files, folder.save("ragged_lines", ragged))
+
+
 def validate_deliveries(
-    deliveries: Deliveries, feeds: Sequence[Feed], rulebook: Rulebook, folder: ReportFolder
+    deliveries: Deliveries,
+    feeds: Sequence[Feed],
+    rulebook: Rulebook,
+    folder: ReportFolder,
+    counted_files: DataFrame | None = None,
 ) -> Validation:
-    """Check the structure, keys and cells of files that are ``matched_by_name``; save all reports and a digest."""
+    """Check the structure, keys and cells of files that are ``matched_by_name``; save all reports and a digest.
+
+    A caller that has run ``check_line_shapes`` already passes its result as ``counted_files``.
+    """
 
     def check_structure() -> tuple[DataFrame, DataFrame]:
-        ragged = deliveries.ragged_lines().select("upload_id", "line_no", "width", "n_cells")
-        files = structure.with_row_counts(deliveries.files, folder.save("ragged_lines", ragged))
+        files = check_line_shapes(deliveries, folder) if counted_files is None else counted_files
         return files, materialize(structure.structure_faults(files), "faults")
 
     reports, (files, faults) = run_together(
@@ -98,6 +111,8 @@ def validate_deliveries(
         check_structure,
     )
     verdicts = folder.save("digest", digest(deliveries.files, reports.detail, reports.duplicate_keys, faults))
+    if folder.outbox:
+        save_outbox(verdicts, vars(reports), folder)
     return Validation(files, faults, reports, verdicts)
 
 

@@ -66,7 +66,8 @@ _LATEST_UPDATES = """latest AS (
 
 FILE_STATUS = f"""{with_steps(_LATEST_UPDATES)},
 taken AS (
-    SELECT l.* FROM latest l JOIN import_queue q USING (upload_id) WHERE last_run_at IS NULL OR last_run_at <= changed_at)
+    SELECT l.* FROM latest l JOIN import_queue q USING (upload_id)
+    WHERE last_run_at IS NULL OR last_run_at <= changed_at)
 SELECT upload_id, status, job_name, trigger_name, workspace, changed_at AS last_run_at, true AS applied FROM taken
 UNION ALL
 SELECT upload_id, status, job_name, trigger_name, workspace, last_run_at, false

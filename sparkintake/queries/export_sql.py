@@ -72,7 +72,8 @@ LISTED_ROWS = f"""listed AS (
     SELECT b.*, q.client, q.file_type, q.stored_name, [{", ".join(BILLING_CELLS)}] AS cell_list
     FROM billing_rows b JOIN import_queue q USING (upload_id)),
 uploads AS (
-    SELECT * FROM import_queue JOIN (SELECT upload_id, count(*) AS n_rows FROM billing_rows GROUP BY 1) USING (upload_id))"""
+    SELECT * FROM import_queue
+    JOIN (SELECT upload_id, count(*) AS n_rows FROM billing_rows GROUP BY 1) USING (upload_id))"""
 
 CELLS = f"""{LISTED_ROWS},
 cells AS (

@@ -24,7 +24,8 @@ def resend_fix_report(spark: SparkSession, folder: str) -> DataFrame:
     export = Export(spark, folder)
     pairs = history.resend_pairs(export.having_rows())
     paired_rows = export.rows(export.queue.join(pairs, "upload_id", "left_semi"))
-    return history.fix_report(find_violations(paired_rows, export.feeds(), RULEBOOK, _INVOICE_LINE), pairs, _INVOICE_LINE)
+    findings = find_violations(paired_rows, export.feeds(), RULEBOOK, keep=_INVOICE_LINE)
+    return history.fix_report(findings, pairs, _INVOICE_LINE)
 
 
 def cross_file_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,8 @@ from sparkintake.queries.export_sql import FINDINGS, LISTED_ROWS, TYPED_ROWS, wi
 from sparkintake.vocabulary import BILLING_CELLS
 
 _PAIRS = """pairs AS (
-    SELECT upload_id AS later_id, lag(upload_id) OVER (PARTITION BY client, stored_name ORDER BY upload_id) AS earlier_id
+    SELECT upload_id AS later_id,
+           lag(upload_id) OVER (PARTITION BY client, stored_name ORDER BY upload_id) AS earlier_id
     FROM uploads QUALIFY earlier_id IS NOT NULL)"""
 
 _DIFFERING_COLUMNS = ", ".join(f"IF(a.{name} IS DISTINCT FROM b.{name}, '{name}', NULL)" for name in BILLING_CELLS)

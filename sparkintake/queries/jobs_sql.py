@@ -5,7 +5,8 @@ from sparkintake.queries.export_sql import FINDINGS, REPEATED_KEYS, TYPED_ROWS,
 GATED_LOAD = f"""{with_steps(FINDINGS, REPEATED_KEYS, TYPED_ROWS)},
 checked AS (
     SELECT upload_id FROM pending JOIN feed_rules USING (client, file_type)
-    WHERE rule_name IN ('IsNull', 'IsTipo', 'ValoresIn', 'IsCNPJCliente') AND regexp_full_match(slot, '_c(0|[1-9][0-9]*)'))
+    WHERE rule_name IN ('IsNull', 'IsTipo', 'ValoresIn', 'IsCNPJCliente')
+      AND regexp_full_match(slot, '_c(0|[1-9][0-9]*)'))
 SELECT * FROM incoming
 SEMI JOIN checked USING (upload_id) ANTI JOIN findings USING (upload_id) ANTI JOIN repeated_keys USING (upload_id)
 """

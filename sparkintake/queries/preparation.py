@@ -77,4 +77,5 @@ def _mandatory_faults(export: Export) -> DataFrame:
     demanding = [feed for feed in export.feeds(with_loads=True) if feed.mandatory]
     branches, _ = transform.plan_branches(export.spark, demanding)
     rows, failing = transform.transform_all(export.rows(), branches)
-    return prepare.mandatory_faults(export.having_rows().where(~F.col("upload_id").isin(failing)), rows, branches)
+    checked = prepare.check_mandatory(export.having_rows().where(~F.col("upload_id").isin(failing)), rows, branches)
+    return checked.selectExpr("upload_id", "inline(faults)", "n_rows")

@@ -8,6 +8,7 @@ from sparkintake.operators import keys, reports
 from sparkintake.operators.digest import compose_messages, digest
 from sparkintake.operators.quality import monthly_quality
 from sparkintake.operators.rules import find_violations
+from sparkintake.plans.notification import save_workbooks
 from sparkintake.plans.validation import report_on_rows, save_manifest
 from sparkintake.queries.export import RULEBOOK, Export
 from sparkintake.storage import materialize
@@ -79,3 +80,10 @@ def report_export(spark: SparkSession, folder: str) -> DataFrame:
     report_folder = export.new_reports()
     saved = report_on_rows(export.rows(), export.feeds(), RULEBOOK, report_folder)
     return save_manifest(export.having_rows(), saved, report_folder)
+
+
+def report_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each upload's own reports as workbooks that can go back to its sender, and list those files."""
+    export = Export(spark, folder)
+    report_folder = export.new_reports()
+    return save_workbooks(vars(report_on_rows(export.rows(), export.feeds(), RULEBOOK, report_folder)), report_folder)

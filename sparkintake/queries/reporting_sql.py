@@ -82,7 +82,8 @@ SELECT upload_id, report, '20250306_120000' AS run_stamp, n_entries FROM (
     FROM uploads LEFT JOIN findings USING (upload_id) GROUP BY ALL
     UNION ALL
     SELECT upload_id, 'grouped', count(code)
-    FROM uploads LEFT JOIN (SELECT DISTINCT upload_id, rule_id, code, value FROM findings) USING (upload_id) GROUP BY ALL
+    FROM uploads LEFT JOIN (SELECT DISTINCT upload_id, rule_id, code, value FROM findings) USING (upload_id)
+    GROUP BY ALL
     UNION ALL
     SELECT upload_id, 'duplicate_keys', count(*) FROM repeated_keys GROUP BY ALL)
 """

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkintake.operators.prepare import typed_billing
-from sparkintake.operators.skew import estimated_bytes
+from sparkintake.operators.skew import attach, estimated_bytes
 from sparkintake.queries.export import RULEBOOK, RUN, Export
 from sparkintake.session import task_count
 from sparkintake.streaming import monitors
 from sparkintake.streaming.ingest import ingest_new_files
 from sparkintake.streaming.merge import merge_stream
 from sparkintake.streaming.runner import read_arrivals
-from sparkintake.vocabulary import UPDATE_KEY
+from sparkintake.vocabulary import BILLING_CELLS, UPDATE_KEY
 
 REPLAY_BATCHES = 3
 
@@ -35,50 +38,51 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running counts of each rule's findings as billing rows arrive."""
     export = Export(spark, folder)
-    return monitors.count_violations(_arriving_rows(export), export.feeds(), RULEBOOK, export.new_folder("violations"))
+    rows = export.as_feed_rows(_replay(export, "billing_rows"))
+    return monitors.count_violations(rows, export.feeds(), RULEBOOK, export.new_folder("violations"))
 
 
 def stream_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The invoice lines that have arrived more than once, across files and batches."""
     export = Export(spark, folder)
-    identified = _arriving_rows(export).where("invoice_no <> '' AND item_no <> ''")
+    identified = _arriving_rows(export, "invoice_no", "item_no").where("invoice_no <> '' AND item_no <> ''")
     return monitors.watch_repeated_keys(identified, UPDATE_KEY, export.new_folder("repeats"))
 
 
 def stream_file_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each upload's current status, kept up as the status log arrives."""
     export = Export(spark, folder)
-    return monitors.track_status(_replay(export, "status_updates", "update_id"), export.new_folder("status"))
+    return monitors.track_status(_replay(export, "status_updates"), export.new_folder("status"))
 
 
 def stream_status_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Started, finished and failed uploads per client and hour, kept up as the status log arrives."""
     export = Export(spark, folder)
-    updates = _replay(export, "status_updates", "update_id")
-    return monitors.count_status_by_hour(updates, export.queue, export.new_folder("hourly"))
+    return monitors.count_status_by_hour(_replay(export, "status_updates"), export.queue, export.new_folder("hourly"))
 
 
 def stream_upsert_final(spark: SparkSession, folder: str) -> DataFrame:
     """A final table kept current by merging billing rows into it by key as they arrive."""
     export = Export(spark, folder)
+    columns = export["billing_final"].columns
+    rows = typed_billing(_arriving_rows(export, *(name for name in columns if name in BILLING_CELLS)), RUN)
     final, rejects = export.new_table("billing_final"), export.new_table("rejects")
-    merge_stream(typed_billing(_arriving_rows(export), RUN), UPDATE_KEY, final, rejects, export.new_folder("progress"))
-    return final.read().select(*export["billing_final"].columns, "upload_id", "line_no")
-
+    merge_stream(rows, UPDATE_KEY, final, rejects, export.new_folder("progress"))
+    return final.read().select(*columns, "upload_id", "line_no")
 
-def _arriving_rows(export: Export) -> DataFrame:
-    return export.as_feed_rows(_replay(export, "billing_rows", "upload_id", "line_no div 1000"))
 
+def _arriving_rows(export: Export, *cells: str) -> DataFrame:
+    """The stream of the listed uploads' billing rows, with some of their cells."""
+    rows = _replay(export, "billing_rows", ["upload_id", "line_no", *cells])
+    return attach(rows, export.queue.select("upload_id", "client", "stored_name"))
 
-def _replay(export: Export, name: str, *together: str) -> DataFrame:
-    """A whole table as a stream of several batches, in no particular order.
 
-    A table with too few files for that is first copied to more. Rows that agree in ``together`` then share a file.
-    """
-    table, folder = export[name], export.location(name)
-    files_per_batch = len(table.inputFiles()) // REPLAY_BATCHES
-    if not files_per_batch:
+def _replay(export: Export, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """All rows of a table as a stream of several batches. A table with too few files for that is copied to more."""
+    table, folder = export[name].select(*columns), export.location(name)
+    if len(table.inputFiles()) < REPLAY_BATCHES:
         folder = export.new_folder("arrivals")
-        files_per_batch = task_count(export.spark, estimated_bytes(table) // REPLAY_BATCHES)
-        table.repartition(REPLAY_BATCHES * files_per_batch, *map(F.expr, together)).write.parquet(folder)
-    return read_arrivals(export.spark, folder, table.schema, files_per_batch)
+        n_files = REPLAY_BATCHES * task_count(export.spark, estimated_bytes(table))
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_files)).parquet(folder)
+        table = export.spark.read.schema(table.schema).parquet(folder)
+    return read_arrivals(export.spark, folder, table.schema, math.ceil(len(table.inputFiles()) / REPLAY_BATCHES))

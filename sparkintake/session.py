@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,6 +24,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs run many short queries of like shape, which then find their generated code already compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -39,22 +43,17 @@ def task_count(spark: SparkSession, n_bytes: int) -> int:
     return max(1, to_occupy_cores, math.ceil(n_bytes / _MOST_TASK_BYTES))
 
 
-def small_file_session(spark: SparkSession) -> SparkSession:
-    """A twin of ``spark`` for reading folders of many small files, so that the caller's settings stay untouched.
-
-    By default Spark counts 4 MB for opening a file and looks each named file up in a task of its own. With deliveries
-    of a few kilobytes, that makes swarms of tiny tasks beside a few overfull ones.
-    """
-    twin = spark.newSession()
-    defaults = twin.conf.getAll
-    wanted = {
-        "spark.sql.files.openCostInBytes": "65536",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        **spark.conf.getAll,
-    }
-    for name, value in wanted.items() - defaults.items():
-        twin.conf.set(name, value)
-    return twin
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, except those for which the session has chosen a value itself."""
+    unchosen = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unchosen:
+            spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:

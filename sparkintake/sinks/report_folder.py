@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from itertools import chain, count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkintake.sinks.csv_files import write_csv
@@ -17,22 +17,27 @@ class ReportFolder:
     """Saves each kind of report to ``<root>/<kind>/run=<stamp>``, and remembers the place in ``locations``.
 
     Nothing is overwritten: a repeat of a run with the same stamp files under ``<stamp>_2`` and so on.
-    With ``csv_copies``, each report is also exported for spreadsheet users, to ``<root>/<kind>_csv``.
+    With ``csv_copies``, each report is also exported as CSV files, to ``<root>/<kind>_csv``. With ``outbox``, a
+    validation also files what goes back to the senders.
     """
 
     root: str
     stamp: str
     csv_copies: bool = False
+    outbox: bool = False
     locations: dict[str, str] = field(default_factory=dict, init=False)
 
+    def claim(self, spark: SparkSession, kind: str) -> str:
+        """Name a folder that does not exist yet for this run's report of one kind."""
+        taken = Folder(spark, f"{self.root}/{kind}")
+        names = chain([f"run={self.stamp}"], (f"run={self.stamp}_{attempt}" for attempt in count(2)))
+        self.locations[kind] = next(f"{self.root}/{kind}/{name}" for name in names if not taken.holds(name))
+        return self.locations[kind]
+
     def save(self, kind: str, report: DataFrame) -> DataFrame:
         """Write a report, with its schema even if it is empty, and return it as read back."""
-        taken = Folder(report.sparkSession, f"{self.root}/{kind}")
-        names = chain([f"run={self.stamp}"], (f"run={self.stamp}_{attempt}" for attempt in count(2)))
-        name = next(name for name in names if not taken.holds(name))
-        self.locations[kind] = f"{self.root}/{kind}/{name}"
-        saved = save(report, self.locations[kind])
+        saved = save(report, self.claim(report.sparkSession, kind))
         if self.csv_copies:
             lists = {name: F.to_json(name) for name, data_type in saved.dtypes if data_type.startswith("array")}
-            write_csv(saved.withColumns(lists), f"{self.root}/{kind}_csv/{name}")
+            write_csv(saved.withColumns(lists), self.claim(report.sparkSession, f"{kind}_csv"))
         return saved

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from sparkintake.functions.values import wall_clock
 from sparkintake.operators.queue import apply_updates
 from sparkintake.run import Run
 from sparkintake.sinks.table import Table
+from sparkintake.sources.database import Database
+from sparkintake.storage import materialize
 from sparkintake.vocabulary import DONE, FAILED
 
 
@@ -33,6 +37,17 @@ def record_status(log: Table, uploads: DataFrame, status: Column | str, run: Run
     )
 
 
-def with_outcomes(queue: DataFrame, log: Table) -> DataFrame:
-    """The queue with the final statuses in ``log`` merged in. Work that a run only began leaves no mark."""
-    return apply_updates(queue, log.read().where(F.col("status").isin(DONE, FAILED))) if log.exists() else queue
+def with_outcomes(queue: DataFrame, log: Table, statuses: Sequence[str] = (DONE, FAILED)) -> DataFrame:
+    """The queue with the final ``statuses`` in ``log`` merged in. Work that a run only began leaves no mark."""
+    return apply_updates(queue, log.read().where(F.col("status").isin(*statuses))) if log.exists() else queue
+
+
+def report_status(log: Table, database: Database, table: str, script: str | None = None) -> None:
+    """Append to a database table the updates that it lacks, then run ``script``, which may carry them into a queue.
+
+    The table must hold the updates of this log alone. What a stopped run failed to send goes with the next.
+    """
+    sent = database.read(f"SELECT update_id FROM {table}", split_by="update_id").toDF("update_id")
+    database.append(materialize(log.read().join(sent, "update_id", "left_anti"), "unsent"), table)
+    if script:
+        database.execute(script)

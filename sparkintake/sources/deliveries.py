@@ -112,8 +112,9 @@ def kind_by_extension() -> Column:
 
 
 def expected_files(uploads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Queue rows as ``read_deliveries`` takes them: with their feed's settings and their ``kind``."""
-    named = uploads.select("upload_id", "client", "file_type", "stored_name", "original_name")
+    """Queue rows as ``read_deliveries`` takes them: with their ``file_name``, ``kind`` and feed's settings."""
+    file_name = "file_name" if "file_name" in uploads.columns else landing.landed_name().alias("file_name")
+    named = uploads.select("upload_id", "client", "file_type", "stored_name", "original_name", file_name)
     return with_feed_settings(named, feeds).withColumn("kind", kind_by_extension())
 
 

@@ -3,6 +3,8 @@
 The name is ``<upload_id>.csv`` or ``<upload_id>.xlsx``, or ``<upload_id>.other`` if the stored name has any other
 extension. A re-sent file thus never replaces an earlier one, and nothing a sender types becomes part of a path.
 Files must appear whole, so write them under a name that starts with a dot and then rename them.
+
+Files that lie under other names are found too if the queue has a column ``file_name``, relative to the folder.
 """
 
 from __future__ import annotations
@@ -16,6 +18,9 @@ from pyspark.sql import functions as F
 from sparkintake.functions.text import extension
 from sparkintake.storage import Folder, open_in_task, publish_in_task
 
+# A step up, something that reads as a URI scheme, or a control character.
+_UNSAFE_PATH = r"(^|[/\\])\.\.([/\\]|\z)|^[^/]*:|[\x00-\x1f]"
+
 
 def landed_name() -> Column:
     """The name of an upload's file, from its ``upload_id`` and ``stored_name``."""
@@ -24,6 +29,12 @@ def landed_name() -> Column:
     return F.concat_ws(".", "upload_id", kept)
 
 
+def by_stored_path(queue: DataFrame) -> DataFrame:
+    """Point each upload at ``<folder>/<stored_name>``, unless that path could lead out of the landing folder."""
+    path = F.regexp_replace(F.concat_ws("/", "folder", "stored_name"), "^/+|/+(?=/)", "")
+    return queue.withColumn("file_name", F.when(~path.rlike(_UNSAFE_PATH), path))
+
+
 def land(files: DataFrame, folder: str) -> None:
     """Write files that are kept in a table (``upload_id``, ``stored_name``, ``content``) to a landing folder."""
     landing = Folder(files.sparkSession, folder)
@@ -42,7 +53,7 @@ def land(files: DataFrame, folder: str) -> None:
 
 
 def find_landed(uploads: DataFrame, folder_uri: str) -> DataFrame:
-    """Keep the uploads whose file is in the folder, and add its ``file_name`` and its size, ``n_bytes``.
+    """Keep the uploads whose file is in the folder, by its ``file_name``, and add its size, ``n_bytes``.
 
     Tasks look each file up by its name. Nothing lists the folder, so it does not matter how many others it holds.
     """
@@ -52,8 +63,8 @@ def find_landed(uploads: DataFrame, folder_uri: str) -> DataFrame:
         return pa.array([file.size for file in open_in_task(folder_uri).get_file_info(names.to_pylist())], pa.int64())
 
     return (
-        uploads.repartition(uploads.sparkSession.sparkContext.defaultParallelism)
-        .withColumn("file_name", landed_name())
+        uploads.where("file_name IS NOT NULL")
+        .repartition(uploads.sparkSession.sparkContext.defaultParallelism)
         .withColumn("n_bytes", file_size.asNondeterministic()("file_name"))
         .where("n_bytes IS NOT NULL")
     )

@@ -49,7 +49,7 @@ def _continued_lines(lines: DataFrame) -> DataFrame:
     """The lines that begin inside a quoted cell."""
     text = F.col("text")
     # A line whose quotes are all doubled can neither open a cell nor end one.
-    marks = lines.where(~text.rlike(_ONLY_DOUBLED_QUOTES)).select(
+    marks = lines.where(text.contains('"') & ~text.rlike(_ONLY_DOUBLED_QUOTES)).select(
         "upload_id",
         "line_no",
         slice_of(lines.sparkSession).alias("slice"),
@@ -58,7 +58,7 @@ def _continued_lines(lines: DataFrame) -> DataFrame:
         F.when(text.rlike(_CLOSES), text.rlike(_CLOSES_AND_OPENS)).otherwise(text.rlike(_OPENS)).alias("if_open"),
     )
     in_slice = Window.partitionBy("upload_id", "slice").orderBy("line_no")
-    marks = _accumulate(marks, in_slice)
+    marks = materialize(_accumulate(marks, in_slice), "quote-marks")
 
     in_file = Window.partitionBy("upload_id").orderBy("slice")
     last_marks = marks.groupBy("upload_id", "slice").agg(F.expr("max(struct(line_no, if_shut, if_open)) AS last"))

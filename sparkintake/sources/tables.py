@@ -6,7 +6,11 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from sparkintake.sinks.table import conform
+from sparkintake.sources.database import Database
+from sparkintake.storage import materialize
 from sparkintake.vocabulary import BILLING_CELLS
 
 _LAST_RUN = "job_name string, trigger_name string, workspace string"
@@ -54,3 +58,13 @@ class Tables:
 
     def location(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
+
+
+def read_from_database(database: Database, name: str, query: str) -> DataFrame:
+    """An intake table from a query that gives its columns, in any letter case. Columns that it lacks are null.
+
+    The result is saved, so the database is asked once and the whole run sees one version of the table.
+    """
+    schema = StructType.fromDDL(SCHEMAS[name])
+    stored = database.read(query, split_by="upload_id" if "upload_id" in schema.names else None)
+    return materialize(conform(stored, schema).select(*schema.names), name)

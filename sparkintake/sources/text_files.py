@@ -104,7 +104,7 @@ def _cut_into_blocks(files: DataFrame) -> DataFrame:
 
 
 def _address(*more: str) -> Column:
-    return F.struct("file_name", "block", "block_end", *more)
+    return F.struct("file_name", "n_bytes", "block", "block_end", *more)
 
 
 def _fetch(folder_uri: str, blocks: pa.Array) -> Iterator[tuple[dict[str, Any], bytes]]:
@@ -112,6 +112,8 @@ def _fetch(folder_uri: str, blocks: pa.Array) -> Iterator[tuple[dict[str, Any],
     folder = open_in_task(folder_uri)
     for block in blocks.to_pylist():
         with folder.open_input_file(block["file_name"]) as file:
+            if file.size() != block["n_bytes"]:
+                raise OSError(f"{block['file_name']} was replaced while it was being read")
             start = _next_line_start(file, block["block"], block["block_end"])
             end = _next_line_start(file, block["block_end"], file.size()) if start < block["block_end"] else start
             yield block, file.read_at(end - start, start)

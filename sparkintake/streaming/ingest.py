@@ -12,18 +12,21 @@ from sparkintake.operators import structure
 from sparkintake.operators.checks import Rulebook
 from sparkintake.operators.reports import detail_report
 from sparkintake.operators.rules import find_violations
-from sparkintake.session import small_file_session
 from sparkintake.sinks.table import Table
 from sparkintake.sources.deliveries import Deliveries, expected_files, read_deliveries
-from sparkintake.sources.landing import find_landed
+from sparkintake.sources.landing import find_landed, landed_name
 from sparkintake.storage import Folder
 from sparkintake.streaming.runner import NO_AGE_LIMIT, catch_up
 
-OUTCOME_SCHEMA = "upload_id bigint, outcome string, n_rows bigint, n_ragged bigint, n_findings bigint, n_bad_rows bigint"
+OUTCOME_SCHEMA = (
+    "upload_id bigint, outcome string, n_rows bigint, n_ragged bigint, n_findings bigint, n_bad_rows bigint"
+)
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def ingest_new_files(queue: DataFrame, feeds: Sequence[Feed], rulebook: Rulebook, landing: str, folder: str) -> DataFrame:
+def ingest_new_files(
+    queue: DataFrame, feeds: Sequence[Feed], rulebook: Rulebook, landing: str, folder: str
+) -> DataFrame:
     """Validate the new files in ``landing``, stop when none is left, and return the outcomes of all runs so far.
 
     ``folder`` keeps the progress and the lasting tables ``findings`` and ``outcomes``. Each table remembers its last
@@ -50,14 +53,15 @@ def ingest_new_files(queue: DataFrame, feeds: Sequence[Feed], rulebook: Rulebook
 
 def _arrivals(spark: SparkSession, landing: str) -> DataFrame:
     """The ids of landing files. Their content is left to the batch reader, which can split them."""
-    files = small_file_session(spark).readStream.load(landing, "binaryFile", _FILE_SCHEMA, **NO_AGE_LIMIT)
+    files = spark.readStream.load(landing, "binaryFile", _FILE_SCHEMA, **NO_AGE_LIMIT)
     return files.selectExpr("try_cast(substring_index(_metadata.file_name, '.', 1) AS BIGINT) AS upload_id")
 
 
 def _in_batch(unreported: DataFrame, arrived: DataFrame, landing: str) -> DataFrame:
     """The uploads that a batch names, and those with an empty file, which starts a batch but has no row in it."""
-    landed = find_landed(unreported.select("upload_id", "stored_name"), Folder(unreported.sparkSession, landing).uri)
-    return unreported.join(landed.where("n_bytes = 0").select("upload_id").union(arrived), "upload_id", "left_semi")
+    named = unreported.select("upload_id", landed_name().alias("file_name"))
+    empty = find_landed(named, Folder(unreported.sparkSession, landing).uri).where("n_bytes = 0")
+    return unreported.join(empty.select("upload_id").union(arrived), "upload_id", "left_semi")
 
 
 def _outcomes(deliveries: Deliveries, findings: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def merge_stream(rows: DataFrame, key: Sequence[str], final: Table, rejects: Tab
             final.append(winners, batch_id)
         elif not final.has_batch(batch_id):
             stored = final.read_with_row_ids().selectExpr(*key, "(upload_id, line_no) AS stored_place", ROW_ID)
-            newer = winners.join(stored, key, "left").where("stored_place IS NULL OR stored_place < (upload_id, line_no)")
+            newer = winners.join(stored, key, "left").where("coalesce(stored_place < (upload_id, line_no), true)")
             newer = materialize(newer, "newer")
             final.replace(newer.where("stored_place IS NOT NULL"), newer.select(*winners.columns), batch_id)
 

@@ -2,7 +2,7 @@
 
 Each function catches up with its stream, keeps its result and progress in ``folder``, and returns the result.
 None sets a watermark, because a row counts however late it arrives. State that is keyed by invoice line or update
-therefore keeps growing, and on a cluster belongs in the RocksDB state store.
+therefore keeps growing, and is kept in RocksDB unless the session names another state store.
 """
 
 from __future__ import annotations

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparkintake.session import default_settings
 from sparkintake.sinks.table import Table
 
 MAX_PARTS_BEFORE_COMPACTION = 32
@@ -16,6 +17,14 @@ MAX_PARTS_BEFORE_COMPACTION = 32
 # By default a file stream passes over files that are a week older than the newest one.
 NO_AGE_LIMIT = {"maxFileAge": "36500d"}
 
+# State that never expires outgrows the heap, where Spark keeps it by default.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
@@ -28,7 +37,11 @@ def read_arrivals(
 def catch_up(stream: DataFrame, progress_folder: str, handle_batch: Callable[[DataFrame, int], None]) -> None:
     """Handle all that has arrived since the last run, then stop. A batch that was cut short comes again."""
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_folder)
-    writer.trigger(availableNow=True).foreachBatch(handle_batch).start().awaitTermination()
+    spark = stream.sparkSession
+    # Spark would otherwise look up each new file of a batch in a task of its own.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, {**_STATE_ON_DISK, **listing}):
+        writer.trigger(availableNow=True).foreachBatch(handle_batch).start().awaitTermination()
 
 
 @dataclass(frozen=True)

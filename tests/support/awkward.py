@@ -79,7 +79,15 @@ _FEEDS = [
         f"{_SELECT}, `Col 16` AS channel, Linha - 1 AS linha_ FROM viewdelta WHERE `Col 6` <> 'BRINDE'",
         "billing_final",
     ),
-    ("Cara", "windows-1252", "True", "_c0", "invoice_no, amount", f"WITH v AS ({_SELECT} FROM viewdelta) FROM v SELECT *", "../x"),
+    (
+        "Cara",
+        "windows-1252",
+        "True",
+        "_c0",
+        "invoice_no, amount",
+        f"WITH v AS ({_SELECT} FROM viewdelta) FROM v SELECT *",
+        "../x",
+    ),
     ("Dado", "ansi", "", "_c0, lote, _c30, lote", "", "SELECT unknown FROM viewdelta", "billing_final"),
     ("Elo", "utf-8", "True", "_c0, _c2", "item_no", f"{_SELECT} FROM viewdelta", ""),
 ]
@@ -91,7 +99,10 @@ def write_awkward_export(folder: Path, seed: int = 7) -> str:
     uploads = [(client, "billing", name) for client, name, _ in files]
     uploads[-1] = uploads[-2] = ("Acme", None, "untyped.csv")
     clients = ["Acme"] * 4 + ["Béta", "Béta", "Cara", "Dado", "Elo", "Nobody"]
-    uploads += [(clients[n % 10], None if n % 13 == 0 else "billing", chance.choice(["a.csv", "a.csv ", f"{n}.csv"])) for n in range(40)]
+    uploads += [
+        (clients[n % 10], None if n % 13 == 0 else "billing", chance.choice(["a.csv", "a.csv ", f"{n}.csv"]))
+        for n in range(40)
+    ]
     queue = [_queue_row(chance, upload_id, *upload, len(files)) for upload_id, upload in enumerate(uploads, 1)]
     unlisted = len(queue) + 1
 
@@ -186,7 +197,9 @@ def _files(chance: random.Random) -> list[tuple[str, str, bytes]]:
     ]
 
 
-def _queue_row(chance: random.Random, upload_id: int, client: str, file_type: str | None, name: str, n_files: int) -> dict:
+def _queue_row(
+    chance: random.Random, upload_id: int, client: str, file_type: str | None, name: str, n_files: int
+) -> dict:
     statuses = ["NaoIniciado"] * 5 + ["NaFila", "Homologando", "Processando", "Processando", "Concluido", "Erro", None]
     has_file = upload_id <= n_files
     return {
@@ -238,7 +251,7 @@ def _flat_tables() -> dict[str, list[tuple]]:
         own = [("IsEncoding", "Encoding", "Encoding", encoding, 0), ("IsHeader", "Header", "Header", header, 0)]
         own += [("IsChaveMD5", None, None, key, 0), ("ColunasObrigatoriasTabela", None, None, mandatory, None)]
         own += [("IsTipo", "_c29", None, "Texto2", 1)]
-        own += [(name, f"_c{slot}", NAMES[slot], parameter, required) for name, slot, parameter, required in _CELL_RULES]
+        own += [(name, f"_c{slot}", NAMES[slot], *terms) for name, slot, *terms in _CELL_RULES]
         own += [("IsTipo", f"_c{slot}", name, "Texto99999999999", 0) for slot, name in enumerate(NAMES) if slot != 9]
         own += [("IsChaveMD5", None, None, "_c1", 0), ("IsHeader", None, None, "False", 0)]
         rules += [(client, "billing", *rule) for rule in own + (_FAULTY_RULES if client == "Dado" else [])]
@@ -259,7 +272,8 @@ def _catalog_tables() -> dict[str, list[tuple]]:
         for layout_id in (1, 2, 3, 4, None)
         for name, slot, parameter, required in _CELL_RULES[1:]
     ]
-    bindings += [(1, 1, "Col 27", "Inteiro", 1), (1, 0, "Unknown", None, 1), (1, 4, "Série", None, 1), (1, 0, None, None, 1)]
+    bindings += [(1, 1, "Col 27", "Inteiro", 1), (1, 0, "Unknown", None, 1)]
+    bindings += [(1, 4, "Série", None, 1), (1, 0, None, None, 1)]
     return {
         "catalog_names": [(number, "any", name) for number, name in enumerate(names)],
         "rule_types": [(number, *rule_type) for number, rule_type in enumerate(rule_types)],

@@ -88,7 +88,8 @@ class Upload:
     def grid(self) -> Grid | None:
         if self.content is None:
             return Grid(len(BILLING_CELLS), None, self.split_rows)
-        return read_grid(self.content, self.is_workbook, self.setting("IsHeader") != "False") if self.is_accepted else None
+        has_header = self.setting("IsHeader") != "False"
+        return read_grid(self.content, self.is_workbook, has_header) if self.is_accepted else None
 
     @cached_property
     def catalog_grid(self) -> Grid | None:
@@ -115,9 +116,12 @@ class Upload:
             for line_no, cells in self.grid.rows.items()
             for rule, place in placed
             if place is not None
-            and (code := plain_values.finding_code(rule, cells[place], cells[self.sent[29]] if 29 in self.sent else None))
+            and (code := plain_values.finding_code(rule, cells[place], self._person_type(cells)))
         ]
 
+    def _person_type(self, cells: list[str | None]) -> str | None:
+        return cells[self.sent[29]] if 29 in self.sent else None
+
     @property
     def unsent_key(self) -> list[str]:
         return [entry for entry in self.listed("IsChaveMD5", ", ") if slot_of(entry) not in self.sent]

@@ -92,7 +92,8 @@ def decode(content: bytes) -> tuple[str, list[str]]:
     if is_utf8(content):
         encoding, text = "ascii" if content.isascii() else "utf-8", content.decode("utf-8-sig")
     else:
-        encoding, text = "windows-1252", "".join(bytes([byte]).decode("cp1252", "ignore") or chr(byte) for byte in content)
+        encoding = "windows-1252"
+        text = "".join(bytes([byte]).decode("cp1252", "ignore") or chr(byte) for byte in content)
     lines = text.replace("\r\n", "\n").replace("\r", "\n").split("\n")
     return encoding, lines if lines[-1] else lines[:-1]
 

@@ -17,12 +17,15 @@ def pack(sheet: str, texts: str = "", styles: str = _PLAIN_AND_DATE_STYLE, optio
     """A workbook whose first sheet holds the given XML rows, but is stored after a second sheet."""
     targets = [("worksheet", "worksheets/sheet1.xml"), ("worksheet", "/xl/worksheets/sheet2.xml")]
     targets += [("sharedStrings", "sharedStrings.xml"), ("styles", "styles.xml")]
-    links = "".join(f'<Relationship Id="r{n}" Type="{_LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+    links = "".join(
+        f'<Relationship Id="r{n}" Type="{_LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+    )
+    other_sheet = '<row r="1"><c r="A1"><v>9</v></c></row>'
     sheets = '<sheets><sheet name="Data" sheetId="2" r:id="r1"/><sheet name="Notes" sheetId="1" r:id="r0"/></sheets>'
     parts = {
         "workbook.xml": f'<workbook {_MAIN} xmlns:r="{_LINKS}">{options}{sheets}</workbook>',
         "_rels/workbook.xml.rels": f"<Relationships>{links}</Relationships>",
-        "worksheets/sheet1.xml": f'<worksheet {_MAIN}><sheetData><row r="1"><c r="A1"><v>9</v></c></row></sheetData></worksheet>',
+        "worksheets/sheet1.xml": f"<worksheet {_MAIN}><sheetData>{other_sheet}</sheetData></worksheet>",
         "worksheets/sheet2.xml": f"<worksheet {_MAIN}><sheetData>{sheet}</sheetData></worksheet>",
         "sharedStrings.xml": f"<sst {_MAIN}>{texts}</sst>",
         "styles.xml": f"<styleSheet {_MAIN}>{styles}</styleSheet>",

@@ -20,7 +20,10 @@ from sparkintake.vocabulary import UPDATE_KEY
 from tests.support.helpers import assert_same_rows, frame, rows_of, write_export
 
 LATER_RUN = replace(RUN, started_at=RUN.started_at + timedelta(hours=1))
-LOADED = [(1, 2, "Acme", "7", "x", "good.csv", datetime(2025, 3, 6, 9)), (1, 3, "Acme", "7", None, "good.csv", datetime(2025, 3, 6, 9))]
+LOADED = [
+    (1, 2, "Acme", "7", "x", "good.csv", datetime(2025, 3, 6, 9)),
+    (1, 3, "Acme", "7", None, "good.csv", datetime(2025, 3, 6, 9)),
+]
 
 
 class Stopped(Exception):
@@ -63,7 +66,8 @@ def history(log: Table) -> dict[int, list[str]]:
 def test_the_main_job_files_everything_and_a_second_run_does_nothing(spark, small):
     landing, reports, warehouse = small.land_files(), small.new_reports(), Warehouse(spark, small.new_folder("w"))
     outcomes = pending.process_pending(small, landing, reports, warehouse, RUN)
-    assert_same_rows(outcomes.select("upload_id", "failed_stage", "n_loaded"), [(1, None, 2), (2, "load", 0), (3, "read", 0)])
+    expected = [(1, None, 2), (2, "load", 0), (3, "read", 0)]
+    assert_same_rows(outcomes.select("upload_id", "failed_stage", "n_loaded"), expected)
     sizes = {kind: spark.read.parquet(location).count() for kind, location in reports.locations.items()}
     assert sizes == {"detail": 2, "grouped": 2, "duplicate_keys": 1, "ragged_lines": 1, "digest": 3, "outcomes": 3}
     assert warehouse.snapshot("final").read().count() == 3
@@ -180,7 +184,8 @@ def test_a_failed_script_fails_only_its_feeds(spark, tmp_path, in_database):
             spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet")
 
     clear, promote = "TRUNCATE TABLE scripteddiaria", "INSERT INTO scripted SELECT * FROM scripteddiaria"
-    scripts = {"A": ("TRUNCATE TABLE absent", promote), "B": (clear, "INSERT INTO absent VALUES (1)"), "C": (None, promote)}
+    scripts = {"A": ("TRUNCATE TABLE absent", promote), "B": (clear, "INSERT INTO absent VALUES (1)")}
+    scripts["C"] = (None, promote)
     scripts["D"] = (clear, promote if in_database else f"BEGIN {promote}; {clear}; END")
     query = "SELECT N AS n FROM viewdelta"
     feeds = [Feed(client, "x", {0: "N"}, load=LoadSettings(query, "scripted", *own)) for client, own in scripts.items()]

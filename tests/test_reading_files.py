@@ -58,7 +58,7 @@ def test_records_of_every_short_file(spark, slice_rows):
     texts = ["".join(signs) for signs in product('a;"\n', repeat=7)]
     texts += ["".join(chance.choices(['"', '";"', '""', ";", "\n", "\n", "a"], k=80)) for _ in range(300)]
     lines = [(number, *line) for number, text in enumerate(texts) for line in enumerate(text.split("\n"), 1)]
-    expected = [(number, *record) for number, text in enumerate(texts) for record in enumerate(plain_values.records(text), 1)]
+    expected = [(n, *record) for n, text in enumerate(texts) for record in enumerate(plain_values.records(text), 1)]
     with settings(spark, {SLICE_SETTING: str(slice_rows)}):
         records = assemble_records(frame(spark, lines, "upload_id bigint, line_no bigint, text string"))
         assert_same_rows(records.select("upload_id", "record_no", "cells"), expected)
@@ -103,7 +103,8 @@ def test_sheet_rows_keep_their_numbers_across_blocks(spark, tmp_path, monkeypatc
 def test_workbook_cells_of_every_kind(spark, tmp_path):
     texts = "<si><r><t>Ri</t></r><r><t>ch </t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
     styles = (
-        '<numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/><numFmt numFmtId="165" formatCode="[Red]0 &quot;dias&quot;"/>'
+        '<numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>'
+        '<numFmt numFmtId="165" formatCode="[Red]0 &quot;dias&quot;"/>'
         '</numFmts><cellXfs><xf numFmtId="0"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
     )
     sheet = (
@@ -111,7 +112,8 @@ def test_workbook_cells_of_every_kind(spark, tmp_path):
         '<row r="3"><c r="A3" s="1"><v>1.999999</v></c><c r="C3" s="2"><v>1.50</v></c><c r="AB3"><v>5</v></c></row>'
         '<row r="4"><c r="B4" s="1"><v>1e12</v></c><c t="e"><v>#N/A</v></c></row><row r="9"><c r="A9" s="1"/></row>'
     )
-    files = {"1.xlsx": pack(sheet, texts, styles, '<workbookPr date1904="1"/>'), "2.xlsx": pack(sheet + "<row>", texts, styles)}
+    files = {"1.xlsx": pack(sheet, texts, styles, '<workbookPr date1904="1"/>')}
+    files["2.xlsx"] = pack(sheet + "<row>", texts, styles)
     files |= {"3.xlsx": pack(sheet), "4.xlsx": b"", "5.xlsx": b"a;b\n", "6.xlsx": workbook([["only header"]])}
     delivered = read(spark, tmp_path / "in", files)
 
@@ -159,4 +161,5 @@ def test_variants_of_one_file_give_the_same_findings_and_their_own_faults(spark,
     assert_same_rows(validation.faults, faults)
     digest = spark.read.parquet(reports.locations["digest"])
     assert rows_of(digest.where("verdict = 'pass'").select("upload_id", "summary")) == [(9, "")]
-    assert digest.where("upload_id = 3").first().summary.startswith("WRONG_ENCODING=1; DUPLICATE_KEY=1; invoice_no:IsNull=1")
+    summary = digest.where("upload_id = 3").first().summary
+    assert summary.startswith("WRONG_ENCODING=1; DUPLICATE_KEY=1; invoice_no:IsNull=1")

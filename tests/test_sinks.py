@@ -84,7 +84,7 @@ def test_reports_keep_their_schema_and_leave_earlier_runs_alone(spark, tmp_path)
 
 def assert_survive_csv(spark, texts):
     folder = scratch_folder(spark, "csv")
-    rows = frame(spark, [(text, number, text) for number, text in enumerate(texts)], "first string, n bigint, last string")
+    rows = frame(spark, [(text, n, text) for n, text in enumerate(texts)], "first string, n bigint, last string")
     write_csv(rows, folder)
     expected = [(text or None, number, text or None) for number, text in enumerate(texts)]
     assert_same_rows(read_csv(spark, folder, rows.schema), expected)

@@ -44,7 +44,7 @@ def arrive(spark, folder, rows, schema):
 def test_each_file_is_reported_once_across_runs_and_stops(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
-    queue = frame(spark, [(number, "Acme", "billing", "same name.csv") for number in range(1, 5)], SCHEMAS["import_queue"])
+    queue = frame(spark, [(n, "Acme", "billing", "same name.csv") for n in range(1, 5)], SCHEMAS["import_queue"])
 
     def run():
         outcomes = ingest_new_files(queue, [golden.FEED], golden.RULEBOOK, str(landing), str(tmp_path / "out"))
@@ -90,7 +90,8 @@ def test_an_older_row_never_replaces_a_newer_one_and_replays_change_nothing(spar
     final, rejects = Table(spark, str(tmp_path / "final")), Table(spark, str(tmp_path / "rejects"))
 
     def run(*rows):
-        merge_stream(arrive(spark, tmp_path, rows, KEYED_ROWS), ["invoice_no"], final, rejects, str(tmp_path / "progress"))
+        arrived = arrive(spark, tmp_path, rows, KEYED_ROWS)
+        merge_stream(arrived, ["invoice_no"], final, rejects, str(tmp_path / "progress"))
 
     run((5, 1, "a", "first"), (5, 2, "b", "kept"))
     with stopping_after_commit_to("final"):

@@ -26,7 +26,8 @@ def run(spark, feeds, cells):
         "-- a comment\r\nselect v.`Nº ``1``` total from VIEWDELTA v where v.`Qtd. {x}` <> 'x' -- another",
         "WITH kept AS (SELECT * FROM viewdelta WHERE `Qtd. {x}` <> 'x') SELECT `Nº ``1``` AS n FROM kept",
         "SELECT n FROM (SELECT `Nº ``1``` AS n, `Qtd. {x}` AS q FROM viewdelta) WHERE q <> 'x'",
-        "SELECT `Nº ``1``` FROM viewdelta WHERE `Qtd. {x}` = '1' UNION ALL SELECT NULL FROM viewdelta WHERE `Qtd. {x}` = '2'",
+        """SELECT `Nº ``1``` FROM viewdelta WHERE `Qtd. {x}` = '1'
+           UNION ALL SELECT NULL FROM viewdelta WHERE `Qtd. {x}` = '2'""",
     ],
 )
 def test_rows_keep_their_upload_through_any_form_of_query(spark, sql):

@@ -25,7 +25,8 @@ def test_restore_names(result, export):
 
     found = [(*place, sorted(json.loads(text).items())) for *place, text in rows_of(result)]
     laid_out = [upload for upload in already_split(export) if upload.layout]
-    assert_same_rows(found, [(u.id, line_no, record(u, cells)) for u in laid_out for line_no, cells in u.grid.rows.items()])
+    expected = [(u.id, line_no, record(u, cells)) for u in laid_out for line_no, cells in u.grid.rows.items()]
+    assert_same_rows(found, expected)
 
 
 @runs(preparation.sql_transform)
@@ -35,7 +36,8 @@ def test_sql_transform(result, export):
 
 @runs(preparation.empty_to_null)
 def test_empty_to_null(result, export):
-    expected = [tuple(None if cell == "" else cell for cell in row) for row in transformed_rows(export, result.column_names)]
+    transformed = transformed_rows(export, result.column_names)
+    expected = [tuple(None if cell == "" else cell for cell in row) for row in transformed]
     assert_same_rows(result, expected)
 
 

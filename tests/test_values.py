@@ -28,7 +28,8 @@ def all_texts(alphabet: str, longest: int) -> list[str]:
 
 
 def evaluate(spark, function, cells, kind="string") -> dict:
-    return dict(rows_of(frame(spark, [(cell,) for cell in cells], f"cell {kind}").select("cell", function(F.col("cell")))))
+    table = frame(spark, [(cell,) for cell in cells], f"cell {kind}")
+    return dict(rows_of(table.select("cell", function(F.col("cell")))))
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
@@ -38,7 +39,8 @@ def either_mode(request, spark):
 
 
 @pytest.mark.parametrize(
-    ("function", "plain"), [(values.integer_value, plain_values.integer_of), (values.decimal_value, plain_values.decimal_of)]
+    ("function", "plain"),
+    [(values.integer_value, plain_values.integer_of), (values.decimal_value, plain_values.decimal_of)],
 )
 def test_every_short_text_reads_as_the_right_number(either_mode, function, plain):
     cells = all_texts("05.,-+e ", 5) + EXTREME_NUMBERS
@@ -46,7 +48,8 @@ def test_every_short_text_reads_as_the_right_number(either_mode, function, plain
 
 
 def test_dots_are_dropped_wherever_they_stand(spark):
-    assert evaluate(spark, values.integer_value, ["12.50", "12,7", "1e3", None]) == {"12.50": 1250, "12,7": 12, "1e3": None, None: None}
+    read_as = {"12.50": 1250, "12,7": 12, "1e3": None, None: None}
+    assert evaluate(spark, values.integer_value, read_as) == read_as
     assert evaluate(spark, values.decimal_value, ["12.50", "1,005"]) == {"12.50": 1250, "1,005": Decimal("1.01")}
 
 
@@ -75,7 +78,8 @@ def test_timestamps_ignore_the_session_zone(either_mode):
 
 
 def test_load_times_lose_their_fraction_and_junk_becomes_null(either_mode, tmp_path):
-    posted = {"2024-03-10 02:30:00.999": datetime(2024, 3, 10, 2, 30), "2024-03-10": datetime(2024, 3, 10), "soon": None, None: None}
+    posted = {"2024-03-10 02:30:00.999": datetime(2024, 3, 10, 2, 30), "2024-03-10": datetime(2024, 3, 10)}
+    posted |= {"soon": None, None: None}
     rows = [{"upload_id": 1, "line_no": line_no, "posted_at": text} for line_no, text in enumerate(posted)]
     expected = [(1, line_no, time, datetime(2025, 3, 6, 9)) for line_no, time in enumerate(posted.values())]
     assert_same_rows(normalize_load_time(either_mode, write_export(tmp_path, billing_rows=rows)), expected)
@@ -88,7 +92,8 @@ def test_a_run_has_one_stamp_and_load_time_in_any_zone():
 
 def test_every_short_line_splits_into_the_right_cells(spark):
     lines = all_texts('a;"', 8) + ['\\";"\\"', '"a"\u0085', '"' + 'x""' * 100_000 + '";b']
-    assert_same_rows(evaluate(spark, split_cells, lines).items(), [(line, plain_values.records(line)[0]) for line in lines])
+    expected = [(line, plain_values.records(line)[0]) for line in lines]
+    assert_same_rows(evaluate(spark, split_cells, lines).items(), expected)
 
 
 def test_cells_are_counted_as_they_are_split(spark):
