@@ -1,10 +1,10 @@
-"""Run a job on a landing folder from the command line, and print how many files had each outcome."""
+"""Validate and load delivered files. Each job prints how many files had each outcome."""
 
 from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +16,10 @@ from sparkintake.operators.queue import newest_uploads, of_feed
 from sparkintake.plans.by_catalog import check_waiting_files
 from sparkintake.plans.pending import process_pending
 from sparkintake.plans.validation import validate_landing
+from sparkintake.queries.export import RUN_TIME_SETTING
+from sparkintake.queries.registry import QUERIES
 from sparkintake.run import Run
-from sparkintake.session import build_session
+from sparkintake.session import build_session, default_settings
 from sparkintake.sinks.report_folder import ReportFolder
 from sparkintake.sinks.warehouse import Warehouse
 from sparkintake.sources.landing import by_stored_path
@@ -84,13 +86,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     for job in (_Jobs.process, _Jobs.validate, _Jobs.check, _Jobs.ingest):
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
+        command.set_defaults(handler=_run_job, job=job)
         option = command.add_argument
         option("--tables", help="folder with the queue and control tables as <name>.parquet")
         option("--databases", help="TOML file naming the databases that hold tables or take rows and statuses")
         option("--landing", required=True, help="folder with one file per upload, named <upload_id>.<extension>")
         option("--output", required=True, help="folder for reports and tables; keep it the same from run to run")
-        option("--run-time", type=datetime.fromisoformat, default=datetime.now(timezone.utc), help="default: now")
+        option("--run-time", type=datetime.fromisoformat, default=Run().started_at, help="default: now")
         option("--date-floor", type=date.fromisoformat, default=Rulebook.date_floor, help="dates must lie after it")
         option("--trigger", default=Run.trigger_name, help="recorded with each status change")
         option("--workspace", default=Run.workspace, help="recorded with each status change")
@@ -101,10 +103,34 @@ def _parser() -> argparse.ArgumentParser:
             option("--csv-copies", action="store_true", help="also export the reports as CSV files")
         if job in (_Jobs.process, _Jobs.validate):
             option("--outbox", action="store_true", help="also write each sender's message and report workbooks")
+    _add_query_commands(commands.add_parser("query", help="Run a ready-made query on an export of the tables."))
     return parser
 
 
+def _add_query_commands(parser: argparse.ArgumentParser) -> None:
+    names = parser.add_subparsers(metavar="NAME", required=True)
+    for name, query in QUERIES.items():
+        command = names.add_parser(name, help=query.__doc__.replace("%", "%%"), description=query.__doc__)
+        command.set_defaults(handler=_run_query, query=query)
+        command.add_argument("--tables", required=True, help="folder with the exported tables as <name>.parquet")
+        command.add_argument("--output", help="new folder for the result as Parquet; default: print its first rows")
+        command.add_argument("--run-time", type=datetime.fromisoformat, default=Run().started_at, help="default: now")
+
+
+def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
+    outcomes = options.job(_Jobs(spark, options))
+    outcomes.groupBy(*outcomes.columns).count().orderBy(*outcomes.columns).show(truncate=False)
+
+
+def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
+    with default_settings(spark, {RUN_TIME_SETTING: options.run_time.isoformat()}):
+        result = options.query(spark, options.tables)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=60)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    outcomes = options.job(_Jobs(build_session(), options))
-    outcomes.groupBy(*outcomes.columns).count().orderBy(*outcomes.columns).show(truncate=False)
+    options.handler(build_session(), options)

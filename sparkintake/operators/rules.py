@@ -118,10 +118,11 @@ def _bans_blanks(rule: Rule) -> bool:
 def _prepared(rule: Rule) -> dict[str, Any]:
     """A rule with its parameter taken apart once, instead of once for every cell."""
     has_list = rule.rule_name == words.DOMAIN_RULE and rule.parameter
+    takes_any_text = rule.rule_name == words.REQUIRED_RULE
     return {
         **vars(rule),
-        "required": rule.required or rule.rule_name == words.REQUIRED_RULE,
-        "max_length": max_length(rule),
+        "required": rule.required or takes_any_text,
+        "max_length": _LONGEST_TEXT if takes_any_text else max_length(rule),
         "allowed": [value for value in rule.parameter.split(", ") if value] if has_list else None,
         "is_numeric": is_numeric(rule),
     }

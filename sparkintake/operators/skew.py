@@ -6,20 +6,19 @@ each slice meet in one task. The results do not depend on the slice size.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkintake.session import byte_setting, task_count
 from sparkintake.storage import materialize
 
 SLICE_SETTING = "spark.sparkintake.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 STREAM_SALTS = 32
 
-# Below this much input for each core, Spark reads a table with fewer tasks than it has cores.
-_BYTES_TO_OCCUPY_A_CORE = 4 * 1024 * 1024
-
 
 def slice_of(spark: SparkSession, number: str = "line_no") -> Column:
     """The slice that a line number or an id falls in. Slices rise with the numbers."""
@@ -32,17 +31,18 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether ``frame`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= threshold
+    return estimated_bytes(frame) <= byte_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a small input before costly work on each row. A large input is left as it is, without a shuffle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * _BYTES_TO_OCCUPY_A_CORE:
-        return rows
-    return rows.repartition(cores, "upload_id", F.expr("line_no div 1000"))
+    """Spread an input of a few megabytes, which one or two tasks would read, before costly work on each row.
+
+    A larger input is left as it is, without a shuffle.
+    """
+    spark, n_bytes = rows.sparkSession, estimated_bytes(rows)
+    n_splits = math.ceil(n_bytes / max(1, byte_setting(spark, "spark.sql.files.openCostInBytes")))
+    n_tasks = min(task_count(spark, n_bytes), spark.sparkContext.defaultParallelism)
+    return rows.repartition(n_tasks, "upload_id", F.expr("line_no div 1000")) if n_tasks > 2 * n_splits else rows
 
 
 def attach(

@@ -31,6 +31,10 @@ class RowReports:
     grouped: DataFrame
     duplicate_keys: DataFrame
 
+    @property
+    def by_kind(self) -> dict[str, DataFrame]:
+        return {"detail": self.detail, "grouped": self.grouped, "duplicate_keys": self.duplicate_keys}
+
 
 @dataclass(frozen=True)
 class Validation:
@@ -70,7 +74,7 @@ def report_on_rows(rows: DataFrame, feeds: Sequence[Feed], rulebook: Rulebook, f
 def save_manifest(uploads: DataFrame, reports: RowReports, folder: ReportFolder) -> DataFrame:
     """Save where each upload's reports are, and how many entries they hold. Repeated keys are listed only if any."""
     # A group whose lines run over several chunks is still one entry.
-    by_kind = {**vars(reports), "grouped": reports.grouped.where("chunk_no = 1")}
+    by_kind = {**reports.by_kind, "grouped": reports.grouped.where("chunk_no = 1")}
     entries = [report.selectExpr("upload_id", f"'{kind}' AS report", "1 AS n") for kind, report in by_kind.items()]
     always_listed = uploads.selectExpr("upload_id", "explode(array('detail', 'grouped')) AS report", "0 AS n")
     locations = F.create_map(*(F.lit(text) for entry in folder.locations.items() for text in entry))
@@ -112,7 +116,7 @@ def validate_deliveries(
     )
     verdicts = folder.save("digest", digest(deliveries.files, reports.detail, reports.duplicate_keys, faults))
     if folder.outbox:
-        save_outbox(verdicts, vars(reports), folder)
+        save_outbox(verdicts, reports.by_kind, folder)
     return Validation(files, faults, reports, verdicts)
 
 

@@ -15,7 +15,7 @@ from sparkintake.operators.reports import detail_report
 from sparkintake.operators.rules import find_violations, max_length, only_blank_checks, only_value_checks
 from sparkintake.operators.skew import use_all_cores
 from sparkintake.operators.slots import as_slots
-from sparkintake.queries.export import RULEBOOK, Export
+from sparkintake.queries.export import Export
 
 
 def apply_ruleset(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +26,8 @@ def apply_ruleset(spark: SparkSession, folder: str) -> DataFrame:
 def rule_required(spark: SparkSession, folder: str) -> DataFrame:
     """Required cells that are null or ''."""
     export = Export(spark, folder)
-    return detail_report(find_violations(export.rows(), only_blank_checks(export.feeds()), RULEBOOK))
+    feeds = only_blank_checks(export.feeds())
+    return detail_report(find_violations(export.rows(light_work=True), feeds, export.rulebook))
 
 
 def rule_integer(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,9 +67,10 @@ def rule_tax_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def custom_rule_check_digits(spark: SparkSession, folder: str) -> DataFrame:
     """Impossible tax ids in all billing rows, found by a check that is registered by name like any user's own."""
-    rulebook = RULEBOOK.register("CheckDigits", tax_id_digits)
+    export = Export(spark, folder)
+    rulebook = export.rulebook.register("CheckDigits", tax_id_digits)
     all_rows = Feed("any", "billing", rules=[Rule(1, "CheckDigits", slot=0, column_name="tax_id")])
-    rows = use_all_cores(Export(spark, folder)["billing_rows"])
+    rows = use_all_cores(export["billing_rows"])
     rows = as_slots(rows, ["tax_id"]).withColumns({name: F.lit(value) for name, value in all_rows.identity.items()})
     return find_violations(rows, [all_rows], rulebook).select("upload_id", "line_no", "value", "code")
 
@@ -76,13 +78,13 @@ def custom_rule_check_digits(spark: SparkSession, folder: str) -> DataFrame:
 def silent_number_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Numbers that pass their rule but would be loaded as another value, such as 12.50 as 1250."""
     export = Export(spark, folder)
-    return quality.silent_changes(export.rows(), export.feeds(), RULEBOOK)
+    return quality.silent_changes(export.rows(), export.feeds(), export.rulebook)
 
 
 def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     """The findings that feeds would gain and lose by moving from the flat rules to the normalised catalog."""
     export = Export(spark, folder)
-    return quality.compare_rules(export.rows(), export.feeds(), export.catalog_feeds(with_rules=True), RULEBOOK)
+    return quality.compare_rules(export.rows(), export.feeds(), export.catalog_feeds(with_rules=True), export.rulebook)
 
 
 def _of_type(parameter: str) -> Callable[[Rule], bool]:
@@ -90,4 +92,5 @@ def _of_type(parameter: str) -> Callable[[Rule], bool]:
 
 
 def _bad_values(export: Export, chosen: Callable[[Rule], bool]) -> DataFrame:
-    return detail_report(find_violations(export.rows(), only_value_checks(export.feeds(), chosen), RULEBOOK))
+    feeds = only_value_checks(export.feeds(), chosen)
+    return detail_report(find_violations(export.rows(light_work=True), feeds, export.rulebook))

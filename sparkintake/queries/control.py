@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkintake.catalog import flat, normalised
 from sparkintake.operators import queue
-from sparkintake.queries.export import RUN, Export
+from sparkintake.queries.export import Export
 
 
 def layout_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +61,7 @@ def stage_durations(spark: SparkSession, folder: str) -> DataFrame:
 def stuck_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Uploads that have been validating or loading for over two hours, which no poll would pick up again."""
     export = Export(spark, folder)
-    return queue.find_stuck(export["status_updates"], export.queue, RUN.local_time)
+    return queue.find_stuck(export["status_updates"], export.queue, export.run.local_time)
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

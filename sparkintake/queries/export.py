@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -23,12 +24,20 @@ from sparkintake.sources.tables import Tables
 from sparkintake.storage import scratch_folder
 from sparkintake.vocabulary import BILLING_CELLS, FEED
 
-# The queries judge the export as of the morning it was taken, so their results do not depend on today's date.
-RUN = Run(datetime(2025, 3, 6, 12, 0, 0, 750_000, timezone.utc))
-RULEBOOK = Rulebook(RUN.day)
+# The queries judge an export as of the time it was taken, so their results do not depend on today's date.
+RUN_TIME_SETTING = "spark.sparkintake.runTime"
+DEFAULT_RUN_TIME = "2025-03-06T12:00:00.750+00:00"
 
 
 class Export(Tables):
+    @cached_property
+    def run(self) -> Run:
+        return Run(datetime.fromisoformat(self.spark.conf.get(RUN_TIME_SETTING, DEFAULT_RUN_TIME)))
+
+    @property
+    def rulebook(self) -> Rulebook:
+        return Rulebook(self.run.day)
+
     @property
     def queue(self) -> DataFrame:
         return self["import_queue"]
@@ -45,19 +54,23 @@ class Export(Tables):
         counts = self["billing_rows"].groupBy("upload_id").count().withColumnRenamed("count", "n_rows")
         return (self.queue if uploads is None else uploads).join(counts, "upload_id")
 
-    def rows(self, uploads: DataFrame | None = None, how: str = "inner") -> DataFrame:
-        """The billing rows of all listed uploads, or of the given ones, as feed rows with their ``stored_name``."""
-        return self.as_feed_rows(use_all_cores(self["billing_rows"]), uploads, how)
+    def rows(self, uploads: DataFrame | None = None, how: str = "inner", light_work: bool = False) -> DataFrame:
+        """The billing rows of all listed uploads, or of the given ones, as feed rows with their ``stored_name``.
+
+        A small table is spread over the cores first, unless the work on each row is too light to pay for that.
+        """
+        stored = self["billing_rows"]
+        return self.as_feed_rows(stored if light_work else use_all_cores(stored), uploads, how)
 
     def as_feed_rows(self, billing_rows: DataFrame, uploads: DataFrame | None = None, how: str = "inner") -> DataFrame:
         names = (self.queue if uploads is None else uploads).select("upload_id", *FEED, "stored_name")
         return as_slots(attach(billing_rows, names, how), BILLING_CELLS)
 
     def findings(self, *keep: str) -> DataFrame:
-        return find_violations(self.rows(), self.feeds(), RULEBOOK, keep)
+        return find_violations(self.rows(), self.feeds(), self.rulebook, keep)
 
     def pending_typed_rows(self) -> DataFrame:
-        return typed_billing(self.rows(pending_uploads(self.queue)), RUN)
+        return typed_billing(self.rows(pending_uploads(self.queue)), self.run)
 
     def land_files(self, uploads: DataFrame | None = None, folder: str | None = None) -> str:
         """Put the delivered files of all listed uploads, or of the given ones, in a landing folder and name it."""
@@ -73,7 +86,7 @@ class Export(Tables):
         return Table(self.spark, self.new_folder(label))
 
     def new_reports(self) -> ReportFolder:
-        return ReportFolder(self.new_folder("reports"), RUN.stamp)
+        return ReportFolder(self.new_folder("reports"), self.run.stamp)
 
     def copy_of_final(self) -> Table:
         table = self.new_table("billing_final")

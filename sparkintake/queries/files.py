@@ -11,7 +11,7 @@ from sparkintake.operators import columns, structure
 from sparkintake.operators.history import header_changes
 from sparkintake.operators.rules import find_violations
 from sparkintake.plans import by_catalog
-from sparkintake.queries.export import RULEBOOK, Export
+from sparkintake.queries.export import Export
 from sparkintake.sinks.text_copies import write_utf8_copies
 from sparkintake.sources.deliveries import (
     IS_CSV,
@@ -112,7 +112,8 @@ def violation_detail(spark: SparkSession, folder: str) -> DataFrame:
     export = Export(spark, folder)
     feeds = export.feeds()
     file_rows = _read(export, feeds, _IS_ACCEPTED).matched_by_name().data_rows()
-    in_files, in_rows = (find_violations(rows, feeds, RULEBOOK, ["stored_name"]) for rows in (file_rows, export.rows()))
+    in_files = find_violations(file_rows, feeds, export.rulebook, keep=["stored_name"])
+    in_rows = find_violations(export.rows(), feeds, export.rulebook, keep=["stored_name"])
     return in_files.union(in_rows).selectExpr(
         "upload_id", "stored_name AS source_file", "line_no", "rule_id", "rule_name", "column_name", "value", "code"
     )

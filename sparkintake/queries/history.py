@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkintake.operators import history
 from sparkintake.operators.rules import find_violations
-from sparkintake.queries.export import RULEBOOK, Export
+from sparkintake.queries.export import Export
 from sparkintake.vocabulary import BILLING_CELLS, UPDATE_KEY
 
 _INVOICE_LINE = ["invoice_no", "item_no"]
@@ -24,7 +24,7 @@ def resend_fix_report(spark: SparkSession, folder: str) -> DataFrame:
     export = Export(spark, folder)
     pairs = history.resend_pairs(export.having_rows())
     paired_rows = export.rows(export.queue.join(pairs, "upload_id", "left_semi"))
-    findings = find_violations(paired_rows, export.feeds(), RULEBOOK, keep=_INVOICE_LINE)
+    findings = find_violations(paired_rows, export.feeds(), export.rulebook, keep=_INVOICE_LINE)
     return history.fix_report(findings, pairs, _INVOICE_LINE)
 
 

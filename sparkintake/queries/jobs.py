@@ -11,7 +11,7 @@ from sparkintake.plans import by_catalog, gates
 from sparkintake.plans.loading import load_and_record
 from sparkintake.plans.pending import process_pending
 from sparkintake.plans.validation import validate_landing
-from sparkintake.queries.export import RULEBOOK, RUN, Export
+from sparkintake.queries.export import Export
 from sparkintake.sinks.warehouse import Warehouse
 from sparkintake.storage import materialize
 from sparkintake.vocabulary import BILLING_CELLS, FEED
@@ -21,14 +21,15 @@ def process_pending_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The main job: check, report on, transform and load the pending files of all active feeds."""
     export = Export(spark, folder)
     landing = export.land_files(pending_uploads(export.queue))
-    return process_pending(export, landing, export.new_reports(), Warehouse(spark, export.new_folder("warehouse")), RUN)
+    warehouse = Warehouse(spark, export.new_folder("warehouse"))
+    return process_pending(export, landing, export.new_reports(), warehouse, export.run)
 
 
 def validate_files(spark: SparkSession, folder: str) -> DataFrame:
     """Validate every delivered file from its bytes, file the reports, and count each file's problems."""
     export = Export(spark, folder)
-    validation = validate_landing(export.queue, export.feeds(), RULEBOOK, export.land_files(), export.new_reports())
-    return validation.problem_counts()
+    landing, reports = export.land_files(), export.new_reports()
+    return validate_landing(export.queue, export.feeds(), export.rulebook, landing, reports).problem_counts()
 
 
 def check_files_by_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +44,7 @@ def validate_files_by_catalog(spark: SparkSession, folder: str) -> DataFrame:
     export = Export(spark, folder)
     feeds = export.catalog_feeds(with_rules=True)
     deliveries = by_catalog.read_laid_out_files(export.queue, feeds, export.land_files())
-    return by_catalog.validate_cells(deliveries, feeds, RULEBOOK, export.new_reports())
+    return by_catalog.validate_cells(deliveries, feeds, export.rulebook, export.new_reports())
 
 
 def load_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +53,7 @@ def load_files(spark: SparkSession, folder: str) -> DataFrame:
     uploads = export.having_rows().select("upload_id", *FEED, "n_rows", F.lit(len(BILLING_CELLS)).alias("width"))
     warehouse = Warehouse(spark, export.new_folder("warehouse"))
     feeds = export.feeds(with_loads=True)
-    outcomes = load_and_record(materialize(uploads, "uploads"), export.rows(), feeds, warehouse, RUN)
+    outcomes = load_and_record(materialize(uploads, "uploads"), export.rows(), feeds, warehouse, export.run)
     return outcomes.select("upload_id", "client", "status", "failed_stage", "n_rows", "n_loaded", "total_amount")
 
 
@@ -60,13 +61,14 @@ def gated_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the pending uploads that pass every check, and hold back the others whole."""
     export = Export(spark, folder)
     pending = materialize(export.having_rows(pending_uploads(export.queue)), "pending")
-    admitted = gates.admit_clean_uploads(pending, export.rows(pending), export.feeds(), RULEBOOK, export.new_reports())
-    return export.new_table("loaded").append(typed_billing(admitted, RUN))
+    rows, reports = export.rows(pending), export.new_reports()
+    admitted = gates.admit_clean_uploads(pending, rows, export.feeds(), export.rulebook, reports)
+    return export.new_table("loaded").append(typed_billing(admitted, export.run))
 
 
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Divide the billing rows between an accepted table and a quarantine that says why each row was refused."""
     export = Export(spark, folder)
     rows = export.rows(how="left")
-    divided = gates.quarantine_rows(rows, BILLING_CELLS, export.feeds(), RULEBOOK, export.new_folder("divided"))
+    divided = gates.quarantine_rows(rows, BILLING_CELLS, export.feeds(), export.rulebook, export.new_folder("divided"))
     return divided.select("upload_id", "line_no", "invoice_no", "destination", "n_findings", "reasons")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkintake.functions.values import whole_seconds
 from sparkintake.operators import prepare, transform
-from sparkintake.queries.export import RUN, Export
+from sparkintake.queries.export import Export
 from sparkintake.vocabulary import BILLING_CELLS
 
 # The columns that billing transforms give, with their types.
@@ -51,16 +51,17 @@ def empty_to_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Every billing row with its source file and load time, and with '' as null."""
-    rows = Export(spark, folder).rows(how="left")
+    export = Export(spark, folder)
+    rows = export.rows(how="left", light_work=True)
     named = rows.selectExpr("upload_id", "line_no", *BILLING_CELLS, "stored_name AS source_file")
-    return prepare.with_audit_columns(named, RUN)
+    return prepare.with_audit_columns(named, export.run)
 
 
 def normalize_load_time(spark: SparkSession, folder: str) -> DataFrame:
     """Each billing row's posting and load time as a warehouse takes them: in whole seconds, and null if unreadable."""
-    rows = Export(spark, folder)["billing_rows"]
-    posted = rows.select("upload_id", "line_no", whole_seconds(F.col("posted_at")).alias("posted_at"))
-    return prepare.with_load_time(posted, RUN)
+    export = Export(spark, folder)
+    posted = export["billing_rows"].select("upload_id", "line_no", whole_seconds(F.col("posted_at")).alias("posted_at"))
+    return prepare.with_load_time(posted, export.run)
 
 
 def target_columns_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from sparkintake.operators.key_search import minimal_keys
 from sparkintake.operators.quality import sample_per_feed
 from sparkintake.operators.rules import with_row_findings
 from sparkintake.operators.skew import use_all_cores
-from sparkintake.queries.export import RULEBOOK, Export
+from sparkintake.queries.export import Export
 from sparkintake.session import run_together
 from sparkintake.sources.deliveries import CSV, expected_files, read_deliveries
 from sparkintake.storage import materialize
@@ -47,7 +47,7 @@ def suggest_rules(spark: SparkSession, folder: str) -> DataFrame:
 def discover_feed_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The smallest sets of columns that tell at least 95% of a feed's rows apart within their uploads."""
     export = Export(spark, folder)
-    return minimal_keys(export.as_feed_rows(export["billing_rows"]), KEY_CANDIDATES)
+    return minimal_keys(export.rows(light_work=True), KEY_CANDIDATES)
 
 
 def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,8 +68,8 @@ def approx_frequent_bad_values(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_violation_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed's share of bad rows in a random sample, which is saved with its findings."""
     export = Export(spark, folder)
-    sample = sample_per_feed(export.as_feed_rows(export["billing_rows"]), SAMPLE_ROWS)
-    checked = with_row_findings(sample, export.feeds(), RULEBOOK)
+    sample = sample_per_feed(export.rows(light_work=True), SAMPLE_ROWS)
+    checked = with_row_findings(sample, export.feeds(), export.rulebook)
     checked = checked.select("upload_id", "line_no", *FEED, "n_rows", *BILLING_CELLS, "findings")
     saved = export.new_reports().save("sample", checked)
     shares = F.expr("count(*) AS n_sampled"), F.expr("avg(int(size(findings) > 0)) AS bad_share")

@@ -10,7 +10,7 @@ from sparkintake.operators.quality import monthly_quality
 from sparkintake.operators.rules import find_violations
 from sparkintake.plans.notification import save_workbooks
 from sparkintake.plans.validation import report_on_rows, save_manifest
-from sparkintake.queries.export import RULEBOOK, Export
+from sparkintake.queries.export import Export
 from sparkintake.storage import materialize
 
 
@@ -34,19 +34,19 @@ def violation_samples(spark: SparkSession, folder: str) -> DataFrame:
     export = Export(spark, folder)
     rows, feeds = export.rows(), export.feeds()
     repeated = keys.rows_with_repeated_key(keys.with_key(rows, feeds))
-    return reports.sample_findings(find_violations(rows, feeds, RULEBOOK), repeated).drop("column_name")
+    return reports.sample_findings(find_violations(rows, feeds, export.rulebook), repeated).drop("column_name")
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Each key value that repeats within an upload, with its first line and count."""
     export = Export(spark, folder)
-    return keys.repeated_keys(keys.with_key(export.rows(), export.feeds()))
+    return keys.repeated_keys(keys.with_key(export.rows(light_work=True), export.feeds()))
 
 
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every row whose key repeats within its upload, the first one included."""
     export = Export(spark, folder)
-    repeated = keys.rows_with_repeated_key(keys.with_key(export.rows(), export.feeds()))
+    repeated = keys.rows_with_repeated_key(keys.with_key(export.rows(light_work=True), export.feeds()))
     return repeated.select("upload_id", "line_no", "key_value", "n_rows", "customer_name", "product_code", "amount")
 
 
@@ -55,14 +55,14 @@ def file_digest(spark: SparkSession, folder: str) -> DataFrame:
     export = Export(spark, folder)
     rows, feeds = export.rows(), export.feeds()
     repeats = keys.repeated_keys(keys.with_key(rows, feeds))
-    return digest(export.having_rows(), find_violations(rows, feeds, RULEBOOK), repeats)
+    return digest(export.having_rows(), find_violations(rows, feeds, export.rulebook), repeats)
 
 
 def sender_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The subject and HTML body of the mail that tells each upload's sender its verdict, with sample findings."""
     export = Export(spark, folder)
     rows, feeds = export.rows(), export.feeds()
-    findings = materialize(find_violations(rows, feeds, RULEBOOK), "findings")
+    findings = materialize(find_violations(rows, feeds, export.rulebook), "findings")
     repeated = keys.rows_with_repeated_key(keys.with_key(rows, feeds))
     digests = digest(export.having_rows(), findings, keys.repeated_keys(repeated))
     return compose_messages(digests, reports.sample_findings(findings, repeated))
@@ -78,7 +78,7 @@ def report_export(spark: SparkSession, folder: str) -> DataFrame:
     """Save the detail, grouped and duplicate-key reports under the run's stamp, and say where each upload's are."""
     export = Export(spark, folder)
     report_folder = export.new_reports()
-    saved = report_on_rows(export.rows(), export.feeds(), RULEBOOK, report_folder)
+    saved = report_on_rows(export.rows(), export.feeds(), export.rulebook, report_folder)
     return save_manifest(export.having_rows(), saved, report_folder)
 
 
@@ -86,4 +86,5 @@ def report_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Write each upload's own reports as workbooks that can go back to its sender, and list those files."""
     export = Export(spark, folder)
     report_folder = export.new_reports()
-    return save_workbooks(vars(report_on_rows(export.rows(), export.feeds(), RULEBOOK, report_folder)), report_folder)
+    saved = report_on_rows(export.rows(), export.feeds(), export.rulebook, report_folder)
+    return save_workbooks(saved.by_kind, report_folder)

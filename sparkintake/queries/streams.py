@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkintake.operators.prepare import typed_billing
 from sparkintake.operators.skew import attach, estimated_bytes
-from sparkintake.queries.export import RULEBOOK, RUN, Export
+from sparkintake.queries.export import Export
 from sparkintake.session import task_count
 from sparkintake.streaming import monitors
 from sparkintake.streaming.ingest import ingest_new_files
@@ -30,16 +30,16 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
     feeds, landing, results = export.feeds(), export.new_folder("landing"), export.new_folder("ingest")
     export.land_files(arrivals.where(is_early), landing)
-    ingest_new_files(export.queue, feeds, RULEBOOK, landing, results)
+    ingest_new_files(export.queue, feeds, export.rulebook, landing, results)
     export.land_files(arrivals.where(~is_early), landing)
-    return ingest_new_files(export.queue, feeds, RULEBOOK, landing, results)
+    return ingest_new_files(export.queue, feeds, export.rulebook, landing, results)
 
 
 def stream_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running counts of each rule's findings as billing rows arrive."""
     export = Export(spark, folder)
     rows = export.as_feed_rows(_replay(export, "billing_rows"))
-    return monitors.count_violations(rows, export.feeds(), RULEBOOK, export.new_folder("violations"))
+    return monitors.count_violations(rows, export.feeds(), export.rulebook, export.new_folder("violations"))
 
 
 def stream_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +65,7 @@ def stream_upsert_final(spark: SparkSession, folder: str) -> DataFrame:
     """A final table kept current by merging billing rows into it by key as they arrive."""
     export = Export(spark, folder)
     columns = export["billing_final"].columns
-    rows = typed_billing(_arriving_rows(export, *(name for name in columns if name in BILLING_CELLS)), RUN)
+    rows = typed_billing(_arriving_rows(export, *(name for name in columns if name in BILLING_CELLS)), export.run)
     final, rejects = export.new_table("billing_final"), export.new_table("rejects")
     merge_stream(rows, UPDATE_KEY, final, rejects, export.new_folder("progress"))
     return final.read().select(*columns, "upload_id", "line_no")

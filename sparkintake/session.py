@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -24,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Checking a megabyte of rows takes far longer than opening a file, so small inputs are worth splitting finely.
+    "spark.sql.files.openCostInBytes": "1MB",
     # The jobs run many short queries of like shape, which then find their generated code already compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -37,6 +40,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A setting that holds a size, such as '10MB' or '-1', in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def task_count(spark: SparkSession, n_bytes: int) -> int:
     """How many tasks to spread this much input over."""
     to_occupy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / _LEAST_TASK_BYTES))

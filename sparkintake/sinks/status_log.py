@@ -15,6 +15,9 @@ from sparkintake.sources.database import Database
 from sparkintake.storage import materialize
 from sparkintake.vocabulary import DONE, FAILED
 
+# Every run adds a few small pieces to the log, and every later run has to open them all.
+MAX_PARTS_BEFORE_COMPACTION = 32
+
 
 def record_status(log: Table, uploads: DataFrame, status: Column | str, run: Run) -> None:
     """Append one update per upload, in the form of ``status_updates``.
@@ -35,6 +38,8 @@ def record_status(log: Table, uploads: DataFrame, status: Column | str, run: Run
             F.lit(run.workspace).alias("workspace"),
         )
     )
+    if log.n_parts > MAX_PARTS_BEFORE_COMPACTION:
+        log.overwrite(log.read())
 
 
 def with_outcomes(queue: DataFrame, log: Table, statuses: Sequence[str] = (DONE, FAILED)) -> DataFrame:

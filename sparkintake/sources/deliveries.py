@@ -1,6 +1,6 @@
 """Reading the files of a set of uploads from a landing folder, whatever their formats, encodings and headers.
 
-The files are first surveyed block by block. The saved survey holds all that is known of a file beside each of its
+The files are first described block by block. That description holds all that is known of a file beside each of its
 blocks, so a line gets its number, feed and header from the block it is read with, and needs no join.
 """
 
@@ -30,10 +30,10 @@ KIND_BY_EXTENSION = {"csv": CSV, "CSV": CSV, "xlsx": WORKBOOK}
 _WORKBOOK_EFFORT = 10
 
 # Where each slot of the layout first stands in the header. It is left null, which means that slots are places, in the
-# usual case of a header that is exactly the layout.
+# usual case of a header that is exactly the layout and repeats no name.
 _HEADER_POSITIONS = """
     CASE WHEN header IS NULL THEN NULL
-         WHEN header = layout.name AND array_max(layout.slot) < width THEN NULL
+         WHEN header = layout.name AND array_max(layout.slot) < size(array_distinct(header)) THEN NULL
          ELSE map_filter(
              map_from_entries(transform(coalesce(layout, array()),
                                         entry -> (entry.slot, int(array_position(header, entry.name)) - 1))),
@@ -42,7 +42,7 @@ _HEADER_POSITIONS = """
 
 @dataclass(frozen=True)
 class Deliveries:
-    """Surveyed files. ``blocks`` repeats each file's columns for each of its blocks."""
+    """The files found for some uploads. ``blocks`` repeats each file's columns for each of its blocks."""
 
     blocks: DataFrame
     folder_uri: str
@@ -119,7 +119,7 @@ def expected_files(uploads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def inspect_deliveries(uploads: DataFrame, folder: str) -> Deliveries:
-    """Survey the files of ``expected_files`` without saving the survey, for a caller that uses it only once.
+    """Describe the files of ``expected_files`` without saving the result, for a caller that uses it only once.
 
     Uploads without a file in the landing folder are left out, and files whose ``kind`` is null are not opened.
     """
@@ -131,11 +131,11 @@ def inspect_deliveries(uploads: DataFrame, folder: str) -> Deliveries:
         F.expr(f"sum(IF({IS_WORKBOOK}, n_bytes, NULL)) AS workbook_bytes"),
     )
     landed = materialize(landed, "landed")
-    text_bytes, workbook_bytes = map(totals.get.get, ("text_bytes", "workbook_bytes"))
+    text_bytes, workbook_bytes = totals.get["text_bytes"], totals.get["workbook_bytes"]
 
     n_text_tasks = task_count(spark, text_bytes or 0)
     blocks = (
-        text_files.survey_blocks(landed.where(IS_CSV), uri, n_text_tasks)
+        text_files.describe_blocks(landed.where(IS_CSV), uri, n_text_tasks)
         .withColumn("first_row", F.when(F.col("n_lines") > 0, split_cells(F.col("first_line"))))
         .unionByName(landed.where("kind IS NULL").withColumn("block", F.lit(0)), allowMissingColumns=True)
     )
@@ -147,7 +147,7 @@ def inspect_deliveries(uploads: DataFrame, folder: str) -> Deliveries:
 
 
 def read_deliveries(uploads: DataFrame, folder: str) -> Deliveries:
-    """``inspect_deliveries``, with the survey saved. Workbooks are then never opened again."""
+    """``inspect_deliveries``, with the description saved. Workbooks are then never opened again."""
     deliveries = inspect_deliveries(uploads, folder)
     return replace(deliveries, blocks=materialize(deliveries.blocks, "blocks"))
 

@@ -40,7 +40,7 @@ _SUMMARY = (
 )
 
 
-def survey_blocks(files: DataFrame, folder_uri: str, n_tasks: int) -> DataFrame:
+def describe_blocks(files: DataFrame, folder_uri: str, n_tasks: int) -> DataFrame:
     """One row per block of ``files``, which have ``upload_id``, ``file_name`` and ``n_bytes``. An empty file has one.
 
     Adds the block's offset (``block``), ``block_end`` and ``lines_before``, and its whole file's ``encoding``,
@@ -83,7 +83,7 @@ def survey_blocks(files: DataFrame, folder_uri: str, n_tasks: int) -> DataFrame:
 
 
 def read_blocks(blocks: DataFrame, folder_uri: str, n_tasks: int) -> DataFrame:
-    """Add to surveyed blocks their ``lines``: decoded, and without line ends or a byte order mark."""
+    """Add to described blocks their ``lines``: decoded, and without line ends or a byte order mark."""
 
     @F.arrow_udf("array<string>")
     def lines_of_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

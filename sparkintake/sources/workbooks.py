@@ -19,7 +19,6 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from sparkintake.storage import open_in_task
@@ -35,15 +34,7 @@ _BAD_ARCHIVE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, EOFErro
 _DAMAGE = (*_BAD_ARCHIVE, ElementTree.ParseError, LookupError, ValueError, OverflowError)
 
 _ROW = pa.list_(pa.string())
-_BLOCK = pa.schema(
-    {
-        "block": pa.int64(),
-        "lines_before": pa.int64(),
-        "n_lines": pa.int64(),
-        "first_row": _ROW,
-        "sheet_rows": pa.list_(_ROW),
-    }
-)
+_BLOCK = "block bigint, lines_before bigint, n_lines bigint, first_row array<string>, sheet_rows array<array<string>>"
 
 
 def read_sheets(files: DataFrame, folder_uri: str, n_tasks: int) -> DataFrame:
@@ -58,14 +49,23 @@ def read_sheets(files: DataFrame, folder_uri: str, n_tasks: int) -> DataFrame:
         for batch in batches:
             for place, name in enumerate(batch["file_name"].to_pylist()):
                 with folder.open_input_file(name) as file:
-                    blocks = _blocks(file.read())
-                upload = batch.take([place] * len(blocks))
-                yield pa.record_batch(upload.columns + blocks.columns, names=upload.column_names + blocks.column_names)
-
-    return files.repartition(n_tasks).mapInArrow(read, StructType([*files.schema, *from_arrow_schema(_BLOCK)]))
-
-
-def _blocks(content: bytes) -> pa.RecordBatch:
+                    header, pieces = _read_sheet(file.read())
+                upload, n_lines = batch.slice(place, 1), 1 + sum(map(len, pieces))
+                for number, piece in enumerate(pieces):
+                    block = {
+                        "block": [number],
+                        "lines_before": [number * ROWS_PER_BLOCK],
+                        "n_lines": [n_lines],
+                        "first_row": pa.array([header], _ROW),
+                        "sheet_rows": pa.ListArray.from_arrays([0, len(piece)], piece),
+                    }
+                    yield pa.record_batch({**dict(zip(upload.column_names, upload.columns)), **block})
+
+    return files.repartition(n_tasks).mapInArrow(read, StructType([*files.schema, *StructType.fromDDL(_BLOCK)]))
+
+
+def _read_sheet(content: bytes) -> tuple[list[str | None] | None, list[pa.Array]]:
+    """The header, and the data rows in one piece or more. Damage can show at the very end, so all is read first."""
     try:
         rows = _Workbook(content).rows()
         header, pieces = next(rows, None), []
@@ -73,16 +73,7 @@ def _blocks(content: bytes) -> pa.RecordBatch:
             pieces.append(pa.array(piece, _ROW))
     except _DAMAGE:
         header, pieces = None, []
-    data_rows = pa.chunked_array(pieces, _ROW).combine_chunks()
-    starts = range(0, max(len(data_rows), 1), ROWS_PER_BLOCK)
-    columns = {
-        "block": range(len(starts)),
-        "lines_before": starts,
-        "n_lines": [len(data_rows) + 1] * len(starts),
-        "first_row": [header] * len(starts),
-        "sheet_rows": pa.ListArray.from_arrays([*starts, len(data_rows)], data_rows),
-    }
-    return pa.record_batch(columns, schema=_BLOCK)
+    return header, pieces or [pa.array([], _ROW)]
 
 
 class _Workbook:

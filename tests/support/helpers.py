@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkintake.sources.tables import SCHEMAS
 
+_PLAIN_TYPES = {str, int, type(None)}
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
@@ -70,8 +71,11 @@ def assert_same_rows(result: DataFrame | pa.Table | Iterable[tuple], expected: I
             return tuple(map(comparable, value))
         return float(f"{value:.12g}") if isinstance(value, float) else value
 
-    found = Counter(map(comparable, rows_of(result) if isinstance(result, (DataFrame, pa.Table)) else result))
-    wanted = Counter(map(comparable, expected))
+    def counted(rows: Iterable[tuple]) -> Counter:
+        return Counter(tuple(row) if _PLAIN_TYPES.issuperset(map(type, row)) else comparable(row) for row in rows)
+
+    found = counted(rows_of(result) if isinstance(result, (DataFrame, pa.Table)) else result)
+    wanted = counted(expected)
     surplus, missing = list(found - wanted), list(wanted - found)
     if surplus or missing:
         raise AssertionError(f"{len(surplus)} surplus: {surplus[:4]}\n{len(missing)} missing: {missing[:4]}")

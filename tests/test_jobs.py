@@ -12,13 +12,16 @@ from sparkintake.catalog.model import Feed, LoadSettings
 from sparkintake.operators.queue import pending_uploads
 from sparkintake.plans import by_catalog, final_table, pending
 from sparkintake.plans.scripted import SparkCatalog, promote_with_scripts
-from sparkintake.queries.export import RUN, Export
+from sparkintake.queries.export import Export
+from sparkintake.run import Run
+from sparkintake.sinks import status_log
 from sparkintake.sinks.table import Table
 from sparkintake.sinks.warehouse import Warehouse
 from sparkintake.sources.database import embedded_database
 from sparkintake.vocabulary import UPDATE_KEY
 from tests.support.helpers import assert_same_rows, frame, rows_of, write_export
 
+RUN = Run(datetime(2025, 3, 6, 12))
 LATER_RUN = replace(RUN, started_at=RUN.started_at + timedelta(hours=1))
 LOADED = [
     (1, 2, "Acme", "7", "x", "good.csv", datetime(2025, 3, 6, 9)),
@@ -116,6 +119,26 @@ def test_command_line(small, tmp_path, capsys, arguments, printed, written):
     assert (tmp_path / "out" / written).is_dir()
 
 
+def test_a_query_from_the_command_line_judges_dates_by_the_given_run_time(spark, tmp_path):
+    tables = write_export(
+        tmp_path / "tables",
+        import_queue=[(1, "Acme", "billing", "a.csv")],
+        feed_rules=[(1, "Acme", "billing", "IsTipo", "_c0", "Day", "Data;dd/MM/yyyy", 0)],
+        billing_rows=[(1, 2, "15/01/2030"), (1, 3, "15/02/2030")],
+    )
+    cli.main(["query", "rule_date", "--tables", tables, "--output", str(tmp_path / "out"), "--run-time", "2030-01-02"])
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")).select("line_no", "code")) == [(3, "DATE_IN_FUTURE")]
+
+
+def test_the_status_log_keeps_its_order_through_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(status_log, "MAX_PARTS_BEFORE_COMPACTION", 2)
+    log, statuses = Table(spark, str(tmp_path)), ["Homologando", "Erro", "Homologando", "Concluido"]
+    for status in statuses:
+        status_log.record_status(log, spark.range(2).toDF("upload_id"), status, RUN)
+    assert history(log) == {0: statuses, 1: statuses}
+    assert log.n_parts == 2
+
+
 def test_renamed_rows_are_written_under_the_layout_names(spark, small):
     feeds = [replace(small.catalog_feeds()[0], layout={0: "Nº 1.a", 1: "nº 1.A"})]
     folder = small.new_folder("renamed")

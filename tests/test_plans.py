@@ -9,8 +9,9 @@ import pytest
 
 from sparkintake.operators.rules import find_violations
 from sparkintake.queries import cell_rules, control, reporting
-from sparkintake.queries.export import RULEBOOK, Export
+from sparkintake.queries.export import Export
 from sparkintake.sources.deliveries import expected_files, read_deliveries
+from tests.support.golden import RULEBOOK
 from tests.support.helpers import plan_of, settings
 
 LONGEST_METHOD_THE_JVM_COMPILES = 8000

@@ -6,7 +6,10 @@ import random
 from itertools import product
 
 import pytest
+from pyspark.errors import PythonException
 
+from sparkintake.catalog.model import Feed
+from sparkintake.operators.columns import conform_to_slots
 from sparkintake.operators.skew import SLICE_SETTING
 from sparkintake.plans.validation import validate_landing
 from sparkintake.sinks import text_copies
@@ -91,6 +94,28 @@ def test_files_of_other_uploads_are_not_opened(spark, tmp_path):
         assert_same_rows(narrowed.data_rows().select("upload_id", "line_no"), [(2, 2), (5, 2)])
 
 
+def test_a_file_that_is_replaced_during_a_run_is_an_error(spark, tmp_path):
+    delivered = read(spark, tmp_path / "in", {"1.csv": b"a\nb"})
+    (tmp_path / "in" / "1.csv").write_bytes(b"a\nb\nc")
+    with pytest.raises(PythonException, match="was replaced"):
+        delivered.lines().collect()
+
+
+@pytest.mark.parametrize(
+    ("layout", "slots"),
+    [
+        ({0: "a", 1: "b", 2: "a"}, ("1", "2", "1")),
+        ({0: "a", 1: "b", 2: "c"}, ("1", "2", "3")),
+        ({0: "a", 2: "b", 3: "c"}, ("1", None, "2")),
+    ],
+)
+def test_a_header_that_equals_the_layout_is_still_matched_by_name(spark, tmp_path, layout, slots):
+    queue = put(spark, tmp_path / "in", {"1.csv": ";".join(layout.values()).encode() + b"\n1;2;3"})
+    uploads = deliveries.expected_files(queue, [Feed("Acme", "billing", layout)])
+    rows = deliveries.inspect_deliveries(uploads, str(tmp_path / "in")).matched_by_name().data_rows()
+    assert rows_of(conform_to_slots(rows, ["x", "y", "z"])) == [(1, 2, *slots)]
+
+
 def test_sheet_rows_keep_their_numbers_across_blocks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(workbooks, "ROWS_PER_BLOCK", 3)
     tables = {size: [[f"row {number}"] for number in range(size + 1)] for size in (2, 3, 7)}

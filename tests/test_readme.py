@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
 import re
 import tomllib
 from pathlib import Path
 
-from sparkintake import queries
 from sparkintake.connections import Connections
+from sparkintake.queries.registry import QUERIES
 from tests.support.helpers import assert_same_rows
 
 README = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
@@ -35,7 +32,4 @@ def test_the_database_example_takes_its_password_from_the_environment(spark, mon
 
 
 def test_every_query_is_listed():
-    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            if function.__module__ == found.name and "folder" in inspect.signature(function).parameters:
-                assert f"`{name}`" in README
+    assert [name for name in QUERIES if f"`{name}`" not in README] == []
