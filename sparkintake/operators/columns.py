@@ -29,11 +29,11 @@ def infer_types(files: DataFrame, cells: DataFrame) -> DataFrame:
         .withColumn("number", F.when(value.rlike(_NUMBER), value).try_cast("double"))
         .groupBy("upload_id", "position")
         .agg(
-            F.expr("count(*) AS n_values"),
+            F.count("*").alias("n_values"),
             F.expr("count(number) = count(*) AS all_numbers"),
             F.bool_and(F.isnotnull("number") & value.rlike(_WHOLE_NUMBER)).alias("all_whole"),
-            F.expr("min(number) AS lowest"),
-            F.expr("max(number) AS highest"),
+            F.min("number").alias("lowest"),
+            F.max("number").alias("highest"),
         )
     )
     return (
@@ -62,7 +62,7 @@ def name_by_position(files: DataFrame, cells: DataFrame) -> DataFrame:
     filled = (
         cells.where("value <> ''")
         .groupBy("upload_id", "position")
-        .agg(F.expr("count(*) AS n_filled"), F.expr("min_by(value, line_no) AS first_value"))
+        .agg(F.count("*").alias("n_filled"), F.expr("min_by(value, line_no) AS first_value"))
     )
     return (
         file_columns(files)
@@ -87,5 +87,5 @@ def special_characters(lines: DataFrame) -> DataFrame:
         lines.where("octet_length(text) > length(text)")
         .withColumn("character", F.explode(F.regexp_extract_all("text", F.lit(r"([^\x00-\x7f])"))))
         .groupBy("upload_id", "encoding", "character")
-        .agg(F.expr("count(*) AS n_occurrences"), F.expr("min(line_no) AS first_line"))
+        .agg(F.count("*").alias("n_occurrences"), F.min("line_no").alias("first_line"))
     )

@@ -31,7 +31,7 @@ def lowest_connected(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbour(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.expr("min(lower) AS lowest"))
+    return links.groupBy("node").agg(F.min("lower").alias("lowest"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

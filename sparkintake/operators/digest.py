@@ -35,7 +35,7 @@ def digest(uploads: DataFrame, findings: DataFrame, repeats: DataFrame, faults:
             "count AS n",
         )
     )
-    key_entries = repeats.groupBy("upload_id").agg(F.expr("count(*) AS n"))
+    key_entries = repeats.groupBy("upload_id").agg(F.count("*").alias("n"))
     key_entries = key_entries.selectExpr("*", f"{_KEY} AS part", f"'{DUPLICATE_KEY}' AS label")
     entries = cell_entries.unionByName(key_entries, allowMissingColumns=True)
     if faults is not None:

@@ -80,13 +80,13 @@ def keys_loaded_twice(incoming: DataFrame, final: DataFrame, key: Sequence[str])
         .count()
         .groupBy(*key)
         .agg(
-            F.expr("count(*) AS n_uploads"),
-            F.expr("sum(count) AS n_rows"),
-            F.expr("min(upload_id) AS first_upload_id"),
-            F.expr("max(upload_id) AS last_upload_id"),
+            F.count("*").alias("n_uploads"),
+            F.sum("count").alias("n_rows"),
+            F.min("upload_id").alias("first_upload_id"),
+            F.max("upload_id").alias("last_upload_id"),
         )
     )
-    held = final.groupBy(*key).agg(F.expr("count(*) AS n_loaded"))
+    held = final.groupBy(*key).agg(F.count("*").alias("n_loaded"))
     return brought.join(held, list(key), "left").fillna(0, ["n_loaded"]).where("n_uploads > 1 OR n_loaded > 0")
 
 
@@ -97,7 +97,7 @@ def identical_files(files: DataFrame, queue: DataFrame) -> DataFrame:
     prints = materialize(listed.where("n_bytes > 0").select("upload_id", "stored_name", "print"), "prints")
     originals = (
         prints.groupBy("print")
-        .agg(F.expr("min(struct(upload_id, stored_name)) AS original"), F.expr("count(*) AS n_files"))
+        .agg(F.expr("min(struct(upload_id, stored_name)) AS original"), F.count("*").alias("n_files"))
         .where("n_files > 1")
     )
     return (
@@ -139,7 +139,7 @@ def overlap_groups(rows: DataFrame, uploads: DataFrame, key: Sequence[str]) -> D
     The holders of a value are each linked to the lowest of them, which joins them all without pairing them up.
     """
     holders = materialize(rows.select(*key, "upload_id").distinct(), "holders")
-    shared = holders.groupBy(*key).agg(F.expr("min(upload_id) AS lower"), F.expr("count(*) AS n")).where("n > 1")
+    shared = holders.groupBy(*key).agg(F.min("upload_id").alias("lower"), F.count("*").alias("n")).where("n > 1")
     sharing = attach(holders, shared, on=key, slices=slice_of(rows.sparkSession, "upload_id"))
     links = sharing.where("upload_id > lower").selectExpr("upload_id AS node", "lower")
     roots = lowest_connected(links).withColumnRenamed("node", "upload_id")

@@ -72,7 +72,7 @@ def _survivors(rows: DataFrame, columns: Sequence[str], percent: int) -> list[di
         .mapInArrow(partial(_repeats_in_batches, columns), "feed string, n_rows bigint, repeats array<bigint>")
         .selectExpr("feed", "n_rows", "posexplode(repeats) AS (mask, n_repeats)")
         .groupBy("feed", "mask")
-        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(n_repeats) AS n_repeats"))
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_repeats").alias("n_repeats"))
     )
     may_qualify = f"mask > 0 AND 100 * (n_rows - n_repeats) >= {percent} * n_rows"
     masks = F.expr(f"collect_list(mask) FILTER (WHERE {may_qualify}) AS masks")
@@ -114,4 +114,4 @@ def _count_distinct(
     table = broadcast_table(rows.sparkSession, records, _CANDIDATE_FIELDS)
     masked = (f"IF(getbit(mask, {bit}) = 1, {name}, NULL) AS {name}" for bit, name in enumerate(columns))
     distinct = rows.join(table, "feed").selectExpr("candidate", "upload_id", *masked).distinct()
-    return distinct.groupBy("candidate").agg(F.expr("count(*) AS n_distinct")).join(table, "candidate")
+    return distinct.groupBy("candidate").agg(F.count("*").alias("n_distinct")).join(table, "candidate")

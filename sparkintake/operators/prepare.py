@@ -107,7 +107,7 @@ def check_mandatory(uploads: DataFrame, transformed: DataFrame, branches: Sequen
     ]
     blank_counts = ", ".join(f"count_if({_blank_test(transformed, name)})" for name in counted)
     counts = transformed.groupBy("upload_id").agg(
-        F.expr("count(*) AS n_rows"), F.expr(f"CAST(array({blank_counts}) AS ARRAY<BIGINT>) AS blanks")
+        F.count("*").alias("n_rows"), F.expr(f"CAST(array({blank_counts}) AS ARRAY<BIGINT>) AS blanks")
     )
     outcome = "(d.column_name, d.place IS NULL AS is_absent, coalesce(get(blanks, d.place), 0) AS n_null)"
     return (

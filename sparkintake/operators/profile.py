@@ -35,7 +35,7 @@ def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (
         rows.selectExpr(*FEED, f"posexplode(array({', '.join(columns)})) AS (slot, value)")
         .groupBy(*_COLUMN, "value")
-        .agg(F.expr("count(*) AS n"))
+        .agg(F.count("*").alias("n"))
         .withColumns(
             {
                 "length": F.expr("nullif(length(value), 0)"),
@@ -54,12 +54,12 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         _value_counts(rows, columns)
         .groupBy(*_COLUMN)
         .agg(
-            F.expr("sum(n) AS n_rows"),
+            F.sum("n").alias("n_rows"),
             F.expr("sum(IF(value IS NULL, n, 0)) AS n_null"),
             F.expr("sum(IF(value = '', n, 0)) AS n_empty"),
-            F.expr("count(length) AS n_distinct"),
-            F.expr("min(length) AS min_length"),
-            F.expr("max(length) AS max_length"),
+            F.count("length").alias("n_distinct"),
+            F.min("length").alias("min_length"),
+            F.max("length").alias("max_length"),
             *(F.expr(f"sum(IF(is_{kind}, n, 0)) AS n_{kind}") for kind in ("integer", "decimal", "date", "timestamp")),
         )
         .withColumn("slot", slot_label(F.col("slot")))
@@ -85,7 +85,7 @@ def propose_rules(
     by_length = (
         _value_counts(rows, columns)
         .groupBy(*_COLUMN, "length")
-        .agg(F.expr("sum(n) AS n"), *fitting)
+        .agg(F.sum("n").alias("n"), *fitting)
     )
     filled = F.expr("sum(IF(length IS NULL, 0, n))")
     whole_column = Window.partitionBy(*_COLUMN)
@@ -96,8 +96,8 @@ def propose_rules(
         .where("total > 0")
         .groupBy(*_COLUMN)
         .agg(
-            F.expr("sum(n) AS n_rows"),
-            F.expr("max(total) AS n_filled"),
+            F.sum("n").alias("n_rows"),
+            F.max("total").alias("n_filled"),
             F.expr(f"array({', '.join(typed)}) AS types"),
             percentile("struct(length, running)", length_percent).alias("text"),
         )
@@ -170,7 +170,7 @@ def frequent_bad_values(findings: DataFrame, min_share: float) -> DataFrame:
     item = ["rule_id", "value", "feed", "column_name"]
     filled = findings.where(F.col("code") != NULL_VALUE).withColumn("feed", F.struct(*FEED))
     counts = materialize(filled.groupBy(*item).count(), "bad-values")
-    totals = pin_per_feed(counts.groupBy("feed").agg(F.expr("sum(count) AS n_total")))
+    totals = pin_per_feed(counts.groupBy("feed").agg(F.sum("count").alias("n_total")))
     return (
         counts.join(totals, "feed")
         .where(F.col("count") >= F.col("n_total") * min_share)

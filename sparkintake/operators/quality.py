@@ -29,7 +29,7 @@ def monthly_quality(uploads: DataFrame, findings: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(code)) AS codes"))
         .selectExpr("upload_id", "posexplode(codes) AS (place, code)")
         .groupBy("upload_id", "code")
-        .agg(F.expr("count(*) AS n_findings"), F.expr("count_if(place = 0) AS n_bad_rows"))
+        .agg(F.count("*").alias("n_findings"), F.expr("count_if(place = 0) AS n_bad_rows"))
     )
     month = [*FEED, "upload_month"]
     # Likewise each upload is counted under the lowest of its codes, or under null if it is clean.
@@ -46,11 +46,11 @@ def monthly_quality(uploads: DataFrame, findings: DataFrame) -> DataFrame:
         )
         .groupBy(*month)
         .agg(
-            F.expr("sum(n_uploads) AS n_uploads"),
+            F.sum("n_uploads").alias("n_uploads"),
             F.expr("sum(IF(code IS NULL, n_uploads, 0)) AS n_clean_uploads"),
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("sum(n_bad_rows) AS n_bad_rows"),
-            F.expr("sum(n_findings) AS n_findings"),
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_bad_rows").alias("n_bad_rows"),
+            F.sum("n_findings").alias("n_findings"),
             F.expr("sum(n_bad_rows) / sum(n_rows) AS bad_share"),
             F.expr("min(struct(-n_findings, code)).code AS top_code"),
         )
@@ -101,7 +101,7 @@ def compare_rules(rows: DataFrame, old: Sequence[Feed], new: Sequence[Feed], rul
     return (
         find_violations(rows, list(map(merged, new)), rulebook, keep=FEED)
         .groupBy(*FEED, "slot", "code", "upload_id", "line_no")
-        .agg(F.expr("bit_or(rule_id) AS sides"))
+        .agg(F.bit_or("rule_id").alias("sides"))
         .groupBy(*FEED, slot_label(F.col("slot")).alias("slot"), "code")
         .agg(
             F.expr(f"count_if(sides = {_OLD | _NEW}) AS n_both"),
@@ -127,7 +127,7 @@ def sample_per_feed(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
         .count()
         .withColumn("n_below", F.sum("count").over(whole_feed.orderBy("_bits")) - F.col("count"))
         .groupBy("_feed")
-        .agg(F.expr("sum(count) AS n_rows"), F.expr(f"max(_bits) FILTER (WHERE n_below < {size}) AS _reach"))
+        .agg(F.sum("count").alias("n_rows"), F.expr(f"max(_bits) FILTER (WHERE n_below < {size}) AS _reach"))
     )
     return (
         ticketed.join(pin_per_feed(reach), "_feed")

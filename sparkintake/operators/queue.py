@@ -15,7 +15,7 @@ _LAST_RUN = ("status", "job_name", "trigger_name", "workspace")
 
 
 def _newest_ids(queue: DataFrame) -> DataFrame:
-    return queue.groupBy("client", "stored_name").agg(F.expr("max(upload_id) AS upload_id")).select("upload_id")
+    return queue.groupBy("client", "stored_name").agg(F.max("upload_id").alias("upload_id")).select("upload_id")
 
 
 def newest_uploads(queue: DataFrame) -> DataFrame:
@@ -85,11 +85,11 @@ def step_durations(updates: DataFrame, queue: DataFrame) -> DataFrame:
         distribution(steps, group, "seconds")
         .groupBy(*group)
         .agg(
-            F.expr("sum(n) AS n_steps"),
+            F.sum("n").alias("n_steps"),
             F.expr("sum(seconds * n) / sum(n) AS mean_seconds"),
             percentile("seconds", 50).alias("p50_seconds"),
             percentile("seconds", 95).alias("p95_seconds"),
-            F.expr("max(seconds) AS max_seconds"),
+            F.max("seconds").alias("max_seconds"),
         )
     )
 
@@ -122,12 +122,12 @@ def find_stuck(
 def reconcile(uploads: DataFrame, final: DataFrame) -> DataFrame:
     """Per client and file name, compare what the queue says was loaded with what the final table holds."""
     promised = uploads.groupBy("client", F.col("stored_name").alias("source_file")).agg(
-        F.expr("count(*) AS n_uploads"), F.expr(f"count_if(status = '{words.DONE}') AS n_done")
+        F.count("*").alias("n_uploads"), F.expr(f"count_if(status = '{words.DONE}') AS n_done")
     )
     held = final.groupBy("client", "source_file").agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("count(DISTINCT loaded_at) AS n_loads"),
-        F.expr("sum(amount) AS total_amount"),
+        F.count("*").alias("n_rows"),
+        F.count_distinct("loaded_at").alias("n_loads"),
+        F.sum("amount").alias("total_amount"),
     )
     verdict = """CASE WHEN n_uploads = 0 THEN 'UNKNOWN_FILE'
                       WHEN n_done > 0 AND n_rows = 0 THEN 'NOT_LOADED'

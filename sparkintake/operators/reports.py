@@ -28,7 +28,7 @@ def detail_report(findings: DataFrame) -> DataFrame:
 def count_findings(findings: DataFrame) -> DataFrame:
     """How many rows of each upload break each rule, by code."""
     by_check = findings.groupBy("upload_id", "rule_id", "code", "column_name", "rule_name")
-    return by_check.agg(F.expr("count(*) AS n_rows"))
+    return by_check.agg(F.count("*").alias("n_rows"))
 
 
 def group_findings(findings: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
@@ -62,7 +62,7 @@ def line_ranges(findings: DataFrame) -> DataFrame:
         findings.withColumn("slice", slice_of(spark))
         .withColumn("run", F.col("line_no") - F.row_number().over(in_slice))
         .groupBy(*_CHECK, "slice", "run")
-        .agg(F.expr("min(line_no) AS first_line"), F.expr("max(line_no) AS last_line"), F.expr("count(*) AS n_rows"))
+        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"), F.count("*").alias("n_rows"))
     )
     # Only pieces that touch an edge of their slice can go on in another, so only they share a window.
     is_inner = slice_of(spark, "(first_line - 1)") == slice_of(spark, "(last_line + 1)")
@@ -72,9 +72,9 @@ def line_ranges(findings: DataFrame) -> DataFrame:
         .withColumn("run", F.col("last_line") - F.sum("n_rows").over(across_slices))
         .groupBy(*_CHECK, "alone", "run")
         .agg(
-            F.expr("min(first_line) AS first_line"),
-            F.expr("max(last_line) AS last_line"),
-            F.expr("sum(n_rows) AS n_rows"),
+            F.min("first_line").alias("first_line"),
+            F.max("last_line").alias("last_line"),
+            F.sum("n_rows").alias("n_rows"),
         )
         .select("upload_id", "rule_id", "first_line", "last_line", "column_name", "code", "n_rows")
     )
@@ -107,7 +107,7 @@ def sample_findings(
         .selectExpr("_group", "slice", "size(lines) AS n_rows", f"slice(lines, 1, {shown}) AS lines")
         .withColumn("lines", F.when(F.row_number().over(whole_group.orderBy("slice")) <= shown, F.col("lines")))
         .groupBy("_group")
-        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sort_array(flatten(collect_list(lines))) AS lines"))
+        .agg(F.sum("n_rows").alias("n_rows"), F.expr("sort_array(flatten(collect_list(lines))) AS lines"))
         .selectExpr("_group.*", "n_rows", "lines[0] AS first_line", f"{_listed('lines')} AS lines")
     )
     return _first_of_each_check(groups, per_check, text_length)

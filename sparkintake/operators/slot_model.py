@@ -34,7 +34,7 @@ def _count_features(cells: DataFrame, *column: str) -> DataFrame:
     traits = F.array(F.hash(shape), F.hash("opening", outline, F.least(F.length("look"), F.lit(12))))
     return (
         cells.groupBy(*column, look, F.ascii(value).alias("opening"))
-        .agg(F.expr("sum(n) AS n"))
+        .agg(F.sum("n").alias("n"))
         .select(*column, "n", F.expr("look <> '' AS is_filled"), F.posexplode(traits).alias("trait", "feature"))
         .withColumn("feature", F.pmod("feature", N_FEATURES))
     )
@@ -45,11 +45,11 @@ def train(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells = rows.selectExpr(f"posexplode(array({', '.join(columns)})) AS (slot, value)")
     smoothed = f"coalesce(counts[slot], 0) + {_SMOOTHING / len(columns)}D * total"
     return (
-        _count_features(cells.groupBy("slot", "value").agg(F.expr("count(*) AS n")), "slot")
+        _count_features(cells.groupBy("slot", "value").agg(F.count("*").alias("n")), "slot")
         .groupBy("feature", "slot")
-        .agg(F.expr("sum(n) AS n"))
+        .agg(F.sum("n").alias("n"))
         .groupBy("feature")
-        .agg(F.expr("map_from_entries(collect_list((slot, n))) AS counts"), F.expr("sum(n) AS total"))
+        .agg(F.expr("map_from_entries(collect_list((slot, n))) AS counts"), F.sum("n").alias("total"))
         .selectExpr(
             "feature",
             f"transform(sequence(0, {len(columns) - 1}), slot -> int({_WEIGHT_UNIT} * ln({smoothed}))) AS weights",

@@ -91,7 +91,7 @@ def width_faults(files: DataFrame, ragged_lines: DataFrame) -> DataFrame:
 
 def with_row_counts(files: DataFrame, ragged_lines: DataFrame) -> DataFrame:
     """Add ``n_ragged`` and ``n_rows``, the number of data rows. Both are null for a file that was not read."""
-    ragged = ragged_lines.groupBy("upload_id").agg(F.expr("count(*) AS n_ragged"))
+    ragged = ragged_lines.groupBy("upload_id").agg(F.count("*").alias("n_ragged"))
     return (
         files.join(ragged, "upload_id", "left")
         .withColumn("n_ragged", F.expr("IF(readable, coalesce(n_ragged, 0), NULL)"))
@@ -129,7 +129,7 @@ def structure_faults(files: DataFrame) -> DataFrame:
         files.select("upload_id", F.inline(faults))
         .where("n > 0")
         .groupBy("upload_id", "code", "column_name")
-        .agg(F.expr("sum(n) AS n"))
+        .agg(F.sum("n").alias("n"))
     )
 
 

@@ -193,18 +193,35 @@ def transform_all(rows: DataFrame, branches: Sequence[Branch]) -> tuple[DataFram
 
 
 def _failing_uploads(rows: DataFrame, query: Callable[[DataFrame], DataFrame]) -> list[int]:
-    """Halve the range of upload ids until the uploads on which ``query`` fails stand alone."""
-    try:
-        query(rows).write.format("noop").mode("append").save()
-        return []
-    except (PySparkException, Py4JJavaError) as error:
-        if not _DATA_ERROR.search(str(error)):
-            raise
+    """Halve the ranges of upload ids on which ``query`` fails until the uploads that cause it stand alone."""
+
+    def failing_span(lowest: int, highest: int) -> tuple[int, int] | None:
+        part = rows.where(F.col("upload_id").between(lowest, highest))
+        try:
+            query(part).write.format("noop").mode("append").save()
+        except (PySparkException, Py4JJavaError) as error:
+            if not _DATA_ERROR.search(str(error)):
+                raise
+            return _id_span(part)
+        return None
+
+    failing = []
+    suspects = [whole] if (whole := _id_span(rows)) else []
+    while suspects:
+        spans = run_together(rows.sparkSession, *(partial(failing_span, *span) for span in suspects))
+        suspects = []
+        for lowest, highest in filter(None, spans):
+            if lowest == highest:
+                failing.append(lowest)
+            else:
+                middle = (lowest + highest) // 2
+                suspects += [(lowest, middle), (middle + 1, highest)]
+    return sorted(failing)
+
+
+def _id_span(rows: DataFrame) -> tuple[int, int] | None:
     lowest, highest = rows.agg(F.min("upload_id"), F.max("upload_id")).first()
-    if lowest == highest:
-        return [] if lowest is None else [lowest]
-    in_lower_half = F.col("upload_id") <= (lowest + highest) // 2
-    return _failing_uploads(rows.where(in_lower_half), query) + _failing_uploads(rows.where(~in_lower_half), query)
+    return None if lowest is None else (lowest, highest)
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:

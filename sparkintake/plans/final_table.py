@@ -27,11 +27,11 @@ _PLACE = ["upload_id", "line_no"]
 
 
 def _count_by_file(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy(*_FILE).agg(F.expr(f"count(*) AS {name}"))
+    return rows.groupBy(*_FILE).agg(F.count("*").alias(name))
 
 
 def _totals_by_file(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy(*_FILE).agg(F.expr(f"count(*) AS {name}"), F.expr("sum(amount) AS total_amount"))
+    return rows.groupBy(*_FILE).agg(F.count("*").alias(name), F.sum("amount").alias("total_amount"))
 
 
 def _stored_rows_with(final: Table, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -127,7 +127,7 @@ def resume_uploads(final: Table, log: Table, queue: DataFrame, billing_rows: Dat
 def remove_repeated_loads(final: Table, removed: Table) -> DataFrame:
     """Keep only each file's latest load, and one of any rows that are equal. The others are added to ``removed``."""
     columns, rows = final.schema.names, final.read_with_row_ids()
-    latest = rows.groupBy(*_FILE).agg(F.expr("max(loaded_at) AS loaded_at"))
+    latest = rows.groupBy(*_FILE).agg(F.max("loaded_at").alias("loaded_at"))
     of_latest_load = _stored_rows_with(final, latest, [*_FILE, "loaded_at"], "left_semi")
     kept = of_latest_load.groupBy(*columns).agg(F.min(ROW_ID).alias(ROW_ID))
     # The surplus rows are put aside before they leave the table, so that no stop can lose them.

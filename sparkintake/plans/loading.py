@@ -107,5 +107,5 @@ def _load_target(
 
     loaded = added if schema is None else target.read().where(is_recent)
     amount = f"try_cast(string(amount) AS {AMOUNT})" if "amount" in loaded.columns else f"CAST(NULL AS {AMOUNT})"
-    totals = loaded.groupBy("upload_id").agg(F.expr("count(*) AS n_loaded"), F.expr(f"sum({amount}) AS total_amount"))
+    totals = loaded.groupBy("upload_id").agg(F.count("*").alias("n_loaded"), F.expr(f"sum({amount}) AS total_amount"))
     return verdicts.select("upload_id", "refused").join(totals, "upload_id", "left")

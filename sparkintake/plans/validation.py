@@ -51,7 +51,7 @@ class Validation:
         clean = self.digest.where("verdict = 'pass'")
         return (
             self.reports.detail.groupBy("upload_id", "code", "column_name")
-            .agg(F.expr("count(*) AS n"))
+            .agg(F.count("*").alias("n"))
             .union(self.faults)
             .union(keys.selectExpr("upload_id", f"'{DUPLICATE_KEY}'", "NULL", "n_duplicate_keys"))
             .union(clean.selectExpr("upload_id", f"'{structure.OK}'", "NULL", "0"))
@@ -81,7 +81,7 @@ def save_manifest(uploads: DataFrame, reports: RowReports, folder: ReportFolder)
     manifest = (
         reduce(DataFrame.union, entries, always_listed)
         .groupBy("upload_id", "report", F.lit(folder.stamp).alias("run_stamp"))
-        .agg(F.expr("sum(n) AS n_entries"))
+        .agg(F.sum("n").alias("n_entries"))
         .withColumn("location", locations[F.col("report")])
     )
     return folder.save("manifest", manifest)

@@ -72,7 +72,7 @@ def sampled_violation_rates(spark: SparkSession, folder: str) -> DataFrame:
     checked = with_row_findings(sample, export.feeds(), export.rulebook)
     checked = checked.select("upload_id", "line_no", *FEED, "n_rows", *BILLING_CELLS, "findings")
     saved = export.new_reports().save("sample", checked)
-    shares = F.expr("count(*) AS n_sampled"), F.expr("avg(int(size(findings) > 0)) AS bad_share")
+    shares = F.count("*").alias("n_sampled"), F.expr("avg(int(size(findings) > 0)) AS bad_share")
     return saved.groupBy(*FEED, "n_rows").agg(*shares)
 
 

@@ -66,7 +66,7 @@ def _in_batch(unreported: DataFrame, arrived: DataFrame, landing: str) -> DataFr
 
 def _outcomes(deliveries: Deliveries, findings: DataFrame) -> DataFrame:
     counts = findings.groupBy("upload_id").agg(
-        F.expr("count(*) AS n_findings"), F.expr("count(DISTINCT line_no) AS n_bad_rows")
+        F.count("*").alias("n_findings"), F.count_distinct("line_no").alias("n_bad_rows")
     )
     files = structure.with_row_counts(deliveries.files, deliveries.ragged_lines())
     return files.join(counts, "upload_id", "left").selectExpr(

@@ -28,14 +28,14 @@ def count_violations(rows: DataFrame, feeds: Sequence[Feed], rulebook: Rulebook,
     counts = (
         find_violations(rows, feeds, rulebook, keep=FEED)
         .groupBy("rule_id", "code", *FEED, "column_name")
-        .agg(F.expr("count(*) AS n_findings"), *map(F.expr, _UPLOAD_RANGE))
+        .agg(F.count("*").alias("n_findings"), *map(F.expr, _UPLOAD_RANGE))
     )
     return RunningResult(rows.sparkSession, folder, ["rule_id", "code"]).follow(counts)
 
 
 def watch_repeated_keys(rows: DataFrame, key: Sequence[str], folder: str) -> DataFrame:
     """List the ``key`` values that a stream has brought more than once, in any uploads and batches."""
-    counts = rows.groupBy(*key).agg(F.expr("count(*) AS n_rows"), *map(F.expr, _UPLOAD_RANGE))
+    counts = rows.groupBy(*key).agg(F.count("*").alias("n_rows"), *map(F.expr, _UPLOAD_RANGE))
     return RunningResult(rows.sparkSession, folder, key).follow(counts.where("n_rows > 1"))
 
 
@@ -46,7 +46,7 @@ def track_status(updates: DataFrame, folder: str) -> DataFrame:
         .groupBy("upload_id")
         .agg(
             latest_update("status", "trigger_name").alias("latest"),
-            F.expr("count(*) AS n_updates"),
+            F.count("*").alias("n_updates"),
             F.expr(f"count_if(status = '{FAILED}') AS n_errors"),
         )
         .select("upload_id", "latest.status", "latest.changed_at", "latest.trigger_name", "n_updates", "n_errors")
@@ -62,7 +62,7 @@ def count_status_by_hour(updates: DataFrame, queue: DataFrame, folder: str) -> D
         attach(updates.dropDuplicates(["update_id"]), queue.select("upload_id", "client"), slices=slices)
         .groupBy("client", hour_start)
         .agg(
-            F.expr("count(*) AS n_updates"),
+            F.count("*").alias("n_updates"),
             F.expr(f"count_if(status = '{VALIDATING}') AS n_started"),
             F.expr(f"count_if(status = '{DONE}') AS n_done"),
             F.expr(f"count_if(status = '{FAILED}') AS n_failed"),
