@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 LENGTHS = {"PF": 11, "PJ": 14}
 PUNCTUATION = "./-"
 
+# The weights of the digits before a check digit, from right to left.
+WEIGHTS = {"PF": [2, 3, 4, 5, 6, 7, 8, 9, 10, 11], "PJ": [2, 3, 4, 5, 6, 7, 8, 9, 2, 3, 4, 5, 6]}
+
 
 def bare_tax_id(cell: Column) -> Column:
     for mark in PUNCTUATION:
@@ -25,18 +28,17 @@ def fits_person_type(cell: Column, person_type: Column) -> Column:
 
 def has_valid_check_digits(digits: Column) -> Column:
     """Whether each of the last two of 11 or 14 digits is the modulo-11 check digit of all digits before it."""
-    # Weights rise from 2, right to left. In a company's id they start again after 9.
-    period = F.when(F.length(digits) == LENGTHS["PJ"], 8).otherwise(LENGTHS["PF"]).alias("period")
-
-    def ends_in_its_check_digit(tax_id: Column) -> Column:
-        number = tax_id["number"]
-        weighted_sum = F.aggregate(
-            F.sequence(F.lit(1), F.lit(LENGTHS["PJ"] - 1)),
-            F.lit(0).cast("bigint"),
-            lambda total, place: total + F.floor(number / 10**place) % 10 * ((place - 1) % tax_id["period"] + 2),
-        )
-        return number % 10 == weighted_sum * 10 % 11 % 10
-
-    whole = digits.try_cast("bigint")
-    both = (F.struct(number.alias("number"), period) for number in (whole, F.floor(whole / 10)))
-    return F.forall(F.array(*both), ends_in_its_check_digit)
+
+    def holds_with(weights: list[int]) -> Column:
+        places = F.lit([[10**place, weight] for place, weight in enumerate(weights, 1)])
+
+        def ends_in_its_check_digit(number: Column) -> Column:
+            weighted_sum = F.aggregate(
+                places, F.lit(0).cast("bigint"), lambda total, place: total + F.floor(number / place[0]) % 10 * place[1]
+            )
+            return number % 10 == weighted_sum * 10 % 11 % 10
+
+        whole = digits.try_cast("bigint")
+        return F.forall(F.array(whole, F.floor(whole / 10)), ends_in_its_check_digit)
+
+    return F.when(F.length(digits) == LENGTHS["PJ"], holds_with(WEIGHTS["PJ"])).otherwise(holds_with(WEIGHTS["PF"]))

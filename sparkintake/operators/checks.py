@@ -89,7 +89,8 @@ def _has_type(cell: Cell) -> Column:
 
 
 def _is_allowed(cell: Cell) -> Column:
-    return F.when(~F.array_contains(cell.rule["allowed"], cell.value), "NOT_IN_DOMAIN")
+    allowed = cell.rule["allowed"]
+    return F.when(allowed.isNotNull() & F.try_element_at(allowed, cell.value).isNull(), "NOT_IN_DOMAIN")
 
 
 def _is_tax_id(cell: Cell) -> Column:

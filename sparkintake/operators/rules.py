@@ -35,7 +35,7 @@ _RULE_FIELDS = {
     "parameter": pa.string(),
     "required": pa.bool_(),
     "max_length": pa.int32(),
-    "allowed": pa.list_(pa.string()),
+    "allowed": pa.map_(pa.string(), pa.bool_()),
     "is_numeric": pa.bool_(),
 }
 _RULE_SET_FIELDS = {**FEED_FIELDS, "rules": pa.list_(pa.struct(_RULE_FIELDS))}
@@ -123,7 +123,7 @@ def _prepared(rule: Rule) -> dict[str, Any]:
         **vars(rule),
         "required": rule.required or takes_any_text,
         "max_length": _LONGEST_TEXT if takes_any_text else max_length(rule),
-        "allowed": [value for value in rule.parameter.split(", ") if value] if has_list else None,
+        "allowed": {value: True for value in rule.parameter.split(", ") if value} if has_list else None,
         "is_numeric": is_numeric(rule),
     }
 
@@ -162,7 +162,7 @@ def _needs_check(cell: Cell) -> Column:
     is_short = F.octet_length(value).between(rule["required"].cast("int"), rule["max_length"])
     plainly_passes = (
         F.when(rule["max_length"].isNotNull(), is_short)
-        .when(rule["allowed"].isNotNull(), F.array_contains(rule["allowed"], value))
+        .when(rule["allowed"].isNotNull(), F.try_element_at(rule["allowed"], value))
         .when(rule["is_numeric"], value.rlike(EVERYDAY_NUMBER))
     )
     return ~plainly_passes.eqNullSafe(True) & cell.slots.is_sent(rule["slot"], F.size("cells"))

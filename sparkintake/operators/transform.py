@@ -7,6 +7,7 @@ so the input is scanned once however many feeds there are.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
@@ -18,15 +19,18 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NullType, NumericType, StructType
 
 from sparkintake.catalog.model import FEED_FIELDS, Feed, LoadSettings, broadcast_table
 from sparkintake.functions.text import quote_name
 from sparkintake.operators.slots import SlotAccess, slot_columns, slot_name, width_of
+from sparkintake.schemas import empty_frame
 from sparkintake.session import run_together
 from sparkintake.storage import materialize, route
 from sparkintake.vocabulary import FEED, TRANSFORM_HELPERS, TRANSFORM_LINE, TRANSFORM_VIEW
 
+logger = logging.getLogger(__name__)
+
 # Where a row came from. These columns pass around the stored query and replace result columns of the same names.
 ORIGIN = ("upload_id", "source_line", "client", "source_file")
 _ORIGIN_OF_FEED_ROW = ("upload_id", "line_no AS source_line", "client", "stored_name AS source_file")
@@ -48,7 +52,11 @@ class Transform:
     sql: str
     view: tuple[tuple[int, str], ...]
     needed: tuple[int, ...]
-    columns: tuple[str, ...]
+    schema: StructType
+
+    @property
+    def columns(self) -> list[str]:
+        return self.schema.names
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Transform rows that have the ``ORIGIN`` columns and one column per slot of the view."""
@@ -99,14 +107,14 @@ def analyse(spark: SparkSession, sql: str | None, layout: Mapping[int, str]) ->
         raise TransformError(str(error).strip().splitlines()[0]) from error
 
     helpers = {name.lower() for name in TRANSFORM_HELPERS}
-    columns = tuple(name for name in result.columns if name.lower() not in helpers)
-    if len({name.lower() for name in columns}) < len(columns):
+    schema = StructType([field for field in result.schema if field.name.lower() not in helpers])
+    if len({name.lower() for name in schema.names}) < len(schema):
         raise TransformError("the transform gives two columns of one name")
     read = _columns_read(result)
     view = tuple((slot, name) for slot, name in sorted(layout.items()) if name in read)
     # A column that is only read through * may be missing from a file.
     needed = tuple(slot for slot, name in view if quote_name(name)[1:-1].lower() in sql.lower())
-    return Transform(sql, view, needed, columns)
+    return Transform(sql, view, needed, schema)
 
 
 def plan_branches(spark: SparkSession, feeds: Sequence[Feed]) -> tuple[list[Branch], DataFrame]:
@@ -129,6 +137,7 @@ def plan_branches(spark: SparkSession, feeds: Sequence[Feed]) -> tuple[list[Bran
             if isinstance(result, Transform):
                 members[result, feed.load].append(feed)
             else:
+                logger.warning("the transform of %s cannot run: %s", feed.identity, result)
                 refused.append({**feed.identity, "reason": str(result)})
     branches = [Branch(number, *shared, tuple(members[shared])) for number, shared in enumerate(members)]
     return branches, broadcast_table(spark, refused, {**FEED_FIELDS, "reason": pa.string()})
@@ -167,22 +176,26 @@ def run_branches(
     Returns what ``write`` returns, and the uploads that were left out because one of their values made the query fail.
     Finding those takes extra jobs, but only after such a failure. Any other failure is raised.
     """
+    spark = next(iter(inputs.values())).sparkSession
+    failing = []
 
     def transformed(branch: Branch, rows: DataFrame) -> DataFrame:
         return finish(branch.transform.apply(rows))
 
-    def write_without(failing: Sequence[int]) -> DataFrame:
-        others = ~F.col("upload_id").isin(failing)
-        jobs = [partial(transformed, branch, rows.where(others)) for branch, rows in inputs.items()]
-        return write(_union(run_together(next(iter(inputs.values())).sparkSession, *jobs)))
+    def without_failing_uploads(branch: Branch, rows: DataFrame) -> DataFrame:
+        own_failures = _failing_uploads(rows, partial(transformed, branch))
+        failing.extend(own_failures)
+        others = rows.where(~F.col("upload_id").isin(own_failures))
+        result = transformed(branch, others)
+        # A bad constant fails as soon as the query is planned, even if there is no row.
+        return empty_frame(spark, result.schema) if others.isEmpty() else result
 
     try:
-        return write_without([]), []
+        return write(_union(run_together(spark, *(partial(transformed, *branch) for branch in inputs.items())))), []
     except (PySparkException, Py4JJavaError) as error:
         if not _DATA_ERROR.search(str(error)):
             raise
-    failing = [id_ for branch, rows in inputs.items() for id_ in _failing_uploads(rows, partial(transformed, branch))]
-    return write_without(failing), failing
+    return write(_union([without_failing_uploads(*branch) for branch in inputs.items()])), failing
 
 
 def transform_all(rows: DataFrame, branches: Sequence[Branch]) -> tuple[DataFrame, list[int]]:
@@ -225,13 +238,13 @@ def _id_span(rows: DataFrame) -> tuple[int, int] | None:
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    """Stack frames by column name. A column that is a number in one and no number in another becomes text."""
+    """Stack frames by column name. A column becomes text if it has no type, or types that are not all numbers."""
     types = defaultdict(set)
     for frame in frames:
         for field in frame.schema:
-            types[field.name.lower()].add(field.dataType)
-    not_numeric = {name for name, seen in types.items() if not all(isinstance(kind, NumericType) for kind in seen)}
-    mixed = {name for name in not_numeric if len(types[name]) > 1}
+            types[field.name.lower()] |= {field.dataType} - {NullType()}
+    numeric = {name for name, seen in types.items() if seen and all(isinstance(kind, NumericType) for kind in seen)}
+    mixed = {name for name, seen in types.items() if len(seen) != 1} - numeric
 
     def aligned(frame: DataFrame) -> DataFrame:
         casts = {name: F.col(quote_name(name)).cast("string") for name in frame.columns if name.lower() in mixed}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
@@ -16,13 +17,16 @@ from sparkintake.operators.prepare import check_mandatory, with_audit_columns
 from sparkintake.operators.skew import attach, slice_of
 from sparkintake.operators.transform import Branch, divide_rows, plan_branches, run_branches, with_branch
 from sparkintake.run import Run
+from sparkintake.schemas import can_conform, conform
 from sparkintake.session import run_together
 from sparkintake.sinks.status_log import record_status
-from sparkintake.sinks.table import Table, conform
+from sparkintake.sinks.table import Table
 from sparkintake.sinks.warehouse import Warehouse
 from sparkintake.storage import materialize
 from sparkintake.vocabulary import DONE, FAILED, LOADING
 
+logger = logging.getLogger(__name__)
+
 _OUTCOME_SCHEMA = "upload_id bigint, refused boolean, n_loaded bigint, total_amount decimal(28,2)"
 
 
@@ -51,6 +55,7 @@ def load_uploads(
     """
     spark = rows.sparkSession
     branches, _ = plan_branches(spark, [feed for feed in feeds if feed.load.target_table])
+    branches = [branch for branch in branches if _fits_its_target(branch, warehouse)]
     inputs_by_target = defaultdict(dict)
     for branch, branch_rows in divide_rows(rows, branches).items():
         inputs_by_target[branch.load.target_table][branch] = branch_rows
@@ -90,6 +95,16 @@ def rows_of_uploads(snapshot: DataFrame, uploads: DataFrame) -> DataFrame:
     return attach(snapshot, uploads.select("upload_id"), "left_semi", slices=slices)
 
 
+def _fits_its_target(branch: Branch, warehouse: Warehouse) -> bool:
+    """Whether a transform's columns can take the types that earlier loads gave them. If not, only its feeds fail."""
+    name = branch.load.target_table
+    tables = warehouse.table(name), warehouse.snapshot(name)
+    fits = all(can_conform(warehouse.spark, branch.transform.schema, table.schema) for table in tables)
+    if not fits:
+        logger.error("%s cannot take the column types of %s", name, [feed.identity for feed in branch.feeds])
+    return fits
+
+
 def _load_target(
     name: str, inputs: Mapping[Branch, DataFrame], uploads: DataFrame, warehouse: Warehouse, run: Run
 ) -> DataFrame:

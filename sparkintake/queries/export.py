@@ -72,9 +72,9 @@ class Export(Tables):
     def pending_typed_rows(self) -> DataFrame:
         return typed_billing(self.rows(pending_uploads(self.queue)), self.run)
 
-    def land_files(self, uploads: DataFrame | None = None, folder: str | None = None) -> str:
+    def land_files(self, uploads: DataFrame | None = None) -> str:
         """Put the delivered files of all listed uploads, or of the given ones, in a landing folder and name it."""
-        folder = folder or self.new_folder("landing")
+        folder = self.new_folder("landing")
         names = (self.queue if uploads is None else uploads).select("upload_id", "stored_name")
         land(self["delivered_files"].join(names, "upload_id"), folder)
         return folder

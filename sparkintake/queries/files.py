@@ -14,51 +14,52 @@ from sparkintake.plans import by_catalog
 from sparkintake.queries.export import Export
 from sparkintake.sinks.text_copies import write_utf8_copies
 from sparkintake.sources.deliveries import (
-    IS_CSV,
-    IS_WORKBOOK,
-    Deliveries,
+    CSV,
+    WORKBOOK,
     expected_files,
     inspect_deliveries,
+    kind_by_extension,
     read_deliveries,
 )
 from sparkintake.sources.records import assemble_records
 from sparkintake.vocabulary import BILLING_CELLS
 
-_HAS_HEADER = f"({IS_WORKBOOK} OR coalesce(has_header, true))"
-_IS_ACCEPTED = "kind IS NOT NULL"
-_CELL = ("upload_id", "line_no", "position")
+_HAS_HEADER = f"kind = '{WORKBOOK}' OR coalesce(has_header, true)"
+_CELL = ("upload_id", "line_no", "position", "column_name", "value")
 
 
 def line_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every CSV file, decoded, with its physical line number."""
-    return _inspect(Export(spark, folder), [], IS_CSV).lines().select("upload_id", "line_no", "text")
+    uploads, landing = _land(Export(spark, folder), [CSV])
+    return inspect_deliveries(uploads, landing).lines().select("upload_id", "line_no", "text")
 
 
 def csv_scan_header(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of the CSV files that have a header, named by its header cell."""
     export = Export(spark, folder)
-    cells = _inspect(export, export.feeds(), f"{IS_CSV} AND {_HAS_HEADER}").data_cells()
-    return cells.select(*_CELL, "column_name", "value")
+    uploads, landing = _land(export, [CSV], export.feeds())
+    return inspect_deliveries(uploads.where(_HAS_HEADER), landing).data_cells().select(*_CELL)
 
 
 def csv_scan_headerless(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of the CSV files that have no header, named from the feed's layout."""
     export = Export(spark, folder)
-    cells = _inspect(export, export.feeds(), f"{IS_CSV} AND NOT {_HAS_HEADER}").named_by_layout().data_cells()
-    return cells.select(*_CELL, "column_name", "value")
+    uploads, landing = _land(export, [CSV], export.feeds())
+    return inspect_deliveries(uploads.where("NOT has_header"), landing).named_by_layout().data_cells().select(*_CELL)
 
 
 def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """The type and range that a plain typed read would find for each column of each CSV file."""
     export = Export(spark, folder)
-    deliveries = _read(export, export.feeds(), IS_CSV)
+    deliveries = read_deliveries(*_land(export, [CSV], export.feeds()))
     return columns.infer_types(deliveries.files, deliveries.data_cells())
 
 
 def csv_scan_multiline(spark: SparkSession, folder: str) -> DataFrame:
     """Write the CSV files as records whose quoted cells may span lines, and describe each record."""
     export = Export(spark, folder)
-    records = export.new_table("records").append(assemble_records(_read(export, [], IS_CSV).lines()))
+    deliveries = read_deliveries(*_land(export, [CSV]))
+    records = export.new_table("records").append(assemble_records(deliveries.lines()))
     return records.selectExpr(
         "upload_id",
         "record_no",
@@ -71,13 +72,14 @@ def csv_scan_multiline(spark: SparkSession, folder: str) -> DataFrame:
 
 def charset_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Decode each CSV file by its real encoding, and list the characters beyond ASCII that it holds."""
-    return columns.special_characters(_inspect(Export(spark, folder), [], IS_CSV).lines())
+    uploads, landing = _land(Export(spark, folder), [CSV])
+    return columns.special_characters(inspect_deliveries(uploads, landing).lines())
 
 
 def charset_transcode(spark: SparkSession, folder: str) -> DataFrame:
     """Write a UTF-8 copy of each CSV file, and give its real encoding and the copy's size and SHA-256."""
     export = Export(spark, folder)
-    deliveries = _read(export, [], IS_CSV)
+    deliveries = read_deliveries(*_land(export, [CSV]))
     copies = write_utf8_copies(deliveries.text_blocks(), export.new_folder("utf8-copies"))
     return deliveries.files.select("upload_id", "encoding").join(copies, "upload_id")
 
@@ -85,15 +87,16 @@ def charset_transcode(spark: SparkSession, folder: str) -> DataFrame:
 def xlsx_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of the first sheet of every workbook. Unreadable workbooks are listed in a report of their own."""
     export = Export(spark, folder)
-    deliveries = _read(export, [], IS_WORKBOOK)
+    deliveries = read_deliveries(*_land(export, [WORKBOOK]))
     export.new_reports().save("unreadable", deliveries.files.where("NOT readable").select("upload_id", "stored_name"))
-    return deliveries.data_cells().select(*_CELL, "column_name", "value")
+    return deliveries.data_cells().select(*_CELL)
 
 
 def conform_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """Write the billing files that have a header as one table, finding each column by its name."""
     export = Export(spark, folder)
-    deliveries = _read(export, export.feeds(), f"file_type = 'billing' AND {_IS_ACCEPTED} AND {_HAS_HEADER}")
+    uploads, landing = _land(export, [CSV, WORKBOOK], export.feeds())
+    deliveries = read_deliveries(uploads.where("file_type = 'billing'").where(_HAS_HEADER), landing)
     conformed = columns.conform_to_slots(deliveries.matched_by_name().data_rows(), BILLING_CELLS)
     return export.new_table("conformed").append(conformed)
 
@@ -111,7 +114,7 @@ def violation_detail(spark: SparkSession, folder: str) -> DataFrame:
     """One detail report, with file names, for the findings in delivered files and in rows that came already split."""
     export = Export(spark, folder)
     feeds = export.feeds()
-    file_rows = _read(export, feeds, _IS_ACCEPTED).matched_by_name().data_rows()
+    file_rows = read_deliveries(*_land(export, [CSV, WORKBOOK], feeds)).matched_by_name().data_rows()
     in_files = find_violations(file_rows, feeds, export.rulebook, keep=["stored_name"])
     in_rows = find_violations(export.rows(), feeds, export.rulebook, keep=["stored_name"])
     return in_files.union(in_rows).selectExpr(
@@ -128,40 +131,36 @@ def file_format_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoding_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each CSV file's real encoding beside the one its feed declares."""
-    return structure.audit_encodings(_described_files(Export(spark, folder), IS_CSV))
+    return structure.audit_encodings(_described_files(Export(spark, folder), [CSV]))
 
 
 def missing_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The layout columns that each file's header lacks."""
-    return structure.unsent_columns(_described_files(Export(spark, folder), f"{_IS_ACCEPTED} AND {_HAS_HEADER}"))
+    return structure.unsent_columns(_described_files(Export(spark, folder), [CSV, WORKBOOK]).where("has_header"))
 
 
 def key_columns_check(spark: SparkSession, folder: str) -> DataFrame:
     """The key columns that each file did not send, for which its key cannot be checked."""
-    return structure.unsent_key_columns(_described_files(Export(spark, folder), _IS_ACCEPTED))
+    return structure.unsent_key_columns(_described_files(Export(spark, folder), [CSV, WORKBOOK]))
 
 
 def column_count_check(spark: SparkSession, folder: str) -> DataFrame:
     """Files with another width than their catalog layout, and lines with another width than their file."""
     export = Export(spark, folder)
-    deliveries = _read(export, export.catalog_feeds(), _IS_ACCEPTED)
+    deliveries = read_deliveries(*_land(export, [CSV, WORKBOOK], export.catalog_feeds()))
     return structure.width_faults(deliveries.files, deliveries.ragged_lines())
 
 
 def header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries with which a feed's header changed, and the names that came and went."""
-    return header_changes(_described_files(Export(spark, folder), f"{_IS_ACCEPTED} AND {_HAS_HEADER}"))
+    return header_changes(_described_files(Export(spark, folder), [CSV, WORKBOOK]))
 
 
-def _read(export: Export, feeds: Sequence[Feed], chosen: str) -> Deliveries:
-    uploads = expected_files(export.queue, feeds).where(chosen)
-    return read_deliveries(uploads, export.land_files(uploads))
+def _land(export: Export, kinds: Sequence[str], feeds: Sequence[Feed] = ()) -> tuple[DataFrame, str]:
+    """Put the delivered files of some kinds in a landing folder. Returns their ``expected_files`` and the folder."""
+    uploads = export.queue.where(kind_by_extension().isin(*kinds))
+    return expected_files(uploads, feeds), export.land_files(uploads)
 
 
-def _inspect(export: Export, feeds: Sequence[Feed], chosen: str) -> Deliveries:
-    uploads = expected_files(export.queue, feeds).where(chosen)
-    return inspect_deliveries(uploads, export.land_files(uploads))
-
-
-def _described_files(export: Export, chosen: str) -> DataFrame:
-    return _inspect(export, export.feeds(), chosen).matched_by_name().files
+def _described_files(export: Export, kinds: Sequence[str]) -> DataFrame:
+    return inspect_deliveries(*_land(export, kinds, export.feeds())).matched_by_name().files

@@ -12,6 +12,7 @@ from sparkintake.operators.prepare import typed_billing
 from sparkintake.operators.skew import attach, estimated_bytes
 from sparkintake.queries.export import Export
 from sparkintake.session import task_count
+from sparkintake.sources.landing import land
 from sparkintake.streaming import monitors
 from sparkintake.streaming.ingest import ingest_new_files
 from sparkintake.streaming.merge import merge_stream
@@ -24,14 +25,14 @@ REPLAY_BATCHES = 3
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the delivered files in two runs, the later half of them landing in between. Each is reported once."""
     export = Export(spark, folder)
-    arrivals = export.queue.join(export["delivered_files"].select("upload_id", "arrived_at"), "upload_id")
-    halfway = arrivals.selectExpr("string(percentile_approx(arrived_at, 0.5))").first()[0]
+    arrivals = export["delivered_files"].join(export.queue, "upload_id")
+    halfway = export["delivered_files"].selectExpr("string(percentile_approx(arrived_at, 0.5))").first()[0]
     is_early = F.col("arrived_at") <= F.lit(halfway).cast("timestamp_ntz")
 
     feeds, landing, results = export.feeds(), export.new_folder("landing"), export.new_folder("ingest")
-    export.land_files(arrivals.where(is_early), landing)
+    land(arrivals.where(is_early), landing)
     ingest_new_files(export.queue, feeds, export.rulebook, landing, results)
-    export.land_files(arrivals.where(~is_early), landing)
+    land(arrivals.where(~is_early), landing)
     return ingest_new_files(export.queue, feeds, export.rulebook, landing, results)
 
 

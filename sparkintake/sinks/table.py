@@ -14,10 +14,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparkintake.functions.text import quote_name
+from sparkintake.schemas import conform
 from sparkintake.storage import PARQUET_OPTIONS, Folder
 
 # Identifies a stored row: the name of its file and its place there.
@@ -122,17 +121,6 @@ class Table:
         return _Version(number, StructType.fromJson(stored["schema"]), tuple(stored["parts"]), stored["batch_id"])
 
 
-def conform(rows: DataFrame, schema: StructType | None) -> DataFrame:
-    """Give ``rows`` the columns and types of ``schema``, matched by name in any letter case, then their other ones."""
-    if schema is None or schema.simpleString() == rows.schema.simpleString():
-        return rows
-    given = {name.lower(): quote_name(name) for name in rows.columns}
-    known = [
-        F.expr(given.pop(field.name.lower(), "NULL")).cast(field.dataType).alias(field.name) for field in schema.fields
-    ]
-    return rows.select(*known, *given.values())
-
-
 def _with_row_ids(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"struct(_metadata.file_name, _metadata.row_index) AS {ROW_ID}")
 

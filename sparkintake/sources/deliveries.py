@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkintake.catalog.model import Feed, with_feed_settings
@@ -20,8 +20,8 @@ from sparkintake.storage import Folder, materialize
 
 CSV = "csv"
 WORKBOOK = "workbook"
-IS_CSV = f"kind = '{CSV}'"
-IS_WORKBOOK = f"kind = '{WORKBOOK}'"
+_IS_CSV = f"kind = '{CSV}'"
+_IS_WORKBOOK = f"kind = '{WORKBOOK}'"
 
 # The extensions that are accepted, exactly as written, and how each is read.
 KIND_BY_EXTENSION = {"csv": CSV, "CSV": CSV, "xlsx": WORKBOOK}
@@ -77,7 +77,7 @@ class Deliveries:
 
     def text_blocks(self) -> DataFrame:
         """Every block of the CSV files, with its file's columns and its decoded ``lines``."""
-        return text_files.read_blocks(self.blocks.where(IS_CSV), self.folder_uri, self.n_text_tasks)
+        return text_files.read_blocks(self.blocks.where(_IS_CSV), self.folder_uri, self.n_text_tasks)
 
     def lines(self) -> DataFrame:
         """Every line of the CSV files, with its file's columns, ``line_no`` and ``text``."""
@@ -89,7 +89,7 @@ class Deliveries:
         split = self._lines_below_header().withColumn("cells", F.explode(F.array(split_cells(F.col("text")))))
         rows = split.where("size(cells) = width").drop("text")
         if self.has_workbooks:
-            rows = rows.unionByName(_numbered(self.blocks.where(IS_WORKBOOK), "sheet_rows", "cells"))
+            rows = rows.unionByName(_numbered(self.blocks.where(_IS_WORKBOOK), "sheet_rows", "cells"))
         return rows
 
     def ragged_lines(self) -> DataFrame:
@@ -124,26 +124,21 @@ def inspect_deliveries(uploads: DataFrame, folder: str) -> Deliveries:
     Uploads without a file in the landing folder are left out, and files whose ``kind`` is null are not opened.
     """
     spark = uploads.sparkSession
-    uri, totals = Folder(spark, folder).uri, Observation()
-    landed = landing.find_landed(uploads, uri).observe(
-        totals,
-        F.expr(f"sum(IF({IS_CSV}, n_bytes, NULL)) AS text_bytes"),
-        F.expr(f"sum(IF({IS_WORKBOOK}, n_bytes, NULL)) AS workbook_bytes"),
-    )
-    landed = materialize(landed, "landed")
-    text_bytes, workbook_bytes = totals.get["text_bytes"], totals.get["workbook_bytes"]
+    uri = Folder(spark, folder).uri
+    landed = materialize(landing.find_landed(uploads, uri), "landed")
+    bytes_by_kind = dict(landed.groupBy("kind").sum("n_bytes").collect())
 
-    n_text_tasks = task_count(spark, text_bytes or 0)
+    n_text_tasks = task_count(spark, bytes_by_kind.get(CSV, 0))
     blocks = (
-        text_files.describe_blocks(landed.where(IS_CSV), uri, n_text_tasks)
+        text_files.describe_blocks(landed.where(_IS_CSV), uri, n_text_tasks)
         .withColumn("first_row", F.when(F.col("n_lines") > 0, split_cells(F.col("first_line"))))
         .unionByName(landed.where("kind IS NULL").withColumn("block", F.lit(0)), allowMissingColumns=True)
     )
-    if workbook_bytes is not None:
-        n_tasks = task_count(spark, workbook_bytes * _WORKBOOK_EFFORT)
-        sheets = workbooks.read_sheets(landed.where(IS_WORKBOOK), uri, n_tasks)
+    if WORKBOOK in bytes_by_kind:
+        n_tasks = task_count(spark, bytes_by_kind[WORKBOOK] * _WORKBOOK_EFFORT)
+        sheets = workbooks.read_sheets(landed.where(_IS_WORKBOOK), uri, n_tasks)
         blocks = sheets.unionByName(blocks, allowMissingColumns=True)
-    return Deliveries(_with_headers(blocks), uri, n_text_tasks, has_workbooks=workbook_bytes is not None)
+    return Deliveries(_with_headers(blocks), uri, n_text_tasks, has_workbooks=WORKBOOK in bytes_by_kind)
 
 
 def read_deliveries(uploads: DataFrame, folder: str) -> Deliveries:

@@ -8,7 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sparkintake.sinks.table import conform
+from sparkintake.schemas import conform
 from sparkintake.sources.database import Database
 from sparkintake.storage import materialize
 from sparkintake.vocabulary import BILLING_CELLS

@@ -40,10 +40,17 @@ def catch_up(stream: DataFrame, progress_folder: str, handle_batch: Callable[[Da
     spark = stream.sparkSession
     # Spark would otherwise look up each new file of a batch in a task of its own.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, {**_STATE_ON_DISK, **listing}):
+    with default_settings(spark, listing):
         writer.trigger(availableNow=True).foreachBatch(handle_batch).start().awaitTermination()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State partitions are never merged at run time, so a cluster of a fixed size gets one for each core."""
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return _STATE_ON_DISK
+    return {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 @dataclass(frozen=True)
 class RunningResult:
     """The current rows of a streaming aggregate, by ``key``, kept in ``folder`` along with the stream's progress.
@@ -62,7 +69,8 @@ class RunningResult:
 
     def follow(self, aggregate: DataFrame) -> DataFrame:
         """Bring the table up to date with a streaming aggregate, and return its rows."""
-        catch_up(aggregate, f"{self.folder}/progress", self._add_changes)
+        with default_settings(self.spark, _state_settings(self.spark)):
+            catch_up(aggregate, f"{self.folder}/progress", self._add_changes)
         return self.read()
 
     def read(self) -> DataFrame:

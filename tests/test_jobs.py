@@ -11,6 +11,7 @@ from sparkintake import cli
 from sparkintake.catalog.model import Feed, LoadSettings
 from sparkintake.operators.queue import pending_uploads
 from sparkintake.plans import by_catalog, final_table, pending
+from sparkintake.plans.loading import load_uploads
 from sparkintake.plans.scripted import SparkCatalog, promote_with_scripts
 from sparkintake.queries.export import Export
 from sparkintake.run import Run
@@ -23,6 +24,7 @@ from tests.support.helpers import assert_same_rows, frame, rows_of, write_export
 
 RUN = Run(datetime(2025, 3, 6, 12))
 LATER_RUN = replace(RUN, started_at=RUN.started_at + timedelta(hours=1))
+ONE_CELL_ROWS = "upload_id bigint, line_no bigint, client string, file_type string, stored_name string, _c0 string"
 LOADED = [
     (1, 2, "Acme", "7", "x", "good.csv", datetime(2025, 3, 6, 9)),
     (1, 3, "Acme", "7", None, "good.csv", datetime(2025, 3, 6, 9)),
@@ -89,7 +91,6 @@ def test_the_main_job_files_everything_and_a_second_run_does_nothing(spark, smal
 
 def test_a_stop_between_load_and_status_loads_nothing_twice(spark, small, monkeypatch):
     landing, warehouse = small.land_files(), Warehouse(spark, small.new_folder("w"))
-    load_uploads = pending.load_uploads
 
     def load_then_stop(*given):
         load_uploads(*given)
@@ -103,6 +104,23 @@ def test_a_stop_between_load_and_status_loads_nothing_twice(spark, small, monkey
     assert_same_rows(warehouse.table("final").read(), LOADED)
 
 
+def test_a_feed_whose_types_do_not_fit_the_target_fails_alone(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+
+    def load(first_id: int, *selected: str):
+        settings = {n: LoadSettings(f"SELECT {own} FROM viewdelta", "t") for n, own in enumerate(selected, first_id)}
+        feeds = [Feed(str(n), "x", {0: "N"}, load=own) for n, own in settings.items()]
+        rows = frame(spark, [(n, 1, str(n), "x", "a.csv", "7") for n in settings], ONE_CELL_ROWS)
+        uploads = rows.selectExpr("upload_id", "client", "file_type", "1 AS width")
+        return load_uploads(uploads, rows, feeds, warehouse, RUN).select("upload_id", "failed_stage", "n_loaded")
+
+    assert_same_rows(load(1, "int(N) AS n, NULL AS note", "NULL AS n"), [(1, None, 1), (2, None, 1)])
+    later = load(3, "array(N) AS n", "'seven' AS n", "N AS n, 'text' AS note")
+    assert_same_rows(later, [(3, "transform", 0), (4, "transform", 0), (5, None, 1)])
+    loaded = warehouse.table("t").read().select("upload_id", "n", "note")
+    assert_same_rows(loaded, [(1, 7, None), (2, None, None), (5, 7, "text")])
+
+
 @pytest.mark.parametrize(
     ("arguments", "printed", "written"),
     [
@@ -212,8 +230,7 @@ def test_a_failed_script_fails_only_its_feeds(spark, tmp_path, in_database):
     scripts["D"] = (clear, promote if in_database else f"BEGIN {promote}; {clear}; END")
     query = "SELECT N AS n FROM viewdelta"
     feeds = [Feed(client, "x", {0: "N"}, load=LoadSettings(query, "scripted", *own)) for client, own in scripts.items()]
-    schema = "upload_id bigint, line_no bigint, client string, file_type string, stored_name string, _c0 string"
-    rows = frame(spark, [(number, 1, client, "x", "a.csv", "1") for number, client in enumerate("ABCDE")], schema)
+    rows = frame(spark, [(n, 1, client, "x", "a.csv", "1") for n, client in enumerate("ABCDE")], ONE_CELL_ROWS)
 
     log = Table(spark, str(tmp_path))
     uploads = rows.selectExpr("upload_id", "client", "file_type", "1 AS width")
