@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sparkintake.functions.text import look_up
+
 # The length of a tax id by person type, and the punctuation that does not count towards it.
 LENGTHS = {"PF": 11, "PJ": 14}
 PUNCTUATION = "./-"
@@ -21,8 +23,7 @@ def bare_tax_id(cell: Column) -> Column:
 
 def fits_person_type(cell: Column, person_type: Column) -> Column:
     """Whether a tax id has the length of its person type. A null type allows either length."""
-    type_by_length = F.create_map(*(F.lit(entry) for kind, length in LENGTHS.items() for entry in (length, kind)))
-    implied_type = F.try_element_at(type_by_length, F.length(bare_tax_id(cell)))
+    implied_type = look_up({length: kind for kind, length in LENGTHS.items()}, F.length(bare_tax_id(cell)))
     return F.when(person_type.isNull(), implied_type.isNotNull()).otherwise(implied_type.eqNullSafe(person_type))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ def is_blank(cell: Column) -> Column:
     return cell.isNull() | (cell == "")
 
 
+def look_up(entries: Mapping[str | int, str], key: Column) -> Column:
+    """The text that a small fixed table holds for ``key``, or null."""
+    return F.try_element_at(F.map_from_arrays(F.lit(list(entries)), F.lit(list(entries.values()))), key)
+
+
 def extension(file_name: Column) -> Column:
     """The text after the last dot, as written, and '' without a dot."""
     return F.when(file_name.contains("."), F.substring_index(file_name, ".", -1)).otherwise("")

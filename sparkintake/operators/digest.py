@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkintake.functions.text import escape_markup
+from sparkintake.functions.text import escape_markup, look_up
 from sparkintake.operators.keys import DUPLICATE_KEY
 from sparkintake.operators.rules import NULL_VALUE
 from sparkintake.vocabulary import REQUIRED_RULE
@@ -15,6 +15,20 @@ _UPLOAD = ["upload_id", "client", "file_type", "stored_name", "original_name"]
 # The order of the parts of a summary.
 _STRUCTURE, _KEY, _CELLS = range(3)
 
+# What a message tells the sender about each code.
+ADVICE = {
+    DUPLICATE_KEY: "Each key may occur only once in a file.",
+    NULL_VALUE: "This column must be filled.",
+    "NOT_INTEGER": "Write a whole number, such as 1.200.",
+    "NOT_DECIMAL": "Write an amount without a currency sign, such as 1.234,56.",
+    "DATE_FORMAT": "Write a real day in the agreed format.",
+    "DATE_TOO_OLD": "The date lies before the period that is loaded. Check its year.",
+    "DATE_IN_FUTURE": "The date lies a month or more ahead.",
+    "TEXT_TOO_LONG": "Shorten the text to the agreed length.",
+    "NOT_IN_DOMAIN": "Use one of the agreed values, spelled exactly.",
+    "BAD_TAX_ID": "A CPF has 11 digits and person type PF. A CNPJ has 14 and type PJ.",
+}
+
 
 def digest(uploads: DataFrame, findings: DataFrame, repeats: DataFrame, faults: DataFrame | None = None) -> DataFrame:
     """One row per upload with its ``verdict``, its totals, and a ``summary`` that has one count per failed check.
@@ -64,6 +78,8 @@ def compose_messages(digests: DataFrame, samples: DataFrame) -> DataFrame:
     the subject.
     """
     headings = {"column_name": "Column", "code": "Problem", "value": "Value", "n_rows": "Rows", "lines": "Lines"}
+    headings["advice"] = "What to do"
+    samples = samples.withColumn("advice", look_up(ADVICE, F.col("code")))
     table_row = _element("tr", *(_element("td", _safe(column)) for column in headings))
     in_order = F.struct(F.col("code") != DUPLICATE_KEY, "rule_id", "first_line", table_row.alias("html"))
     table_rows = F.concat_ws("", F.sort_array(F.collect_list(in_order))["html"])

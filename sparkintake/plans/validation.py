@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkintake.catalog.model import Feed
+from sparkintake.functions.text import look_up
 from sparkintake.operators import structure
 from sparkintake.operators.checks import Rulebook
 from sparkintake.operators.digest import digest
@@ -77,12 +78,11 @@ def save_manifest(uploads: DataFrame, reports: RowReports, folder: ReportFolder)
     by_kind = {**reports.by_kind, "grouped": reports.grouped.where("chunk_no = 1")}
     entries = [report.selectExpr("upload_id", f"'{kind}' AS report", "1 AS n") for kind, report in by_kind.items()]
     always_listed = uploads.selectExpr("upload_id", "explode(array('detail', 'grouped')) AS report", "0 AS n")
-    locations = F.create_map(*(F.lit(text) for entry in folder.locations.items() for text in entry))
     manifest = (
         reduce(DataFrame.union, entries, always_listed)
         .groupBy("upload_id", "report", F.lit(folder.stamp).alias("run_stamp"))
         .agg(F.sum("n").alias("n_entries"))
-        .withColumn("location", locations[F.col("report")])
+        .withColumn("location", look_up(folder.locations, F.col("report")))
     )
     return folder.save("manifest", manifest)
 

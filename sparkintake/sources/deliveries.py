@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkintake.catalog.model import Feed, with_feed_settings
-from sparkintake.functions.text import count_cells, extension, split_cells
+from sparkintake.functions.text import count_cells, extension, look_up, split_cells
 from sparkintake.session import task_count
 from sparkintake.sources import landing, text_files, workbooks
 from sparkintake.storage import Folder, materialize
@@ -107,8 +107,7 @@ class Deliveries:
 
 def kind_by_extension() -> Column:
     """How an upload is read, from its ``stored_name``; null if its extension is not accepted."""
-    kinds = F.create_map(*(F.lit(word) for entry in KIND_BY_EXTENSION.items() for word in entry))
-    return F.try_element_at(kinds, extension(F.col("stored_name")))
+    return look_up(KIND_BY_EXTENSION, extension(F.col("stored_name")))
 
 
 def expected_files(uploads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:

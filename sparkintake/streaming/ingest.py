@@ -12,6 +12,7 @@ from sparkintake.operators import structure
 from sparkintake.operators.checks import Rulebook
 from sparkintake.operators.reports import detail_report
 from sparkintake.operators.rules import find_violations
+from sparkintake.operators.skew import attach
 from sparkintake.sinks.table import Table
 from sparkintake.sources.deliveries import Deliveries, expected_files, read_deliveries
 from sparkintake.sources.landing import find_landed, landed_name
@@ -29,21 +30,26 @@ def ingest_new_files(
 ) -> DataFrame:
     """Validate the new files in ``landing``, stop when none is left, and return the outcomes of all runs so far.
 
-    ``folder`` keeps the progress and the lasting tables ``findings`` and ``outcomes``. Each table remembers its last
-    batch, so a batch that is replayed after a stop adds nothing twice. An upload must be in ``queue`` before its file
-    lands.
+    ``folder`` keeps the progress and the lasting tables ``arrivals``, ``findings`` and ``outcomes``. Each remembers its
+    last batch, so a batch that is replayed after a stop adds nothing twice. A file that lands before ``queue`` lists
+    its upload goes with the first batch after that.
     """
     spark = queue.sparkSession
-    findings, outcomes = Table(spark, f"{folder}/findings"), Table(spark, f"{folder}/outcomes")
+    arrivals, findings, outcomes = (Table(spark, f"{folder}/{name}") for name in ("arrivals", "findings", "outcomes"))
 
     def handle_batch(arrived: DataFrame, batch_id: int) -> None:
         if outcomes.has_batch(batch_id):
             return
+        if not arrivals.has_batch(batch_id):
+            arrivals.append(arrived.hint("rebalance"), batch_id)
         unreported = queue.join(outcomes.read(), "upload_id", "left_anti") if outcomes.exists() else queue
-        uploads = expected_files(_in_batch(unreported, arrived, landing), feeds)
+        uploads = expected_files(_landed(unreported, arrivals.read(), landing), feeds)
         deliveries = read_deliveries(uploads, landing).matched_by_name()
         found = detail_report(find_violations(deliveries.data_rows(), feeds, rulebook))
-        if not findings.has_batch(batch_id):
+        if findings.has_batch(batch_id):
+            # The queue may list more uploads now than when the batch was first tried.
+            findings.append(attach(found, findings.read().select("upload_id").distinct(), "left_anti"))
+        else:
             found = findings.append(found, batch_id)
         outcomes.append(_outcomes(deliveries, found), batch_id)
 
@@ -57,8 +63,8 @@ def _arrivals(spark: SparkSession, landing: str) -> DataFrame:
     return files.selectExpr("try_cast(substring_index(_metadata.file_name, '.', 1) AS BIGINT) AS upload_id")
 
 
-def _in_batch(unreported: DataFrame, arrived: DataFrame, landing: str) -> DataFrame:
-    """The uploads that a batch names, and those with an empty file, which starts a batch but has no row in it."""
+def _landed(unreported: DataFrame, arrived: DataFrame, landing: str) -> DataFrame:
+    """The uploads that the stream named, and those with an empty file, which starts a batch but has no row in it."""
     named = unreported.select("upload_id", landed_name().alias("file_name"))
     empty = find_landed(named, Folder(unreported.sparkSession, landing).uri).where("n_bytes = 0")
     return unreported.join(empty.select("upload_id").union(arrived), "upload_id", "left_semi")

@@ -66,6 +66,25 @@ def test_each_file_is_reported_once_across_runs_and_stops(spark, tmp_path):
     assert_same_rows(findings.groupBy("upload_id").count(), [(1, 20), (2, 20)])
 
 
+def test_a_file_that_lands_before_its_upload_is_listed_is_not_lost(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def run(*listed):
+        queue = frame(spark, [(number, "Acme", "billing", "a.csv") for number in listed], SCHEMAS["import_queue"])
+        return ingest_new_files(queue, [golden.FEED], golden.RULEBOOK, str(landing), str(tmp_path / "out"))
+
+    for number in (1, 2, 3):
+        (landing / f"{number}.csv").write_bytes(golden.TEXT.encode())
+    with stopping_after_commit_to("findings"):
+        run(1)
+    run(1, 2)
+    (landing / "4.csv").write_bytes(golden.TEXT.encode())
+    expected = [(number, 20) for number in (1, 2, 3, 4)]
+    assert_same_rows(run(1, 2, 3, 4).select("upload_id", "n_findings"), expected)
+    assert_same_rows(Table(spark, str(tmp_path / "out" / "findings")).read().groupBy("upload_id").count(), expected)
+
+
 def test_status_survives_repeats_late_updates_and_a_stop(spark, tmp_path):
     def run(*updates):
         rows = [(number, 1, status, datetime(year, 1, 1), datetime(2025, 1, 1)) for number, status, year in updates]
