@@ -162,8 +162,8 @@ def _needs_check(cell: Cell) -> Column:
     is_short = F.octet_length(value).between(rule["required"].cast("int"), rule["max_length"])
     plainly_passes = (
         F.when(rule["max_length"].isNotNull(), is_short)
-        .when(rule["allowed"].isNotNull(), F.try_element_at(rule["allowed"], value))
         .when(rule["is_numeric"], value.rlike(EVERYDAY_NUMBER))
+        .otherwise(F.try_element_at(rule["allowed"], value))
     )
     return ~plainly_passes.eqNullSafe(True) & cell.slots.is_sent(rule["slot"], F.size("cells"))
 
