@@ -153,15 +153,15 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 def _consistent_passages(matches: DataFrame, min_consistency: float) -> DataFrame:
     """Join the windows that line up. A passage is no longer than its item, and lists the item's places as ``covered``.
 
-    Consistency is the number of different slot values, on the side that has fewer, per different pair of values.
+    Consistency is the share of its different pairs of old and new slot value that share neither with another pair.
     """
     fillings = F.expr("zip_with(tokens, doc_tokens, (old, new) -> struct(lower(old) AS old, lower(new) AS new))")
     slots = F.filter(fillings, lambda _, place: F.get("template", place).isin(*PLACEHOLDERS))
     places = F.expr("sequence(start, start + width - 1) AS covered")
     windows = matches.select(*_PAIR, F.expr("doc_start - start AS shift"), places, slots.alias("slots")).distinct()
     passages = windows.groupBy(*_PAIR, "shift").agg(_union("covered"), _union("slots"))
-    n_values = F.least(F.size(F.array_distinct("slots.old")), F.size(F.array_distinct("slots.new")))
-    consistent = passages.where(n_values >= min_consistency * F.size("slots"))
+    one_to_one = F.expr("filter(slots, own -> size(filter(slots, s -> s.old = own.old OR s.new = own.new)) = 1)")
+    consistent = passages.where(F.size(one_to_one) >= min_consistency * F.size("slots"))
     return consistent.withColumn("is_altered", F.exists("slots", lambda slot: slot.old != slot.new))
 
 
