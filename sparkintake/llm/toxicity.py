@@ -15,7 +15,7 @@ from sparkintake.llm import arrays, frames
 from sparkintake.llm import clause_grammar as grammar
 from sparkintake.storage import materialize
 
-STEM_LETTERS = 5
+STEM_LENGTHS = (4, 5, 6)
 MAX_TERMS = 50_000
 MAX_PATTERNS = 100_000
 
@@ -104,15 +104,18 @@ def tokenize(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return tokens.dictionary_encode(), arrays.owners(np.searchsorted(starts, offsets))
 
 
-def _stems(words: pa.Array) -> pa.Array:
-    """The first letters of each word and a *; null for a word that has no more letters than those."""
-    stems = pc.utf8_replace_slice(words, STEM_LETTERS, np.iinfo(np.int32).max, "*")
-    return pc.if_else(pc.greater(pc.utf8_length(words), STEM_LETTERS), stems, None)
+def _forms(words: pa.Array) -> Iterator[pa.Array]:
+    """The words, and their stems of each length: the first letters and a *, or null if a word has no more."""
+    yield words
+    lengths = pc.utf8_length(words)
+    for length in STEM_LENGTHS:
+        stems = pc.utf8_replace_slice(words, length, np.iinfo(np.int32).max, "*")
+        yield pc.if_else(pc.greater(lengths, length), stems, None)
 
 
 def _places(words: pa.Array, terms: pa.Array) -> np.ndarray:
     """The first of the terms that matches each word, whole or by its stem; beyond the last if none does."""
-    return np.minimum(*(pc.index_in(form, terms).fill_null(len(terms)).to_numpy() for form in (words, _stems(words))))
+    return np.min([pc.index_in(form, terms).fill_null(len(terms)).to_numpy() for form in _forms(words)], axis=0)
 
 
 class ClauseMatcher:
@@ -147,15 +150,16 @@ class ClauseMatcher:
 def _learn_insults(examples: DataFrame, max_terms: int) -> list[str]:
     """The terms that are the surest sign of toxicity in at least one toxic document.
 
-    Sureness is the lower Wilson bound of the toxic share among a term's documents. Taking only each document's surest
-    term leaves out the innocent words that merely stand beside an insult in a text that was copied often.
+    Sureness is the lower Wilson bound of the toxic share among a term's documents, and the longer term wins a tie.
+    Taking only each document's surest term leaves out the innocent words beside an insult in an often copied text.
     """
     counts = examples.mapInArrow(_count_terms, "term string, n_toxic long, n long").groupBy("term")
     n_toxic, n, z = F.col("n_toxic"), F.col("n"), CONFIDENCE_Z
     frequent = counts.agg(F.sum(n_toxic).alias("n_toxic"), F.sum(n).alias("n")).where(n_toxic >= MIN_TOXIC_DOCS)
     sureness = (n_toxic + z * z / 2 - z * F.sqrt(n_toxic * (1 - n_toxic / n) + z * z / 4)) / (n + z * z)
-    ranked = frequent.where(sureness >= MIN_PRECISION).orderBy(sureness.desc(), "term").limit(max_terms)
-    candidates = examples.sparkSession.sparkContext.broadcast([row.term for row in ranked.collect()])
+    n_letters = F.length(F.rtrim("term", F.lit("*")))
+    ranked = frequent.where(sureness >= MIN_PRECISION).orderBy(sureness.desc(), n_letters.desc(), "term")
+    candidates = examples.sparkSession.sparkContext.broadcast([row.term for row in ranked.take(max_terms)])
 
     def surest(texts: pa.Array) -> list[np.ndarray]:
         terms, (tokens, text_of) = pa.array(candidates.value, pa.large_string()), tokenize(texts)
@@ -172,9 +176,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in arrays.text_slices(batch["text"], 3 * BATCH_BYTES):
             (tokens, text_of), is_toxic = tokenize(batch["text"][part]), np.asarray(batch["toxic"][part])
-            words, stems = tokens.indices.to_numpy(), _stems(tokens.dictionary).dictionary_encode("encode")
-            for terms, numbers in ((tokens.dictionary, words), (stems.dictionary, stems.indices.to_numpy()[words])):
-                pairs = np.sort(text_of << 32 | numbers)
+            for form in (form.dictionary_encode("encode") for form in _forms(tokens.dictionary)):
+                terms, pairs = form.dictionary, np.sort(text_of << 32 | form.indices.take(tokens.indices).to_numpy())
                 text, term = np.divmod(pairs[arrays.run_offsets(pairs)[:-1]], 1 << 32)
                 n_toxic, n = (np.bincount(found, minlength=len(terms)) for found in (term[is_toxic[text]], term))
                 yield pa.record_batch({"term": terms.cast(pa.string()), "n_toxic": n_toxic, "n": n}).drop_null()
