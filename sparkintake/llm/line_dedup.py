@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping
+from functools import partial
 from hashlib import sha256
 from itertools import chain, pairwise
 
@@ -28,7 +29,9 @@ PROBES = 4
 SEGMENT_WORDS = 1 << 15
 MAX_FILTER_BYTES = 128 * MEGABYTE
 LINES_PER_LOCAL_FILTER = 1 << 21
+BATCH_BYTES = MEGABYTE
 
+_DIGESTS = pa.list_(pa.binary())
 _FILTERS = "segment long, pair binary"
 _CLEANED = pa.struct({"text": pa.string(), "n_lines": pa.int64(), "n_dropped": pa.int64()})
 
@@ -52,10 +55,8 @@ def drop_repeated_lines(
     """
     if min_docs < 2:
         raise ValueError("min_docs must be at least 2")
-    digested = frames.with_text_results(
-        frames.ids_and_texts(docs), "digests array<binary>", lambda texts: [_digests(texts, min_chars)], 4 * MEGABYTE
-    )
-    lines = digested.selectExpr("doc_id", "xxhash64(text) AS version", "explode(digests) AS digest")
+    texts = frames.ids_and_texts(docs).selectExpr("doc_id", "xxhash64(text) AS version", "binary(text) AS text")
+    lines = texts.mapInArrow(partial(_digest_lines, min_chars), "doc_id long, version long, digest binary")
     suspects = _suspects(materialize(lines, "lines"), max_filter_bytes)
     counted = suspects.groupBy("digest").agg(F.count_distinct("doc_id").alias("n_docs"), F.min("doc_id").alias("first"))
     keeper = F.when(F.lit(keep_first), F.col("first")).alias("keeper")
@@ -67,15 +68,16 @@ def _key(line: bytes) -> bytes:
     return line.strip().lower()
 
 
-def _digests(texts: pa.Array, min_chars: int) -> pa.Array:
-    """The digests of each text's distinct keys."""
+def _digest_lines(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row, with the ``digest`` in place of the text, for each distinct key of each text."""
 
     def is_long_enough(key: bytes) -> bool:
         return len(key) >= 4 * min_chars or len(key.decode()) >= min_chars
 
-    keys = (set(map(_key, text.split(b"\n"))) for text in texts.cast(pa.large_binary()).to_pylist())
-    digests = [sorted(sha256(key).digest() for key in text if is_long_enough(key)) for text in keys]
-    return pa.array(digests, pa.list_(pa.binary()))
+    for part in (batch[rows] for batch in batches for rows in arrays.text_slices(batch["text"], BATCH_BYTES)):
+        keys = (dict.fromkeys(map(_key, text.split(b"\n"))) for text in part["text"].to_pylist())
+        digests = pa.array(([sha256(key).digest() for key in filter(is_long_enough, own)] for own in keys), _DIGESTS)
+        yield part.drop_columns("text").take(digests.value_parent_indices()).append_column("digest", digests.flatten())
 
 
 def _suspects(lines: DataFrame, max_filter_bytes: int) -> DataFrame:
@@ -166,7 +168,7 @@ def _clean(docs: DataFrame, suspects: DataFrame, repeated: DataFrame) -> DataFra
     @F.arrow_udf("text string, n_lines long, n_dropped long")
     def cleaned(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for ids, texts, keepers in batches:
-            for part in arrays.text_slices(texts, 4 * MEGABYTE):
+            for part in arrays.text_slices(texts, BATCH_BYTES):
                 known = (dict(pairs) if pairs else shared.value for pairs in keepers[part].to_pylist())
                 yield pa.array(map(_clean_text, ids[part].to_pylist(), texts[part].to_pylist(), known), _CLEANED)
 
