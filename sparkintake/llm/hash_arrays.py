@@ -7,8 +7,6 @@ lookups, whatever the table's size. Rows repeat a lot, so an entry holds only th
 
 from __future__ import annotations
 
-import os
-import tempfile
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -17,14 +15,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
-import xxhash
-from pyspark import SparkFiles
 
 from sparkintake.llm import arrays
 from sparkintake.storage import open_in_task, publish_in_task
 
 ENTRIES_PER_BUCKET = 16
 MAX_MAPPED_SHARDS = 4096
+MAX_COPIED_BYTES = 64 << 20
 
 _ARRAYS = ["bucket_starts", "keys", "row_numbers", "rows"]
 
@@ -76,10 +73,14 @@ class HashTable:
 
 
 class MappedTable:
-    """A table as a task reads it. Shards are mapped on demand, and all workers of a machine share their pages."""
+    """A table as a task reads it. Shards are mapped on demand, and all workers of a machine share their pages.
+
+    Only a mounted file can be mapped. From any other store, shards are fetched into a bounded cache, which is slower.
+    """
 
     def __init__(self, table: HashTable):
         self._table, self._files, self._shards = table, open_in_task(table.folder), {}
+        self._is_mounted = isinstance(self._files.base_fs, pyarrow.fs.LocalFileSystem)
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each hash, or zeros."""
@@ -116,22 +117,18 @@ class MappedTable:
     def _shard(self, shard: int) -> list[np.ndarray]:
         """The arrays of a shard; none if no hash fell into it."""
         if shard not in self._shards:
-            if len(self._shards) == MAX_MAPPED_SHARDS:
+            while self._shards and (len(self._shards) >= MAX_MAPPED_SHARDS or self._copied_bytes() > MAX_COPIED_BYTES):
                 self._shards.popitem()
-            name, self._shards[shard] = self._table.file_name(shard), []
-            if self._files.get_file_info(name).is_file:
-                with pa.memory_map(self._local_path(name)) as file:
-                    batch = pa.ipc.open_file(file.read_buffer()).get_batch(0)
-                self._shards[shard] = [column.flatten().to_numpy() for column in batch.columns]
+            self._shards[shard] = self._load(self._table.file_name(shard))
         return self._shards[shard]
 
-    def _local_path(self, name: str) -> str:
-        """Only a mounted file can be mapped, so one in an object store is first copied to the executor's own folder."""
-        if isinstance(self._files.base_fs, pyarrow.fs.LocalFileSystem):
-            return self._files.base_path + name
-        path = os.path.join(SparkFiles.getRootDirectory(), f"{xxhash.xxh64_hexdigest(self._table.folder)}-{name}")
-        if not os.path.exists(path):
-            with tempfile.NamedTemporaryFile(dir=os.path.dirname(path), delete=False) as draft:
-                pyarrow.fs.copy_files(name, draft.name, source_filesystem=self._files)
-            os.replace(draft.name, path)
-        return path
+    def _load(self, name: str) -> list[np.ndarray]:
+        if not self._files.get_file_info(name).is_file:
+            return []
+        file = pa.memory_map(self._files.base_path + name) if self._is_mounted else self._files.open_input_file(name)
+        with file:
+            batch = pa.ipc.open_file(file.read_buffer()).get_batch(0)
+        return [column.flatten().to_numpy() for column in batch.columns]
+
+    def _copied_bytes(self) -> int:
+        return 0 if self._is_mounted else sum(array.nbytes for stored in self._shards.values() for array in stored)

@@ -8,11 +8,13 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyarrow.fs import SubTreeFileSystem
 from pyspark.sql import functions as F
 
-from sparkintake.llm import arrays, queries
+from sparkintake.llm import arrays, hash_arrays, queries
 from sparkintake.llm.hash_arrays import HashTable, MappedTable
 from sparkintake.llm.kneser_ney import FALLBACK_DISCOUNTS, LanguageModel, score_documents, train_language_model
+from sparkintake.storage import open_in_task
 from tests.llm import corpus
 from tests.support.helpers import plan_of, rows_of
 
@@ -101,8 +103,11 @@ def test_empty_tables_train_and_score(spark, tmp_path):
     assert rows_of(score_documents(corpus.documents(spark, [(1, "a b")]), model)) == [(1, "a b", 3, 0, 0.0, 0.0, 1.0)]
 
 
-@pytest.mark.parametrize("key_bits", [32, 64])
-def test_a_mapped_table_finds_what_was_stored_and_nothing_else(tmp_path, key_bits):
+@pytest.mark.parametrize(("key_bits", "is_mounted"), [(32, True), (64, True), (32, False)])
+def test_a_table_finds_what_was_stored_and_nothing_else(tmp_path, monkeypatch, key_bits, is_mounted):
+    if not is_mounted:
+        store = SubTreeFileSystem(tmp_path.name, open_in_task(f"file:{tmp_path.parent}"))
+        monkeypatch.setattr(hash_arrays, "open_in_task", lambda _: store)
     hashes = np.sort(arrays.mix(np.arange(20_000, dtype=np.uint64)))
     table, stored = HashTable(f"file:{tmp_path}", "table", 1, 1, key_bits), hashes[100:9000:2]
     table.write_shard(stored, [np.arange(1, len(stored) + 1)])
