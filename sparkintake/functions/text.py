@@ -52,12 +52,6 @@ def split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, SEPARATOR))
 
 
-def count_cells(line: Column) -> Column:
-    """The size of ``split_cells``, found without splitting a line that has no quotes."""
-    separators = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(SEPARATOR)))
-    return F.when(line.contains('"'), F.size(_cells_as_written(line))).otherwise(separators + 1)
-
-
 def _cells_as_written(line: Column) -> Column:
     next_cell = F.lit(f"{SEPARATOR}({ENCLOSED_CELL}|[^{SEPARATOR}]*+)")
     return F.regexp_extract_all(F.concat(F.lit(SEPARATOR), line), next_cell)

@@ -13,14 +13,7 @@ from sparkintake.operators.rules import find_violations
 from sparkintake.plans import by_catalog
 from sparkintake.queries.export import Export
 from sparkintake.sinks.text_copies import write_utf8_copies
-from sparkintake.sources.deliveries import (
-    CSV,
-    WORKBOOK,
-    expected_files,
-    inspect_deliveries,
-    kind_by_extension,
-    read_deliveries,
-)
+from sparkintake.sources.deliveries import CSV, WORKBOOK, expected_files, kind_by_extension, read_deliveries
 from sparkintake.sources.records import assemble_records
 from sparkintake.vocabulary import BILLING_CELLS
 
@@ -31,21 +24,21 @@ _CELL = ("upload_id", "line_no", "position", "column_name", "value")
 def line_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every CSV file, decoded, with its physical line number."""
     uploads, landing = _land(Export(spark, folder), [CSV])
-    return inspect_deliveries(uploads, landing).lines().select("upload_id", "line_no", "text")
+    return read_deliveries(uploads, landing, split=False).lines().select("upload_id", "line_no", "text")
 
 
 def csv_scan_header(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of the CSV files that have a header, named by its header cell."""
     export = Export(spark, folder)
     uploads, landing = _land(export, [CSV], export.feeds())
-    return inspect_deliveries(uploads.where(_HAS_HEADER), landing).data_cells().select(*_CELL)
+    return read_deliveries(uploads.where(_HAS_HEADER), landing).named_cells().select(*_CELL)
 
 
 def csv_scan_headerless(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of the CSV files that have no header, named from the feed's layout."""
     export = Export(spark, folder)
     uploads, landing = _land(export, [CSV], export.feeds())
-    return inspect_deliveries(uploads.where("NOT has_header"), landing).named_by_layout().data_cells().select(*_CELL)
+    return read_deliveries(uploads.where("NOT has_header"), landing).named_by_layout().named_cells().select(*_CELL)
 
 
 def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +51,7 @@ def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
 def csv_scan_multiline(spark: SparkSession, folder: str) -> DataFrame:
     """Write the CSV files as records whose quoted cells may span lines, and describe each record."""
     export = Export(spark, folder)
-    deliveries = read_deliveries(*_land(export, [CSV]))
+    deliveries = read_deliveries(*_land(export, [CSV]), split=False)
     records = export.new_table("records").append(assemble_records(deliveries.lines()))
     return records.selectExpr(
         "upload_id",
@@ -73,14 +66,14 @@ def csv_scan_multiline(spark: SparkSession, folder: str) -> DataFrame:
 def charset_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Decode each CSV file by its real encoding, and list the characters beyond ASCII that it holds."""
     uploads, landing = _land(Export(spark, folder), [CSV])
-    return columns.special_characters(inspect_deliveries(uploads, landing).lines())
+    return columns.special_characters(read_deliveries(uploads, landing, split=False).lines())
 
 
 def charset_transcode(spark: SparkSession, folder: str) -> DataFrame:
     """Write a UTF-8 copy of each CSV file, and give its real encoding and the copy's size and SHA-256."""
     export = Export(spark, folder)
-    deliveries = read_deliveries(*_land(export, [CSV]))
-    copies = write_utf8_copies(deliveries.text_blocks(), export.new_folder("utf8-copies"))
+    deliveries = read_deliveries(*_land(export, [CSV]), split=False)
+    copies = write_utf8_copies(deliveries.files, deliveries.lines(), export.new_folder("utf8-copies"))
     return deliveries.files.select("upload_id", "encoding").join(copies, "upload_id")
 
 
@@ -89,7 +82,7 @@ def xlsx_scan(spark: SparkSession, folder: str) -> DataFrame:
     export = Export(spark, folder)
     deliveries = read_deliveries(*_land(export, [WORKBOOK]))
     export.new_reports().save("unreadable", deliveries.files.where("NOT readable").select("upload_id", "stored_name"))
-    return deliveries.data_cells().select(*_CELL)
+    return deliveries.named_cells().select(*_CELL)
 
 
 def conform_by_name(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,4 +156,4 @@ def _land(export: Export, kinds: Sequence[str], feeds: Sequence[Feed] = ()) -> t
 
 
 def _described_files(export: Export, kinds: Sequence[str]) -> DataFrame:
-    return inspect_deliveries(*_land(export, kinds, export.feeds())).matched_by_name().files
+    return read_deliveries(*_land(export, kinds, export.feeds())).matched_by_name().files

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -65,6 +65,18 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str | None]) -> SparkSession:
+    """A copy of the session with some settings changed, which leaves jobs running in other threads as they are."""
+    chosen = {name: value for name, value in settings.items() if value is not None}
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), chosen)
+
+
+def in_session(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """The same rows, as the start of queries that run under another session's settings."""
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, frame._jdf.queryExecution().analyzed()), spark)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Submit jobs that do not depend on each other at once, and return their results in order."""
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:

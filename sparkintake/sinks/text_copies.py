@@ -9,19 +9,17 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sparkintake.storage import Folder, materialize, open_in_task, publish_in_task
 
 
-def write_utf8_copies(blocks: DataFrame, folder: str) -> DataFrame:
-    """Write ``<upload_id>.csv`` for each file in ``Deliveries.text_blocks``, every line followed by one LF.
+def write_utf8_copies(files: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+    """Write ``<upload_id>.csv`` for each of the ``files`` from its numbered ``lines``, each followed by one LF.
 
-    Returns each copy's ``n_lines``, ``n_bytes`` and ``sha256``. Blocks are decoded and joined in parallel. One file and
-    one digest can only be made in order, so the finished pieces of a file then stream through one task, which holds
-    just a batch of them at a time.
+    Returns each copy's ``n_lines``, ``n_bytes`` and ``sha256``. Lines are decoded in parallel. One file and one digest
+    can only be made in order, so the lines of a file then stream through one task, a batch at a time.
     """
-    copies = Folder(blocks.sparkSession, folder)
+    copies = Folder(files.sparkSession, folder)
     copies.create()
     uri = copies.uri
 
@@ -33,11 +31,11 @@ def write_utf8_copies(blocks: DataFrame, folder: str) -> DataFrame:
             publish_in_task(target, f"{upload_id}.csv", tally.watch(row["piece"] for row in rows_of_file))
             yield pa.RecordBatch.from_pylist([{"upload_id": upload_id, **tally.result()}])
 
-    piece = F.array_join(F.array_append("lines", ""), "\n").cast("binary")
     written = (
-        blocks.select("upload_id", "block", piece.alias("piece"))
+        lines.selectExpr("upload_id", "line_no", r"binary(text || '\n') AS piece")
+        .union(files.selectExpr("upload_id", "0", "binary('')"))
         .repartition("upload_id")
-        .sortWithinPartitions("upload_id", "block")
+        .sortWithinPartitions("upload_id", "line_no")
         .mapInArrow(write, "upload_id bigint, n_lines bigint, n_bytes bigint, sha256 string")
     )
     return materialize(written, "copies")

@@ -1,20 +1,24 @@
 """Reading the files of a set of uploads from a landing folder, whatever their formats, encodings and headers.
 
-The files are first described block by block. That description holds all that is known of a file beside each of its
-blocks, so a line gets its number, feed and header from the block it is read with, and needs no join.
+Each file is read and split once, into a saved table of rows. A second, small table describes the files block by block,
+and gives each row its number and its feed. All checks, reports and loads derive from those two tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkintake.catalog.model import Feed, with_feed_settings
-from sparkintake.functions.text import count_cells, extension, look_up, split_cells
-from sparkintake.session import task_count
+from sparkintake.functions.text import extension, look_up
+from sparkintake.operators.skew import attach, fits_broadcast
+from sparkintake.session import run_together, task_count
 from sparkintake.sources import landing, text_files, workbooks
 from sparkintake.storage import Folder, materialize
 
@@ -42,12 +46,11 @@ _HEADER_POSITIONS = """
 
 @dataclass(frozen=True)
 class Deliveries:
-    """The files found for some uploads. ``blocks`` repeats each file's columns for each of its blocks."""
+    """The files found for some uploads. ``blocks`` repeats each file's columns, but its header, for each block."""
 
     blocks: DataFrame
-    folder_uri: str
-    n_text_tasks: int
-    has_workbooks: bool
+    text_lines: DataFrame
+    sheet_rows: DataFrame | None
 
     @property
     def files(self) -> DataFrame:
@@ -56,10 +59,10 @@ class Deliveries:
         That is ``n_bytes``, ``readable``, ``encoding``, ``has_bom``, ``first_invalid_line``, ``width``, ``header``
         (null without one) and ``n_lines``, which counts the lines below the header.
         """
-        return self.blocks.where("block = 0").drop("block", "block_end", "lines_before", "sheet_rows")
+        return self.blocks.where("block = 0").drop("source", "block", "shift")
 
     def where(self, condition: Column | str) -> Deliveries:
-        """Only the files that meet a condition on the columns of ``files``. The others are not opened again."""
+        """Only the files that meet a condition on the columns of ``files`` other than ``header``."""
         return replace(self, blocks=self.blocks.where(condition))
 
     def of(self, uploads: DataFrame) -> Deliveries:
@@ -75,34 +78,43 @@ class Deliveries:
         names = "transform(sequence(0, width - 1), slot -> map_from_entries(layout)[slot])"
         return replace(self, blocks=self.blocks.withColumn("header", F.expr(f"coalesce(header, {names})")))
 
-    def text_blocks(self) -> DataFrame:
-        """Every block of the CSV files, with its file's columns and its decoded ``lines``."""
-        return text_files.read_blocks(self.blocks.where(_IS_CSV), self.folder_uri, self.n_text_tasks)
-
     def lines(self) -> DataFrame:
-        """Every line of the CSV files, with its file's columns, ``line_no`` and ``text``."""
-        return _numbered(self.text_blocks(), "lines", "text")
+        """Every line of CSV files that were read unsplit, with its file's columns, ``line_no`` and ``text``."""
+        return self._numbered_lines().withColumn("text", text_files.settled_cells(F.col("line_no"))[0])
 
     def data_rows(self) -> DataFrame:
         """The lines and sheet rows below the header that are as wide as their file, each with its ``cells``."""
-        # A generator of one element keeps the filter on the cells from splitting each line a second time.
-        split = self._lines_below_header().withColumn("cells", F.explode(F.array(split_cells(F.col("text")))))
-        rows = split.where("size(cells) = width").drop("text")
-        if self.has_workbooks:
-            rows = rows.unionByName(_numbered(self.blocks.where(_IS_WORKBOOK), "sheet_rows", "cells"))
-        return rows
+        columns = [*self.files.drop("header").columns, "line_no", "cells"]
+        lines = self._numbered_lines().where("line_no > int(has_header) AND (n_cells = width OR line_no = 1)")
+        rows = lines.withColumn("cells", text_files.settled_cells(F.col("line_no"))).select(*columns)
+        if self.sheet_rows is None:
+            return rows
+        sheets = self.files.where(f"readable AND {_IS_WORKBOOK}").withColumn("source", F.col("file_name"))
+        return rows.union(workbooks.fill_gaps(_described(self.sheet_rows, sheets, ["source"])).select(*columns))
 
     def ragged_lines(self) -> DataFrame:
         """The lines that are not as wide as their file, with their ``n_cells``."""
-        return self._lines_below_header().withColumn("n_cells", count_cells(F.col("text"))).where("n_cells <> width")
+        return self._numbered_lines().where("line_no > 1 AND n_cells <> width")
 
     def data_cells(self) -> DataFrame:
-        """One row per cell of each data row, with its ``position``, header cell (``column_name``) and ``value``."""
-        cells = self.data_rows().selectExpr("*", "posexplode(cells) AS (position, value)")
+        """One row per cell of each data row, with its ``position`` and ``value``."""
+        return self.data_rows().selectExpr("*", "posexplode(cells) AS (position, value)")
+
+    def named_cells(self) -> DataFrame:
+        """``data_cells``, each with its header cell as ``column_name``."""
+        rows = attach(self.data_rows(), self.files.select("upload_id", "header"))
+        cells = rows.selectExpr("*", "posexplode(cells) AS (position, value)")
         return cells.withColumn("column_name", F.get("header", "position"))
 
-    def _lines_below_header(self) -> DataFrame:
-        return self.lines().where("line_no > int(has_header)")
+    def _numbered_lines(self) -> DataFrame:
+        lines = _described(self.text_lines, self.blocks, ["source", "block"])
+        return lines.withColumn("line_no", F.expr("place + shift"))
+
+
+def _described(rows: DataFrame, descriptions: DataFrame, on: list[str]) -> DataFrame:
+    """Join rows to their block or sheet. Both are of bounded size, so no key is hot if the rows must be shuffled."""
+    narrow = descriptions.drop("header")
+    return rows.join(F.broadcast(narrow) if fits_broadcast(narrow) else narrow, on)
 
 
 def kind_by_extension() -> Column:
@@ -117,53 +129,59 @@ def expected_files(uploads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return with_feed_settings(named, feeds).withColumn("kind", kind_by_extension())
 
 
-def inspect_deliveries(uploads: DataFrame, folder: str) -> Deliveries:
-    """Describe the files of ``expected_files`` without saving the result, for a caller that uses it only once.
+def read_deliveries(uploads: DataFrame, folder: str, split: bool = True) -> Deliveries:
+    """Read the files of ``expected_files`` once, and save their rows and descriptions. They are never opened again.
 
-    Uploads without a file in the landing folder are left out, and files whose ``kind`` is null are not opened.
+    Uploads without a file in the landing folder are left out, and files whose ``kind`` is null are not read. A file
+    that is replaced or removed meanwhile is left out too, so it waits for the next run and affects no other.
+    Unless lines are ``split`` into cells, only ``Deliveries.lines`` and the files' encodings are of use.
     """
-    spark = uploads.sparkSession
-    uri = Folder(spark, folder).uri
+    uri = Folder(uploads.sparkSession, folder).uri
     landed = materialize(landing.find_landed(uploads, uri), "landed")
-    bytes_by_kind = dict(landed.groupBy("kind").sum("n_bytes").collect())
-
-    n_text_tasks = task_count(spark, bytes_by_kind.get(CSV, 0))
-    blocks = (
-        text_files.describe_blocks(landed.where(_IS_CSV), uri, n_text_tasks)
-        .withColumn("first_row", F.when(F.col("n_lines") > 0, split_cells(F.col("first_line"))))
-        .unionByName(landed.where("kind IS NULL").withColumn("block", F.lit(0)), allowMissingColumns=True)
-    )
-    if WORKBOOK in bytes_by_kind:
-        n_tasks = task_count(spark, bytes_by_kind[WORKBOOK] * _WORKBOOK_EFFORT)
-        sheets = workbooks.read_sheets(landed.where(_IS_WORKBOOK), uri, n_tasks)
-        blocks = sheets.unionByName(blocks, allowMissingColumns=True)
-    return Deliveries(_with_headers(blocks), uri, n_text_tasks, has_workbooks=WORKBOOK in bytes_by_kind)
-
-
-def read_deliveries(uploads: DataFrame, folder: str) -> Deliveries:
-    """``inspect_deliveries``, with the description saved. Workbooks are then never opened again."""
-    deliveries = inspect_deliveries(uploads, folder)
-    return replace(deliveries, blocks=materialize(deliveries.blocks, "blocks"))
+    while True:
+        try:
+            return _read_landed(landed, uri, split)
+        except (PySparkException, Py4JJavaError):
+            remaining = materialize(landing.unchanged_files(landed, uri), "landed")
+            if remaining.count() == landed.count():
+                raise
+            landed = remaining
+
+
+def _read_landed(landed: DataFrame, uri: str, split: bool) -> Deliveries:
+    spark = landed.sparkSession
+
+    def save_lines() -> DataFrame:
+        names = landed.where(f"{_IS_CSV} AND n_bytes > 0").select("file_name").distinct().toLocalIterator()
+        return text_files.save_lines(spark, uri, (row.file_name for row in names), split)
+
+    def save_sheets() -> DataFrame | None:
+        books = landed.where(_IS_WORKBOOK)
+        if (n_bytes := books.agg(F.sum("n_bytes")).first()[0]) is None:
+            return None
+        return materialize(workbooks.read_sheets(books, uri, task_count(spark, n_bytes * _WORKBOOK_EFFORT)), "sheets")
+
+    lines, sheets = run_together(spark, save_lines, save_sheets)
+    steady = landing.unchanged_files(landed, uri)
+    parts = [text_files.describe_blocks(lines, steady.where(_IS_CSV), uri), landed.where("kind IS NULL")]
+    if sheets is not None:
+        parts.append(workbooks.describe_sheets(sheets, steady.where(_IS_WORKBOOK)))
+    blocks = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+    return Deliveries(materialize(_with_headers(blocks.fillna(0, ["block"])), "blocks"), lines, sheets)
 
 
 def _with_headers(blocks: DataFrame) -> DataFrame:
-    """Describe each file from its ``first_row``, which is null if the file could not be read."""
+    """Describe each file from the ``first_row`` of its first block. Its ``width`` is null if it could not be read."""
+    whole_file = Window.partitionBy("upload_id").orderBy("block")
     return (
         blocks.withColumn("has_header", F.expr(f"kind <=> '{WORKBOOK}' OR coalesce(has_header, true)"))
         .withColumns(
             {
-                "readable": F.expr("first_row IS NOT NULL"),
-                "width": F.array_size("first_row"),
+                "readable": F.expr("width IS NOT NULL"),
                 "header": F.expr("IF(has_header, first_row, NULL)"),
-                "n_lines": F.expr("IF(first_row IS NOT NULL, n_lines - int(has_header), NULL)"),
+                "n_lines": F.expr("IF(width IS NOT NULL, n_lines - int(has_header), NULL)"),
             }
         )
-        .withColumn("header_positions", F.expr(_HEADER_POSITIONS))
-        .drop("first_line", "first_row")
+        .withColumn("header_positions", F.first(F.expr(_HEADER_POSITIONS)).over(whole_file))
+        .drop("first_row")
     )
-
-
-def _numbered(blocks: DataFrame, lines: str, line: str) -> DataFrame:
-    """One row per element of the blocks' array column ``lines``, as ``line``, with its ``line_no``."""
-    exploded = blocks.selectExpr("*", f"posexplode({lines}) AS (place, {line})")
-    return exploded.withColumn("line_no", F.expr("lines_before + place + 1")).drop("place", "lines", "sheet_rows")

@@ -9,17 +9,21 @@ Files that lie under other names are found too if the queue has a column ``file_
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkintake.functions.text import extension
 from sparkintake.storage import Folder, open_in_task, publish_in_task
 
-# A step up, something that reads as a URI scheme, or a control character.
-_UNSAFE_PATH = r"(^|[/\\])\.\.([/\\]|\z)|^[^/]*:|[\x00-\x1f]"
+# A step up or in place, a colon, which Hadoop takes for the end of a URI scheme, or a control character.
+_UNSAFE_PATH = r"(^|[/\\])\.\.?([/\\]|\z)|[:\x00-\x1f]"
+_FILE_FACTS = pa.struct({"n_bytes": pa.int64(), "changed": pa.int64(), "has_bom": pa.bool_()})
 
 
 def landed_name() -> Column:
@@ -53,18 +57,38 @@ def land(files: DataFrame, folder: str) -> None:
 
 
 def find_landed(uploads: DataFrame, folder_uri: str) -> DataFrame:
-    """Keep the uploads whose file is in the folder, by its ``file_name``, and add its size, ``n_bytes``.
+    """Keep the uploads whose file is in the folder, by its ``file_name``; add ``n_bytes``, ``changed`` and ``has_bom``.
 
     Tasks look each file up by its name. Nothing lists the folder, so it does not matter how many others it holds.
     """
 
-    @F.arrow_udf("bigint")
-    def file_size(names: pa.Array) -> pa.Array:
-        return pa.array([file.size for file in open_in_task(folder_uri).get_file_info(names.to_pylist())], pa.int64())
+    @F.arrow_udf("n_bytes bigint, changed bigint, has_bom boolean")
+    def inspect(names: pa.Array) -> pa.Array:
+        folder = open_in_task(folder_uri)
+        return pa.array([_inspect(folder, name) for name in names.to_pylist()], _FILE_FACTS)
 
     return (
         uploads.where("file_name IS NOT NULL")
         .repartition(uploads.sparkSession.sparkContext.defaultParallelism)
-        .withColumn("n_bytes", file_size.asNondeterministic()("file_name"))
+        .withColumn("facts", inspect.asNondeterministic()("file_name"))
+        .select(*uploads.columns, "facts.*")
         .where("n_bytes IS NOT NULL")
     )
+
+
+def unchanged_files(landed: DataFrame, folder_uri: str) -> DataFrame:
+    """Those of ``find_landed`` that have been neither replaced nor removed since."""
+
+    @F.arrow_udf("boolean")
+    def is_unchanged(names: pa.Array, sizes: pa.Array, times: pa.Array) -> pa.Array:
+        files = zip(open_in_task(folder_uri).get_file_info(names.to_pylist()), sizes.to_pylist(), times.to_pylist())
+        return pa.array([(file.size, file.mtime_ns) == (size, time) for file, size, time in files], pa.bool_())
+
+    return landed.where(is_unchanged.asNondeterministic()("file_name", "n_bytes", "changed"))
+
+
+def _inspect(folder: pyarrow.fs.FileSystem, name: str) -> dict[str, int | bool]:
+    if (facts := folder.get_file_info(name)).is_file:
+        with suppress(FileNotFoundError), folder.open_input_file(name) as file:
+            return {"n_bytes": facts.size, "changed": facts.mtime_ns, "has_bom": file.read(len(BOM_UTF8)) == BOM_UTF8}
+    return {}

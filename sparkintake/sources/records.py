@@ -15,6 +15,8 @@ from sparkintake.functions.text import ENCLOSED_CELL, QUOTED_TEXT, SEPARATOR, sp
 from sparkintake.operators.skew import running_total, slice_of
 from sparkintake.storage import materialize
 
+_LINES_PER_RANGE = 10_000
+
 _OPEN_CELL = rf'"{QUOTED_TEXT}\z'
 _CELLS_THEN_OPEN = rf"(?:(?!{_OPEN_CELL})(?>{ENCLOSED_CELL}|[^{SEPARATOR}]*+){SEPARATOR})*+{_OPEN_CELL}"
 
@@ -79,7 +81,8 @@ def _continued_lines(lines: DataFrame) -> DataFrame:
             }
         )
         .where("open_before AND closes")
-        .selectExpr("upload_id", "explode(sequence(opened_at + 1, line_no)) AS line_no")
+        .selectExpr("*", f"explode(sequence(opened_at + 1, line_no, {_LINES_PER_RANGE})) AS first")
+        .selectExpr("upload_id", f"explode(sequence(first, least(first + {_LINES_PER_RANGE - 1}, line_no))) AS line_no")
     )
 
 

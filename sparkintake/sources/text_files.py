@@ -1,158 +1,141 @@
 """Reading text files of any size in parallel, with each file's real encoding and each line's physical number.
 
-A file is cut into *blocks* of bytes, and a line belongs to the block in which it begins. A first pass summarises every
-block. A window over the summaries then settles each file's encoding and counts the lines before each block. From there
-on any block can be read on its own, so lines are numbered without ever being shuffled or sorted.
-
-Tasks fetch and decode the bytes themselves, because Spark's text source cannot do what is needed here: it passes over
-empty files, hides a byte order mark, refuses Windows-1252, and lists the whole folder in one process.
+Spark's text source reads every file once, in *blocks*, and the lines are saved with their block and their place in it.
+A window over the blocks' small summaries then counts the lines before each block and settles each file's encoding, so
+lines are numbered without ever being shuffled.
 """
 
 from __future__ import annotations
 
 import re
-from codecs import BOM_UTF8
-from collections.abc import Iterator
-from typing import Any
+from collections.abc import Iterable
+from itertools import islice
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkintake.storage import open_in_task
+from sparkintake.functions.text import split_cells
+from sparkintake.session import session_with
+from sparkintake.storage import save, scratch_folder
 from sparkintake.vocabulary import ASCII, UTF_8, WINDOWS_1252
 
 BLOCK_SETTING = "spark.sparkintake.blockBytes"
-DEFAULT_BLOCK_BYTES = 1024 * 1024
-# A file that would have more blocks than this gets larger ones, which keeps its window of summaries small.
-_BLOCKS_PER_FILE = 100_000
-_LARGEST_BLOCK_BYTES = 64 * 1024 * 1024
 
-_LINE_END = re.compile(rb"\r\n?|\n")
-LOOKAHEAD_BYTES = 16 * 1024
+# Spark plans a scan with all its files' names in memory, so more files than this are read in several scans.
+FILES_PER_SCAN = 100_000
+
+_LINES = (
+    "source string, block bigint, place bigint, is_ascii boolean, is_utf_8 boolean,"
+    " cells array<string>, n_cells int, quoted_line string"
+)
+_GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
+_SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
 
 # Windows-1252 differs from Latin-1 only in these bytes. Those that it leaves undefined keep their code.
 _WINDOWS_1252_SIGNS = {chr(code): bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(0x80, 0xA0)}
+_BOM_IN_WINDOWS_1252 = "ï»¿"
 
-_SUMMARY = (
-    "n_lines bigint, is_ascii boolean, has_bom boolean, first_invalid_line bigint,"
-    " first_line_utf_8 string, first_line_windows_1252 string"
-)
 
+def save_lines(spark: SparkSession, folder_uri: str, file_names: Iterable[str], split: bool) -> DataFrame:
+    """Save the lines of the named files as ``cells``; unless they are ``split``, a line is its one cell.
 
-def describe_blocks(files: DataFrame, folder_uri: str, n_tasks: int) -> DataFrame:
-    """One row per block of ``files``, which have ``upload_id``, ``file_name`` and ``n_bytes``. An empty file has one.
-
-    Adds the block's offset (``block``), ``block_end`` and ``lines_before``, and its whole file's ``encoding``,
-    ``has_bom``, ``n_lines``, ``first_line`` and ``first_invalid_line``, the first that is not valid UTF-8.
+    A file's encoding is not known yet, so each line is decoded as UTF-8 if it can be. ``settled_cells`` corrects that.
     """
+    settings = {
+        "spark.sql.files.maxPartitionBytes": spark.conf.get(BLOCK_SETTING, None),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    reader = session_with(spark, settings).read.option("ignoreMissingFiles", True)
+    folder, names, text = scratch_folder(spark, "lines"), iter(file_names), F.col("text")
+    parts = []
+    while paths := [_GLOB_SIGN.sub(r"\\\g<0>", f"{folder_uri}/{name}") for name in islice(names, FILES_PER_SCAN)]:
+        parts.append(f"{folder}/{len(parts)}")
+        raw = reader.text(paths).selectExpr(
+            "_metadata.file_path AS source",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS place",
+            "is_valid_utf8(value) AS is_utf_8",
+            "value",
+        )
+        decoded = raw.withColumn("text", F.when(raw.is_utf_8, raw.value).otherwise(_as_windows_1252(raw.value)))
+        lines = decoded.withColumns(
+            {
+                "is_ascii": F.expr("is_utf_8 AND octet_length(value) = length(value)"),
+                "cells": split_cells(text) if split else F.array(text),
+                "quoted_line": F.when(F.lit(split) & F.expr("block = 0") & text.startswith('"'), text),
+            }
+        )
+        save(lines.withColumn("n_cells", F.size("cells")).drop("value", "text"), parts[-1])
+    return spark.read.schema(_LINES).parquet(*parts)
 
-    @F.arrow_udf(_SUMMARY)
-    def summarise_block(blocks: pa.Array) -> pa.Array:
-        return pa.array([_summarise(content, block["block"] == 0) for block, content in _fetch(folder_uri, blocks)])
+
+def describe_blocks(lines: DataFrame, files: DataFrame, folder_uri: str) -> DataFrame:
+    """One row per block of ``files`` (``upload_id``, ``file_name``, ``has_bom``) in which a line begins, or else one.
+
+    Adds the block's ``source``, its offset ``block`` and the ``shift`` from places to line numbers; and its file's
+    ``encoding``, ``n_lines``, ``width`` and ``first_invalid_line``. Only the first block has the file's ``first_row``.
+    """
+    opening = F.expr("IF(block = 0, struct(is_utf_8, cells, quoted_line), NULL)")
+    summaries = (
+        lines.withColumn("opening", opening)
+        .groupBy("source", "block")
+        .agg(
+            F.count("*").alias("n_own"),
+            F.min("place").alias("first_place"),
+            F.every("is_ascii").alias("is_ascii"),
+            F.expr("min(place) FILTER (WHERE NOT is_utf_8) AS first_invalid_place"),
+            F.min_by("opening", "place").alias("opening"),
+        )
+    )
+    path = F.url_decode(F.replace(F.regexp_replace("source", _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
+    file_name = F.substr(path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", folder_uri).rstrip("/")) + 2))
 
     in_order = Window.partitionBy("upload_id").orderBy("block")
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    encoding = F.expr(f"IF(is_ascii, '{ASCII}', IF(first_invalid_line IS NULL, '{UTF_8}', '{WINDOWS_1252}'))")
+    of_file = ("encoding", "n_lines", "first_invalid_line", "first_row", "width")
     return (
-        _cut_into_blocks(files)
-        .repartition(n_tasks)
-        .withColumn("summary", summarise_block(_address()))
-        .withColumn("lines_before", F.sum("summary.n_lines").over(in_order) - F.col("summary.n_lines"))
+        files.join(summaries.withColumn("file_name", file_name), "file_name", "left")
+        .fillna(0, ["block", "n_own"])
+        .withColumn("shift", F.sum("n_own").over(in_order) - F.col("n_own") + 1 - F.col("first_place"))
         .withColumns(
             {
-                "n_lines": F.sum("summary.n_lines").over(whole_file),
-                "is_ascii": F.min("summary.is_ascii").over(whole_file),
-                "first_invalid_line": F.expr("min(lines_before + summary.first_invalid_line)").over(whole_file),
-                "opening": F.first("summary").over(whole_file),
+                "n_lines": F.sum("n_own").over(whole_file),
+                "is_ascii": F.expr("min(is_ascii IS NOT FALSE AND NOT has_bom)").over(whole_file),
+                "first_invalid_line": F.expr("min(first_invalid_place + shift)").over(whole_file),
             }
         )
-        .selectExpr(
-            *files.columns,
-            "block",
-            "block_end",
-            "lines_before",
-            f"""CASE WHEN is_ascii THEN '{ASCII}'
-                     WHEN first_invalid_line IS NULL THEN '{UTF_8}'
-                     ELSE '{WINDOWS_1252}' END AS encoding""",
-            "opening.has_bom",
-            "n_lines",
-            "IF(first_invalid_line IS NULL, opening.first_line_utf_8, opening.first_line_windows_1252) AS first_line",
-            "first_invalid_line",
-        )
+        .select("*", "opening.*", encoding.alias("encoding"))
+        .withColumn("first_row", settled_cells(F.lit(1)))
+        .withColumn("width", F.first(F.array_size("first_row")).over(whole_file))
+        .select(*files.columns, "source", "block", "shift", *of_file)
     )
 
 
-def read_blocks(blocks: DataFrame, folder_uri: str, n_tasks: int) -> DataFrame:
-    """Add to described blocks their ``lines``: decoded, and without line ends or a byte order mark."""
-
-    @F.arrow_udf("array<string>")
-    def lines_of_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for block, content in _fetch(folder_uri, batch):
-                lines = _as_utf_8(content, block["encoding"], block["block"] == 0).splitlines()
-                yield pa.array([lines], pa.list_(pa.string()))
-
-    # Marked so, the function is never copied into a filter, which would fetch each block twice.
-    return blocks.repartition(n_tasks).withColumn("lines", lines_of_block.asNondeterministic()(_address("encoding")))
-
-
-def _cut_into_blocks(files: DataFrame) -> DataFrame:
-    smallest = int(files.sparkSession.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_BYTES)))
-    size = f"greatest({smallest}, least(n_bytes div {_BLOCKS_PER_FILE}, {_LARGEST_BLOCK_BYTES}))"
-    blocks = files.selectExpr("*", f"explode(sequence(0, greatest(n_bytes - 1, 0), {size})) AS block")
-    return blocks.selectExpr("*", f"least(block + {size}, n_bytes) AS block_end")
-
-
-def _address(*more: str) -> Column:
-    return F.struct("file_name", "n_bytes", "block", "block_end", *more)
-
-
-def _fetch(folder_uri: str, blocks: pa.Array) -> Iterator[tuple[dict[str, Any], bytes]]:
-    """Each block with the bytes of the lines that begin in it."""
-    folder = open_in_task(folder_uri)
-    for block in blocks.to_pylist():
-        with folder.open_input_file(block["file_name"]) as file:
-            if file.size() != block["n_bytes"]:
-                raise OSError(f"{block['file_name']} was replaced while it was being read")
-            start = _next_line_start(file, block["block"], block["block_end"])
-            end = _next_line_start(file, block["block_end"], file.size()) if start < block["block_end"] else start
-            yield block, file.read_at(end - start, start)
-
-
-def _next_line_start(file: pa.NativeFile, offset: int, limit: int) -> int:
-    """Where the first line at or after ``offset`` begins. The search gives up at ``limit`` and returns that."""
-    if offset == 0:
-        return 0
-    for position in range(offset - 1, limit - 1, LOOKAHEAD_BYTES):
-        # One more byte is read than is searched, so that a CRLF is never taken for a lone CR.
-        line_end = _LINE_END.search(file.read_at(LOOKAHEAD_BYTES + 1, position))
-        if line_end and line_end.start() < LOOKAHEAD_BYTES:
-            return position + line_end.end()
-    return limit
-
-
-def _as_utf_8(content: bytes, encoding: str, starts_file: bool) -> bytes:
-    if encoding != WINDOWS_1252:
-        return content.removeprefix(BOM_UTF8) if starts_file else content
-    text = content.decode("latin-1")
-    for control, sign in _WINDOWS_1252_SIGNS.items():
-        text = text.replace(control, sign)
-    return text.encode()
-
-
-def _summarise(content: bytes, starts_file: bool) -> dict[str, Any]:
-    """A block's ``_SUMMARY``. The first line is given in both encodings, since a later block may decide the file's."""
-    try:
-        content.decode()
-        first_invalid_line = None
-    except UnicodeDecodeError as error:
-        first_invalid_line = len(content[: error.start + 1].splitlines())
-    first_line = _LINE_END.split(content, maxsplit=1)[0] if starts_file else b""
-    return {
-        "n_lines": len(_as_utf_8(content, UTF_8, starts_file).splitlines()),
-        "is_ascii": content.isascii(),
-        "has_bom": first_line.startswith(BOM_UTF8),
-        "first_invalid_line": first_invalid_line,
-        "first_line_utf_8": _as_utf_8(first_line, UTF_8, starts_file).decode(errors="replace"),
-        "first_line_windows_1252": _as_utf_8(first_line, WINDOWS_1252, starts_file).decode(),
-    }
+def settled_cells(line_no: Column) -> Column:
+    """A saved line's ``cells`` in its file's ``encoding``.
+
+    In a Windows-1252 file, a line that also was valid UTF-8 is decoded anew. A byte order mark, which Spark always
+    skips, is text there, and keeps a quote after it from opening a cell.
+    """
+    has_mark = F.col("has_bom") & (line_no == 1)
+
+    def decoded(text: Column) -> Column:
+        return F.when(F.col("is_utf_8"), _as_windows_1252(text)).otherwise(text)
+
+    def marked(text: Column, place: Column) -> Column:
+        return F.concat(F.when(has_mark & (place == 0), _BOM_IN_WINDOWS_1252).otherwise(""), decoded(text))
+
+    is_settled = F.expr(f"encoding <> '{WINDOWS_1252}'") | (F.expr("is_ascii OR NOT is_utf_8") & ~has_mark)
+    return (
+        F.when(is_settled, F.col("cells"))
+        .when(has_mark & F.isnotnull("quoted_line"), split_cells(marked(F.col("quoted_line"), F.lit(0))))
+        .otherwise(F.transform("cells", marked))
+    )
+
+
+def _as_windows_1252(text: Column) -> Column:
+    """Spark has no such charset, so the bytes are read as Latin-1 and the few other signs put right."""
+    latin = F.decode(text.cast("binary"), "ISO-8859-1")
+    return F.translate(latin, "".join(_WINDOWS_1252_SIGNS), "".join(_WINDOWS_1252_SIGNS.values()))

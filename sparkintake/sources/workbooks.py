@@ -1,7 +1,7 @@
 """Rows of the first sheet of each workbook in a landing folder.
 
 A workbook is a zip archive and cannot be split, but the format bounds its size at about a million rows. Spark spreads
-the files over its tasks, which hand the rows back in blocks; everything after that is done on DataFrames.
+the files over its tasks, which hand back the filled rows; everything after that is done on DataFrames.
 """
 
 from __future__ import annotations
@@ -14,16 +14,16 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from itertools import islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sparkintake.storage import open_in_task
 
-ROWS_PER_BLOCK = 200
+BYTES_PER_BATCH = 4 * 1024 * 1024
 
 # Limits of the file format, and its built-in number formats that show a date or a time.
 _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
@@ -33,47 +33,56 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _BAD_ARCHIVE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, EOFError, RuntimeError)
 _DAMAGE = (*_BAD_ARCHIVE, ElementTree.ParseError, LookupError, ValueError, OverflowError)
 
-_ROW = pa.list_(pa.string())
-_BLOCK = "block bigint, lines_before bigint, n_lines bigint, first_row array<string>, sheet_rows array<array<string>>"
+_ROW = pa.schema({"source": pa.string(), "place": pa.int64(), "n_skipped": pa.int64(), "cells": pa.list_(pa.string())})
 
 
 def read_sheets(files: DataFrame, folder_uri: str, n_tasks: int) -> DataFrame:
-    """One row per block of data rows of each workbook, found by its ``file_name``; at least one for every file.
+    """The filled rows of each workbook, found by its ``file_name``, which becomes their ``source``.
 
-    Adds the block's number (``block``), ``lines_before`` and ``sheet_rows``, and the whole sheet's ``n_lines`` and
-    ``first_row``, the header. That is null if the workbook is damaged anywhere or has no header.
+    A row has its ``place`` (0 for the header), ``n_skipped`` empty rows before it, and its ``cells`` up to the last
+    filled one. Rows are handed on as they are read, so damage is told by a last row that has no place.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = open_in_task(folder_uri)
-        for batch in batches:
-            for place, name in enumerate(batch["file_name"].to_pylist()):
-                with folder.open_input_file(name) as file:
-                    header, pieces = _read_sheet(file.read())
-                upload, n_lines = batch.slice(place, 1), 1 + sum(map(len, pieces))
-                for number, piece in enumerate(pieces):
-                    block = {
-                        "block": [number],
-                        "lines_before": [number * ROWS_PER_BLOCK],
-                        "n_lines": [n_lines],
-                        "first_row": pa.array([header], _ROW),
-                        "sheet_rows": pa.ListArray.from_arrays([0, len(piece)], piece),
-                    }
-                    yield pa.record_batch({**dict(zip(upload.column_names, upload.columns)), **block})
-
-    return files.repartition(n_tasks).mapInArrow(read, StructType([*files.schema, *StructType.fromDDL(_BLOCK)]))
-
-
-def _read_sheet(content: bytes) -> tuple[list[str | None] | None, list[pa.Array]]:
-    """The header, and the data rows in one piece or more. Damage can show at the very end, so all is read first."""
+        folder, held, size = open_in_task(folder_uri), [], 0
+        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+            with folder.open_input_file(name) as file:
+                content = file.read()
+            for row in _rows_or_damage(content):
+                held.append(dict(zip(_ROW.names, (name, *row))))
+                size += sum(len(cell or "") + 8 for cell in row[-1]) + 100
+                if size >= BYTES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(held, _ROW)
+                    held, size = [], 0
+        yield pa.RecordBatch.from_pylist(held, _ROW)
+
+    names = files.select("file_name").repartition(n_tasks, "file_name").distinct()
+    return names.mapInArrow(read, from_arrow_schema(_ROW))
+
+
+def describe_sheets(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Add each workbook's header as ``first_row``, its ``width`` and ``n_lines``; null if it is damaged or has none."""
+    sheets = rows.groupBy("source").agg(
+        F.expr("count(place) = count(*) AS is_whole"),
+        F.expr("max(place) + 1 AS n_lines"),
+        F.expr("max(cells) FILTER (WHERE place = 0) AS first_row"),
+    )
+    whole = sheets.where("is_whole").selectExpr("source AS file_name", "n_lines", "first_row")
+    return files.join(whole, "file_name", "left").withColumn("width", F.array_size("first_row"))
+
+
+def fill_gaps(rows: DataFrame) -> DataFrame:
+    """From filled rows, joined to their sheet's ``width``, to all data rows in full, each with its ``line_no``."""
+    numbered = rows.where("place > 0").withColumn("line_no", F.expr("explode(sequence(place - n_skipped, place))"))
+    filled = numbered.withColumn("cells", F.expr("IF(line_no = place, cells, array())"))
+    return filled.withColumn("cells", F.expr("concat(cells, array_repeat(string(NULL), width - size(cells)))"))
+
+
+def _rows_or_damage(content: bytes) -> Iterator[tuple[int | None, int, list[str | None]]]:
     try:
-        rows = _Workbook(content).rows()
-        header, pieces = next(rows, None), []
-        while piece := list(islice(rows, ROWS_PER_BLOCK)):
-            pieces.append(pa.array(piece, _ROW))
+        yield from _Workbook(content).rows()
     except _DAMAGE:
-        header, pieces = None, []
-    return header, pieces or [pa.array([], _ROW)]
+        yield None, 0, []
 
 
 class _Workbook:
@@ -93,17 +102,16 @@ class _Workbook:
         from_1904 = any(options.get("date1904") in ("1", "true") for options in book.findall("{*}workbookPr"))
         self._day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
-    def rows(self) -> Iterator[list[str | None]]:
-        """The header and the rows up to the last filled one, each as wide as the header; nothing without a header."""
+    def rows(self) -> Iterator[tuple[int, int, list[str | None]]]:
+        """The filled rows as ``read_sheets`` describes them, cut to the header's width; nothing without a header."""
         filled = self._filled_rows()
         previous, header = next(filled, (None, None))
         if previous != 1:
             return
-        columns = range(max(header) + 1)
-        yield list(map(header.get, columns))
+        width = max(header) + 1
+        yield 0, 0, list(map(header.get, range(width)))
         for number, cells in filled:
-            yield from ([None] * len(columns) for _ in range(previous + 1, number))
-            yield list(map(cells.get, columns))
+            yield number - 1, number - previous - 1, list(map(cells.get, range(min(max(cells) + 1, width))))
             previous = number
 
     def _parse(self, part: str) -> ElementTree.Element:

@@ -27,6 +27,7 @@ HARSH_SETTINGS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     SLICE_SETTING: "3",
     BLOCK_SETTING: "100",
+    "spark.sql.files.maxPartitionNum": "8",
 }
 
 

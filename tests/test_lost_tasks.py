@@ -61,8 +61,8 @@ def test_landed_files_are_whole(spark, tmp_path):
 
 @pytest.mark.usefixtures("files_are_cut_short_once")
 def test_copies_are_whole_and_counted_once(spark, tmp_path):
-    blocks = spark.range(3).selectExpr("7L AS upload_id", "id AS block", "array(string(id)) AS lines")
-    copies = text_copies.write_utf8_copies(blocks, str(tmp_path))
+    lines = spark.range(3).selectExpr("7L AS upload_id", "id + 1 AS line_no", "string(id) AS text")
+    copies = text_copies.write_utf8_copies(lines.limit(1), lines, str(tmp_path))
     assert_same_rows(copies.select("upload_id", "n_lines", "n_bytes"), [(7, 3, 6)])
     assert visible_files(tmp_path) == {"7.csv": b"0\n1\n2\n"}
 

@@ -6,7 +6,6 @@ import random
 from itertools import product
 
 import pytest
-from pyspark.errors import PythonException
 
 from sparkintake.catalog.model import Feed
 from sparkintake.operators.columns import conform_to_slots
@@ -30,8 +29,8 @@ def put(spark, folder, files: dict[str, bytes]):
     return frame(spark, [(int(name.split(".")[0]), "Acme", "billing", name) for name in files], SCHEMAS["import_queue"])
 
 
-def read(spark, folder, files):
-    return deliveries.read_deliveries(deliveries.expected_files(put(spark, folder, files), []), str(folder))
+def read(spark, folder, files, split=True):
+    return deliveries.read_deliveries(deliveries.expected_files(put(spark, folder, files), []), str(folder), split)
 
 
 @pytest.mark.parametrize("block_bytes", [1, 5, 64])
@@ -41,16 +40,16 @@ def test_lines_and_copies_do_not_depend_on_how_files_are_split(spark, tmp_path,
     long_files = {"1.csv": text, "2.csv": b"\xef\xbb\xbf" + text + b"\r", "3.csv": text + b"\x80"}
     long_files["4.csv"] = b"one long line" * 40
     files = {**long_files, "5.csv": b"", "6.csv": b"\xef\xbb\xbf", "7.csv": b"\xef\xbb\xbf\n\xe7"}
-    monkeypatch.setattr(text_files, "LOOKAHEAD_BYTES", 3)
-    with settings(spark, {text_files.BLOCK_SETTING: str(block_bytes)}):
-        delivered = read(spark, tmp_path / "landing folder ç", files)
+    monkeypatch.setattr(text_files, "FILES_PER_SCAN", 4)
+    with settings(spark, {text_files.BLOCK_SETTING: str(block_bytes), "spark.sql.files.maxPartitionNum": "7"}):
+        delivered = read(spark, tmp_path / "landing [folder] ç+%20*", files, split=False)
 
-    assert delivered.blocks.count() > 4 * len(long_files) + len(files)
+    assert delivered.blocks.groupBy("upload_id").count().where("count > 4").count() == 3
     lines = {int(name[0]): plain_values.decode(content)[1] for name, content in files.items()}
     expected = [(upload_id, *line) for upload_id in lines for line in enumerate(lines[upload_id], 1)]
     assert_same_rows(delivered.lines().select("upload_id", "line_no", "text"), expected)
 
-    text_copies.write_utf8_copies(delivered.text_blocks(), str(tmp_path / "copies"))
+    text_copies.write_utf8_copies(delivered, str(tmp_path / "copies"))
     copies = {int(path.stem): path.read_bytes().decode().split("\n")[:-1] for path in (tmp_path / "copies").iterdir()}
     assert copies == lines
 
@@ -69,7 +68,7 @@ def test_records_of_every_short_file(spark, slice_rows):
 
 def test_every_windows_1252_byte_decodes(spark, tmp_path):
     content = bytes(range(256)) * 2
-    lines = read(spark, tmp_path / "in", {"1.csv": content}).lines()
+    lines = read(spark, tmp_path / "in", {"1.csv": content}, split=False).lines()
     assert_same_rows(lines.select("line_no", "text"), enumerate(plain_values.decode(content)[1], 1))
 
 
@@ -94,11 +93,42 @@ def test_files_of_other_uploads_are_not_opened(spark, tmp_path):
         assert_same_rows(narrowed.data_rows().select("upload_id", "line_no"), [(2, 2), (5, 2)])
 
 
-def test_a_file_that_is_replaced_during_a_run_is_an_error(spark, tmp_path):
-    delivered = read(spark, tmp_path / "in", {"1.csv": b"a\nb"})
-    (tmp_path / "in" / "1.csv").write_bytes(b"a\nb\nc")
-    with pytest.raises(PythonException, match="was replaced"):
-        delivered.lines().collect()
+def test_files_that_change_while_they_are_read_wait_and_affect_no_other(spark, tmp_path, monkeypatch):
+    save_lines = text_files.save_lines
+
+    def change_then_read(*given):
+        (tmp_path / "in" / "1.csv").write_bytes(b"a\nb\nc")
+        (tmp_path / "in" / "2.csv").unlink(missing_ok=True)
+        lines = save_lines(*given)
+        (tmp_path / "in" / "3.csv").write_bytes(b"a")
+        return lines
+
+    monkeypatch.setattr(text_files, "save_lines", change_then_read)
+    delivered = read(spark, tmp_path / "in", {f"{number}.csv": b"a\nb" for number in range(1, 5)})
+    assert rows_of(delivered.files.select("upload_id")) == [(4,)]
+    assert rows_of(delivered.data_rows().select("upload_id", "cells")) == [(4, ["b"])]
+
+
+def test_a_huge_first_line_is_kept_once(spark, tmp_path):
+    files = {"1.csv": b"x" * 8_000_000 + b"\ny" * 400_000, "2.csv": b"a\nb"}
+    with settings(spark, {text_files.BLOCK_SETTING: "200k"}):
+        delivered = read(spark, tmp_path / "in", files)
+    assert delivered.blocks.selectExpr("count(*) > 4", "sum(length(header[0]))").first() == (True, 8_000_001)
+    assert_same_rows(delivered.data_rows().groupBy("upload_id").max("line_no"), [(1, 400_001), (2, 2)])
+
+
+def test_a_byte_order_mark_is_text_in_a_windows_1252_file(spark, tmp_path):
+    content = '\ufeff"ç;1";b\n'.encode() + b"\x80;2;3"
+    delivered = read(spark, tmp_path / "in", {"1.csv": content, "2.csv": content[:-5]})
+    assert_same_rows(delivered.files.select("header"), [(['ï»¿"Ã§', '1"', "b"],), (["ç;1", "b"],)])
+    assert rows_of(delivered.data_rows().select("cells")) == [(["€", "2", "3"],)]
+
+
+def test_the_gaps_of_a_sheet_are_not_read(spark, tmp_path):
+    sheet = '<row r="1"><c r="XFD1"><v>1</v></c></row><row r="1048576"><c r="A1048576"><v>2</v></c></row>'
+    delivered = read(spark, tmp_path / "in", {"1.xlsx": pack(sheet)})
+    assert_same_rows(delivered.sheet_rows.selectExpr("size(cells)"), [(16_384,), (1,)])
+    assert rows_of(delivered.files.select("width", "n_lines")) == [(16_384, 1_048_575)]
 
 
 @pytest.mark.parametrize(
@@ -112,12 +142,12 @@ def test_a_file_that_is_replaced_during_a_run_is_an_error(spark, tmp_path):
 def test_a_header_that_equals_the_layout_is_still_matched_by_name(spark, tmp_path, layout, slots):
     queue = put(spark, tmp_path / "in", {"1.csv": ";".join(layout.values()).encode() + b"\n1;2;3"})
     uploads = deliveries.expected_files(queue, [Feed("Acme", "billing", layout)])
-    rows = deliveries.inspect_deliveries(uploads, str(tmp_path / "in")).matched_by_name().data_rows()
+    rows = deliveries.read_deliveries(uploads, str(tmp_path / "in")).matched_by_name().data_rows()
     assert rows_of(conform_to_slots(rows, ["x", "y", "z"])) == [(1, 2, *slots)]
 
 
 def test_sheet_rows_keep_their_numbers_across_blocks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(workbooks, "ROWS_PER_BLOCK", 3)
+    monkeypatch.setattr(workbooks, "BYTES_PER_BATCH", 300)
     tables = {size: [[f"row {number}"] for number in range(size + 1)] for size in (2, 3, 7)}
     delivered = read(spark, tmp_path / "in", {f"{size}.xlsx": workbook(table) for size, table in tables.items()})
     expected = [(size, *row) for size, table in tables.items() for row in enumerate(table[1:], 1)]
