@@ -16,12 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkintake.catalog.model import broadcast_table, read_control_rows
+from sparkintake.catalog.model import pin_per_feed
 from sparkintake.operators.skew import slice_of
 from sparkintake.storage import materialize
 from sparkintake.vocabulary import FEED
 
-_CANDIDATE_FIELDS = {"feed": pa.string(), "candidate": pa.int32(), "mask": pa.int32(), "n_rows": pa.int64()}
+# Of a feed's undecided masks, those that contain no other; and those left once these are tried and some keys found.
+_SMALLEST = "filter(masks, mask -> NOT exists(masks, other -> other <> mask AND other & mask = other))"
+_STILL_OPEN = f"filter(array_except(masks, {_SMALLEST}), mask -> exists(found, key -> key & mask = key) IS NOT TRUE)"
 
 
 def minimal_keys(rows: DataFrame, columns: Sequence[str], percent: int = 95) -> DataFrame:
@@ -30,19 +32,14 @@ def minimal_keys(rows: DataFrame, columns: Sequence[str], percent: int = 95) ->
     A set is written as a bit mask over ``columns`` until the end.
     """
     rows = rows.select(F.to_json(F.struct(*FEED)).alias("feed"), "upload_id", "line_no", *columns)
-    survivors = _survivors(rows, columns, percent)
-    sizes = {feed["feed"]: feed["n_rows"] for feed in survivors}
-    undecided = {feed["feed"]: set(feed["masks"]) for feed in survivors}
-
-    passes = []
-    while not passes or any(undecided.values()):
-        candidates = [(feed, mask) for feed, masks in undecided.items() for mask in _smallest(masks)]
-        counted = _count_distinct(rows, columns, candidates, sizes)
+    undecided, passes = materialize(_survivors(rows, columns, percent), "undecided"), []
+    while not passes or not undecided.isEmpty():
+        candidates = pin_per_feed(undecided.selectExpr("feed", "n_rows", f"explode({_SMALLEST}) AS mask"))
+        counted = _count_distinct(rows, columns, candidates)
         passes.append(materialize(counted.where(f"100 * n_distinct >= {percent} * n_rows"), "keys"))
-        for feed, mask in candidates:
-            undecided[feed].remove(mask)
-        for key in read_control_rows(passes[-1], "mask"):
-            undecided[key["feed"]] = {mask for mask in undecided[key["feed"]] if mask & key["mask"] != key["mask"]}
+        found = passes[-1].groupBy("feed").agg(F.collect_list("mask").alias("found"))
+        left = undecided.join(found, "feed", "left").selectExpr("feed", "n_rows", f"{_STILL_OPEN} AS masks")
+        undecided = materialize(left.where("size(masks) > 0"), "undecided")
 
     names = F.filter(F.lit(list(columns)), lambda _, bit: F.getbit("mask", bit) == 1)
     return (
@@ -58,11 +55,7 @@ def minimal_keys(rows: DataFrame, columns: Sequence[str], percent: int = 95) ->
     )
 
 
-def _smallest(masks: set[int]) -> list[int]:
-    return [mask for mask in sorted(masks) if not any(other != mask and other & mask == other for other in masks)]
-
-
-def _survivors(rows: DataFrame, columns: Sequence[str], percent: int) -> list[dict]:
+def _survivors(rows: DataFrame, columns: Sequence[str], percent: int) -> DataFrame:
     """Each feed's number of rows, and the masks that the repeats within batches do not rule out."""
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -76,8 +69,7 @@ def _survivors(rows: DataFrame, columns: Sequence[str], percent: int) -> list[di
     )
     may_qualify = f"mask > 0 AND 100 * (n_rows - n_repeats) >= {percent} * n_rows"
     masks = F.expr(f"collect_list(mask) FILTER (WHERE {may_qualify}) AS masks")
-    per_feed = repeats.groupBy("feed", "n_rows").agg(masks)
-    return read_control_rows(per_feed, "feed")
+    return repeats.groupBy("feed", "n_rows").agg(masks)
 
 
 def _repeats_in_batches(columns: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,14 +96,7 @@ def _repeats_in_batches(columns: Sequence[str], batches: Iterator[pa.RecordBatch
         yield pa.record_batch({"feed": feeds.dictionary, "n_rows": np.bincount(feed_of), "repeats": repeats.tolist()})
 
 
-def _count_distinct(
-    rows: DataFrame, columns: Sequence[str], candidates: Sequence[tuple[str, int]], sizes: dict[str, int]
-) -> DataFrame:
-    records = [
-        {"feed": feed, "candidate": number, "mask": mask, "n_rows": sizes[feed]}
-        for number, (feed, mask) in enumerate(candidates)
-    ]
-    table = broadcast_table(rows.sparkSession, records, _CANDIDATE_FIELDS)
+def _count_distinct(rows: DataFrame, columns: Sequence[str], candidates: DataFrame) -> DataFrame:
     masked = (f"IF(getbit(mask, {bit}) = 1, {name}, NULL) AS {name}" for bit, name in enumerate(columns))
-    distinct = rows.join(table, "feed").selectExpr("candidate", "upload_id", *masked).distinct()
-    return distinct.groupBy("candidate").agg(F.count("*").alias("n_distinct")).join(table, "candidate")
+    distinct = rows.join(candidates, "feed").selectExpr("feed", "mask", "upload_id", *masked).distinct()
+    return distinct.groupBy("feed", "mask").agg(F.count("*").alias("n_distinct")).join(candidates, ["feed", "mask"])

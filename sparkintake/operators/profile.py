@@ -14,44 +14,41 @@ from sparkintake import vocabulary as words
 from sparkintake.catalog.model import pin_per_feed
 from sparkintake.functions import values
 from sparkintake.operators.rules import NULL_VALUE
-from sparkintake.operators.skew import distribution, percentile
+from sparkintake.operators.skew import percentile
 from sparkintake.operators.slots import slot_label
 from sparkintake.storage import materialize
 from sparkintake.vocabulary import FEED
 
 # 2 ** 14 registers give a standard error of 0.8%, and small sets are counted almost exactly.
 SKETCH_BITS = 14
-# A rank error of one part in this many.
-QUANTILE_ACCURACY = 2_000
-# From here on, a double cannot tell amounts that differ by a cent apart.
-_LARGEST_EXACT_AMOUNT = 10**13
+# A KLL sketch of this size has a rank error of about 0.05%.
+QUANTILE_SKETCH_SIZE = 8_192
 
 _COLUMN = [*FEED, "slot"]
 
 
-def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each distinct value of each column with its count ``n``, so that costly tests run once per value."""
+def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(*FEED, f"posexplode(array({', '.join(columns)})) AS (slot, value)")
+
+
+def _with_traits(cells: DataFrame) -> DataFrame:
+    """Add the ``length`` of each ``value``, null for a blank one, and which types it fits."""
     value = F.col("value")
-    return (
-        rows.selectExpr(*FEED, f"posexplode(array({', '.join(columns)})) AS (slot, value)")
-        .groupBy(*_COLUMN, "value")
-        .agg(F.count("*").alias("n"))
-        .withColumns(
-            {
-                "length": F.expr("nullif(length(value), 0)"),
-                "is_integer": values.integer_value(value).isNotNull(),
-                "is_decimal": values.decimal_value(value).isNotNull(),
-                "is_date": values.date_value(value).isNotNull(),
-                "is_timestamp": values.timestamp_day(value).isNotNull(),
-            }
-        )
+    return cells.withColumns(
+        {
+            "length": F.expr("nullif(length(value), 0)"),
+            "is_integer": values.integer_value(value).isNotNull(),
+            "is_decimal": values.decimal_value(value).isNotNull(),
+            "is_date": values.date_value(value).isNotNull(),
+            "is_timestamp": values.timestamp_day(value).isNotNull(),
+        }
     )
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact counts of blanks, distinct values and values of each type, and the range of lengths."""
     return (
-        _value_counts(rows, columns)
+        _with_traits(_cells(rows, columns).groupBy(*_COLUMN, "value").agg(F.count("*").alias("n")))
         .groupBy(*_COLUMN)
         .agg(
             F.sum("n").alias("n_rows"),
@@ -80,13 +77,9 @@ def propose_rules(
         words.INTEGER_TYPE: "is_integer AND NOT contains(value, ',')",
         words.DECIMAL_TYPE: "is_decimal",
     }
-    fitting = (F.expr(f"sum(IF({test}, n, 0)) AS fit_{i}") for i, test in enumerate(fits.values()))
-    # One row per length is left for the window, with a null length for the blank cells.
-    by_length = (
-        _value_counts(rows, columns)
-        .groupBy(*_COLUMN, "length")
-        .agg(F.sum("n").alias("n"), *fitting)
-    )
+    fitting = (F.expr(f"count_if({test}) AS fit_{i}") for i, test in enumerate(fits.values()))
+    # Only one row per length is shuffled and left for the window, with a null length for the blank cells.
+    by_length = _with_traits(_cells(rows, columns)).groupBy(*_COLUMN, "length").agg(F.count("*").alias("n"), *fitting)
     filled = F.expr("sum(IF(length IS NULL, 0, n))")
     whole_column = Window.partitionBy(*_COLUMN)
     typed = (f"('{name}' AS parameter, sum(fit_{i}) AS n_fitting)" for i, name in enumerate(fits))
@@ -141,25 +134,17 @@ def estimate_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def estimate_quantiles(rows: DataFrame, column: str, percents: Sequence[int]) -> DataFrame:
     """For each feed and percent, an amount of ``column`` whose rank is close to that percent.
 
-    The sketch works in doubles. A feed with a quantile too large for a double to hold is ranked exactly instead.
+    The sketch holds whole cents, so each estimate is one of the amounts, however large they are.
     """
-    amounts = rows.select(F.struct(*FEED).alias("feed"), values.decimal_value(F.col(column)).alias("amount"))
-    sketched = F.percentile_approx(F.col("amount").cast("double"), [pct / 100 for pct in percents], QUANTILE_ACCURACY)
-    estimates = pin_per_feed(
-        amounts.groupBy("feed")
-        .agg(F.count("amount").alias("n_values"), sketched.alias("quantiles"))
-        .withColumn("is_exact", F.expr(f"forall(quantiles, amount -> abs(amount) < {_LARGEST_EXACT_AMOUNT})"))
-    )
-    quantiles = estimates.where("is_exact").selectExpr("feed", "n_values", f"CAST(quantiles AS ARRAY<{values.AMOUNT}>)")
-    inexact = estimates.where("NOT is_exact")
-    if not inexact.isEmpty():
-        large = amounts.join(inexact, "feed", "left_semi").where("amount IS NOT NULL")
-        magnitude = F.expr("floor(signum(amount) * 1000 * log1p(abs(amount)))")
-        ranked = distribution(large, ["feed"], "amount", magnitude).groupBy("feed")
-        quantiles = quantiles.union(ranked.agg(F.sum("n"), F.array(*(percentile("amount", pct) for pct in percents))))
-    return quantiles.select("feed.*", "n_values", F.posexplode("quantiles").alias("place", "approx_amount")).select(
-        *FEED, F.get(F.lit(list(percents)), "place").alias("pct"), "n_values", "approx_amount"
+    cents = rows.select(*FEED, (values.decimal_value(F.col(column)) * 100).cast("bigint").alias("cents"))
+    shares = ", ".join(f"{percent / 100}D" for percent in percents)
+    sketches = cents.groupBy(*FEED).agg(
+        F.count("cents").alias("n_values"), F.expr(f"kll_sketch_agg_bigint(cents, {QUANTILE_SKETCH_SIZE}) AS sketch")
     )
+    quantiles = f"posexplode(kll_sketch_get_quantile_bigint(sketch, array({shares}))) AS (place, cents)"
+    amount = F.expr(f"CAST(cents * 0.01 AS {values.AMOUNT}) AS approx_amount")
+    estimates = sketches.where("n_values > 0").selectExpr(*FEED, "n_values", quantiles)
+    return estimates.select(*FEED, F.get(F.lit(list(percents)), "place").alias("pct"), "n_values", amount)
 
 
 def frequent_bad_values(findings: DataFrame, min_share: float) -> DataFrame:

@@ -6,13 +6,12 @@ each slice meet in one task. The results do not depend on the slice size.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkintake.session import byte_setting, task_count
+from sparkintake.session import byte_setting
 from sparkintake.storage import materialize
 
 SLICE_SETTING = "spark.sparkintake.sliceRows"
@@ -34,17 +33,6 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= byte_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input of a few megabytes, which one or two tasks would read, before costly work on each row.
-
-    A larger input is left as it is, without a shuffle.
-    """
-    spark, n_bytes = rows.sparkSession, estimated_bytes(rows)
-    n_splits = math.ceil(n_bytes / max(1, byte_setting(spark, "spark.sql.files.openCostInBytes")))
-    n_tasks = min(task_count(spark, n_bytes), spark.sparkContext.defaultParallelism)
-    return rows.repartition(n_tasks, "upload_id", F.expr("line_no div 1000")) if n_tasks > 2 * n_splits else rows
-
-
 def attach(
     rows: DataFrame,
     lookup: DataFrame,
@@ -70,6 +58,12 @@ def attach(
     return sliced.join(repeated, [*on, "_slice"], how).drop("_slice")
 
 
+def within_id_range(rows: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Limit rows to the ids that some saved uploads span. Ids rise over time, so the scan skips the older history."""
+    lowest, highest = uploads.agg(F.min("upload_id"), F.max("upload_id")).first()
+    return rows.where(F.col("upload_id").between(lowest, highest))
+
+
 def running_total(
     frame: DataFrame, group: Sequence[str], order: str, amount: Column, slices: Column | None = None
 ) -> DataFrame:

@@ -21,7 +21,7 @@ _SMOOTHING = 0.01
 
 
 def _count_features(cells: DataFrame, *column: str) -> DataFrame:
-    """Count the features of each ``column``'s values, which occur ``n`` times. A value has two, numbered by ``trait``.
+    """Count the features of each ``column``'s values as ``n``. A value has two, numbered by ``trait``.
 
     One is its shape, which for 'Rua 12-B' is 'Aa 99-A'. The other is its opening sign with its punctuation and size.
     A blank cell has a shape too, since some columns are blank more often. Values that look alike are counted first, so
@@ -34,7 +34,7 @@ def _count_features(cells: DataFrame, *column: str) -> DataFrame:
     traits = F.array(F.hash(shape), F.hash("opening", outline, F.least(F.length("look"), F.lit(12))))
     return (
         cells.groupBy(*column, look, F.ascii(value).alias("opening"))
-        .agg(F.sum("n").alias("n"))
+        .agg(F.count("*").alias("n"))
         .select(*column, "n", F.expr("look <> '' AS is_filled"), F.posexplode(traits).alias("trait", "feature"))
         .withColumn("feature", F.pmod("feature", N_FEATURES))
     )
@@ -45,7 +45,7 @@ def train(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells = rows.selectExpr(f"posexplode(array({', '.join(columns)})) AS (slot, value)")
     smoothed = f"coalesce(counts[slot], 0) + {_SMOOTHING / len(columns)}D * total"
     return (
-        _count_features(cells.groupBy("slot", "value").agg(F.count("*").alias("n")), "slot")
+        _count_features(cells, "slot")
         .groupBy("feature", "slot")
         .agg(F.sum("n").alias("n"))
         .groupBy("feature")
@@ -61,7 +61,7 @@ def predict(cells: DataFrame, model: DataFrame, n_slots: int, min_filled: int =
     """The likeliest slot for each ``upload_id`` and ``position`` with enough filled cells, from their ``value``."""
     scores = ", ".join(f"coalesce(sum(n * weights[{slot}]), 0)" for slot in range(n_slots))
     scored = (
-        _count_features(cells.withColumn("n", F.lit(1)), "upload_id", "position")
+        _count_features(cells, "upload_id", "position")
         .join(F.broadcast(model), "feature", "left")
         .groupBy("upload_id", "position")
         .agg(F.expr("sum(IF(trait = 0 AND is_filled, n, 0)) AS n_filled"), F.expr(f"array({scores}) AS scores"))

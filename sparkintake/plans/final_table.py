@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sparkintake.functions.values import wall_clock
 from sparkintake.operators.prepare import typed_billing
 from sparkintake.operators.queue import interrupted_uploads
-from sparkintake.operators.skew import attach
+from sparkintake.operators.skew import attach, within_id_range
 from sparkintake.run import Run
 from sparkintake.session import run_together
 from sparkintake.sinks.status_log import record_status, with_outcomes
@@ -22,21 +22,22 @@ from sparkintake.sinks.table import ROW_ID, Table
 from sparkintake.storage import materialize
 from sparkintake.vocabulary import DONE
 
-_FILE = ["client", "source_file"]
+FILE_KEY = ["client", "source_file"]
 _PLACE = ["upload_id", "line_no"]
 
 
 def _count_by_file(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy(*_FILE).agg(F.count("*").alias(name))
+    return rows.groupBy(*FILE_KEY).agg(F.count("*").alias(name))
 
 
 def _totals_by_file(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy(*_FILE).agg(F.count("*").alias(name), F.sum("amount").alias("total_amount"))
+    return rows.groupBy(*FILE_KEY).agg(F.count("*").alias(name), F.sum("amount").alias("total_amount"))
 
 
 def _stored_rows_with(final: Table, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join a table's rows, with their ids, to one row per value of ``on``. A hot value joins file by file."""
-    return attach(final.read_with_row_ids(), lookup, how, on, slices=F.hash(f"{ROW_ID}.file_name"))
+    stored = final.read_with_row_ids(near=None if how == "left" else lookup.select(*on))
+    return attach(stored, lookup, how, on, slices=F.hash(f"{ROW_ID}.file_name"))
 
 
 def load_through_staging(final: Table, staging: Table, incoming: DataFrame) -> DataFrame:
@@ -46,10 +47,10 @@ def load_through_staging(final: Table, staging: Table, incoming: DataFrame) -> D
     final.append(staged)
     return (
         _totals_by_file(final.read(), "n_after")
-        .join(_count_by_file(before, "n_before"), _FILE, "left")
-        .join(_count_by_file(staged, "n_staged"), _FILE, "left")
+        .join(_count_by_file(before, "n_before"), FILE_KEY, "left")
+        .join(_count_by_file(staged, "n_staged"), FILE_KEY, "left")
         .fillna(0, ["n_before", "n_staged"])
-        .select(*_FILE, "n_before", "n_staged", "n_after", "total_amount")
+        .select(*FILE_KEY, "n_before", "n_staged", "n_after", "total_amount")
     )
 
 
@@ -88,13 +89,13 @@ def upsert(final: Table, rejects: Table, incoming: DataFrame, key: Sequence[str]
 def replace_files(final: Table, uploads: DataFrame, incoming: DataFrame) -> DataFrame:
     """Let the rows of ``uploads`` replace all final rows with their client and file name. Returns totals by file."""
     names = uploads.selectExpr("client", "stored_name AS source_file", "upload_id")
-    removed = materialize(_stored_rows_with(final, names, _FILE, "left_semi").select(ROW_ID, *_FILE), "removed")
+    removed = materialize(_stored_rows_with(final, names, FILE_KEY, "left_semi").select(ROW_ID, *FILE_KEY), "removed")
     final.replace(removed, incoming.drop(*_PLACE))
     return (
         _totals_by_file(final.read(), "n_rows")
-        .join(names, _FILE, "left")
-        .join(_count_by_file(removed, "n_removed"), _FILE, "left")
-        .selectExpr(*_FILE, "upload_id", "coalesce(n_removed, 0) AS n_removed", "n_rows", "total_amount")
+        .join(names, FILE_KEY, "left")
+        .join(_count_by_file(removed, "n_removed"), FILE_KEY, "left")
+        .selectExpr(*FILE_KEY, "upload_id", "coalesce(n_removed, 0) AS n_removed", "n_rows", "total_amount")
     )
 
 
@@ -107,28 +108,28 @@ def resume_uploads(final: Table, log: Table, queue: DataFrame, billing_rows: Dat
     unfinished = interrupted_uploads(with_outcomes(queue, log))
     uploads = unfinished.join(billing_rows.select("upload_id").distinct(), "upload_id", "left_semi")
     uploads = materialize(uploads.select("upload_id", "client", "stored_name", "uploaded_at"), "interrupted")
-    incoming = typed_billing(attach(billing_rows, uploads), run)
+    incoming = typed_billing(attach(within_id_range(billing_rows, uploads), uploads), run)
 
     files = uploads.withColumnRenamed("stored_name", "source_file")
     is_leftover = F.expr("loaded_at >= uploaded_at") | (F.col("loaded_at") == wall_clock(run.local_time))
-    leftovers = _stored_rows_with(final, files, _FILE, "inner").where(is_leftover)
-    removed = materialize(leftovers.select(ROW_ID, *_FILE), "leftovers")
+    leftovers = _stored_rows_with(final, files, FILE_KEY, "inner").where(is_leftover)
+    removed = materialize(leftovers.select(ROW_ID, *FILE_KEY), "leftovers")
     final.replace(removed, incoming.drop(*_PLACE))
     record_status(log, files, DONE, run)
     return (
-        files.join(_totals_by_file(final.read(), "n_final"), _FILE)
-        .join(_count_by_file(incoming, "n_loaded"), _FILE)
-        .join(_count_by_file(removed, "n_removed"), _FILE, "left")
+        files.join(_totals_by_file(final.read(), "n_final"), FILE_KEY)
+        .join(_count_by_file(incoming, "n_loaded"), FILE_KEY)
+        .join(_count_by_file(removed, "n_removed"), FILE_KEY, "left")
         .fillna(0, ["n_removed"])
-        .selectExpr("upload_id", *_FILE, "n_removed", "n_loaded", "n_final", "total_amount", f"'{DONE}' AS status")
+        .selectExpr("upload_id", *FILE_KEY, "n_removed", "n_loaded", "n_final", "total_amount", f"'{DONE}' AS status")
     )
 
 
 def remove_repeated_loads(final: Table, removed: Table) -> DataFrame:
     """Keep only each file's latest load, and one of any rows that are equal. The others are added to ``removed``."""
     columns, rows = final.schema.names, final.read_with_row_ids()
-    latest = rows.groupBy(*_FILE).agg(F.max("loaded_at").alias("loaded_at"))
-    of_latest_load = _stored_rows_with(final, latest, [*_FILE, "loaded_at"], "left_semi")
+    latest = rows.groupBy(*FILE_KEY).agg(F.max("loaded_at").alias("loaded_at"))
+    of_latest_load = _stored_rows_with(final, latest, [*FILE_KEY, "loaded_at"], "left_semi")
     kept = of_latest_load.groupBy(*columns).agg(F.min(ROW_ID).alias(ROW_ID))
     # The surplus rows are put aside before they leave the table, so that no stop can lose them.
     final.replace(removed.append(rows.join(kept, ROW_ID, "left_anti").select(*columns, ROW_ID)))

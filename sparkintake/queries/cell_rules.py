@@ -13,7 +13,6 @@ from sparkintake.operators import quality
 from sparkintake.operators.checks import tax_id_digits
 from sparkintake.operators.reports import detail_report
 from sparkintake.operators.rules import find_violations, max_length, only_blank_checks, only_value_checks
-from sparkintake.operators.skew import use_all_cores
 from sparkintake.operators.slots import as_slots
 from sparkintake.queries.export import Export
 
@@ -27,7 +26,7 @@ def rule_required(spark: SparkSession, folder: str) -> DataFrame:
     """Required cells that are null or ''."""
     export = Export(spark, folder)
     feeds = only_blank_checks(export.feeds())
-    return detail_report(find_violations(export.rows(light_work=True), feeds, export.rulebook))
+    return detail_report(find_violations(export.rows(), feeds, export.rulebook))
 
 
 def rule_integer(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +69,7 @@ def custom_rule_check_digits(spark: SparkSession, folder: str) -> DataFrame:
     export = Export(spark, folder)
     rulebook = export.rulebook.register("CheckDigits", tax_id_digits)
     all_rows = Feed("any", "billing", rules=[Rule(1, "CheckDigits", slot=0, column_name="tax_id")])
-    rows = use_all_cores(export["billing_rows"])
+    rows = export["billing_rows"]
     rows = as_slots(rows, ["tax_id"]).withColumns({name: F.lit(value) for name, value in all_rows.identity.items()})
     return find_violations(rows, [all_rows], rulebook).select("upload_id", "line_no", "value", "code")
 
@@ -93,4 +92,4 @@ def _of_type(parameter: str) -> Callable[[Rule], bool]:
 
 def _bad_values(export: Export, chosen: Callable[[Rule], bool]) -> DataFrame:
     feeds = only_value_checks(export.feeds(), chosen)
-    return detail_report(find_violations(export.rows(light_work=True), feeds, export.rulebook))
+    return detail_report(find_violations(export.rows(), feeds, export.rulebook))

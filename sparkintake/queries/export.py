@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import cached_property
 
@@ -14,14 +15,14 @@ from sparkintake.operators.checks import Rulebook
 from sparkintake.operators.prepare import typed_billing
 from sparkintake.operators.queue import pending_uploads
 from sparkintake.operators.rules import find_violations
-from sparkintake.operators.skew import attach, use_all_cores
+from sparkintake.operators.skew import attach, within_id_range
 from sparkintake.operators.slots import as_slots
 from sparkintake.run import Run
 from sparkintake.sinks.report_folder import ReportFolder
 from sparkintake.sinks.table import Table
 from sparkintake.sources.landing import land
 from sparkintake.sources.tables import Tables
-from sparkintake.storage import scratch_folder
+from sparkintake.storage import materialize, scratch_folder
 from sparkintake.vocabulary import BILLING_CELLS, FEED
 
 # The queries judge an export as of the time it was taken, so their results do not depend on today's date.
@@ -54,13 +55,15 @@ class Export(Tables):
         counts = self["billing_rows"].groupBy("upload_id").count().withColumnRenamed("count", "n_rows")
         return (self.queue if uploads is None else uploads).join(counts, "upload_id")
 
-    def rows(self, uploads: DataFrame | None = None, how: str = "inner", light_work: bool = False) -> DataFrame:
+    def rows(self, uploads: DataFrame | None = None, how: str = "inner") -> DataFrame:
         """The billing rows of all listed uploads, or of the given ones, as feed rows with their ``stored_name``.
 
-        A small table is spread over the cores first, unless the work on each row is too light to pay for that.
+        Given uploads are saved first, so that their real number decides the join and their ids limit the scan.
         """
-        stored = self["billing_rows"]
-        return self.as_feed_rows(stored if light_work else use_all_cores(stored), uploads, how)
+        if uploads is None:
+            return self.as_feed_rows(self["billing_rows"], how=how)
+        chosen = materialize(uploads.select("upload_id", *FEED, "stored_name"), "chosen")
+        return self.as_feed_rows(within_id_range(self["billing_rows"], chosen), chosen)
 
     def as_feed_rows(self, billing_rows: DataFrame, uploads: DataFrame | None = None, how: str = "inner") -> DataFrame:
         names = (self.queue if uploads is None else uploads).select("upload_id", *FEED, "stored_name")
@@ -82,13 +85,13 @@ class Export(Tables):
     def new_folder(self, label: str) -> str:
         return scratch_folder(self.spark, label)
 
-    def new_table(self, label: str) -> Table:
-        return Table(self.spark, self.new_folder(label))
+    def new_table(self, label: str, key: Sequence[str] = ()) -> Table:
+        return Table(self.spark, self.new_folder(label), key)
 
     def new_reports(self) -> ReportFolder:
         return ReportFolder(self.new_folder("reports"), self.run.stamp)
 
-    def copy_of_final(self) -> Table:
-        table = self.new_table("billing_final")
+    def copy_of_final(self, key: Sequence[str] = ()) -> Table:
+        table = self.new_table("billing_final", key)
         table.append(self["billing_final"])
         return table

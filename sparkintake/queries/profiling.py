@@ -9,7 +9,6 @@ from sparkintake.operators import profile, slot_model
 from sparkintake.operators.key_search import minimal_keys
 from sparkintake.operators.quality import sample_per_feed
 from sparkintake.operators.rules import with_row_findings
-from sparkintake.operators.skew import use_all_cores
 from sparkintake.queries.export import Export
 from sparkintake.session import run_together
 from sparkintake.sources.deliveries import CSV, expected_files, read_deliveries
@@ -47,7 +46,7 @@ def suggest_rules(spark: SparkSession, folder: str) -> DataFrame:
 def discover_feed_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The smallest sets of columns that tell at least 95% of a feed's rows apart within their uploads."""
     export = Export(spark, folder)
-    return minimal_keys(export.rows(light_work=True), KEY_CANDIDATES)
+    return minimal_keys(export.rows(), KEY_CANDIDATES)
 
 
 def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +67,7 @@ def approx_frequent_bad_values(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_violation_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed's share of bad rows in a random sample, which is saved with its findings."""
     export = Export(spark, folder)
-    sample = sample_per_feed(export.rows(light_work=True), SAMPLE_ROWS)
+    sample = sample_per_feed(export.rows(), SAMPLE_ROWS)
     checked = with_row_findings(sample, export.feeds(), export.rulebook)
     checked = checked.select("upload_id", "line_no", *FEED, "n_rows", *BILLING_CELLS, "findings")
     saved = export.new_reports().save("sample", checked)
@@ -80,7 +79,7 @@ def learn_column_slots(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save a model on the billing rows, then name the columns of billing CSV files by their values alone."""
     export = Export(spark, folder)
     uploads = expected_files(export.queue, export.feeds()).where(f"file_type = 'billing' AND kind = '{CSV}'")
-    trained = slot_model.train(use_all_cores(export["billing_rows"]), BILLING_CELLS)
+    trained = slot_model.train(export["billing_rows"], BILLING_CELLS)
     saved_model, cells = run_together(
         spark,
         lambda: export.new_table("slot_model").overwrite(trained),

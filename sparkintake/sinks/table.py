@@ -3,6 +3,9 @@
 Spark writes the rows of each change to a new folder. Only then is a small numbered file published that names the
 table's data and schema. A job that stops early leaves the table as it was, a job may rewrite the table it reads,
 and nothing is ever deleted. A table takes one writer at a time.
+
+A table with a key is partitioned into *buckets* by the key's hash. A change then reads and replaces whole buckets, and
+only those that its keys fall into.
 """
 
 from __future__ import annotations
@@ -13,28 +16,39 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparkintake.schemas import conform
 from sparkintake.storage import PARQUET_OPTIONS, Folder
 
-# Identifies a stored row: the name of its file and its place there.
+BUCKETS_SETTING = "spark.sparkintake.tableBuckets"
+DEFAULT_BUCKETS = 16
+
+# Identifies a stored row: its bucket, the name of its file and its place there.
 ROW_ID = "_row"
+_BUCKET = "table_bucket"
 
 
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: StructType | None = None
-    parts: tuple[str, ...] = ()
+    parts: Sequence[str] = ()
     batch_id: int | None = None
+    key: Sequence[str] = ()
+    n_buckets: int = 1
 
 
 class Table:
-    def __init__(self, spark: SparkSession, folder: str):
+    """``key`` counts only when the table is created. Tables with the same ``data_folder`` can ``adopt`` rows."""
+
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = (), data_folder: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.data_folder = data_folder or f"{folder}/data"
+        self._key = list(key)
         self._versions = Folder(spark, f"{folder}/versions")
 
     @property
@@ -50,10 +64,15 @@ class Table:
     def exists(self) -> bool:
         return self._versions.holds(_version_file(1))
 
+    @property
+    def last_batch(self) -> int:
+        """The number of the last batch that the table took, or -1."""
+        stored = self._latest().batch_id
+        return -1 if stored is None else stored
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is already in the table, so that its replay must be skipped."""
-        stored = self._latest().batch_id
-        return stored is not None and batch_id <= stored
+        return batch_id <= self.last_batch
 
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned frame."""
@@ -62,8 +81,14 @@ class Table:
             raise FileNotFoundError(f"no table in {self.folder}")
         return self._read(version.schema, version.parts)
 
-    def read_with_row_ids(self) -> DataFrame:
-        return _with_row_ids(self.read())
+    def read_with_row_ids(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows with their ids. If ``near`` has the table's key columns, only the buckets of its keys are read."""
+        version = self._latest()
+        parts = version.parts
+        if near is not None and version.key and set(version.key) <= set(near.columns):
+            keys = near.select(*(F.col(name).cast(version.schema[name].dataType) for name in version.key))
+            parts = _in_buckets(parts, keys.select(_bucket(version)))
+        return _with_row_ids(self._read(version.schema, parts), version)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add rows by column name and return them as stored. New columns are added; absent ones are null."""
@@ -75,38 +100,60 @@ class Table:
         return self._commit(self._latest(), (), rows, batch_id)
 
     def replace(self, removed: DataFrame, added: DataFrame | None = None, batch_id: int | None = None) -> None:
-        """Remove some rows and add others in one step, rewriting only the files that lose a row.
+        """Remove some rows and add others in one step, rewriting only the buckets that lose a row.
 
         ``removed`` has row ids from ``read_with_row_ids``. It is read twice, so it should be a saved table.
         """
-        version = self._latest()
-        touched = {row.file_name for row in removed.select(f"{ROW_ID}.file_name").distinct().collect()}
-        rewritten, untouched = [], []
-        for path in self._read(version.schema, version.parts).inputFiles():
-            *_, part, file_name = path.split("/")
-            (rewritten if file_name in touched else untouched).append(f"{part}/{file_name}")
-
-        rows = added
-        if rewritten:
-            rows = _with_row_ids(self._read(version.schema, rewritten)).join(removed, ROW_ID, "left_anti").drop(ROW_ID)
+        version, rows = self._latest(), added
+        if rewritten := _in_buckets(version.parts, removed.select(f"{ROW_ID}.bucket")):
+            stored = _with_row_ids(self._read(version.schema, rewritten), version)
+            rows = stored.join(removed, ROW_ID, "left_anti").drop(ROW_ID)
             rows = rows if added is None else rows.unionByName(conform(added, version.schema), allowMissingColumns=True)
         if rows is not None:
-            self._commit(version, untouched, rows, batch_id)
+            self._commit(version, sorted({*version.parts} - {*rewritten}), rows, batch_id)
+
+    def write_parts(self, rows: DataFrame) -> list[str]:
+        """Write rows that stay invisible until they are given to ``overwrite_with``."""
+        return self._write(self._latest(), rows)
+
+    def overwrite_with(self, parts: Sequence[str], schema: StructType) -> DataFrame:
+        """Replace all rows by parts that were written separately, all in one schema, and return those rows."""
+        self._publish(self._latest(), schema=schema, parts=parts)
+        return self._read(schema, parts)
+
+    def adopt(self, other: Table) -> DataFrame:
+        """Append the rows of a table in the same data folder without writing them again, and return them."""
+        version, offered = self._latest(), other._latest()
+        types = {field.name: field.dataType for field in offered.schema}
+        fits = all(types.get(field.name) == field.dataType for field in version.schema or ())
+        if not fits or version.key or other.data_folder != self.data_folder:
+            return self.append(other.read())
+        self._publish(version, schema=offered.schema, parts=[*version.parts, *offered.parts])
+        return other.read()
 
     def _read(self, schema: StructType, parts: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/data/{part}" for part in parts))
+        return self.spark.read.schema(schema).parquet(*(f"{self.data_folder}/{part}" for part in parts))
+
+    def _write(self, version: _Version, rows: DataFrame) -> list[str]:
+        part = uuid.uuid4().hex
+        folder = f"{self.data_folder}/{part}"
+        if not version.key:
+            rows.write.options(**PARQUET_OPTIONS).parquet(folder)
+            return [part]
+        # Rebalancing gives a bucket few files, and still divides a hot one among several tasks.
+        bucketed = rows.withColumn(_BUCKET, _bucket(version)).hint("rebalance", _BUCKET)
+        bucketed.write.options(**PARQUET_OPTIONS).partitionBy(_BUCKET).parquet(folder)
+        return [f"{part}/{name}" for name in Folder(self.spark, folder).names() if name.startswith(_BUCKET)]
 
     def _commit(self, base: _Version, kept: Sequence[str], rows: DataFrame, batch_id: int | None) -> DataFrame:
         rows = conform(rows, base.schema)
-        part = uuid.uuid4().hex
-        rows.write.options(**PARQUET_OPTIONS).parquet(f"{self.folder}/data/{part}")
-        description = {
-            "schema": rows.schema.jsonValue(),
-            "parts": [*kept, part],
-            "batch_id": base.batch_id if batch_id is None else batch_id,
-        }
-        self._versions.publish_text(_version_file(base.number + 1), json.dumps(description))
-        return self._read(rows.schema, (part,))
+        written, batch_id = self._write(base, rows), base.batch_id if batch_id is None else batch_id
+        self._publish(base, schema=rows.schema, parts=[*kept, *written], batch_id=batch_id)
+        return self._read(rows.schema, written)
+
+    def _publish(self, base: _Version, **changes: object) -> None:
+        version = vars(base) | changes | {"number": base.number + 1}
+        self._versions.publish_text(_version_file(base.number + 1), json.dumps(version, default=StructType.jsonValue))
 
     def _latest(self) -> _Version:
         """Versions are numbered without gaps, so a few lookups find the last one however many there are."""
@@ -114,15 +161,25 @@ class Table:
         while self._versions.holds(_version_file(beyond)):
             beyond *= 2
         if beyond == 1:
-            return _Version()
+            return _Version(key=self._key, n_buckets=int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))
         unknown = range(beyond // 2 + 1, beyond)
         number = beyond // 2 + bisect_left(unknown, True, key=lambda n: not self._versions.holds(_version_file(n)))
         stored = json.loads(self._versions.read_text(_version_file(number)))
-        return _Version(number, StructType.fromJson(stored["schema"]), tuple(stored["parts"]), stored["batch_id"])
+        return _Version(**stored | {"number": number, "schema": StructType.fromJson(stored["schema"])})
+
+
+def _bucket(version: _Version) -> Column:
+    return F.pmod(F.xxhash64(*version.key), F.lit(version.n_buckets)).cast("int") if version.key else F.lit(0)
+
+
+def _in_buckets(parts: Sequence[str], buckets: DataFrame) -> list[str]:
+    wanted = {bucket for (bucket,) in buckets.distinct().collect()}
+    return [part for part in parts if int(part.partition("=")[2] or 0) in wanted]
 
 
-def _with_row_ids(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", f"struct(_metadata.file_name, _metadata.row_index) AS {ROW_ID}")
+def _with_row_ids(rows: DataFrame, version: _Version) -> DataFrame:
+    row_id = F.struct(_bucket(version).alias("bucket"), "_metadata.file_name", "_metadata.row_index")
+    return rows.select("*", row_id.alias(ROW_ID))
 
 
 def _version_file(number: int) -> str:

@@ -24,12 +24,13 @@ class Warehouse:
         return self._named("tables", name)
 
     def staging(self, target: str) -> Table:
-        return self._named("staging", target + STAGING_SUFFIX)
+        """Its files lie with those of the target, which can thus take them over without a copy."""
+        return self._named("staging", target + STAGING_SUFFIX, self.table(target).data_folder)
 
     def snapshot(self, target: str) -> Table:
         return self._named("snapshots", target)
 
-    def _named(self, area: str, name: str) -> Table:
+    def _named(self, area: str, name: str, data_folder: str | None = None) -> Table:
         # Table names come from a control table, so one must not be able to lead out of its area.
         folder = re.sub("[^A-Za-z0-9_]|^_", lambda unsafe: f"-{ord(unsafe[0]):x}-", name)
-        return Table(self.spark, f"{self.root}/{area}/{folder}")
+        return Table(self.spark, f"{self.root}/{area}/{folder}", data_folder=data_folder)

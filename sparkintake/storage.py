@@ -70,6 +70,9 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
 
+    def names(self) -> list[str]:
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._new_path(self._path, name))
         try:

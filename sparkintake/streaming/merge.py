@@ -16,7 +16,8 @@ from sparkintake.streaming.runner import catch_up
 def merge_stream(rows: DataFrame, key: Sequence[str], final: Table, rejects: Table, progress_folder: str) -> None:
     """Merge arriving rows into ``final`` by ``key``, and add those without a full key to ``rejects``.
 
-    The row with the highest ``upload_id`` and then ``line_no`` wins, whichever arrives first.
+    The row with the highest ``upload_id`` and then ``line_no`` wins, whichever arrives first. If ``key`` is the
+    table's own, a batch reads and rewrites only the buckets that it touches.
     """
     key = list(key)
 
@@ -24,7 +25,9 @@ def merge_stream(rows: DataFrame, key: Sequence[str], final: Table, rejects: Tab
         if not final.exists():
             final.append(winners, batch_id)
         elif not final.has_batch(batch_id):
-            stored = final.read_with_row_ids().selectExpr(*key, "(upload_id, line_no) AS stored_place", ROW_ID)
+            winners = materialize(winners, "winners")
+            nearby = final.read_with_row_ids(near=winners)
+            stored = nearby.selectExpr(*key, "(upload_id, line_no) AS stored_place", ROW_ID)
             newer = winners.join(stored, key, "left").where("coalesce(stored_place < (upload_id, line_no), true)")
             newer = materialize(newer, "newer")
             final.replace(newer.where("stored_place IS NOT NULL"), newer.select(*winners.columns), batch_id)

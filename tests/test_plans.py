@@ -12,7 +12,7 @@ from sparkintake.queries import cell_rules, control, reporting
 from sparkintake.queries.export import Export
 from sparkintake.sources.deliveries import expected_files, read_deliveries
 from tests.support.golden import RULEBOOK
-from tests.support.helpers import plan_of, settings
+from tests.support.helpers import plan_of, settings, write_export
 
 LONGEST_METHOD_THE_JVM_COMPILES = 8000
 
@@ -24,7 +24,7 @@ def billing_columns_read(result) -> list[set[str]]:
 
 def test_rules_take_one_scan_and_no_shuffle_however_many_there_are(spark, awkward_export):
     export = Export(spark, awkward_export)
-    rows, feeds = export.as_feed_rows(export["billing_rows"]), export.feeds()
+    rows, feeds = export.rows(), export.feeds()
     many_feeds = [replace(feed, client=f"{feed.client}{copy}") for feed in feeds for copy in range(20)]
     plans = [plan_of(find_violations(rows, chosen, RULEBOOK), "simple") for chosen in (feeds, many_feeds)]
     assert plans[0].count("\n") == plans[1].count("\n")
@@ -47,6 +47,15 @@ def test_only_the_checked_columns_are_read(spark, awkward_export, query, columns
     assert billing_columns_read(query(spark, awkward_export)) == [columns]
 
 
+def test_a_few_pending_uploads_of_a_long_queue_take_one_filtered_scan_and_no_shuffle(spark, tmp_path):
+    queue = [(n, "Acme", "billing", f"{n}.csv", None, None, "NaoIniciado", int(n > 49_997)) for n in range(50_000)]
+    export = Export(spark, write_export(tmp_path, import_queue=queue, billing_rows=[(n, 2) for n in range(50_000)]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        rows = export.pending_typed_rows()
+        assert len(billing_columns_read(rows)) == 1 and rows.count() == 2
+        assert "GreaterThanOrEqual(upload_id,49998)" in plan_of(rows) and "hashpartitioning" not in plan_of(rows)
+
+
 def test_queue_filters_reach_the_scan(spark, awkward_export):
     pushed = re.search("PushedFilters: (.*)", plan_of(control.queued_files(spark, awkward_export)))[1]
     assert "In(status" in pushed and "EqualTo(file_type,billing)" in pushed
@@ -57,6 +66,6 @@ def test_generated_checks_stay_short_enough_to_be_compiled(spark, awkward_export
     feeds = export.feeds()
     file_rows = read_deliveries(expected_files(export.queue, feeds), export.land_files()).matched_by_name().data_rows()
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        for rows in (export.as_feed_rows(export["billing_rows"]), file_rows):
+        for rows in (export.rows(), file_rows):
             sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(find_violations(rows, feeds, RULEBOOK), "codegen"))
             assert max(map(int, sizes)) < LONGEST_METHOD_THE_JVM_COMPILES

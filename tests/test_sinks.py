@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 
 from sparkintake.sinks.csv_files import read_csv, write_csv
 from sparkintake.sinks.report_folder import ReportFolder
-from sparkintake.sinks.table import Table
+from sparkintake.sinks.table import DEFAULT_BUCKETS, Table
 from sparkintake.sinks.warehouse import Warehouse
 from sparkintake.sources.database import embedded_database
 from sparkintake.storage import Folder, scratch_folder
@@ -43,14 +43,14 @@ def test_columns_match_by_name_and_are_never_lost(spark, tmp_path):
     assert_same_rows(table.read(), [(11, None, None), (12, None, None)])
 
 
-def test_replace_rewrites_only_the_files_that_lose_a_row(spark, tmp_path):
+def test_a_change_of_one_key_reads_and_rewrites_one_bucket(spark, tmp_path):
+    Table(spark, str(tmp_path), key=["id"]).append(spark.range(200))
     table = Table(spark, str(tmp_path))
-    for start in range(0, 14, 2):
-        table.append(spark.range(start, start + 2, 1, 1))
-    before = set(table.read().inputFiles())
-    table.replace(table.read_with_row_ids().where("id = 3"), spark.range(20, 21))
-    assert len(before - set(table.read().inputFiles())) == 1
-    assert_same_rows(table.read(), [(number,) for number in (*range(14), 20) if number != 3])
+    before, nearby = set(table.read().inputFiles()), table.read_with_row_ids(near=spark.sql("SELECT 3 AS id"))
+    table.replace(nearby.where("id = 3"), spark.range(900, 901))
+    assert len(before) == DEFAULT_BUCKETS and len(nearby.inputFiles()) == 1
+    assert before - set(table.read().inputFiles()) == set(nearby.inputFiles())
+    assert_same_rows(table.read(), [(number,) for number in (*range(200), 900) if number != 3])
 
 
 def test_a_published_file_is_never_replaced(spark, tmp_path):
