@@ -36,7 +36,7 @@ def read_feeds(feed_rules: DataFrame, load_settings: DataFrame | None = None) ->
         rows_of[row["client"], row["file_type"]].append(row)
     load_of = {}
     for row in [] if load_settings is None else read_control_rows(load_settings, "setting_id"):
-        load = LoadSettings(**{setting.name: row.get(setting.name) or None for setting in fields(LoadSettings)})
+        load = LoadSettings(**{each.name: row.get(each.name) or each.default for each in fields(LoadSettings)})
         load_of.setdefault((row["client"], row["file_type"]), load)
     return [_feed(*name, rows_of[name], load_of.get(name, LoadSettings())) for name in sorted({*rows_of, *load_of})]
 
@@ -73,6 +73,13 @@ def _feed(client: str, file_type: str, rows: list[dict[str, Any]], load: LoadSet
     )
 
 
+def with_scripts(load_settings: DataFrame, load_scripts: DataFrame) -> DataFrame:
+    """Load settings with the scripts that a table of their own keeps for them, unless they hold a script themselves."""
+    stored = load_scripts.selectExpr("setting_id", "struct(pre_load_sql, promotion_sql) AS stored")
+    scripts = {name: F.coalesce(name, f"stored.{name}") for name in ("pre_load_sql", "promotion_sql")}
+    return load_settings.join(stored, "setting_id", "left").withColumns(scripts).drop("stored")
+
+
 def active_feed_names(feeds: DataFrame) -> DataFrame:
     """The distinct client and file type of the feeds that are registered as active at least once."""
     return feeds.where("active = 1").select(*FEED).distinct()

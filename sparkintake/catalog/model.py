@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkintake.storage import materialize
@@ -50,12 +50,13 @@ class KeyColumn:
 
 @dataclass(frozen=True)
 class LoadSettings:
-    """How a feed's rows reach the warehouse."""
+    """How a feed's rows reach the warehouse. In a ``lenient`` transform a failed cast gives null, not an error."""
 
     transform_sql: str | None = None
     target_table: str | None = None
     pre_load_sql: str | None = None
     promotion_sql: str | None = None
+    lenient: bool = False
 
 
 @dataclass(frozen=True)
@@ -88,10 +89,16 @@ def read_control_rows(table: DataFrame, order_by: str) -> list[dict[str, Any]]:
     """
     rows = table.limit(MAX_CONTROL_ROWS + 1).collect()
     if len(rows) > MAX_CONTROL_ROWS:
-        raise ValueError(f"a control table may hold at most {MAX_CONTROL_ROWS} rows; run its feeds in several parts")
+        raise ValueError(f"a control table may hold at most {MAX_CONTROL_ROWS} rows at a time; see feed_parts")
     return sorted((row.asDict() for row in rows), key=lambda row: row[order_by])
 
 
+def feed_parts(control_table: DataFrame) -> list[Column]:
+    """Conditions that divide the feeds into parts whose control rows can each be read at once."""
+    n_parts = 1 + 2 * control_table.count() // MAX_CONTROL_ROWS
+    return [F.pmod(F.xxhash64(*FEED), F.lit(n_parts)) == part for part in range(n_parts)]
+
+
 def broadcast_table(
     spark: SparkSession, records: Sequence[Mapping[str, Any]], fields: Mapping[str, pa.DataType]
 ) -> DataFrame:

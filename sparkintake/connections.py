@@ -3,7 +3,8 @@
 Each ``[[source]]`` names intake tables and the query that gives each. ``[destination]`` is where the feeds' scripts
 load rows, and ``[status]`` is where status changes are reported. All three are optional, and each has a JDBC ``url``
 and may have ``properties`` and ``max_connections``. ``${NAME}`` in a url or property stands for that environment
-variable, which keeps passwords out of the file; ``$$`` is a dollar sign.
+variable, which keeps passwords out of the file; ``$$`` is a dollar sign. A destination's ``audit_names`` gives its own
+names for ``client``, ``source_file`` and ``loaded_at``.
 """
 
 from __future__ import annotations
@@ -56,7 +57,8 @@ class Connections:
     def _database(self, section: Mapping[str, Any]) -> Database:
         properties = {name: _expand(str(value)) for name, value in section.get("properties", {}).items()}
         max_connections = section.get("max_connections", Database.max_connections)
-        return Database(self.spark, _expand(section["url"]), properties, max_connections)
+        audit_names = section.get("audit_names", {})
+        return Database(self.spark, _expand(section["url"]), properties, max_connections, audit_names=audit_names)
 
 
 def _expand(text: str) -> str:

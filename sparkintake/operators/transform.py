@@ -1,8 +1,9 @@
 """Running each feed's stored SQL over all of its uploads at once.
 
-A transform selects and filters, row by row, from a view that has the feed's columns under the feed's own names.
-Feeds with the same load settings and column names share a *branch*. Rows are divided among the branches in one pass,
-so the input is scanned once however many feeds there are.
+A transform is a query on a view that holds one file, with the feed's columns under the feed's own names. Most select
+and filter row by row, and need no shuffle. One that aggregates, ranks or removes repeats is correlated with the upload,
+so that Spark keeps the files apart. Feeds with the same load settings and column names share a *branch*. Rows are
+divided among the branches in one pass, and each branch is then run and written by itself, so none can affect another.
 """
 
 from __future__ import annotations
@@ -10,39 +11,43 @@ from __future__ import annotations
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import TypeVar
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType, NumericType, StructType
+from pyspark.sql.types import StructType
 
 from sparkintake.catalog.model import FEED_FIELDS, Feed, LoadSettings, broadcast_table
 from sparkintake.functions.text import quote_name
+from sparkintake.operators.failures import Failure, attempt, failing_uploads
+from sparkintake.operators.skew import attach, slice_of
 from sparkintake.operators.slots import SlotAccess, slot_columns, slot_name, width_of
-from sparkintake.schemas import empty_frame
-from sparkintake.session import run_together
-from sparkintake.storage import materialize, route
+from sparkintake.schemas import common_schema, conform, empty_frame
+from sparkintake.session import in_session, run_together, session_with
+from sparkintake.storage import materialize, route, save, scratch_folder
 from sparkintake.vocabulary import FEED, TRANSFORM_HELPERS, TRANSFORM_LINE, TRANSFORM_VIEW
 
 logger = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
 # Where a row came from. These columns pass around the stored query and replace result columns of the same names.
 ORIGIN = ("upload_id", "source_line", "client", "source_file")
+ORIGIN_SCHEMA = "upload_id bigint, source_line bigint, client string, source_file string"
 _ORIGIN_OF_FEED_ROW = ("upload_id", "line_no AS source_line", "client", "stored_name AS source_file")
 
-# The steps of a query plan that treat every row by itself. Any other step would mix the rows of different uploads.
+# The steps of a query plan that treat every row by itself. A query with any other step needs its whole file.
 _ROW_BY_ROW = {"Project", "Filter", "Generate", "Union", "Sort", "SubqueryAlias", "View", "LocalRelation"}
 _ROW_BY_ROW |= {"WithCTE", "CTERelationDef", "CTERelationRef", "OneRowRelation"}
+_SUBQUERY = "subquery expression"
 
 _LEADING_SELECT = re.compile(r"\s*SELECT\b", re.IGNORECASE)
 _ALL_COLUMNS = re.compile(r"(SELECT|[,(.])\s*\*", re.IGNORECASE)
-# The SQL states of errors that a value causes, such as a failed cast or a call of raise_error.
-_DATA_ERROR = re.compile(r"SQLSTATE: (22|P0001)")
 
 
 @dataclass(frozen=True)
@@ -53,6 +58,7 @@ class Transform:
     view: tuple[tuple[int, str], ...]
     needed: tuple[int, ...]
     schema: StructType
+    steps: frozenset[str]
 
     @property
     def columns(self) -> list[str]:
@@ -63,8 +69,11 @@ class Transform:
         named = "".join(f"given.{slot_name(slot)} AS {quote_name(name)}, " for slot, name in self.view)
         view = f"SELECT {named}given.source_line AS {TRANSFORM_LINE}"
         rows = rows.withColumn("_origin", F.struct(*ORIGIN))
-        own_columns = [quote_name(name) for name in self.columns if name.lower() not in ORIGIN]
-        return (self._select_origin(rows, view) or self._join_origin(rows, view)).selectExpr("_origin.*", *own_columns)
+        if self.steps <= _ROW_BY_ROW:
+            made = self._select_origin(rows, view) or self._join_origin(rows, view)
+        else:
+            made = self._per_upload(rows, view) or self._upload_by_upload(rows, view)
+        return made.selectExpr("_origin.*", *(quote_name(name) for name in self.columns if name.lower() not in ORIGIN))
 
     def _select_origin(self, rows: DataFrame, view: str) -> DataFrame | None:
         """The quick way for a plain query: put the origin at the head of its select list."""
@@ -78,10 +87,34 @@ class Transform:
             return None
 
     def _join_origin(self, rows: DataFrame, view: str) -> DataFrame:
-        """The way for any query: let it see one row at a time. Spark makes that a projection or a keyed join."""
+        """The way for any other row-by-row query: let it see one row at a time. Spark makes that a projection."""
         per_row = f"WITH {TRANSFORM_VIEW} AS ({view}) {_enclosed(self.sql)}"
         return _sql_over(rows, "SELECT given._origin, made.* FROM", f"given, LATERAL ({per_row}) made")
 
+    def _per_upload(self, rows: DataFrame, view: str) -> DataFrame | None:
+        """Let the query see one upload at a time. Spark adds the upload to the keys of groups and windows."""
+        if _SUBQUERY in self.steps:
+            return None
+        origin = "struct(upload_id, 0L AS source_line, client, source_file) AS _origin"
+        own_rows = f"given WHERE given.upload_id = _file._upload) {_enclosed(self.sql)}) made"
+        files = f"SELECT _file._origin, made.* FROM (SELECT DISTINCT upload_id AS _upload, {origin} FROM"
+        try:
+            return _sql_over(rows, files, f") _file, LATERAL (WITH {TRANSFORM_VIEW} AS ({view} FROM", own_rows)
+        except AnalysisException:
+            return None
+
+    def _upload_by_upload(self, rows: DataFrame, view: str) -> DataFrame:
+        """Spark cannot correlate a subquery expression on the view, so such a query takes one job per upload."""
+        spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "by-upload")
+        rows.write.partitionBy("upload_id").parquet(f"{folder}/in")
+        divided = spark.read.schema(rows.schema).parquet(f"{folder}/in")
+        origin = "SELECT (SELECT first(struct(upload_id, 0L AS source_line, client, source_file)) FROM"
+        pieces = f"WITH {TRANSFORM_VIEW} AS ({view} FROM", f"given) {origin}", f") _origin, * FROM (\n{self.sql}\n)"
+        schema = save(_sql_over(divided, *pieces).limit(0), f"{folder}/out/none").schema
+        for (upload_id,) in divided.select("upload_id").distinct().toLocalIterator():
+            save(_sql_over(divided.where(f"upload_id = {upload_id}"), *pieces), f"{folder}/out/{upload_id}")
+        return spark.read.schema(schema).parquet(f"{folder}/out", recursiveFileLookup=True)
+
 
 @dataclass(frozen=True, eq=False)
 class Branch:
@@ -95,40 +128,51 @@ class TransformError(ValueError):
     """A stored query that cannot run."""
 
 
-def analyse(spark: SparkSession, sql: str | None, layout: Mapping[int, str]) -> Transform:
-    """Check a stored query against a layout without reading any rows."""
+def analyse(
+    spark: SparkSession, sql: str | None, layout: Mapping[int, str], types: Mapping[str, str] | None = None
+) -> Transform:
+    """Check a stored query against a layout without reading any rows. Columns are text unless ``types`` names them."""
     if not sql:
         raise TransformError("the feed has no transform")
-    sql = sql.strip().rstrip(";")
-    names = "".join(f"string(NULL) AS {quote_name(name)}, " for _, name in sorted(layout.items()))
-    try:
-        result = spark.sql(f"WITH {TRANSFORM_VIEW} AS (SELECT {names}0L AS {TRANSFORM_LINE}) {_enclosed(sql)}")
-    except PySparkException as error:
-        raise TransformError(str(error).strip().splitlines()[0]) from error
+    sql, types = sql.strip().rstrip(";"), types or {}
+
+    def on_columns(slots: Collection[int]) -> DataFrame | Failure:
+        names = [layout[slot] for slot in sorted(slots)]
+        columns = "".join(f"CAST(NULL AS {types.get(name, 'string')}) AS {quote_name(name)}, " for name in names)
+        query = f"WITH {TRANSFORM_VIEW} AS (SELECT {columns}0L AS {TRANSFORM_LINE}) {_enclosed(sql)}"
+        return attempt(partial(spark.sql, query))
 
+    if isinstance(result := on_columns(layout), Failure):
+        raise TransformError(result.reason)
     helpers = {name.lower() for name in TRANSFORM_HELPERS}
     schema = StructType([field for field in result.schema if field.name.lower() not in helpers])
     if len({name.lower() for name in schema.names}) < len(schema):
         raise TransformError("the transform gives two columns of one name")
-    read = _columns_read(result)
+    if isinstance(unstorable := attempt(spark.read.schema(common_schema([], [schema])).parquet), Failure):
+        raise TransformError(unstorable.reason)
+
+    def is_needed(slot: int, name: str) -> bool:
+        """A column that is only read through * may be missing from a file."""
+        is_mentioned = quote_name(name)[1:-1].lower() in sql.lower()
+        return is_mentioned and ("*" not in sql or isinstance(on_columns(layout.keys() - {slot}), Failure))
+
+    read, steps = _inspect_plan(result)
     view = tuple((slot, name) for slot, name in sorted(layout.items()) if name in read)
-    # A column that is only read through * may be missing from a file.
-    needed = tuple(slot for slot, name in view if quote_name(name)[1:-1].lower() in sql.lower())
-    return Transform(sql, view, needed, schema)
+    return Transform(sql, view, tuple(entry[0] for entry in view if is_needed(*entry)), schema, frozenset(steps))
 
 
 def plan_branches(spark: SparkSession, feeds: Sequence[Feed]) -> tuple[list[Branch], DataFrame]:
-    """The branches of the feeds whose transform can run, and a table with the ``reason`` for each other feed."""
+    """The branches of the feeds whose transform can be analysed, and a table of the others with a ``reason``."""
 
-    def outcome(sql: str | None, layout: tuple[tuple[int, str], ...]) -> Transform | TransformError:
+    def outcome(sql: str | None, is_lenient: bool, layout: tuple[tuple[int, str], ...]) -> Transform | TransformError:
         try:
-            return analyse(spark, sql, dict(layout))
+            return analyse(_session_for(spark, is_lenient), sql, dict(layout))
         except TransformError as error:
             return error
 
     feeds_by_query = defaultdict(list)
     for feed in feeds:
-        feeds_by_query[feed.load.transform_sql, tuple(sorted(feed.layout.items()))].append(feed)
+        feeds_by_query[feed.load.transform_sql, feed.load.lenient, tuple(sorted(feed.layout.items()))].append(feed)
     outcomes = run_together(spark, *(partial(outcome, *query) for query in feeds_by_query))
 
     members, refused = defaultdict(list), []
@@ -166,91 +210,76 @@ def divide_rows(rows: DataFrame, branches: Sequence[Branch]) -> dict[Branch, Dat
     return {branch: parts[branch.number] for branch in branches}
 
 
-def run_branches(
-    inputs: Mapping[Branch, DataFrame],
-    write: Callable[[DataFrame], DataFrame],
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> tuple[DataFrame, list[int]]:
-    """Transform and ``finish`` each branch's rows, and ``write`` them all together.
-
-    Returns what ``write`` returns, and the uploads that were left out because one of their values made the query fail.
-    Finding those takes extra jobs, but only after such a failure. Any other failure is raised.
+def run_isolated(rows: DataFrame, write: Callable[[DataFrame], T]) -> tuple[list[T], list[DataFrame]]:
+    """Transform and ``write`` rows, leaving out the uploads on which that fails.
+
+    Returns what was saved, if anything, and tables with the ``upload_id`` and ``reason`` of the uploads left out. An
+    error that no value causes fails them all at once; finding the uploads behind any other takes extra jobs.
     """
-    spark = next(iter(inputs.values())).sparkSession
-    failing = []
 
-    def transformed(branch: Branch, rows: DataFrame) -> DataFrame:
-        return finish(branch.transform.apply(rows))
+    def outcome_on(part: DataFrame) -> T | Failure:
+        return attempt(partial(write, part))
 
-    def without_failing_uploads(branch: Branch, rows: DataFrame) -> DataFrame:
-        own_failures = _failing_uploads(rows, partial(transformed, branch))
-        failing.extend(own_failures)
-        others = rows.where(~F.col("upload_id").isin(own_failures))
-        result = transformed(branch, others)
-        # A bad constant fails as soon as the query is planned, even if there is no row.
-        return empty_frame(spark, result.schema) if others.isEmpty() else result
+    outcome, failures = outcome_on(rows), []
+    if isinstance(outcome, Failure) and outcome.depends_on_values:
+        failures.append(failing_uploads(rows, outcome_on))
+        rows = attach(rows, failures[0], "left_anti", slices=slice_of(rows.sparkSession, "source_line"))
+        outcome = outcome_on(rows)
+    if isinstance(outcome, Failure):
+        return [], [*failures, rows.select("upload_id", F.lit(outcome.reason).alias("reason")).distinct()]
+    return [outcome], failures
 
-    try:
-        return write(_union(run_together(spark, *(partial(transformed, *branch) for branch in inputs.items())))), []
-    except (PySparkException, Py4JJavaError) as error:
-        if not _DATA_ERROR.search(str(error)):
-            raise
-    return write(_union([without_failing_uploads(*branch) for branch in inputs.items()])), failing
 
+def run_branches(
+    spark: SparkSession, inputs: Mapping[Branch, DataFrame], write: Callable[[DataFrame], T]
+) -> tuple[list[T], DataFrame]:
+    """``run_isolated`` for every branch, side by side. ``write`` must put the transformed rows somewhere new."""
 
-def transform_all(rows: DataFrame, branches: Sequence[Branch]) -> tuple[DataFrame, list[int]]:
-    """The transformed rows of all branches in one saved table, and the uploads on which a query failed."""
-    if not branches:
-        return rows.selectExpr(*_ORIGIN_OF_FEED_ROW).where("false"), []
-    return run_branches(divide_rows(rows, branches), partial(materialize, label="transformed"))
+    def run(branch: Branch, rows: DataFrame) -> tuple[list[T], list[DataFrame]]:
+        if branch.load.lenient:
+            rows = in_session(_session_for(spark, is_lenient=True), rows)
+        return run_isolated(rows, lambda part: write(branch.transform.apply(part)))
 
+    outcomes = run_together(spark, *(partial(run, *branch) for branch in inputs.items()))
+    no_failures = spark.sql("SELECT 0L AS upload_id, '' AS reason WHERE false")
+    failures = reduce(DataFrame.union, (table for _, tables in outcomes for table in tables), no_failures)
+    return [result for results, _ in outcomes for result in results], failures
 
-def _failing_uploads(rows: DataFrame, query: Callable[[DataFrame], DataFrame]) -> list[int]:
-    """Halve the ranges of upload ids on which ``query`` fails until the uploads that cause it stand alone."""
 
-    def failing_span(lowest: int, highest: int) -> tuple[int, int] | None:
-        part = rows.where(F.col("upload_id").between(lowest, highest))
-        try:
-            query(part).write.format("noop").mode("append").save()
-        except (PySparkException, Py4JJavaError) as error:
-            if not _DATA_ERROR.search(str(error)):
-                raise
-            return _id_span(part)
-        return None
-
-    failing = []
-    suspects = [whole] if (whole := _id_span(rows)) else []
-    while suspects:
-        spans = run_together(rows.sparkSession, *(partial(failing_span, *span) for span in suspects))
-        suspects = []
-        for lowest, highest in filter(None, spans):
-            if lowest == highest:
-                failing.append(lowest)
-            else:
-                middle = (lowest + highest) // 2
-                suspects += [(lowest, middle), (middle + 1, highest)]
-    return sorted(failing)
+def transform_all(
+    rows: DataFrame, branches: Sequence[Branch], types: StructType | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The saved, transformed rows of all branches, and the uploads on which a query failed with their ``reason``.
 
+    Columns named in ``types`` get those, and the others a type that holds the values of all branches.
+    """
+    spark = rows.sparkSession
+    schema = common_schema([StructType.fromDDL(ORIGIN_SCHEMA), types], (branch.transform.schema for branch in branches))
+
+    def save_branch(transformed: DataFrame) -> str:
+        save(conform(transformed, schema), folder := scratch_folder(spark, "transformed"))
+        return folder
 
-def _id_span(rows: DataFrame) -> tuple[int, int] | None:
-    lowest, highest = rows.agg(F.min("upload_id"), F.max("upload_id")).first()
-    return None if lowest is None else (lowest, highest)
+    folders, failures = run_branches(spark, divide_rows(rows, branches), save_branch)
+    return spark.read.schema(schema).parquet(*folders), failures
 
 
-def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    """Stack frames by column name. A column becomes text if it has no type, or types that are not all numbers."""
-    types = defaultdict(set)
-    for frame in frames:
-        for field in frame.schema:
-            types[field.name.lower()] |= {field.dataType} - {NullType()}
-    numeric = {name for name, seen in types.items() if seen and all(isinstance(kind, NumericType) for kind in seen)}
-    mixed = {name for name, seen in types.items() if len(seen) != 1} - numeric
+def transform_each_file(rows: DataFrame, sql: str, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Run a query written for one file on the ``columns``, of any types, of every upload's rows, keeping uploads apart.
+
+    The rows also have ``upload_id``, ``line_no``, ``client`` and ``stored_name``. Returns what ``transform_all`` does.
+    """
+    spark = rows.sparkSession
+    transform = analyse(spark, sql, dict(enumerate(columns)), dict(rows.dtypes))
+    slots = (f"{quote_name(name)} AS {slot_name(slot)}" for slot, name in transform.view)
+    inputs = {Branch(0, transform, LoadSettings(sql), ()): rows.selectExpr(*_ORIGIN_OF_FEED_ROW, *slots)}
+    schema = common_schema([StructType.fromDDL(ORIGIN_SCHEMA)], [transform.schema])
+    saved, failures = run_branches(spark, inputs, lambda made: materialize(conform(made, schema), "transformed"))
+    return saved[0] if saved else empty_frame(spark, schema), failures
 
-    def aligned(frame: DataFrame) -> DataFrame:
-        casts = {name: F.col(quote_name(name)).cast("string") for name in frame.columns if name.lower() in mixed}
-        return frame.withColumns(casts) if casts else frame
 
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), map(aligned, frames))
+def _session_for(spark: SparkSession, is_lenient: bool) -> SparkSession:
+    return session_with(spark, {"spark.sql.ansi.enabled": "false"}) if is_lenient else spark
 
 
 def _enclosed(query: str) -> str:
@@ -258,27 +287,26 @@ def _enclosed(query: str) -> str:
     return f"SELECT * FROM (\n{query}\n)"
 
 
-def _sql_over(rows: DataFrame, before: str, after: str) -> DataFrame:
-    """Run the SQL that has ``rows`` as a table between two pieces of text."""
-    before, after = (text.replace("{", "{{").replace("}", "}}") for text in (before, after))
-    return rows.sparkSession.sql(f"{before} {{rows}} {after}", rows=rows)
+def _sql_over(rows: DataFrame, *pieces: str) -> DataFrame:
+    """Run the SQL that has ``rows`` as a table between each two pieces of text."""
+    escaped = (text.replace("{", "{{").replace("}", "}}") for text in pieces)
+    return rows.sparkSession.sql(" {rows} ".join(escaped), rows=rows)
 
 
-def _columns_read(result: DataFrame) -> set[str]:
-    """The names of the source columns that an analysed query uses."""
+def _inspect_plan(result: DataFrame) -> tuple[set[str], set[str]]:
+    """The names of the source columns that an analysed query uses, and the kinds of its steps."""
 
     def attributes(sequence) -> set[str]:
         return set(sequence.mkString("\0").split("\0"))
 
-    offered, used = set(), set()
+    offered, used, kinds = set(), set(), set()
     steps = [result._jdf.queryExecution().analyzed()]
     while steps:
         step = steps.pop()
-        if step.nodeName() not in _ROW_BY_ROW or step.subqueries().nonEmpty():
-            raise TransformError(f"a transform must work row by row, but its {step.nodeName()} step does not")
-        below = step.children()
-        steps += [below.apply(index) for index in range(below.size())]
+        children = step.children()
+        steps += [below.apply(index) for below in (children, step.subqueries()) for index in range(below.size())]
+        kinds.add(step.nodeName() if step.subqueries().isEmpty() else _SUBQUERY)
         used |= attributes(step.references())
-        if below.isEmpty():
+        if children.isEmpty():
             offered |= attributes(step.output())
-    return {attribute.rpartition("#")[0] for attribute in offered & used}
+    return {attribute.rpartition("#")[0] for attribute in offered & used}, kinds

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
@@ -15,19 +14,17 @@ from sparkintake.catalog.model import Feed
 from sparkintake.functions.values import AMOUNT
 from sparkintake.operators.prepare import check_mandatory, with_audit_columns
 from sparkintake.operators.skew import attach, slice_of
-from sparkintake.operators.transform import Branch, divide_rows, plan_branches, run_branches, with_branch
+from sparkintake.operators.transform import ORIGIN_SCHEMA, Branch, divide_rows, plan_branches, run_branches, with_branch
 from sparkintake.run import Run
-from sparkintake.schemas import can_conform, conform
+from sparkintake.schemas import common_schema, conform, empty_frame
 from sparkintake.session import run_together
 from sparkintake.sinks.status_log import record_status
 from sparkintake.sinks.table import Table
 from sparkintake.sinks.warehouse import Warehouse
 from sparkintake.storage import materialize
-from sparkintake.vocabulary import DONE, FAILED, LOADING
+from sparkintake.vocabulary import DONE, FAILED, FEED, LOADING
 
-logger = logging.getLogger(__name__)
-
-_OUTCOME_SCHEMA = "upload_id bigint, refused boolean, n_loaded bigint, total_amount decimal(28,2)"
+_OUTCOME_SCHEMA = "upload_id bigint, failed_stage string, reason string, n_loaded bigint, total_amount decimal(28,2)"
 
 
 def final_status() -> Column:
@@ -51,22 +48,28 @@ def load_uploads(
     """Load the feed ``rows`` of ``uploads``, each upload wholly or not at all, and never one that is already there.
 
     ``uploads`` has each upload's feed and ``width``, and its ``positions`` if the rows have them. It is returned with
-    ``failed_stage`` ('transform', 'load' or null), and the ``n_loaded`` and ``total_amount`` found in the target.
+    ``failed_stage`` ('transform', 'load' or null), its ``reason``, and the target's ``n_loaded`` and ``total_amount``.
     """
     spark = rows.sparkSession
-    branches, _ = plan_branches(spark, [feed for feed in feeds if feed.load.target_table])
-    branches = [branch for branch in branches if _fits_its_target(branch, warehouse)]
+    branches, refused_feeds = plan_branches(spark, [feed for feed in feeds if feed.load.target_table])
     inputs_by_target = defaultdict(dict)
     for branch, branch_rows in divide_rows(rows, branches).items():
         inputs_by_target[branch.load.target_table][branch] = branch_rows
 
     loads = [partial(_load_target, name, inputs, uploads, warehouse, run) for name, inputs in inputs_by_target.items()]
     outcomes = reduce(DataFrame.union, run_together(spark, *loads) or [spark.createDataFrame([], _OUTCOME_SCHEMA)])
-    return uploads.join(outcomes, "upload_id", "left").selectExpr(
-        *uploads.columns,
-        "CASE WHEN refused IS NULL THEN 'transform' WHEN refused THEN 'load' END AS failed_stage",
-        "coalesce(n_loaded, 0) AS n_loaded",
-        "total_amount",
+    return with_verdicts(uploads, outcomes, refused_feeds).fillna(0, ["n_loaded"])
+
+
+def with_verdicts(uploads: DataFrame, verdicts: DataFrame, refused_feeds: DataFrame) -> DataFrame:
+    """Join uploads to their ``failed_stage``, ``reason`` and more. One without a verdict never reached a transform."""
+    unreached = "coalesce(of_feed, 'the feed has no target table, or the file lacks a column that its transform names')"
+    return (
+        uploads.join(refused_feeds.withColumnRenamed("reason", "of_feed"), FEED, "left")
+        .join(verdicts.withColumn("is_judged", F.lit(True)), "upload_id", "left")
+        .withColumn("failed_stage", F.expr("IF(is_judged, failed_stage, 'transform')"))
+        .withColumn("reason", F.expr(f"IF(is_judged, reason, {unreached})"))
+        .select(*uploads.columns, *verdicts.drop("upload_id").columns)
     )
 
 
@@ -75,19 +78,28 @@ def write_snapshot(
 ) -> tuple[DataFrame, DataFrame]:
     """Overwrite ``snapshot`` with the transformed rows, in the target's types, and check their mandatory columns.
 
-    Returns the stored rows, and the uploads that could be transformed with their ``n_rows`` and whether each is
-    ``refused``.
+    Returns the stored rows, and the verdict on each upload of the branches: its ``n_transformed`` rows, and the
+    ``failed_stage`` and ``reason`` if it cannot be loaded. A value that the target would change fails its upload.
     """
-    branches = list(inputs)
-    stored_schema = snapshot.schema
-
-    def finish(rows: DataFrame) -> DataFrame:
-        return conform(conform(with_audit_columns(rows, run), target_schema), stored_schema)
-
-    rows, failing = run_branches(inputs, snapshot.overwrite, finish)
-    transformed = with_branch(uploads, branches).where(~F.col("upload_id").isin(failing))
-    verdicts = check_mandatory(transformed, rows, branches).selectExpr("*", "size(faults) > 0 AS refused")
-    return rows, materialize(verdicts.drop("faults"), "verdicts")
+    spark, branches = snapshot.spark, list(inputs)
+    given = common_schema([StructType.fromDDL(ORIGIN_SCHEMA)], (branch.transform.schema for branch in branches))
+    audited = with_audit_columns(empty_frame(spark, given), run).schema
+    schema = common_schema([target_schema, snapshot.schema], [audited])
+
+    def write(transformed: DataFrame) -> list[str]:
+        return snapshot.write_parts(conform(with_audit_columns(transformed, run), schema))
+
+    written, failures = run_branches(spark, inputs, write)
+    rows = snapshot.overwrite_with([part for parts in written for part in parts], schema)
+    checked = check_mandatory(with_branch(uploads, branches), rows, branches).join(failures, "upload_id", "left")
+    unfilled = "'mandatory columns are absent or blank: ' || nullif(array_join(faults.column_name, ', '), '')"
+    verdicts = checked.selectExpr(
+        "upload_id",
+        "CASE WHEN reason IS NOT NULL THEN 'transform' WHEN size(faults) > 0 THEN 'load' END AS failed_stage",
+        f"coalesce(reason, {unfilled}) AS reason",
+        "n_rows AS n_transformed",
+    )
+    return rows, materialize(verdicts, "verdicts")
 
 
 def rows_of_uploads(snapshot: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -95,16 +107,6 @@ def rows_of_uploads(snapshot: DataFrame, uploads: DataFrame) -> DataFrame:
     return attach(snapshot, uploads.select("upload_id"), "left_semi", slices=slices)
 
 
-def _fits_its_target(branch: Branch, warehouse: Warehouse) -> bool:
-    """Whether a transform's columns can take the types that earlier loads gave them. If not, only its feeds fail."""
-    name = branch.load.target_table
-    tables = warehouse.table(name), warehouse.snapshot(name)
-    fits = all(can_conform(warehouse.spark, branch.transform.schema, table.schema) for table in tables)
-    if not fits:
-        logger.error("%s cannot take the column types of %s", name, [feed.identity for feed in branch.feeds])
-    return fits
-
-
 def _load_target(
     name: str, inputs: Mapping[Branch, DataFrame], uploads: DataFrame, warehouse: Warehouse, run: Run
 ) -> DataFrame:
@@ -114,13 +116,15 @@ def _load_target(
     # Ids rise over time, so this spares reading the part of the target that earlier uploads filled.
     is_recent = F.col("upload_id") >= verdicts.select(F.min("upload_id")).scalar()
 
-    to_load = verdicts.where("NOT refused")
+    to_load = verdicts.where("failed_stage IS NULL")
     if schema is not None and "upload_id" in schema.names:
         # The target itself tells what an earlier run loaded, even one that stopped before it could record that.
         to_load = to_load.join(target.read().where(is_recent).select("upload_id").distinct(), "upload_id", "left_anti")
-    added = target.append(warehouse.staging(name).overwrite(rows_of_uploads(rows, to_load)))
+    staging = warehouse.staging(name)
+    staging.overwrite(rows_of_uploads(rows, to_load))
+    added = target.adopt(staging)
 
     loaded = added if schema is None else target.read().where(is_recent)
     amount = f"try_cast(string(amount) AS {AMOUNT})" if "amount" in loaded.columns else f"CAST(NULL AS {AMOUNT})"
     totals = loaded.groupBy("upload_id").agg(F.count("*").alias("n_loaded"), F.expr(f"sum({amount}) AS total_amount"))
-    return verdicts.select("upload_id", "refused").join(totals, "upload_id", "left")
+    return verdicts.drop("n_transformed").join(totals, "upload_id", "left")

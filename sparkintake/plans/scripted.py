@@ -5,20 +5,19 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial, reduce
-from typing import Protocol
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkintake.catalog.model import Feed, LoadSettings
+from sparkintake.operators.failures import Failure, attempt, failing_uploads
 from sparkintake.operators.transform import Branch, divide_rows, plan_branches
-from sparkintake.plans.loading import final_status, rows_of_uploads, write_snapshot
+from sparkintake.plans.loading import final_status, rows_of_uploads, with_verdicts, write_snapshot
 from sparkintake.run import Run
 from sparkintake.session import run_together
+from sparkintake.sinks.destinations import Destination, fit_audit_columns
 from sparkintake.sinks.status_log import record_status
 from sparkintake.sinks.table import Table
 from sparkintake.storage import scratch_folder
@@ -26,37 +25,7 @@ from sparkintake.vocabulary import LOADING, STAGING_SUFFIX
 
 logger = logging.getLogger(__name__)
 
-_OUTCOME_SCHEMA = "upload_id bigint, n_rows bigint, refused boolean, failed_step string"
-
-
-class Destination(Protocol):
-    """Where the staging and target tables live and the scripts run. ``Database`` is one too."""
-
-    def execute(self, script: str) -> None: ...
-
-    def append(self, rows: DataFrame, table: str) -> None: ...
-
-    def count(self, table: str) -> int: ...
-
-
-@dataclass(frozen=True)
-class SparkCatalog:
-    """Tables of the session's catalog, with scripts in Spark SQL. Use BEGIN and END around several statements."""
-
-    spark: SparkSession
-
-    def execute(self, script: str) -> None:
-        self.spark.sql(script).write.format("noop").mode("append").save()
-
-    def append(self, rows: DataFrame, table: str) -> None:
-        self.spark.sql("INSERT INTO IDENTIFIER(:table) BY NAME SELECT * FROM {rows}", {"table": table}, rows=rows)
-
-    def count(self, table: str) -> int:
-        return self.spark.table(table).count()
-
-
-class StagingMismatch(RuntimeError):
-    """The staging table holds other rows than those just sent to it."""
+_OUTCOME_SCHEMA = "upload_id bigint, failed_stage string, reason string, n_transformed bigint"
 
 
 def promote_with_scripts(
@@ -75,11 +44,13 @@ def load_with_scripts(
     """Transform the rows; then run the pre-load script, fill the staging table and run the promotion script.
 
     Feeds with the same target and scripts share one such pass. Passes follow each other, since they may share a staging
-    table. A failed step marks the uploads of its pass and ends that pass alone. ``uploads`` is returned with
-    ``n_staged``, ``n_loaded`` and ``failed_stage``: 'transform', 'load', 'pre_load', 'staging', 'promotion' or null.
+    table. If a value breaks a step before anything was promoted, the pass is repeated on parts of its uploads, so that
+    only those with such a value fail. Any other failure marks all uploads of its pass. ``uploads`` is returned with
+    ``n_staged``, ``n_loaded``, ``reason`` and ``failed_stage``: 'transform', 'load', 'pre_load', 'staging',
+    'promotion' or null.
     """
     spark = rows.sparkSession
-    branches, _ = plan_branches(spark, [feed for feed in feeds if feed.load.target_table])
+    branches, refused_feeds = plan_branches(spark, [feed for feed in feeds if feed.load.target_table])
     passes = defaultdict(dict)
     for branch, branch_rows in divide_rows(rows, branches).items():
         passes[replace(branch.load, transform_sql=None)][branch] = branch_rows
@@ -88,45 +59,60 @@ def load_with_scripts(
         return write_snapshot(inputs, uploads, Table(spark, scratch_folder(spark, "snapshot")), None, run)
 
     prepared = run_together(spark, *(partial(prepare, inputs) for inputs in passes.values()))
-    outcomes = []
-    for settings, (snapshot, verdicts) in zip(passes, prepared):
-        accepted = verdicts.where("NOT refused")
-        n_rows = accepted.agg(F.sum("n_rows")).first()[0]
-        staged = rows_of_uploads(snapshot, accepted).drop("upload_id", "source_line")
-        failed_step = None if n_rows is None else _run_pass(destination, settings, staged, n_rows)
-        outcomes.append(verdicts.withColumn("failed_step", F.lit(failed_step).cast("string")))
-
-    by_upload = reduce(DataFrame.union, outcomes or [spark.createDataFrame([], _OUTCOME_SCHEMA)])
-    stage = "CASE WHEN refused IS NULL THEN 'transform' WHEN refused THEN 'load' ELSE failed_step END"
-    return (
-        uploads.join(by_upload.withColumnRenamed("n_rows", "n_sent"), "upload_id", "left")
-        .withColumn("failed_stage", F.expr(stage))
-        .selectExpr(
-            *uploads.columns,
-            "failed_stage",
-            "IF(coalesce(failed_stage, 'promotion') = 'promotion', n_sent, 0) AS n_staged",
-            "IF(failed_stage IS NULL, n_sent, 0) AS n_loaded",
-        )
+    outcomes = [_promote(destination, settings, *ready) for settings, ready in zip(passes, prepared)]
+    verdicts = reduce(DataFrame.union, outcomes or [spark.createDataFrame([], _OUTCOME_SCHEMA)])
+    return with_verdicts(uploads, verdicts, refused_feeds).selectExpr(
+        *uploads.columns,
+        "failed_stage",
+        "IF(coalesce(failed_stage, 'promotion') = 'promotion', n_transformed, 0) AS n_staged",
+        "IF(failed_stage IS NULL, n_transformed, 0) AS n_loaded",
+        "reason",
+    )
+
+
+def _promote(destination: Destination, settings: LoadSettings, snapshot: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Take the accepted uploads through the scripts, and bring their verdicts up to date."""
+    accepted, run_pass = verdicts.where("failed_stage IS NULL"), partial(_run_pass, destination, settings, snapshot)
+    if (failure := run_pass(accepted)) is None:
+        return verdicts
+    logger.error("loading %s failed at %s", settings.target_table, failure.reason)
+    if failure.depends_on_values:
+        failed = failing_uploads(accepted, run_pass, in_turn=True)
+    else:
+        failed = accepted.select("upload_id", F.lit(failure.reason))
+    return verdicts.join(failed.toDF("upload_id", "step"), "upload_id", "left").selectExpr(
+        "upload_id",
+        "coalesce(failed_stage, substring_index(step, ':', 1)) AS failed_stage",
+        "coalesce(reason, step) AS reason",
+        "n_transformed",
     )
 
 
-def _run_pass(destination: Destination, settings: LoadSettings, rows: DataFrame, n_rows: int) -> str | None:
-    """Run the three steps, and name the one that failed."""
+def _run_pass(destination: Destination, settings: LoadSettings, rows: DataFrame, uploads: DataFrame) -> Failure | None:
+    """Run the three steps for some uploads. The reason of a failure starts with the name of its step."""
+    if (n_rows := uploads.agg(F.sum("n_transformed")).first()[0]) is None:
+        return None
     staging = settings.target_table + STAGING_SUFFIX
-    step = "pre_load"
-    try:
-        if settings.pre_load_sql:
-            destination.execute(settings.pre_load_sql)
-        step = "staging"
-        destination.append(rows, staging)
-        if (n_found := destination.count(staging)) != n_rows:
-            raise StagingMismatch(f"{staging} holds {n_found} rows, but {n_rows} were sent")
-        step = "promotion"
-        if not settings.promotion_sql:
-            raise ValueError("the feed has no promotion script")
-        destination.execute(settings.promotion_sql)
-    except (PySparkException, Py4JJavaError, StagingMismatch, ValueError) as error:
-        without_stack_trace = str(error).strip().partition("\n\tat ")[0]
-        logger.error("step %s failed for %s: %s", step, settings.target_table, without_stack_trace)
-        return step
+
+    def fill_staging() -> Failure | None:
+        destination.append(fit_audit_columns(rows_of_uploads(rows, uploads), destination, staging), staging)
+        n_found = destination.count(staging)
+        return None if n_found == n_rows else Failure(f"{staging} holds {n_found} rows, but {n_rows} were sent")
+
+    def promote() -> Failure | None:
+        script = settings.promotion_sql
+        return _run_script(destination, script) if script else Failure("the feed has no promotion script")
+
+    pre_load = partial(_run_script, destination, settings.pre_load_sql or "")
+    for name, step in {"pre_load": pre_load, "staging": fill_staging, "promotion": promote}.items():
+        if failure := attempt(step):
+            return replace(failure, reason=f"{name}: {failure.reason}")
+    return None
+
+
+def _run_script(destination: Destination, script: str) -> Failure | None:
+    """Once part of a script has taken effect, its failure is never one to try again."""
+    for number, transaction in enumerate(destination.transactions(script)):
+        if failure := attempt(partial(destination.execute, transaction)):
+            return Failure(failure.reason) if number else failure
     return None

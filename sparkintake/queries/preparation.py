@@ -4,25 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkintake.functions.values import whole_seconds
 from sparkintake.operators import prepare, transform
 from sparkintake.queries.export import Export
-from sparkintake.vocabulary import BILLING_CELLS
+from sparkintake.vocabulary import BILLING_CELLS, FEED
 
 # The columns that billing transforms give, with their types.
-_TRANSFORMED_BILLING = {
-    "invoice_no": "string",
-    "item_no": "int",
-    "issue_date": "date",
-    "customer_name": "string",
-    "tax_id": "string",
-    "person_type": "string",
-    "product_code": "string",
-    "quantity": "int",
-    "amount": "decimal(18,2)",
-    "channel": "string",
-}
+_TRANSFORMED_BILLING = (
+    "invoice_no string, item_no int, issue_date date, customer_name string, tax_id string, person_type string,"
+    " product_code string, quantity int, amount decimal(18,2), channel string"
+)
+
+# A transform that needs its whole file: of an invoice line that was sent twice, the later one counts.
+INVOICE_TOTALS = """
+WITH latest AS (
+    SELECT invoice_no, max_by(product_code, Linha) AS product_code, max_by(amount, Linha) AS amount, count(*) AS n_sent
+    FROM viewdelta
+    GROUP BY invoice_no, item_no
+)
+SELECT invoice_no, count(*) AS n_items, count(DISTINCT product_code) AS n_products, sum(amount) AS total_amount,
+       bigint(rank() OVER (ORDER BY sum(amount) DESC NULLS LAST)) AS amount_rank,
+       sum(sum(n_sent)) OVER () AS n_file_rows
+FROM latest
+GROUP BY invoice_no
+"""
 
 
 def restore_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,16 +39,21 @@ def restore_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sql_transform(spark: SparkSession, folder: str) -> DataFrame:
-    """The billing rows after their feed's stored SQL. Feeds whose SQL cannot run are listed in a report."""
+    """The billing rows after their feed's stored SQL. Feeds and uploads on which it fails are listed in a report."""
+    export, types = Export(spark, folder), StructType.fromDDL(_TRANSFORMED_BILLING)
+    branches, refused_feeds = transform.plan_branches(spark, export.feeds(with_loads=True))
+    rows, failures = transform.transform_all(export.rows(), branches, types)
+    _report_failures(export, failures, refused_feeds)
+    return rows.select("upload_id", *types.names)
+
+
+def whole_file_transform(spark: SparkSession, folder: str, query: str = INVOICE_TOTALS) -> DataFrame:
+    """Run a query written for one file, by default one that totals and ranks its invoices, on every upload apart."""
     export = Export(spark, folder)
-    branches, refused = transform.plan_branches(spark, export.feeds(with_loads=True))
-    export.new_reports().save("failed_transforms", refused)
-    rows, _ = transform.transform_all(export.rows(), branches)
-    typed = (
-        f"try_cast({name if name in rows.columns else 'NULL'} AS {data_type}) AS {name}"
-        for name, data_type in _TRANSFORMED_BILLING.items()
-    )
-    return rows.selectExpr("upload_id", *typed)
+    typed = prepare.typed_billing(export.rows(), export.run).withColumnRenamed("source_file", "stored_name")
+    rows, failures = transform.transform_each_file(typed, query, [n for n in typed.columns if n in BILLING_CELLS])
+    _report_failures(export, failures)
+    return rows.drop("source_line", "client", "source_file")
 
 
 def empty_to_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +64,7 @@ def empty_to_null(spark: SparkSession, folder: str) -> DataFrame:
 def audit_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Every billing row with its source file and load time, and with '' as null."""
     export = Export(spark, folder)
-    rows = export.rows(how="left", light_work=True)
+    rows = export.rows(how="left")
     named = rows.selectExpr("upload_id", "line_no", *BILLING_CELLS, "stored_name AS source_file")
     return prepare.with_audit_columns(named, export.run)
 
@@ -66,17 +78,32 @@ def normalize_load_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_columns_check(spark: SparkSession, folder: str) -> DataFrame:
     """Uploads that cannot be loaded because their transform does not give a mandatory column."""
-    return _mandatory_faults(Export(spark, folder)).where("is_absent").select("upload_id", "column_name", "n_rows")
+    return _mandatory_faults(Export(spark, folder), are_absent=True).select("upload_id", "column_name", "n_rows")
 
 
 def target_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Uploads that cannot be loaded because a mandatory column is blank in some transformed row."""
-    return _mandatory_faults(Export(spark, folder)).where("NOT is_absent").drop("is_absent")
+    return _mandatory_faults(Export(spark, folder), are_absent=False).drop("is_absent")
+
+
+def _mandatory_faults(export: Export, are_absent: bool) -> DataFrame:
+    """The faults of one kind. Only the feeds that have a mandatory column of that kind need to be transformed."""
 
+    def can_have_them(branch: transform.Branch) -> bool:
+        demanded = (name for feed in branch.feeds for name in feed.mandatory)
+        return any((name not in branch.transform.columns) == are_absent for name in demanded)
 
-def _mandatory_faults(export: Export) -> DataFrame:
     demanding = [feed for feed in export.feeds(with_loads=True) if feed.mandatory]
-    branches, _ = transform.plan_branches(export.spark, demanding)
-    rows, failing = transform.transform_all(export.rows(), branches)
-    checked = prepare.check_mandatory(export.having_rows().where(~F.col("upload_id").isin(failing)), rows, branches)
-    return checked.selectExpr("upload_id", "inline(faults)", "n_rows")
+    planned, refused_feeds = transform.plan_branches(export.spark, demanding)
+    branches = list(filter(can_have_them, planned))
+    rows, failures = transform.transform_all(export.rows(), branches)
+    _report_failures(export, failures, refused_feeds)
+    checked = prepare.check_mandatory(export.having_rows().join(failures, "upload_id", "left_anti"), rows, branches)
+    return checked.selectExpr("upload_id", "inline(faults)", "n_rows").where(F.col("is_absent") == are_absent)
+
+
+def _report_failures(export: Export, failures: DataFrame, refused_feeds: DataFrame | None = None) -> None:
+    """Save each failed upload with its feed and reason. A feed whose query cannot be analysed has no ``upload_id``."""
+    report = failures.join(export.queue, "upload_id").select(*FEED, "upload_id", "reason")
+    report = report if refused_feeds is None else report.unionByName(refused_feeds, allowMissingColumns=True)
+    export.new_reports().save("failed_transforms", report)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkintake.queries import (
     cell_rules,
     control,
+    destinations,
     files,
     history,
     jobs,
@@ -20,9 +21,12 @@ from sparkintake.queries import (
     warehouse,
 )
 
+_LOADS = jobs, destinations, preparation, warehouse, streams
+_CHECKS = files, cell_rules, reporting, control, history, profiling
+
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (jobs, files, cell_rules, reporting, preparation, warehouse, control, history, profiling, streams)
+    for module in (*_LOADS, *_CHECKS)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

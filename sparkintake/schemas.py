@@ -1,36 +1,69 @@
-"""Bringing rows into a given schema."""
+"""Bringing rows into a given schema without changing any value."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+from collections.abc import Collection, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 from sparkintake.functions.text import quote_name
 
+# How many decimal digits each integer type can have.
+_DIGITS = {T.ByteType(): 3, T.ShortType(): 5, T.IntegerType(): 10, T.LongType(): 19}
+_MAX_DIGITS = 38
+
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
-def conform(rows: DataFrame, schema: StructType | None) -> DataFrame:
-    """Give ``rows`` the columns and types of ``schema``, matched by name in any letter case, then their other ones."""
+def conform(rows: DataFrame, schema: T.StructType | None) -> DataFrame:
+    """Give ``rows`` the columns and types of ``schema``, matched by name in any letter case, then their other ones.
+
+    A value that its new type cannot hold exactly, such as 12.75 in an integer column, raises an error.
+    """
     if schema is None or schema.simpleString() == rows.schema.simpleString():
         return rows
-    given = {name.lower(): quote_name(name) for name in rows.columns}
-    known = [
-        F.expr(given.pop(field.name.lower(), "NULL")).cast(field.dataType).alias(field.name) for field in schema.fields
-    ]
-    return rows.select(*known, *given.values())
-
-
-def can_conform(spark: SparkSession, given: StructType, schema: StructType | None) -> bool:
-    """Whether Spark has a cast for every column. A single value may still fail it."""
-    if schema is None:
-        return True
-    try:
-        conform(empty_frame(spark, given), schema)
-    except AnalysisException:
-        return False
-    return True
+    given = {field.name.lower(): field for field in rows.schema}
+    known = [_exactly(given.pop(field.name.lower(), None), field.dataType).alias(field.name) for field in schema]
+    return rows.select(*known, *(quote_name(field.name) for field in given.values()))
+
+
+def common_schema(fixed: Iterable[T.StructType | None], given: Iterable[T.StructType]) -> T.StructType:
+    """The columns of the ``fixed`` schemas, then the other ``given`` ones in types that hold all their values."""
+    names, types = {}, defaultdict(set)
+    for field in (field for schema in fixed for field in schema or ()):
+        types.setdefault(names.setdefault(field.name.lower(), field.name), {field.dataType})
+    settled = set(names)
+    for field in (field for schema in given for field in schema if field.name.lower() not in settled):
+        types[names.setdefault(field.name.lower(), field.name)] |= {field.dataType} - {T.NullType()}
+    return T.StructType([T.StructField(name, _common_type(seen)) for name, seen in types.items()])
+
+
+def _common_type(types: Collection[T.DataType]) -> T.DataType:
+    """A wider integer or decimal where that is exact, and otherwise text."""
+    if len(types) == 1 or types and all(kind in _DIGITS for kind in types):
+        return max(types, key=_DIGITS.get)
+    decimals = [T.DecimalType(_DIGITS[kind]) if kind in _DIGITS else kind for kind in types]
+    if decimals and all(isinstance(kind, T.DecimalType) for kind in decimals):
+        whole, scale = max(kind.precision - kind.scale for kind in decimals), max(kind.scale for kind in decimals)
+        if whole + scale <= _MAX_DIGITS:
+            return T.DecimalType(whole + scale, scale)
+    return T.StringType()
+
+
+def _exactly(field: T.StructField | None, wanted: T.DataType) -> Column:
+    if field is None or field.dataType == T.NullType():
+        return F.lit(None).cast(wanted)
+    value = F.col(quote_name(field.name))
+    if wanted in (field.dataType, T.StringType()):
+        return value.cast(wanted)
+    cast = value.try_cast(wanted)
+    is_exact = cast.try_cast(field.dataType).eqNullSafe(value)
+    if field.dataType == T.StringType() and isinstance(wanted, T.NumericType):
+        is_exact |= cast.try_cast("decimal(38,18)") == value.try_cast("decimal(38,18)")
+    refusal = F.lit(f"{wanted.simpleString()} cannot hold a value of the column {field.name}")
+    return F.when(is_exact, cast).otherwise(F.raise_error(refusal))

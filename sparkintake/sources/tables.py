@@ -28,9 +28,10 @@ SCHEMAS = {
     "feeds": "feed_id bigint, client string, file_type string, active int",
     "feed_rules": "rule_id bigint, client string, file_type string, rule_name string, slot string,"
     " column_name string, parameter string, required int",
-    # The two script columns are optional: where the table lacks them they read as null.
+    # The last three columns are optional: where the table lacks them they read as null.
     "load_settings": "setting_id bigint, client string, file_type string, transform_sql string, target_table string,"
-    " pre_load_sql string, promotion_sql string",
+    " pre_load_sql string, promotion_sql string, lenient int",
+    "load_scripts": "setting_id bigint, pre_load_sql string, promotion_sql string",
     "layouts": "layout_id bigint, client_id bigint, file_type_id bigint, extension_id bigint, encoding string,"
     " has_header int, header string, key_columns string, active int",
     "layout_rules": "binding_id bigint, layout_id bigint, rule_type_id bigint, column_name string, parameter string,"

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,8 @@ import pytest
 from sparkintake import cli
 from sparkintake.connections import Connections
 from sparkintake.plans import pending
+from sparkintake.plans.routes import QueueTable, Route, serve_routes
+from sparkintake.run import Run
 from sparkintake.sources.database import Database, embedded_database
 from sparkintake.sources.tables import SCHEMAS
 from tests.support.helpers import assert_same_rows, frame, rows_of, write_export
@@ -112,6 +115,29 @@ def test_a_table_from_a_database_gets_the_intake_schema(spark, deployment):
     assert connections.read("feeds") is None
 
 
+def test_each_feed_goes_to_its_own_destination_and_a_failed_write_stops_no_other(spark):
+    queue = QueueTable(embedded_database(spark))
+    queue.database.execute(
+        """CREATE TABLE import_queue (upload_id INT, client VARCHAR(9), file_type VARCHAR(9), stored_name VARCHAR(9),
+                                      status VARCHAR(20), active INT, last_run_at TIMESTAMP)"""
+    )
+    for number, kind in enumerate(["billing", "stock", "billing"]):
+        values = f"({number}, 'Acme', '{kind}', '{number}.csv', 'NaoIniciado', 1, NULL)"
+        queue.database.execute(f"INSERT INTO import_queue VALUES {values}")
+    sales = replace(embedded_database(spark), audit_names={"source_file": "sent_as"})
+    sales.execute("CREATE TABLE sales (n INT, sent_as VARCHAR(9))")
+    routes = [Route("Acme", "billing", queue, sales, "sales"), Route("Acme", "stock", queue, sales, "absent")]
+
+    def rows_of_uploads(uploads):
+        return uploads.where("upload_id < 2").selectExpr("upload_id", "2 line_no", "7 n", "stored_name source_file")
+
+    for hour in (12, 13):
+        serve_routes(routes, rows_of_uploads, Run(datetime(2025, 3, 6, hour)))
+    assert rows_of(sales.read("SELECT * FROM sales")) == [(7, "0.csv")]
+    expected = [("Concluido", 9), ("Erro", 9), ("NaoIniciado", None)]
+    assert rows_of(queue.read().orderBy("upload_id").selectExpr("status", "hour(last_run_at)")) == expected
+
+
 def test_a_misspelt_section_is_refused(spark):
     with pytest.raises(ValueError, match="destinaton"):
         Connections(spark, {"destinaton": {}})

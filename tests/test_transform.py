@@ -1,17 +1,23 @@
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql.types import StructType
 
 from sparkintake.catalog.model import Feed, LoadSettings
 from sparkintake.operators import transform
 from tests.support.helpers import assert_same_rows, frame, rows_of
 
 LAYOUT = {0: "Nº `1`", 1: "Qtd. {x}", 2: "total"}
+PLAIN = {0: "a", 1: "b"}
 SCHEMA = "upload_id bigint, line_no bigint, client string, file_type string, stored_name string, _c0 string, _c1 string"
 
 
-def feed(sql: str | None, client: str = "Acme") -> Feed:
-    return Feed(client, "billing", LAYOUT, load=LoadSettings(sql, "target"))
+def feed(sql: str | None, client: str = "Acme", layout: dict = LAYOUT, lenient: bool = False) -> Feed:
+    return Feed(client, "billing", layout, load=LoadSettings(sql, "target", lenient=lenient))
 
 
 def run(spark, feeds, cells):
@@ -43,10 +49,7 @@ def test_rows_keep_their_upload_through_any_form_of_query(spark, sql):
         ("SELECT absent FROM viewdelta", "UNRESOLVED_COLUMN"),
         ("DROP VIEW bystander", "PARSE_SYNTAX_ERROR"),
         ("SELECT total, 1 AS TOTAL FROM viewdelta", "two columns"),
-        ("SELECT max(total) FROM viewdelta", "row by row"),
-        ("SELECT total FROM viewdelta LIMIT 1", "row by row"),
-        ("SELECT row_number() OVER (ORDER BY Linha) FROM viewdelta", "row by row"),
-        ("SELECT total FROM viewdelta WHERE Linha = (SELECT max(Linha) FROM viewdelta)", "row by row"),
+        ("SELECT make_interval(1) FROM viewdelta", "UNSUPPORTED_DATA_TYPE"),
     ],
 )
 def test_a_query_that_cannot_run_is_reported_and_stops_no_other(spark, sql, reason):
@@ -62,7 +65,7 @@ def test_a_value_that_breaks_the_query_fails_only_its_upload(spark):
     cells = [(number, "Acme", "oops" if number in (2, 40) else "5", "") for number in (1, 2, 3, 40)]
     feeds = [feed("SELECT CAST(`Nº ``1``` AS INT) AS n FROM viewdelta"), feed("SELECT 7L AS n FROM viewdelta", "Other")]
     rows, failing = run(spark, feeds, [*cells, (5, "Other", "oops", "")])
-    assert failing == [2, 40]
+    assert_same_rows(failing.selectExpr("upload_id", "reason LIKE '%oops%'"), [(2, True), (40, True)])
     assert_same_rows(rows.select("upload_id", "n"), [(1, 5), (3, 5), (5, 7)])
 
 
@@ -70,3 +73,63 @@ def test_feeds_that_disagree_on_a_type_lose_no_value(spark):
     feeds = [feed("SELECT 1 AS n FROM viewdelta"), feed("SELECT 'one' AS N FROM viewdelta", "Other")]
     rows, _ = run(spark, feeds, [(1, "Acme", "", ""), (2, "Other", "", "")])
     assert_same_rows(rows.select("n"), [("1",), ("one",)])
+
+
+@pytest.mark.parametrize(
+    ("sql", "expected"),
+    [
+        ("SELECT max(a) FROM viewdelta", "1y 2x"),
+        ("SELECT a FROM viewdelta ORDER BY b DESC LIMIT 1", "1y 2x"),
+        ("SELECT DISTINCT a FROM viewdelta", "1x 1y 2x"),
+        ("SELECT row_number() OVER (ORDER BY b) FROM viewdelta", "11 12 13 21"),
+        ("SELECT n FROM viewdelta, (SELECT count(*) AS n FROM viewdelta) WHERE b = '1'", "13 21"),
+        ("SELECT a FROM viewdelta WHERE b = (SELECT max(b) FROM viewdelta)", "1y 2x"),
+    ],
+)
+def test_a_query_on_the_whole_file_sees_each_upload_alone(spark, sql, expected):
+    cells = [(1, "Acme", "x", "1"), (1, "Acme", "x", "2"), (1, "Acme", "y", "3"), (2, "Acme", "x", "1")]
+    rows, failing = run(spark, [feed(sql, layout=PLAIN)], cells)
+    assert rows_of(failing) == []
+    assert sorted(f"{row[0]}{row[-1]}" for row in rows_of(rows)) == expected.split()
+
+
+@pytest.mark.parametrize("broken", ["to_date(a, 'dd/MM/YYYY')", "1 / 0", "a RLIKE '('"])
+def test_an_error_at_run_time_fails_only_its_feed(spark, broken):
+    feeds = [feed(f"SELECT {broken} AS n FROM viewdelta", "A", PLAIN), feed("SELECT a FROM viewdelta", "B", PLAIN)]
+    rows, failing = run(spark, feeds, [(n, client, "05/03/2024", "1") for n, client in enumerate("ABAB")])
+    assert_same_rows(rows.select("upload_id"), [(1,), (3,)])
+    assert_same_rows(failing.select("upload_id"), [(0,), (2,)])
+
+
+def test_a_failure_of_storage_is_raised(spark, tmp_path):
+    spark.range(1).toDF("upload_id").coalesce(1).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    next(tmp_path.glob("rows/part-*")).unlink()
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        transform.run_isolated(rows, lambda part: part.collect())
+
+
+def test_one_feed_never_changes_the_values_of_another(spark):
+    feeds = [
+        feed("SELECT int(a) AS no, CAST(b AS DECIMAL(18, 2)) AS amount FROM viewdelta", layout=PLAIN),
+        feed("SELECT CAST(a AS DECIMAL(5, 2)) AS no, double(b) AS amount FROM viewdelta", "Other", PLAIN),
+    ]
+    cells = [(1, 2, "Acme", "billing", "", "7", "1234567890123456.78"), (2, 2, "Other", "billing", "", "1.5", "0.1")]
+    types, branches = StructType.fromDDL("no string, amount decimal(18,2)"), transform.plan_branches(spark, feeds)[0]
+    typed, _ = transform.transform_all(frame(spark, cells, SCHEMA), branches, types)
+    assert_same_rows(typed.select("no", "amount"), [("7", Decimal(cells[0][-1])), ("1.50", Decimal("0.1"))])
+    untyped, _ = transform.transform_all(frame(spark, cells, SCHEMA), branches)
+    assert_same_rows(untyped.select("amount"), [(row[-1],) for row in cells])
+
+
+def test_an_unused_column_may_be_unsent_though_its_name_is_part_of_another(spark):
+    sql = "WITH k AS (SELECT * FROM viewdelta) SELECT valor_total FROM k"
+    rows, _ = run(spark, [feed(sql, layout={0: "valor_total", 5: "valor"})], [(1, "Acme", "9", "")])
+    assert rows_of(rows.select("valor_total")) == [("9",)]
+
+
+def test_a_lenient_feed_gets_null_for_a_failed_cast(spark):
+    sql = "SELECT CAST(a AS INT) AS n FROM viewdelta"
+    feeds = [feed(sql, layout=PLAIN, lenient=True), feed(sql, "Other", PLAIN)]
+    rows, failing = run(spark, feeds, [(1, "Acme", "oops", ""), (2, "Other", "oops", "")])
+    assert rows_of(rows.select("upload_id", "n")) == [(1, None)] and rows_of(failing.select("upload_id")) == [(2,)]
