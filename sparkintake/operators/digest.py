@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkintake.catalog.model import Feed, Rule, broadcast_table
 from sparkintake.functions.text import escape_markup, look_up
 from sparkintake.operators.keys import DUPLICATE_KEY
 from sparkintake.operators.rules import NULL_VALUE
-from sparkintake.vocabulary import REQUIRED_RULE
+from sparkintake.vocabulary import REQUIRED_RULE, TEXT_TYPE, TYPE_RULE
 
 _UPLOAD = ["upload_id", "client", "file_type", "stored_name", "original_name"]
+_DEMAND_FIELDS = {"rule_id": pa.int64(), "demand": pa.string()}
 
 # The order of the parts of a summary.
 _STRUCTURE, _KEY, _CELLS = range(3)
 
-# What a message tells the sender about each code.
+# What a message tells the sender about each code. The rule's own format, length or values take the place of {}.
 ADVICE = {
     DUPLICATE_KEY: "Each key may occur only once in a file.",
     NULL_VALUE: "This column must be filled.",
     "NOT_INTEGER": "Write a whole number, such as 1.200.",
     "NOT_DECIMAL": "Write an amount without a currency sign, such as 1.234,56.",
-    "DATE_FORMAT": "Write a real day in the agreed format.",
+    "DATE_FORMAT": "Write a real day in the format {}.",
     "DATE_TOO_OLD": "The date lies before the period that is loaded. Check its year.",
     "DATE_IN_FUTURE": "The date lies a month or more ahead.",
-    "TEXT_TOO_LONG": "Shorten the text to the agreed length.",
-    "NOT_IN_DOMAIN": "Use one of the agreed values, spelled exactly.",
+    "TEXT_TOO_LONG": "Shorten the text to {} characters.",
+    "NOT_IN_DOMAIN": "Use one of these values, spelled exactly: {}.",
     "BAD_TAX_ID": "A CPF has 11 digits and person type PF. A CNPJ has 14 and type PJ.",
 }
 
@@ -71,15 +76,26 @@ def digest(uploads: DataFrame, findings: DataFrame, repeats: DataFrame, faults:
     )
 
 
-def compose_messages(digests: DataFrame, samples: DataFrame) -> DataFrame:
+def point_to_workbooks(workbooks: DataFrame) -> DataFrame:
+    """A ``note`` for each listed workbook that says what it holds and where it is."""
+    note = F.format_string("The %s report from line %s on: %s", "report", "first_line", "location")
+    return workbooks.select("upload_id", note.alias("note"))
+
+
+def compose_messages(digests: DataFrame, samples: DataFrame, feeds: Sequence[Feed], notes: DataFrame) -> DataFrame:
     """One ``subject`` and ``html`` body per digest, for an outbox table that a mail service sends from.
 
-    ``samples`` comes from ``sample_findings``. Whatever a sender wrote is escaped in the body and kept to one line in
-    the subject.
+    ``samples`` comes from ``sample_findings``, and ``notes`` has further sentences by upload. Whatever a sender wrote
+    is escaped in the body and kept to one line in the subject.
     """
     headings = {"column_name": "Column", "code": "Problem", "value": "Value", "n_rows": "Rows", "lines": "Lines"}
     headings["advice"] = "What to do"
-    samples = samples.withColumn("advice", look_up(ADVICE, F.col("code")))
+    demands = [{"rule_id": rule.rule_id, "demand": _demand(rule)} for feed in feeds for rule in feed.rules]
+    samples = samples.join(broadcast_table(samples.sparkSession, demands, _DEMAND_FIELDS), "rule_id", "left")
+    advice = F.replace(look_up(ADVICE, F.col("code")), F.lit("{}"), F.coalesce("demand", F.lit("")))
+    samples = samples.withColumn("advice", advice)
+    items = F.concat_ws("", F.sort_array(F.collect_list(_element("li", _safe("note")))))
+    digests = digests.join(notes.groupBy("upload_id").agg(items.alias("notes")), "upload_id", "left")
     table_row = _element("tr", *(_element("td", _safe(column)) for column in headings))
     in_order = F.struct(F.col("code") != DUPLICATE_KEY, "rule_id", "first_line", table_row.alias("html"))
     table_rows = F.concat_ws("", F.sort_array(F.collect_list(in_order))["html"])
@@ -97,11 +113,18 @@ def compose_messages(digests: DataFrame, samples: DataFrame) -> DataFrame:
         F.concat_ws(
             "",
             _element("p", F.lit("The file "), _element("b", _safe(name)), outcome, _safe("summary")),
+            _element("ul", F.col("notes")),
             _element("table", heading_row, F.col("rows")),
         ).alias("html"),
     )
 
 
+def _demand(rule: Rule) -> str:
+    """A rule's parameter without the name of its type."""
+    parameter = rule.parameter or ""
+    return parameter.removeprefix(TEXT_TYPE).rpartition(";")[2] if rule.rule_name == TYPE_RULE else parameter
+
+
 def _safe(column: Column | str) -> Column:
     return escape_markup(F.concat_ws("", column))
 

@@ -49,8 +49,8 @@ def key_text() -> Column:
 
 
 def repeated_keys(keyed_rows: DataFrame) -> DataFrame:
-    """One row per upload and key value held by several rows: ``key_value``, ``first_line`` and ``n_rows``."""
-    return _repeats(keyed_rows).select("upload_id", "first_line", key_text().alias("key_value"), "n_rows")
+    """One row per upload and key held by several rows: ``first_line``, ``key_value``, ``n_rows``, ``key_cells``."""
+    return _repeats(keyed_rows).select("upload_id", "first_line", key_text().alias("key_value"), "n_rows", "key_cells")
 
 
 def rows_with_repeated_key(keyed_rows: DataFrame) -> DataFrame:

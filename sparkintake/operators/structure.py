@@ -133,6 +133,28 @@ def structure_faults(files: DataFrame) -> DataFrame:
     )
 
 
+def advise_on_structure(files: DataFrame) -> DataFrame:
+    """For files ``with_row_counts``, one ``note`` per fault of structure that tells the sender what to change."""
+
+    def unsent(named_slots: str) -> Column:
+        return F.array_join(_unsent(files, named_slots)["name"], ", ")
+
+    def note(condition: Column, wording: str, *facts: Column | str) -> Column:
+        return F.when(condition, F.format_string(wording, *facts))
+
+    is_closed = F.isnotnull("bad_settings") if "bad_settings" in files.columns else F.lit(False)
+    written, missing, keys = extension(F.col("stored_name")), unsent("layout"), unsent("key_columns")
+    notes = F.array(
+        note(F.isnull("kind") & ~is_closed, "The extension is '%s'. Send a csv or xlsx file.", written),
+        note(F.expr("kind IS NOT NULL AND NOT readable"), "The %s file is empty or damaged. Send it again.", written),
+        note(has_wrong_encoding(), "The file is encoded as %s. Save it as %s.", "encoding", "declared_encoding"),
+        note(F.expr("n_ragged > 0"), "Lines that do not have the first line's %s cells: %s.", "width", "n_ragged"),
+        note(F.col("readable") & (missing != ""), "Add these columns: %s.", missing),
+        note(F.col("readable") & (keys != ""), "The key was not checked, because it lacks: %s.", keys),
+    )
+    return files.select("upload_id", F.explode(notes).alias("note")).dropna()
+
+
 def first_catalog_fault() -> Column:
     """The first way in which a file ``with_row_counts`` departs from its catalog layout, or null."""
     return (

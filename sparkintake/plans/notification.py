@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkintake.operators.digest import compose_messages
+from sparkintake.catalog.model import Feed
+from sparkintake.operators.digest import compose_messages, point_to_workbooks
 from sparkintake.operators.reports import sample_reports
+from sparkintake.operators.skew import attach, slice_of
+from sparkintake.operators.structure import advise_on_structure
 from sparkintake.sinks.report_folder import ReportFolder
 from sparkintake.sinks.workbook_files import to_workbooks
 
@@ -26,24 +29,33 @@ WORKBOOK_HEADINGS = {
     },
     "duplicate_keys": {"first_line": "First line", "n_rows": "Rows", "key_value": "Key"},
 }
+_OWN_COLUMNS = {"duplicate_keys": ("key_names", "key_cells")}
 
 
-def save_workbooks(reports: Mapping[str, DataFrame], folder: ReportFolder) -> DataFrame:
-    """Write each upload's part of the reports as workbooks, and save and return the list of them by ``report``."""
+def save_workbooks(reports: Mapping[str, DataFrame], uploads: DataFrame, folder: ReportFolder) -> DataFrame:
+    """Write each upload's part of the reports as workbooks, and save and return the list of them by ``report``.
+
+    ``uploads`` come ``with_feed_settings``, so that repeated keys stand under the feed's own column names.
+    """
     # The chunks of a long group are filed under their own first lines, so that they spread over several workbooks.
     own_first_line = F.substring_index("lines", ",", 1).cast("bigint")
     reports = {**reports, "grouped": reports["grouped"].withColumn("first_line", own_first_line)}
+    key_names = uploads.selectExpr("upload_id", "key_columns.name AS key_names")
+    slices = slice_of(uploads.sparkSession, "first_line")
+    reports["duplicate_keys"] = attach(reports["duplicate_keys"], key_names, slices=slices)
 
     def listed(kind: str) -> DataFrame:
         location = folder.claim(reports[kind].sparkSession, f"{kind}_xlsx")
-        written = to_workbooks(reports[kind], WORKBOOK_HEADINGS[kind], location)
+        written = to_workbooks(reports[kind], WORKBOOK_HEADINGS[kind], location, _OWN_COLUMNS.get(kind))
         return written.select("upload_id", F.lit(kind).alias("report"), "first_line", "n_entries", "location")
 
     return folder.save("workbooks", reduce(DataFrame.union, map(listed, WORKBOOK_HEADINGS)))
 
 
-def save_outbox(digests: DataFrame, reports: Mapping[str, DataFrame], folder: ReportFolder) -> DataFrame:
-    """Save one message per upload for a mail service to send. Its attachments are listed under ``workbooks``."""
-    save_workbooks(reports, folder)
+def save_outbox(
+    files: DataFrame, digests: DataFrame, reports: Mapping[str, DataFrame], feeds: Sequence[Feed], folder: ReportFolder
+) -> DataFrame:
+    """Save one message per file for a mail service to send. Its attachments are listed under ``workbooks``."""
+    notes = advise_on_structure(files).union(point_to_workbooks(save_workbooks(reports, files, folder)))
     samples = sample_reports(reports["grouped"], reports["duplicate_keys"])
-    return folder.save("outbox", compose_messages(digests, samples))
+    return folder.save("outbox", compose_messages(digests, samples, feeds, notes))

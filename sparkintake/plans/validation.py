@@ -116,7 +116,7 @@ def validate_deliveries(
     )
     verdicts = folder.save("digest", digest(deliveries.files, reports.detail, reports.duplicate_keys, faults))
     if folder.outbox:
-        save_outbox(verdicts, reports.by_kind, folder)
+        save_outbox(files, verdicts, reports.by_kind, feeds, folder)
     return Validation(files, faults, reports, verdicts)
 
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkintake.catalog.model import with_feed_settings
 from sparkintake.operators import keys, reports
-from sparkintake.operators.digest import compose_messages, digest
+from sparkintake.operators.digest import compose_messages, digest, point_to_workbooks
 from sparkintake.operators.quality import monthly_quality
 from sparkintake.operators.rules import find_violations
 from sparkintake.plans.notification import save_workbooks
 from sparkintake.plans.validation import report_on_rows, save_manifest
 from sparkintake.queries.export import Export
-from sparkintake.storage import materialize
 
 
 def violation_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,13 +40,13 @@ def violation_samples(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Each key value that repeats within an upload, with its first line and count."""
     export = Export(spark, folder)
-    return keys.repeated_keys(keys.with_key(export.rows(light_work=True), export.feeds()))
+    return keys.repeated_keys(keys.with_key(export.rows(), export.feeds())).drop("key_cells")
 
 
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every row whose key repeats within its upload, the first one included."""
     export = Export(spark, folder)
-    repeated = keys.rows_with_repeated_key(keys.with_key(export.rows(light_work=True), export.feeds()))
+    repeated = keys.rows_with_repeated_key(keys.with_key(export.rows(), export.feeds()))
     return repeated.select("upload_id", "line_no", "key_value", "n_rows", "customer_name", "product_code", "amount")
 
 
@@ -59,13 +59,14 @@ def file_digest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sender_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The subject and HTML body of the mail that tells each upload's sender its verdict, with sample findings."""
+    """The subject and HTML body of the mail that tells each upload's sender its verdict and what to fix."""
     export = Export(spark, folder)
-    rows, feeds = export.rows(), export.feeds()
-    findings = materialize(find_violations(rows, feeds, export.rulebook), "findings")
-    repeated = keys.rows_with_repeated_key(keys.with_key(rows, feeds))
-    digests = digest(export.having_rows(), findings, keys.repeated_keys(repeated))
-    return compose_messages(digests, reports.sample_findings(findings, repeated))
+    rows, feeds, report_folder = export.rows(), export.feeds(), export.new_reports()
+    saved = report_on_rows(rows, feeds, export.rulebook, report_folder)
+    workbooks = save_workbooks(saved.by_kind, with_feed_settings(export.queue, feeds), report_folder)
+    samples = reports.sample_findings(saved.detail, keys.rows_with_repeated_key(keys.with_key(rows, feeds)))
+    digests = digest(export.having_rows(), saved.detail, saved.duplicate_keys)
+    return compose_messages(digests, samples, feeds, point_to_workbooks(workbooks))
 
 
 def feed_quality_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,6 +86,6 @@ def report_export(spark: SparkSession, folder: str) -> DataFrame:
 def report_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Write each upload's own reports as workbooks that can go back to its sender, and list those files."""
     export = Export(spark, folder)
-    report_folder = export.new_reports()
-    saved = report_on_rows(export.rows(), export.feeds(), export.rulebook, report_folder)
-    return save_workbooks(saved.by_kind, report_folder)
+    feeds, report_folder = export.feeds(), export.new_reports()
+    saved = report_on_rows(export.rows(), feeds, export.rulebook, report_folder)
+    return save_workbooks(saved.by_kind, with_feed_settings(export.queue, feeds), report_folder)

@@ -6,6 +6,7 @@ Spark builds the XML of every row and brings the rows of each workbook together.
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby, islice
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from sparkintake.functions.text import escape_markup
+from sparkintake.functions.text import escape_markup, shorten
 from sparkintake.operators.skew import slice_of
 from sparkintake.storage import Folder, open_in_task, publish_in_task
 
@@ -27,7 +28,8 @@ CHARACTERS_PER_CELL = 16_000
 
 _TEXT_CELL = '<c t="inlineStr"><is><t xml:space="preserve">%s</t></is></c>'
 _NUMBER_CELL = "<c><v>%s</v></c>"
-_NOT_ALLOWED_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]"
+# What XML cannot hold is written as _xHHHH_, and so is an underscore that would start such a code.
+_NEEDS_CODE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 
 # The parts that the Office Open XML standard requires around a single sheet.
 _STANDARD = "http://schemas.openxmlformats.org"
@@ -57,18 +59,20 @@ _FIXED_PARTS = {
 }
 
 
-def to_workbooks(report: DataFrame, headings: Mapping[str, str], folder: str) -> DataFrame:
+def to_workbooks(
+    report: DataFrame, headings: Mapping[str, str], folder: str, own_columns: tuple[str, str] | None = None
+) -> DataFrame:
     """Write a report to ``<upload_id>_<first line>.xlsx`` files when the returned list of those files is saved.
 
     ``headings`` maps the columns to show to their titles. The first is a line number, by which the rows are ordered
     and a large upload is divided among files and tasks. The last is text, which runs on into further cells if one
     cannot hold it. The list has each file's ``upload_id``, ``first_line``, ``n_entries`` and ``location``.
+    ``own_columns`` names two arrays, of titles and of values, for further columns that differ from upload to upload.
     """
     spark = report.sparkSession
     workbooks = Folder(spark, folder)
     workbooks.create()
     uri = workbooks.uri
-    header = "".join(_TEXT_CELL % escape(title) for title in headings.values())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, written = open_in_task(uri), []
@@ -76,16 +80,19 @@ def to_workbooks(report: DataFrame, headings: Mapping[str, str], folder: str) ->
         for (upload_id, _), rows_of_slice in groupby(rows, itemgetter("upload_id", "slice")):
             while sheet := list(islice(rows_of_slice, ROWS_PER_WORKBOOK)):
                 name = f"{upload_id}_{sheet[0]['line']}.xlsx"
-                publish_in_task(target, name, [_pack([header, *map(itemgetter("cells"), sheet)])])
+                publish_in_task(target, name, [_pack([sheet[0]["header"], *map(itemgetter("cells"), sheet)])])
                 written.append((upload_id, sheet[0]["line"], len(sheet), f"{uri}/{name}"))
         if written:
             yield pa.record_batch(list(zip(*written)), names=["upload_id", "first_line", "n_entries", "location"])
 
     *columns, last = headings
-    cells = F.concat(*(_cell(report, name) for name in columns), _run_on_cells(F.col(last)))
+    own_titles, own_cells = map(_cells_of_array, own_columns) if own_columns else (F.lit(""), F.lit(""))
+    *titles, last_title = (F.lit(_TEXT_CELL % escape(title)) for title in headings.values())
+    cells = F.concat(*(_cell(report, name) for name in columns), own_cells, _run_on_cells(F.col(last)))
+    header = F.concat(*titles, own_titles, last_title)
     line = columns[0]
     return (
-        report.select("upload_id", F.col(line).alias("line"), cells.alias("cells"))
+        report.select("upload_id", F.col(line).alias("line"), cells.alias("cells"), header.alias("header"))
         .withColumn("slice", slice_of(spark, "line"))
         .repartition("upload_id", "slice")
         .sortWithinPartitions("upload_id", "line", "cells")
@@ -99,14 +106,20 @@ def _cell(report: DataFrame, name: str) -> Column:
     return F.coalesce(filled, F.lit("<c/>"))
 
 
+def _cells_of_array(name: str) -> Column:
+    def cell(text: Column) -> Column:
+        return F.coalesce(_text_cell(shorten(text, CHARACTERS_PER_CELL)), F.lit("<c/>"))
+
+    return F.concat_ws("", F.transform(name, cell))
+
+
 def _run_on_cells(text: Column) -> Column:
     pieces = F.regexp_extract_all(text, F.lit(f"(?s)(.{{1,{CHARACTERS_PER_CELL}}})"))
     return F.concat_ws("", F.transform(pieces, _text_cell))
 
 
 def _text_cell(text: Column) -> Column:
-    escaped = escape_markup(F.regexp_replace(text, _NOT_ALLOWED_IN_XML, "\N{REPLACEMENT CHARACTER}"))
-    return _fill(_TEXT_CELL, escaped)
+    return _fill(_TEXT_CELL, escape_markup(text))
 
 
 def _fill(template: str, content: Column) -> Column:
@@ -116,6 +129,7 @@ def _fill(template: str, content: Column) -> Column:
 
 def _pack(rows: Iterable[str]) -> bytes:
     sheet_data = "".join(f'<row r="{number}">{cells}</row>' for number, cells in enumerate(rows, 1))
+    sheet_data = _NEEDS_CODE.sub(lambda sign: f"_x{ord(sign[0]):04X}_", sheet_data)
     sheet = f'<worksheet xmlns="{_SHEET_NAMESPACE}"><sheetData>{sheet_data}</sheetData></worksheet>'
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zipfile
 from urllib.parse import urlparse
 from xml.etree import ElementTree
@@ -20,14 +21,16 @@ from tests.support.helpers import assert_same_rows, frame, rows_of, runs, settin
 def sheet_at(location: str) -> list[list[str | None]]:
     """The rows of a written workbook, each at least as wide as the first."""
     sheet = ElementTree.fromstring(zipfile.ZipFile(urlparse(location).path).read("xl/worksheets/sheet1.xml"))
-    rows = [["".join(cell.itertext()) or None for cell in row] for row in sheet.findall(".//{*}row")]
+    rows = [[text_of(cell) for cell in row] for row in sheet.findall(".//{*}row")]
     return [row + [None] * (len(rows[0]) - len(row)) for row in rows]
 
 
+def text_of(cell: ElementTree.Element) -> str | None:
+    return re.sub("_x([0-9A-F]{4})_", lambda code: chr(int(code[1], 16)), "".join(cell.itertext())) or None
+
+
 def as_cell(value: object) -> str | None:
-    """A value as a workbook can show it."""
-    text = "" if value is None else str(value)
-    return "".join(sign if sign >= " " or sign in "\t\n\r" else "\N{REPLACEMENT CHARACTER}" for sign in text) or None
+    return None if value in (None, "") else str(value)
 
 
 @runs(reporting.report_workbooks)
@@ -37,6 +40,8 @@ def test_each_upload_gets_exactly_its_own_entries(result, export):
         _, *entries = sheet_at(location)
         lines = [int(entry[0]) for entry in entries]
         assert (lines[0], len(lines), lines) == (first_line, n_entries, sorted(lines))
+        if report == "duplicate_keys":
+            entries = [[first, n_rows, key] for first, n_rows, *_, key in entries]
         found += [(upload_id, report, *entry) for entry in entries]
 
     shown = {
@@ -69,6 +74,13 @@ def test_any_text_survives_and_a_large_upload_is_divided(spark, tmp_path, monkey
     assert_same_rows(delivered.data_rows().select("line_no", "cells"), enumerate(sheets[0][1:], 1))
 
 
+def test_control_characters_and_what_looks_like_their_codes_survive(spark, tmp_path):
+    text = "\x00\x1b _x0041_ _x0042\x01"
+    report = frame(spark, [(1, 2, text)], "upload_id bigint, line bigint, text string")
+    written = workbook_files.to_workbooks(report, {"line": "Line", "text": "Text"}, str(tmp_path))
+    assert sheet_at(written.first().location)[1] == ["2", text]
+
+
 def test_a_text_too_long_for_a_cell_runs_on_into_the_next(spark, tmp_path):
     text = "🧾&\n" * 12_000
     report = frame(spark, [(1, 2, text)], "upload_id bigint, line bigint, text string")
@@ -82,8 +94,9 @@ def test_a_validation_fills_the_outbox_for_every_file(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     files = {"1.csv": golden.TEXT, "2.csv": golden.TEXT.splitlines()[0], "3.other": golden.TEXT}
+    files["4.csv"] = "preço"
     for name, text in files.items():
-        (landing / name).write_bytes(text.encode())
+        (landing / name).write_bytes(text.encode("cp1252" if name == "4.csv" else "utf-8"))
     queue = frame(spark, [(int(name[0]), "Acme", "billing", name) for name in files], SCHEMAS["import_queue"])
     reports = ReportFolder(str(tmp_path / "reports"), "today", outbox=True)
     validate_landing(queue, [golden.FEED], golden.RULEBOOK, str(landing), reports)
@@ -92,6 +105,15 @@ def test_a_validation_fills_the_outbox_for_every_file(spark, tmp_path):
     assert "<td>abc</td><td>3</td><td>4, 9, 10</td>" in html[1]
     assert "<td>DUPLICATE_KEY</td><td>1002</td><td>3</td><td>3, ...</td>" in html[1]
     assert "passed all checks" in html[2]
-    assert "BAD_EXTENSION" in html[3]
-    attachments = spark.read.parquet(reports.locations["workbooks"]).select("upload_id", "report", "n_entries")
-    assert_same_rows(attachments, [(1, "detail", 20), (1, "grouped", 17), (1, "duplicate_keys", 1)])
+    assert "BAD_EXTENSION" in html[3] and "The extension is 'other'" in html[3]
+    assert "encoded as windows-1252. Save it as utf-8" in html[4] and "it lacks: invoice_no." in html[4]
+    assert re.search(r"to \d+ characters", html[1]) and re.search(r"spelled exactly: \w+, \w+", html[1])
+    assert "in the format dd/MM/yyyy." in html[1]
+
+    attachments = spark.read.parquet(reports.locations["workbooks"])
+    expected = [(1, "detail", 20), (1, "grouped", 17), (1, "duplicate_keys", 1)]
+    assert_same_rows(attachments.select("upload_id", "report", "n_entries"), expected)
+    locations = dict(rows_of(attachments.select("report", "location")))
+    assert all(location in html[1] for location in locations.values())
+    titles, entry = sheet_at(locations["duplicate_keys"])
+    assert (titles, entry) == (["First line", "Rows", "invoice_no", "Key"], ["3", "3", "1002", "1002"])

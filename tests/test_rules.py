@@ -40,7 +40,7 @@ def test_groups_list_lines_in_numeric_order_across_chunks(spark):
 
 def test_repeated_keys_and_their_rows(spark):
     keyed = keys.with_key(split_rows(spark), [FEED])
-    assert rows_of(keys.repeated_keys(keyed)) == [(1, 3, "1002", 3)]
+    assert rows_of(keys.repeated_keys(keyed)) == [(1, 3, "1002", 3, ["1002"])]
     assert_same_rows(keys.rows_with_repeated_key(keyed).select("line_no"), [(3,), (4,), (10,)])
 
 
