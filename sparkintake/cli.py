@@ -5,10 +5,12 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from sparkintake.catalog.flat import read_feeds
+from sparkintake.catalog.flat import read_feeds, with_scripts
+from sparkintake.catalog.model import feed_parts
 from sparkintake.catalog.normalised import active_layouts, read_catalog_feeds
 from sparkintake.connections import Connections
 from sparkintake.operators.checks import Rulebook
@@ -21,6 +23,7 @@ from sparkintake.queries.registry import QUERIES
 from sparkintake.run import Run
 from sparkintake.session import build_session, default_settings
 from sparkintake.sinks.report_folder import ReportFolder
+from sparkintake.sinks.status_log import requeue_failed
 from sparkintake.sinks.warehouse import Warehouse
 from sparkintake.sources.landing import by_stored_path
 from sparkintake.sources.tables import Tables
@@ -36,23 +39,41 @@ class _Jobs:
         self.rulebook = Rulebook(self.run.day, options.date_floor)
         self.reports = ReportFolder(f"{options.output}/reports", self.run.stamp, options.csv_copies, options.outbox)
         self.databases = Connections.from_file(spark, options.databases) if options.databases else Connections(spark)
+        self.warehouse = Warehouse(spark, f"{options.output}/warehouse")
 
     def process(self) -> DataFrame:
         """Validate and load the pending files of all active feeds."""
         # Whether an upload is the newest of its name depends on the whole queue, so the feeds are narrowed instead.
-        tables = {name: self._table(name) for name in ("feed_rules", "load_settings")}
-        tables |= {"import_queue": self._queue(), "feeds": self._narrowed(self._table("feeds"))}
-        warehouse, destination = Warehouse(self.spark, f"{self.options.output}/warehouse"), self.databases.destination
-        landing = self.options.landing
-        outcomes = process_pending(tables, landing, self.reports, warehouse, self.run, self.rulebook, destination)
-        self.databases.report(warehouse.status_log)
+        settings = self._table("load_settings")
+        settings = with_scripts(settings, self._table("load_scripts")) if self.options.load_scripts else settings
+        control = {"feed_rules": self._table("feed_rules"), "load_settings": settings}
+        control["feeds"] = self._narrowed(self._table("feeds"))
+        queue, places = self._queue(), (self.options.landing, self.reports, self.warehouse)
+
+        def process_part(feeds: Column) -> DataFrame:
+            tables = {name: table.where(feeds) for name, table in control.items()} | {"import_queue": queue}
+            return process_pending(tables, *places, self.run, self.rulebook, self.databases.destination)
+
+        outcomes = reduce(DataFrame.union, map(process_part, feed_parts(control["feed_rules"])))
+        self.databases.report(self.warehouse.status_log)
         return outcomes.select("status", "failed_stage")
 
+    def requeue(self) -> DataFrame:
+        """Make failed uploads pending again, so that the next run takes them with the settings as they are then."""
+        feeds = self._narrowed(self._table("feeds"))
+        requeued = requeue_failed(self._queue(), self.warehouse.status_log, self.run, feeds)
+        self.databases.report(self.warehouse.status_log)
+        return requeued.drop("upload_id")
+
     def validate(self) -> DataFrame:
         """Validate every file and write the reports, loading nothing."""
-        queue, feeds = self._narrowed(self._queue()), read_feeds(self._table("feed_rules"))
-        validation = validate_landing(queue, feeds, self.rulebook, self.options.landing, self.reports)
-        return validation.digest.select("verdict")
+        queue, rules = self._narrowed(self._queue()), self._table("feed_rules")
+
+        def validate_part(feeds: Column) -> DataFrame:
+            given = queue.where(feeds), read_feeds(rules.where(feeds)), self.rulebook
+            return validate_landing(*given, self.options.landing, self.reports).digest
+
+        return reduce(DataFrame.union, map(validate_part, feed_parts(rules))).select("verdict")
 
     def check(self) -> DataFrame:
         """Check the structure of the waiting files against the normalised catalog."""
@@ -84,21 +105,27 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sparkintake", description=__doc__)
     parser.set_defaults(client=None, file_type=None, stored_paths=False, csv_copies=False, outbox=False)
     commands = parser.add_subparsers(required=True)
-    for job in (_Jobs.process, _Jobs.validate, _Jobs.check, _Jobs.ingest):
+    for job in (_Jobs.process, _Jobs.requeue, _Jobs.validate, _Jobs.check, _Jobs.ingest):
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.set_defaults(handler=_run_job, job=job)
         option = command.add_argument
         option("--tables", help="folder with the queue and control tables as <name>.parquet")
         option("--databases", help="TOML file naming the databases that hold tables or take rows and statuses")
-        option("--landing", required=True, help="folder with one file per upload, named <upload_id>.<extension>")
         option("--output", required=True, help="folder for reports and tables; keep it the same from run to run")
         option("--run-time", type=datetime.fromisoformat, default=Run().started_at, help="default: now")
         option("--date-floor", type=date.fromisoformat, default=Rulebook.date_floor, help="dates must lie after it")
         option("--trigger", default=Run.trigger_name, help="recorded with each status change")
         option("--workspace", default=Run.workspace, help="recorded with each status change")
-        if job is not _Jobs.ingest:
+        if job is not _Jobs.requeue:
+            option("--landing", required=True, help="folder with one file per upload, named <upload_id>.<extension>")
+        if job is _Jobs.ingest:
+            option("--day", help="the subfolder of the landing folder in which new files arrive")
+        else:
             option("--client", help="take only this client's uploads")
             option("--file-type", help="take only uploads of this type")
+        if job is _Jobs.process:
+            option("--load-scripts", action="store_true", help="take the feeds' scripts from the table load_scripts")
+        if job in (_Jobs.process, _Jobs.validate, _Jobs.check):
             option("--stored-paths", action="store_true", help="files lie at <landing>/<folder>/<stored_name> instead")
             option("--csv-copies", action="store_true", help="also export the reports as CSV files")
         if job in (_Jobs.process, _Jobs.validate):

@@ -50,16 +50,18 @@ def latest_update(*columns: str) -> Column:
     return F.max(F.struct("changed_at", "update_id", *columns))
 
 
-def apply_updates(queue: DataFrame, updates: DataFrame) -> DataFrame:
+def apply_updates(queue: DataFrame, updates: DataFrame, overruled: str = "false") -> DataFrame:
     """The queue with each upload's latest update merged in, unless the queue knows of a later run.
 
+    A row that meets the condition ``overruled`` takes its update even then.
     ``applied`` tells which rows took an update. Applying the same log again changes nothing.
     """
     latest = updates.groupBy("upload_id").agg(latest_update(*_LAST_RUN).alias("latest"))
     taken_from = {**{column: column for column in _LAST_RUN}, "last_run_at": "changed_at"}
+    is_outdated = f"last_run_at IS NULL OR last_run_at <= latest.changed_at OR {overruled}"
     return (
         queue.join(latest, "upload_id", "left")
-        .withColumn("applied", F.expr("latest IS NOT NULL AND coalesce(last_run_at <= latest.changed_at, true)"))
+        .withColumn("applied", F.expr(f"latest IS NOT NULL AND ({is_outdated}) IS TRUE"))
         .withColumns({column: F.expr(f"IF(applied, latest.{new}, {column})") for column, new in taken_from.items()})
         .drop("latest")
     )

@@ -42,7 +42,7 @@ def process_pending(
     a wrong encoding are reported but do not stop a load. A pending upload whose file has not landed yet stays pending.
 
     The job can be repeated at any time. Files that it has finished are passed over, and those of a run that stopped
-    are taken up again without loading any row twice.
+    are taken up again without loading any row twice. ``requeue_failed`` gives failed ones another try.
 
     With a ``destination``, the rows go there through the feeds' own scripts instead of to the warehouse's tables.
     Nothing then tells whether a stopped run had promoted its rows, so its uploads stay marked as loading.
@@ -80,7 +80,7 @@ def _outcomes(files: DataFrame, digest: DataFrame, loads: DataFrame) -> DataFram
     counts = ("n_rows", "n_findings", "n_duplicate_keys")
     return (
         files.join(digest.select("upload_id", "n_findings", "n_duplicate_keys"), "upload_id")
-        .join(loads.select("upload_id", "failed_stage", "n_loaded"), "upload_id", "left")
+        .join(loads.select("upload_id", "failed_stage", "n_loaded", "reason"), "upload_id", "left")
         .withColumn("failed_stage", F.coalesce("early_failure", "failed_stage"))
         .withColumn("status", final_status())
         .selectExpr(
@@ -90,6 +90,7 @@ def _outcomes(files: DataFrame, digest: DataFrame, loads: DataFrame) -> DataFram
             "failed_stage",
             *(f"IF(early_failure IS NULL, {count}, NULL) AS {count}" for count in counts),
             "coalesce(n_loaded, 0) AS n_loaded",
+            "reason",
         )
     )
 

@@ -22,7 +22,7 @@ def process_pending_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     export = Export(spark, folder)
     landing = export.land_files(pending_uploads(export.queue))
     warehouse = Warehouse(spark, export.new_folder("warehouse"))
-    return process_pending(export, landing, export.new_reports(), warehouse, export.run)
+    return process_pending(export, landing, export.new_reports(), warehouse, export.run).drop("reason")
 
 
 def validate_files(spark: SparkSession, folder: str) -> DataFrame:

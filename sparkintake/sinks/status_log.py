@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkintake.functions.values import wall_clock
-from sparkintake.operators.queue import apply_updates
+from sparkintake.operators.queue import apply_updates, newest_uploads
 from sparkintake.run import Run
 from sparkintake.sinks.table import Table
 from sparkintake.sources.database import Database
 from sparkintake.storage import materialize
-from sparkintake.vocabulary import DONE, FAILED
+from sparkintake.vocabulary import DONE, FAILED, FEED, NOT_STARTED
 
 # Every run adds a few small pieces to the log, and every later run has to open them all.
 MAX_PARTS_BEFORE_COMPACTION = 32
@@ -43,8 +43,22 @@ def record_status(log: Table, uploads: DataFrame, status: Column | str, run: Run
 
 
 def with_outcomes(queue: DataFrame, log: Table, statuses: Sequence[str] = (DONE, FAILED)) -> DataFrame:
-    """The queue with the final ``statuses`` in ``log`` merged in. Work that a run only began leaves no mark."""
-    return apply_updates(queue, log.read().where(F.col("status").isin(*statuses))) if log.exists() else queue
+    """The queue with the final ``statuses`` and the requeues in ``log`` merged in.
+
+    Work that a run only began leaves no mark. An upload that the queue has as failed follows the log whatever its time.
+    """
+    if not log.exists():
+        return queue
+    return apply_updates(queue, log.read().where(F.col("status").isin(NOT_STARTED, *statuses)), f"status = '{FAILED}'")
+
+
+def requeue_failed(queue: DataFrame, log: Table, run: Run, feeds: DataFrame | None = None) -> DataFrame:
+    """Make the failed uploads that are newest and active pending again, and return them; all, or those of ``feeds``."""
+    failed = newest_uploads(with_outcomes(queue, log)).where(f"status = '{FAILED}' AND active = 1")
+    chosen = failed if feeds is None else failed.join(feeds, FEED, "left_semi")
+    requeued = materialize(chosen.select("upload_id", *FEED), "requeued")
+    record_status(log, requeued, NOT_STARTED, run)
+    return requeued
 
 
 def report_status(log: Table, database: Database, table: str, script: str | None = None) -> None:

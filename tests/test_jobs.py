@@ -12,10 +12,11 @@ from sparkintake.catalog.model import Feed, LoadSettings
 from sparkintake.operators.queue import pending_uploads
 from sparkintake.plans import by_catalog, final_table, pending
 from sparkintake.plans.loading import load_uploads
-from sparkintake.plans.scripted import SparkCatalog, promote_with_scripts
+from sparkintake.plans.scripted import promote_with_scripts
 from sparkintake.queries.export import Export
 from sparkintake.run import Run
 from sparkintake.sinks import status_log
+from sparkintake.sinks.destinations import SparkCatalog
 from sparkintake.sinks.table import Table
 from sparkintake.sinks.warehouse import Warehouse
 from sparkintake.sources.database import embedded_database
@@ -77,6 +78,7 @@ def test_the_main_job_files_everything_and_a_second_run_does_nothing(spark, smal
     assert sizes == {"detail": 2, "grouped": 2, "duplicate_keys": 1, "ragged_lines": 1, "digest": 3, "outcomes": 3}
     assert warehouse.snapshot("final").read().count() == 3
     assert_same_rows(warehouse.staging("final").read(), LOADED)
+    assert warehouse.staging("final").read().inputFiles() == warehouse.table("final").read().inputFiles()
 
     assert pending.process_pending(small, landing, reports, warehouse, RUN).isEmpty()
     assert_same_rows(warehouse.table("final").read(), LOADED)
@@ -89,6 +91,22 @@ def test_the_main_job_files_everything_and_a_second_run_does_nothing(spark, smal
     assert rows_of(recorded) == [("intake", "manual", "default", datetime(2025, 3, 6, 9))]
 
 
+def test_a_requeued_upload_loads_exactly_once_after_its_settings_are_mended(spark, small):
+    landing, warehouse = small.land_files(), Warehouse(spark, small.new_folder("w"))
+
+    def process(tables):
+        outcomes = pending.process_pending(tables, landing, small.new_reports(), warehouse, RUN)
+        return outcomes.select("upload_id", "failed_stage")
+
+    unset = {name: small[name] for name in ("feeds", "feed_rules", "import_queue")}
+    unset["load_settings"] = small["load_settings"].where("false")
+    assert_same_rows(process(unset), [(1, "transform"), (2, "transform"), (3, "read")])
+    assert status_log.requeue_failed(small.queue, warehouse.status_log, RUN).count() == 3
+    assert_same_rows(process(small), [(1, None), (2, "load"), (3, "read")])
+    assert pending_uploads(status_log.with_outcomes(small.queue, warehouse.status_log)).count() == 1
+    assert_same_rows(warehouse.table("final").read(), LOADED)
+
+
 def test_a_stop_between_load_and_status_loads_nothing_twice(spark, small, monkeypatch):
     landing, warehouse = small.land_files(), Warehouse(spark, small.new_folder("w"))
 
@@ -115,10 +133,10 @@ def test_a_feed_whose_types_do_not_fit_the_target_fails_alone(spark, tmp_path):
         return load_uploads(uploads, rows, feeds, warehouse, RUN).select("upload_id", "failed_stage", "n_loaded")
 
     assert_same_rows(load(1, "int(N) AS n, NULL AS note", "NULL AS n"), [(1, None, 1), (2, None, 1)])
-    later = load(3, "array(N) AS n", "'seven' AS n", "N AS n, 'text' AS note")
-    assert_same_rows(later, [(3, "transform", 0), (4, "transform", 0), (5, None, 1)])
+    later = load(3, "array(N) AS n", "'seven' AS n", "N AS n, 'text' AS note", "12.75 AS n", "12.00 AS n")
+    assert_same_rows(later, [*((n, "transform", 0) for n in (3, 4, 6)), (5, None, 1), (7, None, 1)])
     loaded = warehouse.table("t").read().select("upload_id", "n", "note")
-    assert_same_rows(loaded, [(1, 7, None), (2, None, None), (5, 7, "text")])
+    assert_same_rows(loaded, [(1, 7, None), (2, None, None), (5, 7, "text"), (7, 12, None)])
 
 
 @pytest.mark.parametrize(
