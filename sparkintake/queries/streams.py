@@ -1,17 +1,15 @@
-"""The streaming jobs, run by replaying an export's tables to them in several batches."""
+"""The streaming jobs, run on an export. The growing table's files are streamed from there, or from ``arrivals``."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkintake.operators.prepare import typed_billing
-from sparkintake.operators.skew import attach, estimated_bytes
+from sparkintake.operators.skew import attach
 from sparkintake.queries.export import Export
-from sparkintake.session import task_count
 from sparkintake.sources.landing import land
 from sparkintake.streaming import monitors
 from sparkintake.streaming.ingest import ingest_new_files
@@ -36,54 +34,55 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_new_files(export.queue, feeds, export.rulebook, landing, results)
 
 
-def stream_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_violation_counts(spark: SparkSession, folder: str, arrivals: str | None = None) -> DataFrame:
     """Running counts of each rule's findings as billing rows arrive."""
     export = Export(spark, folder)
-    rows = export.as_feed_rows(_replay(export, "billing_rows"))
+    rows = export.as_feed_rows(_replay(export, "billing_rows", arrivals))
     return monitors.count_violations(rows, export.feeds(), export.rulebook, export.new_folder("violations"))
 
 
-def stream_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+def stream_duplicate_keys(spark: SparkSession, folder: str, arrivals: str | None = None) -> DataFrame:
     """The invoice lines that have arrived more than once, across files and batches."""
     export = Export(spark, folder)
-    identified = _arriving_rows(export, "invoice_no", "item_no").where("invoice_no <> '' AND item_no <> ''")
+    rows = _arriving_rows(export, arrivals, "invoice_no", "item_no")
+    identified = rows.where("invoice_no <> '' AND item_no <> ''")
     return monitors.watch_repeated_keys(identified, UPDATE_KEY, export.new_folder("repeats"))
 
 
-def stream_file_status(spark: SparkSession, folder: str) -> DataFrame:
+def stream_file_status(spark: SparkSession, folder: str, arrivals: str | None = None) -> DataFrame:
     """Each upload's current status, kept up as the status log arrives."""
     export = Export(spark, folder)
-    return monitors.track_status(_replay(export, "status_updates"), export.new_folder("status"))
+    return monitors.track_status(_replay(export, "status_updates", arrivals), export.new_folder("status"))
 
 
-def stream_status_hourly(spark: SparkSession, folder: str) -> DataFrame:
+def stream_status_hourly(spark: SparkSession, folder: str, arrivals: str | None = None) -> DataFrame:
     """Started, finished and failed uploads per client and hour, kept up as the status log arrives."""
     export = Export(spark, folder)
-    return monitors.count_status_by_hour(_replay(export, "status_updates"), export.queue, export.new_folder("hourly"))
+    updates = _replay(export, "status_updates", arrivals)
+    return monitors.count_status_by_hour(updates, export.queue, export.new_folder("hourly"))
 
 
-def stream_upsert_final(spark: SparkSession, folder: str) -> DataFrame:
+def stream_upsert_final(spark: SparkSession, folder: str, arrivals: str | None = None) -> DataFrame:
     """A final table kept current by merging billing rows into it by key as they arrive."""
     export = Export(spark, folder)
     columns = export["billing_final"].columns
-    rows = typed_billing(_arriving_rows(export, *(name for name in columns if name in BILLING_CELLS)), export.run)
-    final, rejects = export.new_table("billing_final"), export.new_table("rejects")
+    cells = (name for name in columns if name in BILLING_CELLS)
+    rows = typed_billing(_arriving_rows(export, arrivals, *cells), export.run)
+    final, rejects = export.new_table("billing_final", UPDATE_KEY), export.new_table("rejects")
     merge_stream(rows, UPDATE_KEY, final, rejects, export.new_folder("progress"))
     return final.read().select(*columns, "upload_id", "line_no")
 
 
-def _arriving_rows(export: Export, *cells: str) -> DataFrame:
+def _arriving_rows(export: Export, arrivals: str | None, *cells: str) -> DataFrame:
     """The stream of the listed uploads' billing rows, with some of their cells."""
-    rows = _replay(export, "billing_rows", ["upload_id", "line_no", *cells])
+    rows = _replay(export, "billing_rows", arrivals).select("upload_id", "line_no", *cells)
     return attach(rows, export.queue.select("upload_id", "client", "stored_name"))
 
 
-def _replay(export: Export, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
-    """All rows of a table as a stream of several batches. A table with too few files for that is copied to more."""
-    table, folder = export[name].select(*columns), export.location(name)
-    if len(table.inputFiles()) < REPLAY_BATCHES:
-        folder = export.new_folder("arrivals")
-        n_files = REPLAY_BATCHES * task_count(export.spark, estimated_bytes(table))
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_files)).parquet(folder)
-        table = export.spark.read.schema(table.schema).parquet(folder)
-    return read_arrivals(export.spark, folder, table.schema, math.ceil(len(table.inputFiles()) / REPLAY_BATCHES))
+def _replay(export: Export, name: str, arrivals: str | None) -> DataFrame:
+    """All rows of a table as a stream, a share of its files at a time."""
+    location, schema = (arrivals or export.location(name)).rstrip("/"), export[name].schema
+    n_files = len(export.spark.read.schema(schema).parquet(location).inputFiles())
+    # A file stream refuses the path of a single file, but takes a pattern that matches it.
+    pattern = f"{location[:-1]}[{location[-1]}]"
+    return read_arrivals(export.spark, pattern, schema, math.ceil(n_files / REPLAY_BATCHES))

@@ -1,10 +1,15 @@
-"""Validating only the files that have landed since the last run."""
+"""Validating only the files that have landed since the last run.
+
+A file stream notes new files in a small table of *waiting* ones. Those whose upload is listed are then validated and
+leave that table. So a run costs what its new files cost, however long the queue and the history are.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkintake.catalog.model import Feed
@@ -12,62 +17,67 @@ from sparkintake.operators import structure
 from sparkintake.operators.checks import Rulebook
 from sparkintake.operators.reports import detail_report
 from sparkintake.operators.rules import find_violations
-from sparkintake.operators.skew import attach
+from sparkintake.session import run_together
 from sparkintake.sinks.table import Table
 from sparkintake.sources.deliveries import Deliveries, expected_files, read_deliveries
-from sparkintake.sources.landing import find_landed, landed_name
+from sparkintake.sources.landing import landed_name
 from sparkintake.storage import Folder
 from sparkintake.streaming.runner import NO_AGE_LIMIT, catch_up
 
 OUTCOME_SCHEMA = (
     "upload_id bigint, outcome string, n_rows bigint, n_ragged bigint, n_findings bigint, n_bad_rows bigint"
 )
+_TABLES = ("waiting", "due", "findings", "outcomes")
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def ingest_new_files(
-    queue: DataFrame, feeds: Sequence[Feed], rulebook: Rulebook, landing: str, folder: str
+    queue: DataFrame, feeds: Sequence[Feed], rulebook: Rulebook, landing: str, folder: str, day: str | None = None
 ) -> DataFrame:
     """Validate the new files in ``landing``, stop when none is left, and return the outcomes of all runs so far.
 
-    ``folder`` keeps the progress and the lasting tables ``arrivals``, ``findings`` and ``outcomes``. Each remembers its
-    last batch, so a batch that is replayed after a stop adds nothing twice. A file that lands before ``queue`` lists
-    its upload goes with the first batch after that.
+    ``folder`` keeps the progress and the lasting tables ``findings`` and ``outcomes``. A run that was stopped is
+    finished by the next, which adds nothing twice. A file that lands before ``queue`` lists its upload is validated by
+    the first run after that. A stream remembers every file of its folder, so let files land in one subfolder per
+    ``day``; only that one is then listed and remembered.
     """
     spark = queue.sparkSession
-    arrivals, findings, outcomes = (Table(spark, f"{folder}/{name}") for name in ("arrivals", "findings", "outcomes"))
-
-    def handle_batch(arrived: DataFrame, batch_id: int) -> None:
-        if outcomes.has_batch(batch_id):
-            return
-        if not arrivals.has_batch(batch_id):
-            arrivals.append(arrived.hint("rebalance"), batch_id)
-        unreported = queue.join(outcomes.read(), "upload_id", "left_anti") if outcomes.exists() else queue
-        uploads = expected_files(_landed(unreported, arrivals.read(), landing), feeds)
-        deliveries = read_deliveries(uploads, landing).matched_by_name()
+    waiting, due, findings, outcomes = (Table(spark, f"{folder}/{name}") for name in _TABLES)
+
+    def validate_due() -> None:
+        """Each table takes a round once, and ``outcomes`` last, so a round can be repeated from any point."""
+        number = due.last_batch
+        deliveries = read_deliveries(expected_files(due.read(), feeds), landing).matched_by_name()
         found = detail_report(find_violations(deliveries.data_rows(), feeds, rulebook))
-        if findings.has_batch(batch_id):
-            # The queue may list more uploads now than when the batch was first tried.
-            findings.append(attach(found, findings.read().select("upload_id").distinct(), "left_anti"))
-        else:
-            found = findings.append(found, batch_id)
-        outcomes.append(_outcomes(deliveries, found), batch_id)
-
-    catch_up(_arrivals(spark, landing), f"{folder}/progress", handle_batch)
+        stored, _ = run_together(
+            spark,
+            lambda: found if findings.has_batch(number) else findings.append(found, number),
+            lambda: waiting.overwrite(waiting.read().join(deliveries.files, "file_name", "left_anti")),
+        )
+        outcomes.append(_outcomes(deliveries, stored), number)
+
+    if due.last_batch > outcomes.last_batch:
+        validate_due()
+    prefix = f"{day}/" if day else ""
+    progress = f"{folder}/progress/{day or 'all'}"
+    arrivals = spark.readStream.load(f"{landing}/{prefix}", "binaryFile", _FILE_SCHEMA, **NO_AGE_LIMIT)
+    catch_up(arrivals, progress, partial(_note_arrivals, waiting, progress, prefix))
+
+    if waiting.exists():
+        landed = waiting.read().groupBy(F.substring_index("file_name", "/", -1).alias("name"))
+        listed = queue.join(landed.agg(F.min("file_name").alias("file_name")), landed_name() == F.col("name"))
+        if not listed.isEmpty():
+            due.overwrite(listed, outcomes.last_batch + 1)
+            validate_due()
     return outcomes.read() if outcomes.exists() else spark.createDataFrame([], OUTCOME_SCHEMA)
 
 
-def _arrivals(spark: SparkSession, landing: str) -> DataFrame:
-    """The ids of landing files. Their content is left to the batch reader, which can split them."""
-    files = spark.readStream.load(landing, "binaryFile", _FILE_SCHEMA, **NO_AGE_LIMIT)
-    return files.selectExpr("try_cast(substring_index(_metadata.file_name, '.', 1) AS BIGINT) AS upload_id")
-
-
-def _landed(unreported: DataFrame, arrived: DataFrame, landing: str) -> DataFrame:
-    """The uploads that the stream named, and those with an empty file, which starts a batch but has no row in it."""
-    named = unreported.select("upload_id", landed_name().alias("file_name"))
-    empty = find_landed(named, Folder(unreported.sparkSession, landing).uri).where("n_bytes = 0")
-    return unreported.join(empty.select("upload_id").union(arrived), "upload_id", "left_semi")
+def _note_arrivals(waiting: Table, progress: str, prefix: str, batch: DataFrame, batch_id: int) -> None:
+    """An empty file has no row in its batch, so the names are taken from the stream's own log of the batch's files."""
+    log = Folder(waiting.spark, f"{progress}/sources/0")
+    entry = str(batch_id) if log.holds(str(batch_id)) else f"{batch_id}.compact"
+    files = waiting.spark.read.json(f"{log.uri}/{entry}", "path string, batchId bigint").where(f"batchId = {batch_id}")
+    waiting.append(files.select(F.concat(F.lit(prefix), F.substring_index("path", "/", -1)).alias("file_name")))
 
 
 def _outcomes(deliveries: Deliveries, findings: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sparkintake.sinks.table import Table
+from sparkintake.sources import landing as landing_folder
 from sparkintake.sources.tables import SCHEMAS
 from sparkintake.storage import Folder
 from sparkintake.streaming import monitors, runner
@@ -31,7 +32,7 @@ def stopping_after_commit_to(table_name: str):
         if folder.uri.endswith(f"/{table_name}/versions"):
             raise RuntimeError("stopped")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises((StreamingQueryException, RuntimeError), match="stopped"):
         patch.setattr(Folder, "publish_text", publish_then_stop)
         yield
 
@@ -78,13 +79,30 @@ def test_a_file_that_lands_before_its_upload_is_listed_is_not_lost(spark, tmp_pa
         (landing / f"{number}.csv").write_bytes(golden.TEXT.encode())
     with stopping_after_commit_to("findings"):
         run(1)
-    run(1, 2)
+    assert_same_rows(run(1, 2).select("upload_id"), [(1,), (2,)])
     (landing / "4.csv").write_bytes(golden.TEXT.encode())
     expected = [(number, 20) for number in (1, 2, 3, 4)]
     assert_same_rows(run(1, 2, 3, 4).select("upload_id", "n_findings"), expected)
     assert_same_rows(Table(spark, str(tmp_path / "out" / "findings")).read().groupBy("upload_id").count(), expected)
 
 
+def test_a_run_looks_only_at_the_new_files_of_its_day(spark, tmp_path, monkeypatch):
+    queue = frame(spark, [(number, "Acme", "billing", "a.csv") for number in range(100)], SCHEMAS["import_queue"])
+    looked_up, find_landed = [], landing_folder.find_landed
+
+    def count_lookups(uploads, folder):
+        looked_up.append(uploads.count())
+        return find_landed(uploads, folder)
+
+    monkeypatch.setattr(landing_folder, "find_landed", count_lookups)
+    for number, day in enumerate(["monday", "tuesday"]):
+        (tmp_path / "in" / day).mkdir(parents=True)
+        (tmp_path / "in" / day / f"{number}.csv").write_bytes(golden.TEXT.encode())
+        outcomes = ingest_new_files(queue, [golden.FEED], golden.RULEBOOK, f"{tmp_path}/in", f"{tmp_path}/out", day)
+    assert_same_rows(outcomes.select("upload_id", "n_findings"), [(0, 20), (1, 20)])
+    assert looked_up == [1, 1] and Table(spark, f"{tmp_path}/out/waiting").read().isEmpty()
+
+
 def test_status_survives_repeats_late_updates_and_a_stop(spark, tmp_path):
     def run(*updates):
         rows = [(number, 1, status, datetime(year, 1, 1), datetime(2025, 1, 1)) for number, status, year in updates]
