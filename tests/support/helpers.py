@@ -58,8 +58,8 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 def sql_rows(export: str, query: str) -> list[tuple]:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{export}/{name}.parquet").create_view(name)
+        for table in Path(export).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(query).fetchall()
 
 
