@@ -69,7 +69,7 @@ def learn_toxicity(
     """
     known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) <> 0 AS toxic").dropna()
     known = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
-    labelled = frames.screen(frames.ids_and_texts(docs), known, "doc_id").join(frames.as_lookup(known), "doc_id")
+    labelled = frames.screen(frames.ids_and_texts(docs), known, "doc_id").join(known.hint("shuffle_hash"), "doc_id")
     examples = materialize(labelled.select("text", "toxic"), "labelled")
     if examples.select("toxic").distinct().count() < 2:
         return ToxicityModel()
