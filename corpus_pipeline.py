@@ -21,9 +21,14 @@ from sparkintake.llm.queries import LABEL_FOLDS, PIECE_MODEL, is_held_out, read_
 from sparkintake.llm.toxicity import learn_toxicity, score_toxicity
 from sparkintake.storage import materialize
 
+# Spark hands Python up to 64 MB of rows at a time, and both sides then hold several copies of that outside the heap.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "6m"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that are likelier toxic than not. Each is judged by its text alone, with or without an id."""
+    _use_small_batches(spark)
     model = learn_toxicity(docs, read_table(spark, sf_dir, "labels").where(~is_held_out(LABEL_FOLDS)))
     return score_toxicity(_with_row(docs), model).where("toxicity < 0.5").select("row.*")
 
@@ -33,6 +38,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A document that has nothing but white space left goes. One that loses no line stays exactly as it was.
     """
+    _use_small_batches(spark)
     cleaned = drop_repeated_lines(_with_row(docs), min_docs=10, keep_first=True)
     changes = {"text": F.col("text"), "n_chars": F.length("text")}
 
@@ -48,6 +54,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of near copies. Rows that share an id share its fate; those without one stay."""
+    _use_small_batches(spark)
     return _without(docs, near_duplicate_groups(docs).where("NOT kept"))
 
 
@@ -58,6 +65,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace the text of every row by its ``token_ids`` and their number ``n_tokens``."""
+    _use_small_batches(spark)
     encoded = encode_pieces(docs, vocabulary_path(PIECE_MODEL))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
@@ -79,6 +87,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """The setting stays, because a stage's result is computed only when it is written. A session's own choice wins."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def _with_row(docs: DataFrame) -> DataFrame:
     """The id and text, and the whole ``row`` where no result of an operator can replace a column of it."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))

@@ -75,6 +75,7 @@ def with_text_results(
         for texts in batches:
             for part in text_slices(texts, batch_bytes):
                 yield pa.StructArray.from_arrays(compute(texts[part]), names).cast(arrow_type)
+            pa.default_memory_pool().release_unused()
 
     # The optimizer would copy a deterministic function into every filter on its results, and so run it again.
     return with_fields(docs, results.asNondeterministic()(text_or_empty()), names)

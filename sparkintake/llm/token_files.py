@@ -29,6 +29,7 @@ from sparkintake.storage import Folder, open_in_task, publish_in_task
 MAX_SHARDS = 1_000_000
 WORDS_PER_CALL = 256
 
+_WORD_END = "~"
 _SHARD = "file string, first_doc_id long, last_doc_id long, n_docs long, n_tokens long"
 _DOCUMENT = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "token_ids": pa.binary()})
 
@@ -128,6 +129,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._has_word_end = len(self._tokenizer.encode(_WORD_END, add_special_tokens=False)) == 1
         self._words = WordCache(self._encode_words)
         probes = pa.array([f"{space}It's{space}{space}a{space}1{space}.{space}" for space in " \t\n\v\f\r"])
         self._is_by_word = self._words.encode(arrays.split_words(probes)) == self._encode_texts(probes)
@@ -140,10 +142,14 @@ class TextEncoder:
         return pa.array(ids, pa.list_(pa.int32()))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids, counts = [], []
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words.slice(start, WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return arrays.lists_of(np.array(ids, np.int32), arrays.offsets_of(np.concatenate(counts)))
+        starts = range(0, len(words), WORDS_PER_CALL)
+        return pa.concat_arrays([self._encode_together(words.slice(start, WORDS_PER_CALL)) for start in starts])
+
+    def _encode_together(self, words: pa.Array) -> pa.ListArray:
+        """One text costs the library half as much as its words apart, so a mark that they lack joins them."""
+        joined = f" {_WORD_END} ".join([*words.to_numpy(zero_copy_only=False), ""])
+        ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.int32)
+        ends = np.flatnonzero(ids == ids[-1:])
+        if len(ends) != len(words) or not self._has_word_end:
+            return self._encode_texts(words)
+        return arrays.lists_of(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))

@@ -74,7 +74,8 @@ def top_k_by_inner_product(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<long>) AS vector")
+    # Exploding keeps the optimizer from computing each vector again for the filter.
+    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "explode(array(CAST(vector AS array<long>))) AS vector")
     squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     usable = typed.where(F.col("vec_id").isNotNull() & (squared_norm <= MAX_SQUARED_NORM))
     return usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))

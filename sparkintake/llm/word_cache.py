@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from sparkintake.llm.arrays import list_offsets, lists_of, text_slices
 
 MAX_CACHE_BYTES = 32 << 20
-NEW_BYTES_AT_ONCE = 1 << 18
+NEW_BYTES_AT_ONCE = 1 << 17
 
 
 class WordCache:

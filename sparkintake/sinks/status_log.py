@@ -18,17 +18,20 @@ from sparkintake.vocabulary import DONE, FAILED, FEED, NOT_STARTED
 # Every run adds a few small pieces to the log, and every later run has to open them all.
 MAX_PARTS_BEFORE_COMPACTION = 32
 
+# Each change has its own range of ids, so the log need not be read to continue it. A task numbers up to 2 ** 33 rows.
+_WRITERS = 64
+_IDS_PER_CHANGE = _WRITERS << 33
+
 
 def record_status(log: Table, uploads: DataFrame, status: Column | str, run: Run) -> None:
     """Append one update per upload, in the form of ``status_updates``.
 
     All updates of a run carry its start time. Their ids are higher than all earlier ones, which keeps them in order.
     """
-    last_id = (log.read().agg(F.max("update_id")).first()[0] or 0) if log.exists() else 0
-    now = wall_clock(run.local_time)
+    number, now = log.last_batch + 1, wall_clock(run.local_time)
     log.append(
-        uploads.select(
-            (F.monotonically_increasing_id() + (last_id + 1)).alias("update_id"),
+        uploads.coalesce(_WRITERS).select(
+            (F.monotonically_increasing_id() + (number + 1) * _IDS_PER_CHANGE).alias("update_id"),
             "upload_id",
             F.lit(status).alias("status"),
             now.alias("changed_at"),
@@ -36,10 +39,10 @@ def record_status(log: Table, uploads: DataFrame, status: Column | str, run: Run
             F.lit(run.job_name).alias("job_name"),
             F.lit(run.trigger_name).alias("trigger_name"),
             F.lit(run.workspace).alias("workspace"),
-        )
+        ),
+        number,
     )
-    if log.n_parts > MAX_PARTS_BEFORE_COMPACTION:
-        log.overwrite(log.read())
+    log.compact(MAX_PARTS_BEFORE_COMPACTION)
 
 
 def with_outcomes(queue: DataFrame, log: Table, statuses: Sequence[str] = (DONE, FAILED)) -> DataFrame:

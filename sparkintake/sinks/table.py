@@ -39,6 +39,7 @@ class _Version:
     batch_id: int | None = None
     key: Sequence[str] = ()
     n_buckets: int = 1
+    n_compacted: int = 0
 
 
 class Table:
@@ -112,6 +113,14 @@ class Table:
         if rows is not None:
             self._commit(version, sorted({*version.parts} - {*rewritten}), rows, batch_id)
 
+    def compact(self, max_new_parts: int) -> None:
+        """Merge the parts appended since the last merge once there are more than that. No row is merged twice."""
+        version = self._latest()
+        settled, recent = version.parts[: version.n_compacted], version.parts[version.n_compacted :]
+        if len(recent) > max_new_parts:
+            parts = [*settled, *self._write(version, self._read(version.schema, recent))]
+            self._publish(version, parts=parts, n_compacted=len(parts))
+
     def write_parts(self, rows: DataFrame) -> list[str]:
         """Write rows that stay invisible until they are given to ``overwrite_with``."""
         return self._write(self._latest(), rows)

@@ -59,7 +59,7 @@ class Deliveries:
         That is ``n_bytes``, ``readable``, ``encoding``, ``has_bom``, ``first_invalid_line``, ``width``, ``header``
         (null without one) and ``n_lines``, which counts the lines below the header.
         """
-        return self.blocks.where("block = 0").drop("source", "block", "shift")
+        return self.blocks.where("block = 0").drop("source", "block", "shift", "marked_row")
 
     def where(self, condition: Column | str) -> Deliveries:
         """Only the files that meet a condition on the columns of ``files`` other than ``header``."""
@@ -80,13 +80,13 @@ class Deliveries:
 
     def lines(self) -> DataFrame:
         """Every line of CSV files that were read unsplit, with its file's columns, ``line_no`` and ``text``."""
-        return self._numbered_lines().withColumn("text", text_files.settled_cells(F.col("line_no"))[0])
+        return self._numbered_lines().withColumn("text", text_files.settled_cells()[0])
 
     def data_rows(self) -> DataFrame:
         """The lines and sheet rows below the header that are as wide as their file, each with its ``cells``."""
         columns = [*self.files.drop("header").columns, "line_no", "cells"]
         lines = self._numbered_lines().where("line_no > int(has_header) AND (n_cells = width OR line_no = 1)")
-        rows = lines.withColumn("cells", text_files.settled_cells(F.col("line_no"))).select(*columns)
+        rows = lines.withColumn("cells", text_files.settled_cells()).select(*columns)
         if self.sheet_rows is None:
             return rows
         sheets = self.files.where(f"readable AND {_IS_WORKBOOK}").withColumn("source", F.col("file_name"))

@@ -76,14 +76,14 @@ def describe_blocks(lines: DataFrame, files: DataFrame, folder_uri: str) -> Data
     Adds the block's ``source``, its offset ``block`` and the ``shift`` from places to line numbers; and its file's
     ``encoding``, ``n_lines``, ``width`` and ``first_invalid_line``. Only the first block has the file's ``first_row``.
     """
-    opening = F.expr("IF(block = 0, struct(is_utf_8, cells, quoted_line), NULL)")
+    opening = F.expr("IF(block = 0, struct(is_ascii, is_utf_8, cells, quoted_line), NULL)")
     summaries = (
         lines.withColumn("opening", opening)
         .groupBy("source", "block")
         .agg(
             F.count("*").alias("n_own"),
             F.min("place").alias("first_place"),
-            F.every("is_ascii").alias("is_ascii"),
+            F.every("is_ascii").alias("all_ascii"),
             F.expr("min(place) FILTER (WHERE NOT is_utf_8) AS first_invalid_place"),
             F.min_by("opening", "place").alias("opening"),
         )
@@ -93,8 +93,8 @@ def describe_blocks(lines: DataFrame, files: DataFrame, folder_uri: str) -> Data
 
     in_order = Window.partitionBy("upload_id").orderBy("block")
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    encoding = F.expr(f"IF(is_ascii, '{ASCII}', IF(first_invalid_line IS NULL, '{UTF_8}', '{WINDOWS_1252}'))")
-    of_file = ("encoding", "n_lines", "first_invalid_line", "first_row", "width")
+    encoding = F.expr(f"IF(all_ascii, '{ASCII}', IF(first_invalid_line IS NULL, '{UTF_8}', '{WINDOWS_1252}'))")
+    of_file = ("encoding", "n_lines", "first_invalid_line", "first_row", "marked_row", "width")
     return (
         files.join(summaries.withColumn("file_name", file_name), "file_name", "left")
         .fillna(0, ["block", "n_own"])
@@ -102,37 +102,35 @@ def describe_blocks(lines: DataFrame, files: DataFrame, folder_uri: str) -> Data
         .withColumns(
             {
                 "n_lines": F.sum("n_own").over(whole_file),
-                "is_ascii": F.expr("min(is_ascii IS NOT FALSE AND NOT has_bom)").over(whole_file),
+                "all_ascii": F.expr("min(all_ascii IS NOT FALSE AND NOT has_bom)").over(whole_file),
                 "first_invalid_line": F.expr("min(first_invalid_place + shift)").over(whole_file),
             }
         )
         .select("*", "opening.*", encoding.alias("encoding"))
-        .withColumn("first_row", settled_cells(F.lit(1)))
+        .withColumn("marked_row", _marked_row())
+        .withColumn("first_row", F.coalesce("marked_row", _recoded_cells()))
         .withColumn("width", F.first(F.array_size("first_row")).over(whole_file))
         .select(*files.columns, "source", "block", "shift", *of_file)
     )
 
 
-def settled_cells(line_no: Column) -> Column:
-    """A saved line's ``cells`` in its file's ``encoding``.
+def settled_cells() -> Column:
+    """The ``cells`` of a saved line that is joined to its block and has its ``line_no``, in its file's encoding."""
+    return F.coalesce(F.expr("IF(line_no = 1, marked_row, NULL)"), _recoded_cells())
 
-    In a Windows-1252 file, a line that also was valid UTF-8 is decoded anew. A byte order mark, which Spark always
-    skips, is text there, and keeps a quote after it from opening a cell.
-    """
-    has_mark = F.col("has_bom") & (line_no == 1)
 
-    def decoded(text: Column) -> Column:
-        return F.when(F.col("is_utf_8"), _as_windows_1252(text)).otherwise(text)
+def _recoded_cells() -> Column:
+    """In a Windows-1252 file, a line that also was valid UTF-8 is decoded anew."""
+    is_misread = F.expr(f"is_utf_8 AND NOT is_ascii AND encoding = '{WINDOWS_1252}'")
+    return F.when(is_misread, F.split(_as_windows_1252(F.array_join("cells", "\n")), "\n")).otherwise(F.col("cells"))
 
-    def marked(text: Column, place: Column) -> Column:
-        return F.concat(F.when(has_mark & (place == 0), _BOM_IN_WINDOWS_1252).otherwise(""), decoded(text))
 
-    is_settled = F.expr(f"encoding <> '{WINDOWS_1252}'") | (F.expr("is_ascii OR NOT is_utf_8") & ~has_mark)
-    return (
-        F.when(is_settled, F.col("cells"))
-        .when(has_mark & F.isnotnull("quoted_line"), split_cells(marked(F.col("quoted_line"), F.lit(0))))
-        .otherwise(F.transform("cells", marked))
-    )
+def _marked_row() -> Column:
+    """Spark always skips a byte order mark. In Windows-1252 it is text, and keeps a quote from opening a cell."""
+    mark, line = F.lit(_BOM_IN_WINDOWS_1252), F.col("quoted_line")
+    unquoted = split_cells(F.concat(mark, F.when(F.col("is_utf_8"), _as_windows_1252(line)).otherwise(line)))
+    plain = F.split(F.concat(mark, F.array_join(_recoded_cells(), "\n")), "\n")
+    return F.when(F.expr(f"has_bom AND encoding = '{WINDOWS_1252}'"), F.coalesce(unquoted, plain))
 
 
 def _as_windows_1252(text: Column) -> Column:

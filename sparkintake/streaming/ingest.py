@@ -22,7 +22,7 @@ from sparkintake.sinks.table import Table
 from sparkintake.sources.deliveries import Deliveries, expected_files, read_deliveries
 from sparkintake.sources.landing import landed_name
 from sparkintake.storage import Folder
-from sparkintake.streaming.runner import NO_AGE_LIMIT, catch_up
+from sparkintake.streaming.runner import MAX_PARTS_BEFORE_COMPACTION, NO_AGE_LIMIT, catch_up
 
 OUTCOME_SCHEMA = (
     "upload_id bigint, outcome string, n_rows bigint, n_ragged bigint, n_findings bigint, n_bad_rows bigint"
@@ -55,6 +55,8 @@ def ingest_new_files(
             lambda: waiting.overwrite(waiting.read().join(deliveries.files, "file_name", "left_anti")),
         )
         outcomes.append(_outcomes(deliveries, stored), number)
+        for table in (findings, outcomes):
+            table.compact(MAX_PARTS_BEFORE_COMPACTION)
 
     if due.last_batch > outcomes.last_batch:
         validate_due()

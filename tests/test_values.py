@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkintake.functions import values
 from sparkintake.functions.tax_ids import has_valid_check_digits
-from sparkintake.functions.text import count_cells, extension, split_cells
+from sparkintake.functions.text import extension, split_cells
 from sparkintake.queries.preparation import normalize_load_time
 from sparkintake.run import Run
 from tests.support import plain_values
