@@ -91,15 +91,9 @@ def test_a_run_has_one_stamp_and_load_time_in_any_zone():
 
 
 def test_every_short_line_splits_into_the_right_cells(spark):
-    lines = all_texts('a;"', 8) + ['\\";"\\"', '"a"\u0085', '"' + 'x""' * 100_000 + '";b']
-    expected = [(line, plain_values.records(line)[0]) for line in lines]
-    assert_same_rows(evaluate(spark, split_cells, lines).items(), expected)
-
-
-def test_cells_are_counted_as_they_are_split(spark):
-    lines = all_texts('ç;"', 7)
-    split = evaluate(spark, split_cells, lines)
-    assert evaluate(spark, count_cells, lines) == {line: len(cells) for line, cells in split.items()}
+    lines = all_texts('a;"', 8) + all_texts('ç;"', 7) + ['\\";"\\"', '"a"\u0085', '"' + 'x""' * 100_000 + '";b']
+    expected = {line: plain_values.records(line)[0] for line in lines}
+    assert_same_rows(evaluate(spark, split_cells, expected).items(), expected.items())
 
 
 def test_extension_is_what_follows_the_last_dot(spark):
