@@ -3,10 +3,14 @@
 Both sides are turned into *templates*, in which numbers, names and units are typed placeholders, or *slots*. Windows of
 the templates are joined by their hashes. Windows that line up form a passage, and a passage counts if it fills the
 slots consistently: "Ann ... Bob ... Ann" may become "Eva ... Tom ... Eva", but not "Eva ... Tom ... Tom".
+
+A window that is nearly all slots could be anything by itself. It counts where it is copied word for word, or as part of
+a passage that has enough fixed words in all or spans the whole item.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -39,17 +43,16 @@ class Overlap:
     """How much of a benchmark item a document must hold. Lengths are in tokens."""
 
     window: int = 8  # An item that is shorter is one window.
-    min_fixed_words: int = 4  # A window with fewer words that are no slots could be anything, and is not used.
+    min_fixed_words: int = 4  # A passage with fewer words that are no slots counts only if it is the whole item.
     min_consistency: float = 0.75  # 1 if the item's slot values and the passage's correspond one to one.
     min_share: float = 0.5  # Consistent passages must cover this share of the item,
     enough_tokens: int = 13  # or this many of its tokens.
 
 
-def template_of(tokens: Column) -> Column:
-    """Tokens in lower case, with placeholders for slots. A name is a capitalised word that is not all capitals."""
+def template_of(tokens: Column, lowered: Column) -> Column:
+    """The ``lowered`` tokens, with placeholders for slots. A name is a capitalised word that is not all capitals."""
 
-    def canonical(token: Column) -> Column:
-        lower = F.lower(token)
+    def canonical(token: Column, lower: Column) -> Column:
         return (
             F.when((token >= "0") & (token < ":"), NUMBER)
             .when(lower.isin(UNITS), UNIT)
@@ -58,7 +61,7 @@ def template_of(tokens: Column) -> Column:
             .otherwise(NAME)
         )
 
-    return F.transform(tokens, canonical)
+    return F.zip_with(tokens, lowered, canonical)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -67,9 +70,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     The columns are ``doc_id``, ``item_id``, ``n_tokens`` and ``share`` (how much of the item is covered), and
     ``is_altered`` (some part of it occurs only with other slot values).
 
-    Null and empty texts hold and match nothing, and neither does an item too short for one usable window. Rows that
-    share a ``doc_id``, a null one included, count as one document. Items that share an id are matched each by itself
-    and reported once. Other columns are ignored, and an empty table on either side gives no rows.
+    Null and empty texts hold and match nothing, and neither does an item of a single token. An item that is all slots
+    matches only word for word. Rows that share a ``doc_id``, a null one included, count as one document. Items that
+    share an id are matched each by itself and reported once. Other columns are ignored, and an empty table on either
+    side gives no rows.
     """
     wanted = materialize(_item_windows(benchmark, overlap), "benchmark-windows")
     widths = sorted(width for (width,) in wanted.select(F.size("template")).distinct().collect()) or [overlap.window]
@@ -84,9 +88,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
         ),
         "matched-windows",
     )
-    matches = frames.join_salted(found, wanted, "window", salt="doc_id").where("template = doc_template")
+    worded = frames.join_salted(found, wanted.where("n_fixed > 0"), "window", salt="doc_id")
+    matches = worded.unionByName(_slot_runs(worded, found, wanted)).where("template = doc_template")
 
-    passages = _consistent_passages(matches, overlap.min_consistency).withColumn("place", F.explode("covered"))
+    passages = _consistent_passages(matches, overlap).withColumn("place", F.explode("covered"))
     by_place = passages.groupBy(*_PAIR, "place").agg(F.every("is_altered").alias("is_altered"))
     by_item = by_place.groupBy(*_PAIR).agg(F.count("*").alias("n_tokens"), F.some("is_altered").alias("is_altered"))
     leaks = by_item.withColumn("share", F.expr("n_tokens / length")).where(
@@ -122,17 +127,22 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 
 def _windows(texts: DataFrame, widths: Column) -> DataFrame:
-    """One row for each ``start`` (from 1) and ``width``, with the hash of that ``window`` of the text's template."""
-    tokens = texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(TOKEN_PATTERN), 0))
-    # Exploding here makes the optimizer keep the two arrays as values, and not inline them into each window.
-    templates = tokens.withColumn("template", F.explode(F.array(template_of(F.col("tokens")))))
+    """One row for each ``start`` (from 1) and ``width``, with the hash of that ``window`` of the text's template.
+
+    Every text has a second template that ``is_literal``: its tokens in lower case, without any slot.
+    """
+    written = texts.withColumn("written", F.regexp_extract_all("text", F.lit(TOKEN_PATTERN), 0))
+    # Exploding here makes the optimizer keep the arrays as values, and not inline them into each window.
+    tokens = written.withColumn("tokens", F.explode(F.array(F.transform("written", lambda token: F.lower(token)))))
+    both = F.posexplode(F.array(template_of(F.col("written"), F.col("tokens")), "tokens")).alias("which", "template")
+    templates = tokens.select("*", both).withColumn("is_literal", F.col("which") == 1)
     starts = F.expr("IF(size(template) >= width, sequence(1, size(template) - width + 1), NULL)")
     windows = templates.withColumn("width", F.explode(widths)).withColumn("start", F.explode(starts))
-    return windows.withColumn("window", F.expr("xxhash64(slice(template, start, width))"))
+    return windows.withColumn("window", F.expr("xxhash64(is_literal, slice(template, start, width))"))
 
 
 def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """The usable windows of each item. It is also taken in lower case, for copies in which names cannot be told."""
+    """The windows of each item. It is also taken in lower case, for copies in which names cannot be told."""
     text = frames.text_or_empty()
     forms = F.explode(F.array(text, F.lower(text)))
     items = benchmark.select("item_id", F.xxhash64(text).alias("wording"), forms.alias("text"))
@@ -140,6 +150,7 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
         "item_id",
         "wording",
         "size(template) AS length",
+        "is_literal",
         "start",
         "width",
         "window",
@@ -147,21 +158,58 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
         "slice(tokens, start, width) AS tokens",
     )
     n_fixed = F.size(F.filter("template", lambda token: ~token.isin(*PLACEHOLDERS)))
-    return windows.where(n_fixed >= max(1, overlap.min_fixed_words)).distinct()
+    return windows.where("length > 1").withColumn("n_fixed", n_fixed).distinct()
+
 
+def _slot_runs(worded: DataFrame, found: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The matches of windows that are all slots, sought only at the places where a ``worded`` match puts their item.
 
-def _consistent_passages(matches: DataFrame, min_consistency: float) -> DataFrame:
+    Joined by hash alone, every row of numbers in a document would meet every row of numbers in the benchmark.
+    """
+    placed = worded.selectExpr("doc_id AS holder", "wording", "doc_start - start AS shift").distinct()
+    expected = frames.join_salted(placed, wanted.where("n_fixed = 0"), "wording", salt="holder")
+    expected = expected.withColumn("at", F.expr("struct(holder AS doc_id, start + shift AS doc_start, window)"))
+    present = found.withColumn("at", F.struct("doc_id", "doc_start", "window"))
+    return present.join(expected.drop("holder", "shift", "window"), "at").drop("at")
+
+
+def _consistent_passages(matches: DataFrame, overlap: Overlap) -> DataFrame:
     """Join the windows that line up. A passage is no longer than its item, and lists the item's places as ``covered``.
 
     Consistency is the share of its different pairs of old and new slot value that share neither with another pair.
+    Windows with enough fixed words also form a ``core`` passage, which stray slots around them cannot spoil.
     """
-    fillings = F.expr("zip_with(tokens, doc_tokens, (old, new) -> struct(lower(old) AS old, lower(new) AS new))")
-    slots = F.filter(fillings, lambda _, place: F.get("template", place).isin(*PLACEHOLDERS))
-    places = F.expr("sequence(start, start + width - 1) AS covered")
-    windows = matches.select(*_PAIR, F.expr("doc_start - start AS shift"), places, slots.alias("slots")).distinct()
-    passages = windows.groupBy(*_PAIR, "shift").agg(_union("covered"), _union("slots"))
+
+    def places_where(condition: Callable[[Column], Column]) -> Column:
+        return F.filter(places, lambda _, offset: condition(offset))
+
+    def is_slot(offset: Column) -> Column:
+        return F.get("template", offset).isin(*PLACEHOLDERS)
+
+    def is_renamed(offset: Column) -> Column:
+        return (F.get("template", offset) == NAME) & (F.get("tokens", offset) != F.get("doc_tokens", offset))
+
+    places = F.expr("sequence(start, start + width - 1)")
+    fillings = F.expr("zip_with(tokens, doc_tokens, (old, new) -> named_struct('old', old, 'new', new))")
+    windows = matches.select(
+        *_PAIR,
+        "is_literal",
+        F.expr("doc_start - start AS shift"),
+        places.alias("covered"),
+        places_where(lambda offset: ~is_slot(offset)).alias("fixed"),
+        places_where(is_renamed).alias("renamed"),
+        F.filter(fillings, lambda _, offset: is_slot(offset)).alias("slots"),
+    ).distinct()
+    has_words = F.size("fixed") >= overlap.min_fixed_words
+    kinds = F.when(has_words & ~F.col("is_literal"), F.lit([False, True])).otherwise(F.lit([False]))
+    lined_up = windows.withColumn("core", F.explode(kinds)).groupBy(*_PAIR, "is_literal", "core", "shift")
+    passages = lined_up.agg(*map(_union, ("covered", "fixed", "renamed", "slots")))
+
+    # Any word is capitalised at the start of an item: "This is New York" is no copy of "Who is Ann Lee?".
+    is_whole = F.expr("size(covered) = length AND (NOT array_contains(renamed, 1) OR 2 * size(renamed) < length)")
     one_to_one = F.expr("filter(slots, own -> size(filter(slots, s -> s.old = own.old OR s.new = own.new)) = 1)")
-    consistent = passages.where(F.size(one_to_one) >= min_consistency * F.size("slots"))
+    is_consistent = F.size(one_to_one) >= overlap.min_consistency * F.size("slots")
+    consistent = passages.where((has_words | is_whole) & is_consistent)
     return consistent.withColumn("is_altered", F.exists("slots", lambda slot: slot.old != slot.new))
 
 

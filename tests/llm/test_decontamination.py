@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from sparkintake.llm import queries
 from sparkintake.llm.decontamination import find_leaks, flag_contaminated
 from tests.llm import corpus
-from tests.support.helpers import assert_same_rows, frame, plan_of, rows_of
+from tests.support.helpers import assert_same_rows, frame, plan_of, rows_of, settings
 
 ITEMS = "item_id bigint, text string"
 FORM = "{} walks {} {} to meet {}, who then walks {} {} back with {}. How far has {} walked in all?"
@@ -41,6 +42,41 @@ def test_reworded_questions_are_caught_unless_their_slots_disagree(spark):
     assert not any(word in plan_of(flagged) for word in ("Python", "Pandas", "ArrowEval", "InArrow", "Cartesian"))
 
 
+@pytest.mark.parametrize("chosen", [{}, corpus.NO_BROADCASTS])
+def test_questions_that_are_mostly_numbers_names_and_units_are_caught(spark, chosen):
+    items = [
+        "Ann runs 5 km in 30 minutes. Bob runs 8 km in 50 minutes. Who is faster?",
+        "What is 15% of 240 dollars?",
+        "Who wrote Romeo and Juliet?",
+        "Tom pays $12 for 3 kg and Eva pays $20 for 4 kg. Who pays more per kg?",
+        "Sort these: 5 3 8 1 9 2 7 4 6 10",
+        "11 12 13 14 15 16 17 18 19 Kim",
+        "Define photosynthesis.",
+    ]
+    cases = {
+        **{f"see here: {item} and so on": (item_id, 1.0, False) for item_id, item in enumerate(items)},
+        "Eva runs 7 miles in 2 hours. Tom runs 9 miles in 3 hours. Who is faster?": (0, 1.0, True),
+        "Eva runs 7 miles in 2 hours. Tom runs 9 miles in 3 hours.": (0, 14 / 17, True),
+        "What is 20% of 1,300 euros?": (1, 1.0, True),
+        "Who wrote Pride and Prejudice?": (2, 1.0, True),
+        "guess who Wrote Romeo And JULIET": (2, 1.0, False),
+        "Kim pays €7 for 2 lbs and Lee pays €9 for 5 lbs. Who pays more per lbs?": (3, 1.0, True),
+        "Sort these: 21 22 23 24 25 26 27 28 29 30": (4, 1.0, True),
+        "12 13 14 15 16 17 18 19": (5, 0.8, False),
+        "Eva runs 7 km in 7 hours. Eva runs 7 miles in 7 days. Who is faster?": None,
+        "Eva runs 7 miles in 2 hours. Tom runs 9 miles": None,
+        "Austen wrote Emma and Persuasion.": None,
+        "Sort these: 21 22 23 24 25 26 27 28": None,
+        "21 22 23 24 25 26 27 28 29 Lee": None,
+        "In photosynthesis, leaves make sugar.": None,
+    }
+    with settings(spark, chosen):
+        docs = corpus.documents(spark, [*enumerate(cases), (None, "Sort these: 31 32 33 34 35 36 37 38 39 40")])
+        leaks = find_leaks(docs, frame(spark, enumerate(items), ITEMS))
+        expected = [(doc_id, *leak) for doc_id, leak in enumerate(cases.values()) if leak]
+        assert_same_rows(leaks.select("doc_id", "item_id", "share", "is_altered"), [*expected, (None, 4, 1.0, True)])
+
+
 def test_null_and_repeated_ids_and_ties(spark):
     docs = corpus.documents(spark, [(1, QUESTION), (1, QUESTION), (None, SHORT), (2, "clean")])
     flagged = flag_contaminated(docs, frame(spark, [(8, QUESTION), (7, QUESTION), (None, SHORT)], ITEMS))
