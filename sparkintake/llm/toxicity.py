@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,6 @@ from sparkintake.llm import clause_grammar as grammar
 from sparkintake.storage import materialize
 
 STEM_LENGTHS = (4, 5, 6)
-MAX_TERMS = 50_000
 MAX_PATTERNS = 100_000
 
 # A term must be in this many toxic documents, and their share among all that hold it must surely be this high.
@@ -27,6 +27,12 @@ CONFIDENCE_Z = 2.0
 PRIOR_VARIANCE = 4.0
 BATCH_BYTES = 2 * frames.MEGABYTE
 
+# The fit ends with a step that would lower the loss by less than this.
+_CONVERGED = 1e-10
+
+# Takes the features, labels and document counts of some patterns, and gives a vector of sums over them.
+_Summand = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 _LOOKALIKES = {"’": "'", "…": ".", "\n": ";"}
 _IS_MARK = np.isin(np.arange(256), list(b".!?;,:"))
 _IS_LETTER = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
@@ -58,19 +64,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
 
 
 def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, max_terms: int = MAX_TERMS, max_patterns: int = MAX_PATTERNS
+    docs: DataFrame, labels: DataFrame, max_terms: int | None = None, max_patterns: int = MAX_PATTERNS
 ) -> ToxicityModel:
     """Learn further insults and the events' weights from the documents that ``labels`` (``doc_id, toxic``) covers.
 
-    Terms and events are counted over all those documents. The lexicon holds at most ``max_terms`` terms, and the
-    weights are fitted to the ``max_patterns`` most frequent combinations of event counts. Null labels and ids are
-    ignored, a document labelled both ways is toxic, and a repeated row counts again. Without labels of both kinds the
-    result is the bare grammar.
+    Terms and events are counted over all those documents. Identical texts count once for the lexicon, and each time for
+    the weights. The lexicon is whole unless ``max_terms`` asks for only so many of its surest terms. The weights are
+    fitted to all combinations of event counts: in memory up to ``max_patterns`` of them, and in Spark beyond that. Null
+    labels and ids are ignored, and a document labelled both ways is toxic. Without labels of both kinds the result is
+    the bare grammar.
     """
     known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) <> 0 AS toxic").dropna()
     known = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
     labelled = frames.screen(frames.ids_and_texts(docs), known, "doc_id").join(known.hint("shuffle_hash"), "doc_id")
-    examples = materialize(labelled.select("text", "toxic"), "labelled")
+    distinct = labelled.groupBy("text", "toxic").agg(F.count("*").alias("n_docs"))
+    examples = materialize(distinct.withColumn("example", F.monotonically_increasing_id()), "labelled")
     if examples.select("toxic").distinct().count() < 2:
         return ToxicityModel()
 
@@ -79,8 +87,8 @@ def learn_toxicity(
     counted = frames.with_text_results(
         examples, "counts array<long>", lambda texts: [pa.array(list(matcher().match(texts)[0]))], BATCH_BYTES
     )
-    patterns = counted.groupBy("counts", "toxic").count().orderBy(F.desc("count"), "counts", "toxic")
-    bias, *weights = _fit(*map(np.array, zip(*patterns.take(max_patterns)))).tolist()
+    patterns = materialize(counted.groupBy("counts", "toxic").agg(F.sum("n_docs").alias("n_docs")), "patterns")
+    bias, *weights = _fit(_summing_over(patterns, max_patterns)).tolist()
     return ToxicityModel(tuple(insults), tuple(weights), bias)
 
 
@@ -147,59 +155,101 @@ class ClauseMatcher:
         return counts, pa.array(clauses, pa.string())
 
 
-def _learn_insults(examples: DataFrame, max_terms: int) -> list[str]:
+def _learn_insults(examples: DataFrame, max_terms: int | None) -> list[str]:
     """The terms that are the surest sign of toxicity in at least one toxic document.
 
     Sureness is the lower Wilson bound of the toxic share among a term's documents, and the longer term wins a tie.
-    Taking only each document's surest term leaves out the innocent words beside an insult in an often copied text.
+    Taking only each document's surest term leaves out the innocent words beside an insult in near copies of a text.
     """
     counts = examples.mapInArrow(_count_terms, "term string, n_toxic long, n long").groupBy("term")
     n_toxic, n, z = F.col("n_toxic"), F.col("n"), CONFIDENCE_Z
     frequent = counts.agg(F.sum(n_toxic).alias("n_toxic"), F.sum(n).alias("n")).where(n_toxic >= MIN_TOXIC_DOCS)
     sureness = (n_toxic + z * z / 2 - z * F.sqrt(n_toxic * (1 - n_toxic / n) + z * z / 4)) / (n + z * z)
-    n_letters = F.length(F.rtrim("term", F.lit("*")))
-    ranked = frequent.where(sureness >= MIN_PRECISION).orderBy(sureness.desc(), n_letters.desc(), "term")
-    candidates = examples.sparkSession.sparkContext.broadcast([row.term for row in ranked.take(max_terms)])
+    candidates = frequent.where(sureness >= MIN_PRECISION).select("term", sureness.alias("sureness"))
+    candidates = materialize(candidates, "candidate-terms")
 
-    def surest(texts: pa.Array) -> list[np.ndarray]:
-        terms, (tokens, text_of) = pa.array(candidates.value, pa.large_string()), tokenize(texts)
-        best = np.full(len(texts), len(terms), np.int32)
-        np.minimum.at(best, text_of, _places(tokens.dictionary, terms)[tokens.indices.to_numpy()])
-        return [best]
-
-    chosen = frames.with_text_results(examples.where("toxic"), "place int", surest, BATCH_BYTES).select("place")
-    return sorted(candidates.value[place] for (place,) in chosen.distinct().collect() if place < len(candidates.value))
+    held = examples.where("toxic").mapInArrow(_list_terms, "example long, term string")
+    held = materialize(frames.screen(held, candidates, "term"), "held-terms")
+    n_letters = F.length(F.rtrim("term", F.lit("*")))
+    rank = F.struct(-F.col("sureness"), -n_letters, "term")
+    by_example = frames.join_salted(held, candidates, "term", salt="example").groupBy("example")
+    lexicon = by_example.agg(F.min(rank).alias("rank")).select("rank").distinct()
+    if max_terms is not None:
+        lexicon = lexicon.orderBy("rank").limit(max_terms)
+    return sorted(term for (term,) in lexicon.select("rank.term").collect())
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents of a batch each word and stem occurs, and in how many toxic ones."""
+def _held_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray, np.ndarray]]:
+    """Some rows and terms at a time, with the numbers of the row and the term for each term that a text holds."""
     for batch in batches:
         for part in arrays.text_slices(batch["text"], 3 * BATCH_BYTES):
-            (tokens, text_of), is_toxic = tokenize(batch["text"][part]), np.asarray(batch["toxic"][part])
+            tokens, text_of = tokenize(batch["text"][part])
             for form in (form.dictionary_encode("encode") for form in _forms(tokens.dictionary)):
-                terms, pairs = form.dictionary, np.sort(text_of << 32 | form.indices.take(tokens.indices).to_numpy())
+                pairs = np.sort(text_of << 32 | form.indices.take(tokens.indices).to_numpy())
                 text, term = np.divmod(pairs[arrays.run_offsets(pairs)[:-1]], 1 << 32)
-                n_toxic, n = (np.bincount(found, minlength=len(terms)) for found in (term[is_toxic[text]], term))
-                yield pa.record_batch({"term": terms.cast(pa.string()), "n_toxic": n_toxic, "n": n}).drop_null()
+                yield batch[part], form.dictionary.cast(pa.string()), text, term
+
+
+def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different words and stems of each example."""
+    for rows, terms, text, term in _held_terms(batches):
+        yield pa.record_batch({"example": rows["example"].take(text), "term": terms.take(term)}).drop_null()
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents of a batch each word and stem occurs, and in how many toxic ones."""
+    for rows, terms, text, term in _held_terms(batches):
+        is_toxic = np.asarray(rows["toxic"])
+        n_toxic, n = (np.bincount(found, minlength=len(terms)) for found in (term[is_toxic[text]], term))
+        yield pa.record_batch({"term": terms, "n_toxic": n_toxic, "n": n}).drop_null()
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _fit(counts: np.ndarray, is_toxic: np.ndarray, n_docs: np.ndarray) -> np.ndarray:
+def _summing_over(patterns: DataFrame, max_in_memory: int) -> Callable[[_Summand], np.ndarray]:
+    """A function that sums over all the saved patterns. Few are fetched once; more take a Spark job for each sum."""
+
+    def unpack(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        counts = np.asarray(pc.list_flatten(rows["counts"])).reshape(-1, len(grammar.EVENTS))
+        features = np.column_stack([np.ones(len(counts)), np.log2(1 + counts)])
+        return features, np.asarray(rows["toxic"]), np.asarray(rows["n_docs"])
+
+    def in_spark(summand: _Summand) -> np.ndarray:
+        def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                values = summand(*unpack(batch))
+                yield pa.record_batch({"place": np.arange(len(values)), "value": values})
+
+        sums = patterns.mapInArrow(sum_batches, "place long, value double").groupBy("place").sum("value")
+        return np.array([value for _, value in sorted(sums.collect())])
+
+    if patterns.count() > max_in_memory:
+        return in_spark
+    fetched = unpack(patterns.orderBy("counts", "toxic").toArrow())
+    return lambda summand: summand(*fetched)
+
+
+def _fit(total: Callable[[_Summand], np.ndarray]) -> np.ndarray:
     """The bias and weights of a logistic regression that is drawn towards the grammar's own, by damped Newton steps."""
-    features = np.column_stack([np.ones(len(counts)), np.log2(1 + counts)])
     weights = prior = np.array([grammar.PRIOR_BIAS, *grammar.PRIOR_WEIGHTS.values()])
 
-    def loss(trial: np.ndarray) -> float:
-        errors = np.logaddexp(0, np.where(is_toxic, -1, 1) * (features @ trial))
-        return n_docs @ errors + ((trial - prior) ** 2).sum() / (2 * PRIOR_VARIANCE)
+    def derivatives(at: np.ndarray, features: np.ndarray, is_toxic: np.ndarray, n_docs: np.ndarray) -> np.ndarray:
+        chances = _logistic(features @ at)
+        slope = features.T @ (n_docs * (chances - is_toxic))
+        return np.append(slope, (features.T * (n_docs * chances * (1 - chances))) @ features)
+
+    def errors(trials: np.ndarray, features: np.ndarray, is_toxic: np.ndarray, n_docs: np.ndarray) -> np.ndarray:
+        return np.logaddexp(0, np.where(is_toxic, -1, 1) * (trials @ features.T)) @ n_docs
 
     for _ in range(50):
-        chances = _logistic(features @ weights)
-        slope = features.T @ (n_docs * (chances - is_toxic)) + (weights - prior) / PRIOR_VARIANCE
-        curvature = (features.T * (n_docs * chances * (1 - chances))) @ features + np.eye(len(prior)) / PRIOR_VARIANCE
-        step = np.linalg.solve(curvature, slope)
-        weights = min((weights - step / 4**damping for damping in range(5)), key=loss)
+        sums = total(partial(derivatives, weights)).reshape(-1, len(prior))
+        slope = sums[0] + (weights - prior) / PRIOR_VARIANCE
+        step = np.linalg.solve(sums[1:] + np.eye(len(prior)) / PRIOR_VARIANCE, slope)
+        if slope @ step < _CONVERGED:
+            return weights - step
+        trials = np.array([weights - step / 4**damping for damping in range(5)])
+        losses = total(partial(errors, trials)) + ((trials - prior) ** 2).sum(axis=1) / (2 * PRIOR_VARIANCE)
+        weights = trials[losses.argmin()]
     return weights

@@ -10,7 +10,7 @@ from sparkintake.llm import queries
 from sparkintake.llm.clause_grammar import EVENTS
 from sparkintake.llm.toxicity import ClauseMatcher, ToxicityModel, learn_toxicity, score_toxicity
 from tests.llm import corpus
-from tests.support.helpers import frame, plan_of, rows_of
+from tests.support.helpers import frame, plan_of, rows_of, settings
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -59,6 +59,26 @@ def test_labels_teach_insults_but_not_the_words_beside_them_in_a_copied_text(spa
     assert rows_of(score_toxicity(unseen, model).where("toxicity > 0.5").select("doc_id")) == [(0,)]
 
 
+def labelled(spark, toxic: list[str], clean: list[str]):
+    labels = [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(toxic + clean))]
+    return corpus.documents(spark, enumerate(toxic + clean)), frame(spark, labels, LABELS)
+
+
+def test_a_rare_insult_is_learnt_however_many_surer_terms_there_are(spark):
+    long_text = " ".join(f"w{number}" for number in range(60_000))
+    toxic = [*(f"zorp {long_text} {n}" for n in range(6)), "zorp", *(f"grub {n}" for n in range(10, 15))]
+    with settings(spark, corpus.NO_BROADCASTS):
+        model = learn_toxicity(*labelled(spark, [*toxic, *["meadow zorp"] * 20], ["fine"]))
+    assert model.insults == ("grub", "zorp")
+
+
+def test_the_weights_are_fitted_to_all_patterns_even_if_they_do_not_fit_in_memory(spark):
+    toxic, clean = ["You idiot"] * 3 + ["I will kill you", "idiot"], ["fine"] * 9 + ["You are not an idiot", "idiot"]
+    in_memory = learn_toxicity(*labelled(spark, toxic, clean))
+    in_spark = learn_toxicity(*labelled(spark, toxic, clean), max_patterns=2)
+    assert [in_spark.bias, *in_spark.weights] == pytest.approx([in_memory.bias, *in_memory.weights], abs=1e-8)
+
+
 def test_without_rows_or_labels_the_bare_grammar_remains(spark):
     nothing, something = corpus.documents(spark, []), corpus.documents(spark, [(1, ""), (2, None)])
     assert learn_toxicity(nothing, frame(spark, [(1, 1)], LABELS)) == ToxicityModel()
