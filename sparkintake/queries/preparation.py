@@ -18,17 +18,37 @@ _TRANSFORMED_BILLING = (
 )
 
 # A transform that needs its whole file: of an invoice line that was sent twice, the later one counts.
+# Ranks come from counts per amount, in slices of 100,000 cents, so only one row per slice of a file meets in one task.
 INVOICE_TOTALS = """
 WITH latest AS (
     SELECT invoice_no, max_by(product_code, Linha) AS product_code, max_by(amount, Linha) AS amount, count(*) AS n_sent
     FROM viewdelta
     GROUP BY invoice_no, item_no
+),
+invoices AS (
+    SELECT invoice_no, count(*) AS n_items, count(DISTINCT product_code) AS n_products, sum(amount) AS total_amount,
+           sum(n_sent) AS n_sent
+    FROM latest
+    GROUP BY invoice_no
+),
+amounts AS (
+    SELECT total_amount, floor(total_amount / 1000) AS slice, count(*) AS n, sum(n_sent) AS n_sent
+    FROM invoices
+    GROUP BY total_amount
+),
+slices AS (
+    SELECT slice, sum(sum(n)) OVER (ORDER BY slice DESC NULLS LAST) - sum(n) AS n_above,
+           sum(sum(n_sent)) OVER () AS n_file_rows
+    FROM amounts
+    GROUP BY slice
+),
+ranks AS (
+    SELECT total_amount, n_file_rows,
+           1 + n_above + sum(n) OVER (PARTITION BY amounts.slice ORDER BY total_amount DESC) - n AS amount_rank
+    FROM amounts JOIN slices ON amounts.slice <=> slices.slice
 )
-SELECT invoice_no, count(*) AS n_items, count(DISTINCT product_code) AS n_products, sum(amount) AS total_amount,
-       bigint(rank() OVER (ORDER BY sum(amount) DESC NULLS LAST)) AS amount_rank,
-       sum(sum(n_sent)) OVER () AS n_file_rows
-FROM latest
-GROUP BY invoice_no
+SELECT invoice_no, n_items, n_products, invoices.total_amount, amount_rank, n_file_rows
+FROM invoices JOIN ranks ON invoices.total_amount <=> ranks.total_amount
 """
 
 

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from sparkintake.catalog.model import Feed, LoadSettings
 from sparkintake.operators import transform
+from sparkintake.operators.slots import slot_name
+from sparkintake.queries.preparation import INVOICE_TOTALS
 from tests.support.helpers import assert_same_rows, frame, rows_of
 
 LAYOUT = {0: "Nº `1`", 1: "Qtd. {x}", 2: "total"}
@@ -93,6 +95,27 @@ def test_a_query_on_the_whole_file_sees_each_upload_alone(spark, sql, expected):
     assert sorted(f"{row[0]}{row[-1]}" for row in rows_of(rows)) == expected.split()
 
 
+def test_invoices_are_ranked_without_passing_through_a_window(spark):
+    types = {"invoice_no": "string", "item_no": "string", "product_code": "string", "amount": "decimal(18,2)"}
+    amounts = ["2500", "2500", "1000", "999.99", "5", "5", "0", "-0.01", "-1000.01", None, None]
+    cells = [(1, n, "Acme", "a.csv", str(n), "1", "p", amount and Decimal(amount)) for n, amount in enumerate(amounts)]
+    cells += [(2, n, "Acme", "a.csv", None, "1", "p", Decimal(5)) for n in (1, 2)]
+    slots = ", ".join(f"{slot_name(slot)} {kind}" for slot, kind in enumerate(types.values()))
+    rows = frame(spark, cells, f"{transform.ORIGIN_SCHEMA}, {slots}")
+    ranked = transform.analyse(spark, INVOICE_TOTALS, dict(enumerate(types)), types).apply(rows)
+    expected = [(1, str(n), rank, 11) for n, rank in enumerate([1, 1, 3, 4, 5, 5, 7, 8, 9, 10, 10])]
+    found = ranked.select("upload_id", "invoice_no", "amount_rank", "n_file_rows")
+    assert_same_rows(found, [*expected, (2, None, 1, 2)])
+
+    steps, windowed = [ranked._jdf.queryExecution().optimizedPlan()], []
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(index) for index in range(step.children().size())]
+        if step.nodeName() == "Window":
+            windowed += step.schema().fieldNames()
+    assert windowed and "invoice_no" not in windowed
+
+
 @pytest.mark.parametrize("broken", ["to_date(a, 'dd/MM/YYYY')", "1 / 0", "a RLIKE '('"])
 def test_an_error_at_run_time_fails_only_its_feed(spark, broken):
     feeds = [feed(f"SELECT {broken} AS n FROM viewdelta", "A", PLAIN), feed("SELECT a FROM viewdelta", "B", PLAIN)]
