@@ -1,12 +1,14 @@
 """Finding the smallest sets of columns that nearly identify a row within its upload.
 
 Counting every set exactly would shuffle the rows hundreds of times. So a first pass counts, for all sets, the repeats
-that show within bounded batches of rows. A set with too many of those is certain to fail. Only the smallest surviving
-sets are then counted exactly, and larger ones only where those fail after all. The result is exact.
+that show within bounded batches of rows. A set with too many of those is certain to fail. An upload no longer than a
+slice lies in one batch, so its counts are final. In the *long* uploads only the smallest surviving sets are then
+counted exactly, and larger ones only where those fail after all. The result is exact.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
@@ -17,10 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkintake.catalog.model import pin_per_feed
-from sparkintake.operators.skew import slice_of
+from sparkintake.operators.skew import slice_of, slice_rows
 from sparkintake.storage import materialize
 from sparkintake.vocabulary import FEED
 
+# About as many rows as one task sorts or tells apart. More rows make more tasks, not larger ones.
+ROWS_PER_TASK = 250_000
+
 # Of a feed's undecided masks, those that contain no other; and those left once these are tried and some keys found.
 _SMALLEST = "filter(masks, mask -> NOT exists(masks, other -> other <> mask AND other & mask = other))"
 _STILL_OPEN = f"filter(array_except(masks, {_SMALLEST}), mask -> exists(found, key -> key & mask = key) IS NOT TRUE)"
@@ -32,13 +37,16 @@ def minimal_keys(rows: DataFrame, columns: Sequence[str], percent: int = 95) ->
     A set is written as a bit mask over ``columns`` until the end.
     """
     rows = rows.select(F.to_json(F.struct(*FEED)).alias("feed"), "upload_id", "line_no", *columns)
-    undecided, passes = materialize(_survivors(rows, columns, percent), "undecided"), []
+    sizes = materialize(rows.groupBy("upload_id").agg(F.count("*").alias("n_rows")), "sizes")
+    rows = _mark_long_uploads(rows, sizes)
+    survivors = materialize(_survivors(rows, columns, percent, _tasks_for(sizes, "n_rows")), "survivors")
+    undecided, passes = survivors.groupBy("feed").agg(F.collect_list("mask").alias("masks")), []
     while not passes or not undecided.isEmpty():
-        candidates = pin_per_feed(undecided.selectExpr("feed", "n_rows", f"explode({_SMALLEST}) AS mask"))
-        counted = _count_distinct(rows, columns, candidates)
+        smallest = undecided.selectExpr("feed", f"explode({_SMALLEST}) AS mask")
+        counted = _count_distinct(rows, columns, materialize(survivors.join(smallest, ["feed", "mask"]), "candidates"))
         passes.append(materialize(counted.where(f"100 * n_distinct >= {percent} * n_rows"), "keys"))
         found = passes[-1].groupBy("feed").agg(F.collect_list("mask").alias("found"))
-        left = undecided.join(found, "feed", "left").selectExpr("feed", "n_rows", f"{_STILL_OPEN} AS masks")
+        left = undecided.join(found, "feed", "left").selectExpr("feed", f"{_STILL_OPEN} AS masks")
         undecided = materialize(left.where("size(masks) > 0"), "undecided")
 
     names = F.filter(F.lit(list(columns)), lambda _, bit: F.getbit("mask", bit) == 1)
@@ -55,48 +63,112 @@ def minimal_keys(rows: DataFrame, columns: Sequence[str], percent: int = 95) ->
     )
 
 
-def _survivors(rows: DataFrame, columns: Sequence[str], percent: int) -> DataFrame:
-    """Each feed's number of rows, and the masks that the repeats within batches do not rule out."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    repeats = (
-        rows.repartition(tasks, "upload_id", slice_of(spark))
+def _tasks_for(counts: DataFrame, n_rows: str) -> int:
+    total = counts.agg(F.sum(n_rows)).first()[0] or 0
+    return max(counts.sparkSession.sparkContext.defaultParallelism, math.ceil(total / ROWS_PER_TASK))
+
+
+def _mark_long_uploads(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add ``is_long``. Each such upload has more than a slice of rows, so there are few enough to broadcast."""
+    long = sizes.where(F.col("n_rows") > slice_rows(rows.sparkSession)).selectExpr("upload_id AS long_id", "n_rows")
+    marked = rows.join(F.broadcast(long), F.expr("upload_id <=> long_id"), "left")
+    return marked.select(*rows.columns, F.isnotnull("n_rows").alias("is_long"))
+
+
+def _survivors(rows: DataFrame, columns: Sequence[str], percent: int, tasks: int) -> DataFrame:
+    """Each feed's masks that the repeats within batches do not rule out.
+
+    Of the feed's ``n_rows``, ``n_long`` lie in long uploads. The others hold ``n_settled`` different values.
+    """
+    schema = "feed string, is_long boolean, n_rows bigint, repeats array<bigint>"
+    return (
+        rows.repartition(tasks, "upload_id", F.when(F.col("is_long"), slice_of(rows.sparkSession)))
         .sortWithinPartitions("upload_id", "line_no")
-        .mapInArrow(partial(_repeats_in_batches, columns), "feed string, n_rows bigint, repeats array<bigint>")
-        .selectExpr("feed", "n_rows", "posexplode(repeats) AS (mask, n_repeats)")
+        .mapInArrow(partial(_repeats_in_batches, columns), schema)
+        .selectExpr("feed", "is_long", "n_rows", "posexplode(repeats) AS (mask, n_repeats)")
         .groupBy("feed", "mask")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_repeats").alias("n_repeats"))
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_repeats").alias("n_repeats"),
+            F.expr("sum(IF(is_long, n_rows, 0)) AS n_long"),
+            F.expr("sum(IF(is_long, 0, n_rows - n_repeats)) AS n_settled"),
+        )
+        .where(f"mask > 0 AND 100 * (n_rows - n_repeats) >= {percent} * n_rows")
+        .drop("n_repeats")
     )
-    may_qualify = f"mask > 0 AND 100 * (n_rows - n_repeats) >= {percent} * n_rows"
-    masks = F.expr(f"collect_list(mask) FILTER (WHERE {may_qualify}) AS masks")
-    return repeats.groupBy("feed", "n_rows").agg(masks)
+
+
+def _cut_between_uploads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batch rows that are sorted by upload anew, so that only long uploads span batches. Some may be empty."""
+    held, held_id = [], None
+    for batch in filter(len, batches):
+        rows, last_id = batch.to_struct_array(), batch["upload_id"][-1].as_py()
+        if batch["is_long"][-1].as_py():
+            end = len(batch)
+        elif held and last_id == held_id:
+            held.append(rows)
+            continue
+        else:
+            end = batch["upload_id"].to_pylist().index(last_id)
+        yield pa.RecordBatch.from_struct_array(pa.concat_arrays([*held, rows[:end]]))
+        held, held_id = [rows[end:]], last_id
+    if held:
+        yield pa.RecordBatch.from_struct_array(pa.concat_arrays(held))
 
 
 def _repeats_in_batches(columns: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count repeats for all masks by adding one column at a time, and only to rows that still look alike."""
-    for batch in batches:
+    """Count repeats for all masks by adding one column at a time, and only to rows that still look alike.
+
+    Each feed has two tallies: one for its short uploads, and one for its long ones.
+    """
+    for batch in filter(len, _cut_between_uploads(batches)):
         feeds = batch["feed"].dictionary_encode()
-        feed_of, n_feeds = feeds.indices.to_numpy(), len(feeds.dictionary)
+        tally_of = 2 * feeds.indices.to_numpy() + batch["is_long"].to_numpy(zero_copy_only=False)
+        tallies = np.arange(2 * len(feeds.dictionary))
         upload, *cells = (
             batch[name].dictionary_encode(null_encoding="encode").indices.to_numpy().astype(np.int64)
             for name in ("upload_id", *columns)
         )
-        repeats = np.zeros((n_feeds, 1 << len(columns)), np.int64)
-        pending = [(0, np.arange(len(batch)), upload)]
+        repeats = np.zeros((len(tallies), 1 << len(columns)), np.int64)
+        pending = [(0, np.arange(len(batch)), upload * len(tallies) + tally_of)]
         while pending:
             mask, alike, groups = pending.pop()
             for bit in range(mask.bit_length(), len(columns)):
                 group, _ = pd.factorize(groups * len(batch) + cells[bit][alike])
                 size = np.bincount(group)
-                feed_of_group = np.empty_like(size)
-                feed_of_group[group] = feed_of[alike]
-                repeats[:, mask | 1 << bit] = np.bincount(feed_of_group, size - 1, n_feeds)
+                tally_of_group = np.empty_like(size)
+                tally_of_group[group] = tally_of[alike]
+                repeats[:, mask | 1 << bit] = np.bincount(tally_of_group, size - 1, len(tallies))
                 still_alike = size[group] > 1
                 pending.append((mask | 1 << bit, alike[still_alike], group[still_alike]))
-        yield pa.record_batch({"feed": feeds.dictionary, "n_rows": np.bincount(feed_of), "repeats": repeats.tolist()})
+        yield pa.record_batch(
+            {
+                "feed": feeds.dictionary.take(tallies // 2),
+                "is_long": tallies % 2 == 1,
+                "n_rows": np.bincount(tally_of, minlength=len(tallies)),
+                "repeats": repeats.tolist(),
+            }
+        )
 
 
 def _count_distinct(rows: DataFrame, columns: Sequence[str], candidates: DataFrame) -> DataFrame:
+    """Add ``n_distinct`` to some survivors.
+
+    Rows are dealt out before each is repeated for its masks, so that neither side of the shuffle has a large task.
+    """
+    tasks = _tasks_for(candidates, "n_long")
+    masks = pin_per_feed(candidates.where("n_long > 0").groupBy("feed").agg(F.collect_list("mask").alias("masks")))
     masked = (f"IF(getbit(mask, {bit}) = 1, {name}, NULL) AS {name}" for bit, name in enumerate(columns))
-    distinct = rows.join(candidates, "feed").selectExpr("feed", "mask", "upload_id", *masked).distinct()
-    return distinct.groupBy("feed", "mask").agg(F.count("*").alias("n_distinct")).join(candidates, ["feed", "mask"])
+    in_long = (
+        rows.where("is_long")
+        .join(masks, "feed")
+        .repartition(tasks, "upload_id", "line_no")
+        .withColumn("mask", F.explode("masks"))
+        .selectExpr("feed", "mask", "upload_id", *masked)
+        .repartition(tasks, "mask", "upload_id", *columns)
+        .distinct()
+        .groupBy("feed", "mask")
+        .agg(F.count("*").alias("n_in_long"))
+    )
+    counted = candidates.join(in_long, ["feed", "mask"], "left")
+    return counted.selectExpr("feed", "mask", "n_rows", "n_settled + coalesce(n_in_long, 0) AS n_distinct")

@@ -19,9 +19,13 @@ DEFAULT_SLICE_ROWS = 100_000
 STREAM_SALTS = 32
 
 
+def slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
 def slice_of(spark: SparkSession, number: str = "line_no") -> Column:
     """The slice that a line number or an id falls in. Slices rise with the numbers."""
-    return F.expr(f"{number} div {int(spark.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_ROWS)))}")
+    return F.expr(f"{number} div {slice_rows(spark)}")
 
 
 def estimated_bytes(frame: DataFrame) -> int:

@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from sparkintake.sources.tables import SCHEMAS
 
@@ -87,6 +87,20 @@ def plan_of(result: DataFrame, mode: str = "formatted") -> str:
     return text.getvalue()
 
 
+@contextmanager
+def saved_frames() -> Iterator[list[DataFrame]]:
+    """The frames that are written as Parquet during a block."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *given, **options) -> None:
+        frames.append(writer._df)
+        write(writer, *given, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield frames
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in changed}
