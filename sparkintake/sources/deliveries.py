@@ -151,7 +151,7 @@ def read_deliveries(uploads: DataFrame, folder: str, split: bool = True) -> Deli
 def _read_landed(landed: DataFrame, uri: str, split: bool) -> Deliveries:
     spark = landed.sparkSession
 
-    def save_lines() -> DataFrame:
+    def save_lines() -> tuple[DataFrame, DataFrame]:
         names = landed.where(f"{_IS_CSV} AND n_bytes > 0").select("file_name").distinct().toLocalIterator()
         return text_files.save_lines(spark, uri, (row.file_name for row in names), split)
 
@@ -161,9 +161,9 @@ def _read_landed(landed: DataFrame, uri: str, split: bool) -> Deliveries:
             return None
         return materialize(workbooks.read_sheets(books, uri, task_count(spark, n_bytes * _WORKBOOK_EFFORT)), "sheets")
 
-    lines, sheets = run_together(spark, save_lines, save_sheets)
+    (lines, summaries), sheets = run_together(spark, save_lines, save_sheets)
     steady = landing.unchanged_files(landed, uri)
-    parts = [text_files.describe_blocks(lines, steady.where(_IS_CSV), uri), landed.where("kind IS NULL")]
+    parts = [text_files.describe_blocks(summaries, steady.where(_IS_CSV), uri), landed.where("kind IS NULL")]
     if sheets is not None:
         parts.append(workbooks.describe_sheets(sheets, steady.where(_IS_WORKBOOK)))
     blocks = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)

@@ -28,6 +28,10 @@ _LINES = (
     "source string, block bigint, place bigint, is_ascii boolean, is_utf_8 boolean,"
     " cells array<string>, n_cells int, quoted_line string"
 )
+_SUMMARIES = (
+    "source string, block bigint, n_own bigint, first_place bigint, all_ascii boolean, first_invalid_place bigint,"
+    " is_ascii boolean, is_utf_8 boolean, cells array<string>, quoted_line string"
+)
 _GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
 _SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
 
@@ -36,10 +40,13 @@ _WINDOWS_1252_SIGNS = {chr(code): bytes([code]).decode("cp1252", "ignore") or ch
 _BOM_IN_WINDOWS_1252 = "ï»¿"
 
 
-def save_lines(spark: SparkSession, folder_uri: str, file_names: Iterable[str], split: bool) -> DataFrame:
+def save_lines(
+    spark: SparkSession, folder_uri: str, file_names: Iterable[str], split: bool
+) -> tuple[DataFrame, DataFrame]:
     """Save the lines of the named files as ``cells``; unless they are ``split``, a line is its one cell.
 
     A file's encoding is not known yet, so each line is decoded as UTF-8 if it can be. ``settled_cells`` corrects that.
+    Returns the lines and the summaries of their blocks.
     """
     settings = {
         "spark.sql.files.maxPartitionBytes": spark.conf.get(BLOCK_SETTING, None),
@@ -66,28 +73,38 @@ def save_lines(spark: SparkSession, folder_uri: str, file_names: Iterable[str],
                 "quoted_line": F.when(F.lit(split) & F.expr("block = 0") & text.startswith('"'), text),
             }
         )
-        save(lines.withColumn("n_cells", F.size("cells")).drop("value", "text"), parts[-1])
-    return spark.read.schema(_LINES).parquet(*parts)
+        saved = save(lines.withColumn("n_cells", F.size("cells")).drop("value", "text"), f"{parts[-1]}/lines")
+        save(_summarise_scan(saved), f"{parts[-1]}/summaries")
+    return (
+        spark.read.schema(_LINES).parquet(*(f"{part}/lines" for part in parts)),
+        spark.read.schema(_SUMMARIES).parquet(*(f"{part}/summaries" for part in parts)),
+    )
+
+
+def _summarise_scan(lines: DataFrame) -> DataFrame:
+    """One row per block of one scan, with its counts. A file's first block also has the columns of its first line.
+
+    An aggregate that held cells would make Spark sort all lines, so first lines are picked by their places instead.
+    Those are unique within a scan, and at most ``FILES_PER_SCAN`` of them are broadcast.
+    """
+    counts = lines.groupBy("source", "block").agg(
+        F.count("*").alias("n_own"),
+        F.min("place").alias("first_place"),
+        F.every("is_ascii").alias("all_ascii"),
+        F.expr("min(place) FILTER (WHERE NOT is_utf_8) AS first_invalid_place"),
+    )
+    in_first_blocks = lines.where("block = 0")
+    first_places = in_first_blocks.groupBy("source").agg(F.min("place").alias("place")).select("place")
+    first_lines = in_first_blocks.join(F.broadcast(first_places), "place", "left_semi").drop("place", "n_cells")
+    return counts.hint("shuffle_hash").join(first_lines, ["source", "block"], "left")
 
 
-def describe_blocks(lines: DataFrame, files: DataFrame, folder_uri: str) -> DataFrame:
+def describe_blocks(summaries: DataFrame, files: DataFrame, folder_uri: str) -> DataFrame:
     """One row per block of ``files`` (``upload_id``, ``file_name``, ``has_bom``) in which a line begins, or else one.
 
     Adds the block's ``source``, its offset ``block`` and the ``shift`` from places to line numbers; and its file's
     ``encoding``, ``n_lines``, ``width`` and ``first_invalid_line``. Only the first block has the file's ``first_row``.
     """
-    opening = F.expr("IF(block = 0, struct(is_ascii, is_utf_8, cells, quoted_line), NULL)")
-    summaries = (
-        lines.withColumn("opening", opening)
-        .groupBy("source", "block")
-        .agg(
-            F.count("*").alias("n_own"),
-            F.min("place").alias("first_place"),
-            F.every("is_ascii").alias("all_ascii"),
-            F.expr("min(place) FILTER (WHERE NOT is_utf_8) AS first_invalid_place"),
-            F.min_by("opening", "place").alias("opening"),
-        )
-    )
     path = F.url_decode(F.replace(F.regexp_replace("source", _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
     file_name = F.substr(path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", folder_uri).rstrip("/")) + 2))
 
@@ -95,8 +112,9 @@ def describe_blocks(lines: DataFrame, files: DataFrame, folder_uri: str) -> Data
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     encoding = F.expr(f"IF(all_ascii, '{ASCII}', IF(first_invalid_line IS NULL, '{UTF_8}', '{WINDOWS_1252}'))")
     of_file = ("encoding", "n_lines", "first_invalid_line", "first_row", "marked_row", "width")
+    # First lines compress so well that their saved size would let far too many of them be broadcast.
     return (
-        files.join(summaries.withColumn("file_name", file_name), "file_name", "left")
+        files.join(summaries.withColumn("file_name", file_name).hint("merge"), "file_name", "left")
         .fillna(0, ["block", "n_own"])
         .withColumn("shift", F.sum("n_own").over(in_order) - F.col("n_own") + 1 - F.col("first_place"))
         .withColumns(
@@ -106,7 +124,7 @@ def describe_blocks(lines: DataFrame, files: DataFrame, folder_uri: str) -> Data
                 "first_invalid_line": F.expr("min(first_invalid_place + shift)").over(whole_file),
             }
         )
-        .select("*", "opening.*", encoding.alias("encoding"))
+        .withColumn("encoding", encoding)
         .withColumn("marked_row", _marked_row())
         .withColumn("first_row", F.coalesce("marked_row", _recoded_cells()))
         .withColumn("width", F.first(F.array_size("first_row")).over(whole_file))

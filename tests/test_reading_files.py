@@ -17,7 +17,7 @@ from sparkintake.sources import deliveries, text_files, workbooks
 from sparkintake.sources.records import assemble_records
 from sparkintake.sources.tables import SCHEMAS
 from tests.support import golden, plain_values
-from tests.support.helpers import assert_same_rows, frame, rows_of, settings
+from tests.support.helpers import assert_same_rows, frame, plan_of, rows_of, saved_frames, settings
 from tests.support.workbooks import pack, workbook
 
 
@@ -117,6 +117,16 @@ def test_a_huge_first_line_is_kept_once(spark, tmp_path):
     assert_same_rows(delivered.data_rows().groupBy("upload_id").max("line_no"), [(1, 400_001), (2, 2)])
 
 
+def test_first_lines_are_found_without_sorting_the_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "FILES_PER_SCAN", 3)
+    files = {f"{number}.csv": f"z{number};y".encode() + b"\na;b" * number for number in range(1, 7)}
+    with settings(spark, {"spark.sql.files.maxPartitionNum": "1"}), saved_frames() as saved:
+        delivered = read(spark, tmp_path / "in", files)
+    assert saved and not any("SortAggregate" in plan_of(step) for step in saved)
+    expected = [(number, [f"z{number}", "y"], number) for number in range(1, 7)]
+    assert_same_rows(delivered.files.select("upload_id", "header", "n_lines"), expected)
+
+
 def test_a_byte_order_mark_is_text_in_a_windows_1252_file(spark, tmp_path):
     content = '\ufeff"ç;1";b\n'.encode() + b"\x80;2;3"
     delivered = read(spark, tmp_path / "in", {"1.csv": content, "2.csv": content[:-5]})
