@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkintake.operators.skew import fits_broadcast
 from sparkintake.operators.slots import slot_columns
+from sparkintake.storage import materialize
 
 # Numbers as a plain typed read knows them, with a point before the fraction.
 _WHOLE_NUMBER = r"^[+-]?[0-9]{1,18}\z"
@@ -58,26 +60,35 @@ def conform_to_slots(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def name_by_position(files: DataFrame, cells: DataFrame) -> DataFrame:
-    """Each column's name, which is the layout's if the file has its width, and how well the column is filled."""
-    filled = (
-        cells.where("value <> ''")
-        .groupBy("upload_id", "position")
-        .agg(F.count("*").alias("n_filled"), F.expr("min_by(value, line_no) AS first_value"))
+    """Each column's name, which is the layout's if the file has its width, and how well the column is filled.
+
+    Spark sorts all rows for an aggregate that holds text. So the cells are first only counted, and values are then
+    taken from the few lines on which some column is filled for the first time.
+    """
+    column = ["upload_id", "position"]
+    filled = cells.where("value <> ''").select(*column, "line_no", "value")
+    counts = filled.groupBy(*column).agg(F.count("*").alias("n_filled"), F.min("line_no").alias("line_no"))
+    counts = materialize(counts, "filled")
+    lines = materialize(counts.select("upload_id", "line_no").distinct(), "first-filled")
+    first_values = (
+        filled.join(lines.hint("broadcast" if fits_broadcast(lines) else "shuffle_hash"), lines.columns, "left_semi")
+        .groupBy(*column)
+        .agg(F.expr("min_by(value, line_no) AS first_value"))
     )
     return (
         file_columns(files)
         .withColumn("renamed", F.expr("width = size(layout)"))
-        .join(filled, ["upload_id", "position"], "left")
         .selectExpr(
-            "upload_id",
-            "position",
+            *column,
             """CASE WHEN renamed THEN get(layout, position).name
                     WHEN has_header THEN header_cell
                     ELSE '_c' || position END AS column_name""",
             "renamed",
-            "coalesce(n_filled, 0) AS n_filled",
-            "first_value",
         )
+        # The counts compress so well that their saved size would let far too many of them be broadcast.
+        .join(counts.hint("merge"), column, "left")
+        .join(first_values.hint("merge"), column, "left")
+        .selectExpr(*column, "column_name", "renamed", "coalesce(n_filled, 0) AS n_filled", "first_value")
     )
 
 

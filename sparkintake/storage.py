@@ -10,11 +10,16 @@ from collections.abc import Iterable
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkintake.session import in_session, session_with
+
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
 # A row group is the least that a task can read, and these tables compress so well that 128 MB would be far too much.
 PARQUET_OPTIONS = {"parquet.block.size": str(8 * 1024 * 1024)}
 
+# With a file open for each route, a task need not sort its rows. One that meets this many routes sorts the rest.
+_OPEN_ROUTES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder, under ``spark.checkpoint.dir``, that every executor can read and write."""
@@ -43,7 +48,8 @@ def route(frame: DataFrame, column: str, routes: Iterable[int]) -> dict[int, Dat
     """Divide ``frame`` by an integer column in one pass, so that reading every part scans the rows only once."""
     spark = frame.sparkSession
     folder = scratch_folder(spark, "routed")
-    frame.write.options(**PARQUET_OPTIONS).partitionBy(column).parquet(folder)
+    writer = in_session(session_with(spark, _OPEN_ROUTES), frame).write
+    writer.options(**PARQUET_OPTIONS).partitionBy(column).parquet(folder)
     routed = spark.read.schema(frame.schema).parquet(folder)
     return {number: routed.where(f"{column} = {number}").drop(column) for number in routes}
 
