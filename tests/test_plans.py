@@ -8,11 +8,11 @@ from dataclasses import replace
 import pytest
 
 from sparkintake.operators.rules import find_violations
-from sparkintake.queries import cell_rules, control, reporting
+from sparkintake.queries import cell_rules, control, files, reporting
 from sparkintake.queries.export import Export
 from sparkintake.sources.deliveries import expected_files, read_deliveries
 from tests.support.golden import RULEBOOK
-from tests.support.helpers import plan_of, settings, write_export
+from tests.support.helpers import plan_of, saved_frames, settings, write_export
 
 LONGEST_METHOD_THE_JVM_COMPILES = 8000
 
@@ -69,3 +69,16 @@ def test_generated_checks_stay_short_enough_to_be_compiled(spark, awkward_export
         for rows in (export.rows(), file_rows):
             sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(find_violations(rows, feeds, RULEBOOK), "codegen"))
             assert max(map(int, sizes)) < LONGEST_METHOD_THE_JVM_COMPILES
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        files.encoding_audit,
+    ],
+)
+def test_the_lines_of_delivered_files_are_not_sorted(spark, awkward_export, query):
+    with saved_frames() as saved:
+        query(spark, awkward_export)
+    plans = "".join(plan_of(step, "simple") for step in saved)
+    assert set(re.findall(r"(\w+)Aggregate\(keys?=\[source#\d+, block#", plans)) == {"Hash"}
