@@ -75,6 +75,7 @@ def test_generated_checks_stay_short_enough_to_be_compiled(spark, awkward_export
     "query",
     [
         files.encoding_audit,
+        files.header_drift,
     ],
 )
 def test_the_lines_of_delivered_files_are_not_sorted(spark, awkward_export, query):
