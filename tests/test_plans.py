@@ -77,6 +77,7 @@ def test_generated_checks_stay_short_enough_to_be_compiled(spark, awkward_export
         files.encoding_audit,
         files.header_drift,
         files.key_columns_check,
+        files.missing_columns,
     ],
 )
 def test_the_lines_of_delivered_files_are_not_sorted(spark, awkward_export, query):
