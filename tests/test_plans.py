@@ -8,7 +8,7 @@ from dataclasses import replace
 import pytest
 
 from sparkintake.operators.rules import find_violations
-from sparkintake.queries import cell_rules, control, files, reporting
+from sparkintake.queries import cell_rules, control, files, jobs, reporting
 from sparkintake.queries.export import Export
 from sparkintake.sources.deliveries import expected_files, read_deliveries
 from tests.support.golden import RULEBOOK
@@ -78,6 +78,7 @@ def test_generated_checks_stay_short_enough_to_be_compiled(spark, awkward_export
         files.header_drift,
         files.key_columns_check,
         files.missing_columns,
+        jobs.validate_files_by_catalog,
     ],
 )
 def test_the_lines_of_delivered_files_are_not_sorted(spark, awkward_export, query):
