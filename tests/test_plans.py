@@ -79,6 +79,7 @@ def test_generated_checks_stay_short_enough_to_be_compiled(spark, awkward_export
         files.key_columns_check,
         files.missing_columns,
         jobs.validate_files_by_catalog,
+        files.violation_detail,
     ],
 )
 def test_the_lines_of_delivered_files_are_not_sorted(spark, awkward_export, query):
