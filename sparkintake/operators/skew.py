@@ -18,6 +18,9 @@ SLICE_SETTING = "spark.sparkintake.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 STREAM_SALTS = 32
 
+# A hash table cannot spill, and rows take many times their saved size in it.
+SAVED_BYTES_PER_HASH_TABLE = 8 * 1024 * 1024
+
 
 def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_ROWS)))
@@ -37,6 +40,22 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= byte_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
+def fits_hash_tables(frame: DataFrame) -> bool:
+    """Whether each task of a shuffled join can hold its share of a table whose keys are evenly spread."""
+    n_tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return estimated_bytes(frame) <= n_tasks * SAVED_BYTES_PER_HASH_TABLE
+
+
+def as_lookup(frame: DataFrame) -> DataFrame:
+    """Have a join hold this side in memory, whole or in shares, so that the other side streams past unsorted.
+
+    If even the shares are too large, the join is left to sort both sides, which can spill.
+    """
+    if fits_broadcast(frame):
+        return F.broadcast(frame)
+    return frame.hint("shuffle_hash") if fits_hash_tables(frame) else frame
+
+
 def attach(
     rows: DataFrame,
     lookup: DataFrame,

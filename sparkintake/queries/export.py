@@ -15,7 +15,7 @@ from sparkintake.operators.checks import Rulebook
 from sparkintake.operators.prepare import typed_billing
 from sparkintake.operators.queue import pending_uploads
 from sparkintake.operators.rules import find_violations
-from sparkintake.operators.skew import attach, within_id_range
+from sparkintake.operators.skew import as_lookup, attach, within_id_range
 from sparkintake.operators.slots import as_slots
 from sparkintake.run import Run
 from sparkintake.sinks.report_folder import ReportFolder
@@ -79,7 +79,7 @@ class Export(Tables):
         """Put the delivered files of all listed uploads, or of the given ones, in a landing folder and name it."""
         folder = self.new_folder("landing")
         names = (self.queue if uploads is None else uploads).select("upload_id", "stored_name")
-        land(self["delivered_files"].join(names, "upload_id"), folder)
+        land(self["delivered_files"].join(as_lookup(names), "upload_id"), folder)
         return folder
 
     def new_folder(self, label: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkintake.operators.prepare import typed_billing
-from sparkintake.operators.skew import attach
+from sparkintake.operators.skew import as_lookup, attach
 from sparkintake.queries.export import Export
 from sparkintake.sources.landing import land
 from sparkintake.streaming import monitors
@@ -23,7 +23,7 @@ REPLAY_BATCHES = 3
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the delivered files in two runs, the later half of them landing in between. Each is reported once."""
     export = Export(spark, folder)
-    arrivals = export["delivered_files"].join(export.queue, "upload_id")
+    arrivals = export["delivered_files"].join(as_lookup(export.queue.select("upload_id", "stored_name")), "upload_id")
     halfway = export["delivered_files"].selectExpr("string(percentile_approx(arrived_at, 0.5))").first()[0]
     is_early = F.col("arrived_at") <= F.lit(halfway).cast("timestamp_ntz")
 

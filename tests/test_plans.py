@@ -11,6 +11,7 @@ from sparkintake.operators.rules import find_violations
 from sparkintake.queries import cell_rules, control, files, jobs, reporting
 from sparkintake.queries.export import Export
 from sparkintake.sources.deliveries import expected_files, read_deliveries
+from sparkintake.sources.landing import land
 from tests.support.golden import RULEBOOK
 from tests.support.helpers import plan_of, saved_frames, settings, write_export
 
@@ -87,3 +88,22 @@ def test_the_lines_of_delivered_files_are_not_sorted(spark, awkward_export, quer
         query(spark, awkward_export)
     plans = "".join(plan_of(step, "simple") for step in saved)
     assert set(re.findall(r"(\w+)Aggregate\(keys?=\[source#\d+, block#", plans)) == {"Hash"}
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        files.encoding_audit,
+    ],
+)
+def test_no_contents_or_rows_are_sorted_when_uploads_outgrow_a_broadcast(spark, awkward_export, monkeypatch, query):
+    def note_and_land(contents, folder):
+        steps.append(contents)
+        land(contents, folder)
+
+    monkeypatch.setattr("sparkintake.queries.export.land", note_and_land)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), saved_frames() as steps:
+        steps.append(query(spark, awkward_export))
+        sorts = re.findall(r"\) Sort\b.*\nInput \[\d+\]: (.*)", "".join(map(plan_of, steps)))
+    sorted_columns = set(re.findall(r"(\w+)#\d+", "".join(sorts)))
+    assert sorted_columns & {"upload_id", "content", "place", "line_no"} == {"upload_id"}
