@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sparkintake.catalog.model import Feed, with_feed_settings
 from sparkintake.functions.text import extension, look_up
-from sparkintake.operators.skew import attach, fits_broadcast
+from sparkintake.operators.skew import as_lookup, attach
 from sparkintake.session import run_together, task_count
 from sparkintake.sources import landing, text_files, workbooks
 from sparkintake.storage import Folder, materialize
@@ -113,8 +113,7 @@ class Deliveries:
 
 def _described(rows: DataFrame, descriptions: DataFrame, on: list[str]) -> DataFrame:
     """Join rows to their block or sheet. Both are of bounded size, so no key is hot if the rows must be shuffled."""
-    narrow = descriptions.drop("header")
-    return rows.join(F.broadcast(narrow) if fits_broadcast(narrow) else narrow, on)
+    return rows.join(as_lookup(descriptions.drop("header")), on)
 
 
 def kind_by_extension() -> Column:
