@@ -71,6 +71,7 @@ def attach(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
+    by_upload_and_line = slices is None and list(on) == ["upload_id"]
     slices = slice_of(rows.sparkSession) if slices is None else slices
     if rows.isStreaming:
         sliced = rows.withColumn("_slice", F.pmod(slices, STREAM_SALTS))
@@ -78,6 +79,9 @@ def attach(
     else:
         sliced = rows.withColumn("_slice", slices)
         repeated = sliced.select(*on, "_slice").distinct().join(lookup, list(on))
+        if by_upload_and_line and fits_hash_tables(lookup):
+            # Few uploads span several slices of lines, so this is hardly larger than the lookup, and no row is sorted.
+            repeated = repeated.hint("shuffle_hash")
     return sliced.join(repeated, [*on, "_slice"], how).drop("_slice")
 
 
