@@ -33,6 +33,9 @@ KIND_BY_EXTENSION = {"csv": CSV, "CSV": CSV, "xlsx": WORKBOOK}
 # A byte of zipped XML takes about this many times as long to read as a byte of text.
 _WORKBOOK_EFFORT = 10
 
+# Room in a sort for one file's layout and header. Their saved size says nothing, since most files repeat them.
+_DESCRIPTION_BYTES = 32 * 1024
+
 # Where each slot of the layout first stands in the header. It is left null, which means that slots are places, in the
 # usual case of a header that is exactly the layout and repeats no name.
 _HEADER_POSITIONS = """
@@ -162,10 +165,12 @@ def _read_landed(landed: DataFrame, uri: str, split: bool) -> Deliveries:
 
     (lines, summaries), sheets = run_together(spark, save_lines, save_sheets)
     steady = landing.unchanged_files(landed, uri)
-    parts = [text_files.describe_blocks(summaries, steady.where(_IS_CSV), uri), landed.where("kind IS NULL")]
+    n_tasks = task_count(spark, landed.count() * _DESCRIPTION_BYTES)
+    parts = [text_files.describe_blocks(summaries, steady.where(_IS_CSV), uri, n_tasks), landed.where("kind IS NULL")]
     if sheets is not None:
-        parts.append(workbooks.describe_sheets(sheets, steady.where(_IS_WORKBOOK)))
+        parts.append(workbooks.describe_sheets(sheets, steady.where(_IS_WORKBOOK), n_tasks))
     blocks = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+    blocks = blocks.repartition(n_tasks, "upload_id")
     return Deliveries(materialize(_with_headers(blocks.fillna(0, ["block"])), "blocks"), lines, sheets)
 
 

@@ -99,7 +99,7 @@ def _summarise_scan(lines: DataFrame) -> DataFrame:
     return counts.hint("shuffle_hash").join(first_lines, ["source", "block"], "left")
 
 
-def describe_blocks(summaries: DataFrame, files: DataFrame, folder_uri: str) -> DataFrame:
+def describe_blocks(summaries: DataFrame, files: DataFrame, folder_uri: str, n_tasks: int) -> DataFrame:
     """One row per block of ``files`` (``upload_id``, ``file_name``, ``has_bom``) in which a line begins, or else one.
 
     Adds the block's ``source``, its offset ``block`` and the ``shift`` from places to line numbers; and its file's
@@ -113,8 +113,11 @@ def describe_blocks(summaries: DataFrame, files: DataFrame, folder_uri: str) ->
     encoding = F.expr(f"IF(all_ascii, '{ASCII}', IF(first_invalid_line IS NULL, '{UTF_8}', '{WINDOWS_1252}'))")
     of_file = ("encoding", "n_lines", "first_invalid_line", "first_row", "marked_row", "width")
     # First lines compress so well that their saved size would let far too many of them be broadcast.
+    named = summaries.withColumn("file_name", file_name).repartition(n_tasks, "file_name").hint("merge")
     return (
-        files.join(summaries.withColumn("file_name", file_name).hint("merge"), "file_name", "left")
+        files.repartition(n_tasks, "file_name")
+        .join(named, "file_name", "left")
+        .repartition(n_tasks, "upload_id")
         .fillna(0, ["block", "n_own"])
         .withColumn("shift", F.sum("n_own").over(in_order) - F.col("n_own") + 1 - F.col("first_place"))
         .withColumns(

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparkintake.catalog.model import Feed
 from sparkintake.operators.columns import conform_to_slots
@@ -54,6 +56,20 @@ def test_lines_and_copies_do_not_depend_on_how_files_are_split(spark, tmp_path,
     assert copies == lines
 
 
+@pytest.mark.parametrize("n_files", [40, 160])
+def test_more_files_are_described_by_more_tasks(spark, tmp_path, monkeypatch, n_files):
+    monkeypatch.setattr("sparkintake.session._MOST_TASK_BYTES", 320 * 1024)
+    book = workbook([["a", "b"], [1, 2]])
+    files = dict((f"{n}.csv", b"a;b\n1;2") if n % 4 else (f"{n}.xlsx", book) for n in range(n_files))
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}), saved_frames() as saved:
+        described = read(spark, tmp_path / "landing", files).files
+        shuffles = re.findall(r"hashpartitioning\((?:file_name|upload_id)#\w+, (\d+)\)", plan_of(saved[-1]))
+
+    assert set(map(int, shuffles)) == {n_files // 10}
+    assert max(n for _, n in rows_of(described.groupBy(F.input_file_name()).count())) <= 20
+    assert_same_rows(described.select("upload_id", "header", "n_lines"), [(n, ["a", "b"], 1) for n in range(n_files)])
+
+
 @pytest.mark.parametrize("slice_rows", [1, 2, 1000])
 def test_records_of_every_short_file(spark, slice_rows):
     chance = random.Random(slice_rows)
