@@ -12,7 +12,7 @@ from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkintake.catalog.model import Feed, with_feed_settings
@@ -170,13 +170,11 @@ def _read_landed(landed: DataFrame, uri: str, split: bool) -> Deliveries:
     if sheets is not None:
         parts.append(workbooks.describe_sheets(sheets, steady.where(_IS_WORKBOOK), n_tasks))
     blocks = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
-    blocks = blocks.repartition(n_tasks, "upload_id")
     return Deliveries(materialize(_with_headers(blocks.fillna(0, ["block"])), "blocks"), lines, sheets)
 
 
 def _with_headers(blocks: DataFrame) -> DataFrame:
-    """Describe each file from the ``first_row`` of its first block. Its ``width`` is null if it could not be read."""
-    whole_file = Window.partitionBy("upload_id").orderBy("block")
+    """Describe each file from the ``first_row`` that all its blocks have. Its ``width`` is null if it is unreadable."""
     return (
         blocks.withColumn("has_header", F.expr(f"kind <=> '{WORKBOOK}' OR coalesce(has_header, true)"))
         .withColumns(
@@ -186,6 +184,7 @@ def _with_headers(blocks: DataFrame) -> DataFrame:
                 "n_lines": F.expr("IF(width IS NOT NULL, n_lines - int(has_header), NULL)"),
             }
         )
-        .withColumn("header_positions", F.first(F.expr(_HEADER_POSITIONS)).over(whole_file))
+        .withColumn("header_positions", F.expr(_HEADER_POSITIONS))
+        .withColumn("header", F.expr("IF(block = 0, header, NULL)"))
         .drop("first_row")
     )

@@ -103,7 +103,7 @@ def describe_blocks(summaries: DataFrame, files: DataFrame, folder_uri: str, n_t
     """One row per block of ``files`` (``upload_id``, ``file_name``, ``has_bom``) in which a line begins, or else one.
 
     Adds the block's ``source``, its offset ``block`` and the ``shift`` from places to line numbers; and its file's
-    ``encoding``, ``n_lines``, ``width`` and ``first_invalid_line``. Only the first block has the file's ``first_row``.
+    ``encoding``, ``n_lines``, ``width``, ``first_row`` and ``first_invalid_line``.
     """
     path = F.url_decode(F.replace(F.regexp_replace("source", _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
     file_name = F.substr(path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", folder_uri).rstrip("/")) + 2))
@@ -129,8 +129,8 @@ def describe_blocks(summaries: DataFrame, files: DataFrame, folder_uri: str, n_t
         )
         .withColumn("encoding", encoding)
         .withColumn("marked_row", _marked_row())
-        .withColumn("first_row", F.coalesce("marked_row", _recoded_cells()))
-        .withColumn("width", F.first(F.array_size("first_row")).over(whole_file))
+        .withColumn("first_row", F.first(F.coalesce("marked_row", _recoded_cells())).over(whole_file))
+        .withColumn("width", F.array_size("first_row"))
         .select(*files.columns, "source", "block", "shift", *of_file)
     )
 

@@ -70,6 +70,20 @@ def test_more_files_are_described_by_more_tasks(spark, tmp_path, monkeypatch, n_
     assert_same_rows(described.select("upload_id", "header", "n_lines"), [(n, ["a", "b"], 1) for n in range(n_files)])
 
 
+def test_every_block_finds_its_columns_without_a_second_sort_of_all_headers(spark, tmp_path):
+    files = {"1.csv": b"c;a\n" + b"3;1\n" * 9, "2.xlsx": workbook([["b", "a"], [2, 1]]), "3.csv": b""}
+    queue = put(spark, tmp_path / "landing", files)
+    uploads = deliveries.expected_files(queue, [Feed("Acme", "billing", {0: "a", 1: "b", 2: "c"})])
+    with settings(spark, {text_files.BLOCK_SETTING: "10"}), saved_frames() as saved:
+        blocks = deliveries.read_deliveries(uploads, str(tmp_path / "landing")).matched_by_name().blocks
+
+    sorts = re.findall(r"\) Sort\b.*\nInput \[\d+\]: (.*)", plan_of(saved[-1]))
+    assert sorts and not re.search(r"\b(header|first_row)#", "".join(sorts))
+    expected = [(1, block, None if block else ["c", "a"], [(0, 1), (2, 0)]) for block in (0, 10, 20, 30)]
+    expected += [(2, 0, ["b", "a"], [(0, 1), (1, 0)]), (3, 0, None, None)]
+    assert_same_rows(blocks.select("upload_id", "block", "header", "positions"), expected)
+
+
 @pytest.mark.parametrize("slice_rows", [1, 2, 1000])
 def test_records_of_every_short_file(spark, slice_rows):
     chance = random.Random(slice_rows)
